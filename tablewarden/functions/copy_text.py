@@ -6,14 +6,23 @@ whatever would break the line.
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType
-
-from tablewarden.functions.coercion import convert
+from pyspark.sql.types import (
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    LongType,
+    NumericType,
+    StringType,
+)
+
+from tablewarden.functions.coercion import ID_NOTATION, convert
 from tablewarden.schema import Field
 
 NULL_MARK = r"\N"
@@ -22,25 +31,24 @@ END_MARK = r"\."
 # The control characters that are written as escapes.
 _ESCAPES = {"\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t", "\v": r"\v"}
 
+_ANY_CELL = r"[^\t]*+"
 
-def escape(text: Column) -> Column:
-    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    for character, written in _ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(written))
-    return text
 
+def escape(text: Column) -> Column:
+    escaped = _replace_in_turn(text, {"\\": "\\\\", **_ESCAPES})
+    return F.when(text.rlike(r"\A[^\\\x08-\r]*+\z"), text).otherwise(escaped)
 
-def unescape(text: Column) -> Column:
-    """Undo ``escape``. A backslash before any other character is dropped; a final one stays."""
 
-    def decode_piece(piece: Column) -> Column:
-        for character, written in _ESCAPES.items():
-            piece = F.replace(piece, F.lit(written), F.lit(character))
-        return F.regexp_replace(piece, r"\\(?!\z)", "")
+def unescape(cell: Column) -> Column:
+    """Undo ``escape``. A backslash before any other character is dropped; a final one stays.
 
-    # Between doubled backslashes, every backslash starts an escape.
-    decoded = F.array_join(F.transform(F.split(text, r"\\\\"), decode_piece), "\\")
-    return F.when(text.contains("\\"), decoded).otherwise(text)
+    A decoded backslash must not start another escape. As a cell holds no tab, backslashes and
+    tabs can wait behind one, as tab-0 and tab-1, until all other escapes are done.
+    """
+    decoded = {written: character for character, written in _ESCAPES.items()}
+    waiting = _replace_in_turn(cell, {"\\\\": "\t0", **decoded, r"\t": "\t1"})
+    text = _replace_in_turn(F.regexp_replace(waiting, r"\\(?!\z)", ""), {"\t0": "\\", "\t1": "\t"})
+    return F.when(cell.contains("\\"), text).otherwise(cell)
 
 
 def encode_row(fields: Sequence[Field]) -> Column:
@@ -51,36 +59,66 @@ def encode_row(fields: Sequence[Field]) -> Column:
         written = text if isinstance(field.type, NumericType) else escape(text)
         return F.coalesce(written, F.lit(NULL_MARK))
 
-    return F.concat_ws("\t", *map(encode, fields))
+    first, *others = map(encode, fields)
+    if isinstance(fields[0].type, StringType):
+        # Readers drop a byte order mark at the start of a file, unless it is escaped.
+        first = F.regexp_replace(first, r"\A(?=﻿)", r"\\")
+    return F.concat_ws("\t", first, *others)
 
 
 def decode_field(cell: Column, field: Field) -> Column:
     """The value written in ``cell``; null for the null mark and for an unreadable value."""
     if isinstance(field.type, StringType):
         return F.when(cell != NULL_MARK, unescape(cell))
+    if isinstance(field.type, (FloatType, DoubleType)):
+        return cell.try_cast(field.type)
     return convert(cell, StringType(), field.type)
 
 
-def decode_row(cells: Column, fields: Sequence[Field]) -> list[Column]:
-    """One typed column for each field, from a line that was split at its tabs."""
-    return [
-        decode_field(F.get(cells, index), field).alias(field.name)
-        for index, field in enumerate(fields)
-    ]
+def split_cells(line: Column) -> Column:
+    return F.split(line, "\t")
+
+
+def decode_row(cells: Column, fields: Sequence[Field]) -> dict[str, Column]:
+    """The typed value of each field, from a line's ``split_cells``."""
+    return {field.name: decode_field(F.get(cells, at), field) for at, field in enumerate(fields)}
 
 
-def is_readable(cells: Column, fields: Sequence[Field], id_notation: str | None = None) -> Column:
-    """Whether there is one cell for each field, and each is null or of its field's type.
+def is_readable(line: Column, fields: Sequence[Field], any_integer: bool = False) -> Column:
+    """Whether the line has one cell for each field, and each is null or of its field's type.
 
-    ``id_notation`` narrows the integer fields to a pattern whose every match fits their type.
+    An integer must be written as an id, unless ``any_integer`` admits all that its type holds.
     """
-    readable = F.size(cells) == len(fields)
-    for index, field in enumerate(fields):
-        if isinstance(field.type, StringType):
-            continue
-        cell = F.get(cells, index)
-        if id_notation and isinstance(field.type, IntegralType):
-            readable &= cell.rlike(rf"\A(?:{id_notation}|{re.escape(NULL_MARK)})\z")
-        else:
-            readable &= (cell == NULL_MARK) | F.isnotnull(decode_field(cell, field))
-    return readable
+
+    def has_cells(notation_of: Callable[[Field], str]) -> Column:
+        cells = (f"(?:{notation_of(field)}|{re.escape(NULL_MARK)})" for field in fields)
+        return line.rlike(r"\A" + r"\t".join(cells) + r"\z")
+
+    def required_notation(field: Field) -> str:
+        is_id = isinstance(field.type, IntegralType) and not any_integer
+        return ID_NOTATION if is_id else _ANY_CELL
+
+    converts = has_cells(required_notation)
+    for at, field in enumerate(fields):
+        if not isinstance(field.type, StringType):
+            cell = F.get(split_cells(line), at)
+            converts &= (cell == NULL_MARK) | F.isnotnull(decode_field(cell, field))
+    return F.when(has_cells(_usual_notation), True).otherwise(converts)
+
+
+def _usual_notation(field: Field) -> str:
+    """Cells that certainly fit the field. One match of these settles nearly every line."""
+    if isinstance(field.type, StringType):
+        return _ANY_CELL
+    if isinstance(field.type, LongType):
+        return ID_NOTATION
+    if isinstance(field.type, DecimalType) and 0 < field.type.scale < field.type.precision:
+        whole_digits = field.type.precision - field.type.scale
+        return rf"[0-9]{{1,{whole_digits}}}+\.[0-9]{{{field.type.scale}}}"
+    return re.escape(NULL_MARK)
+
+
+def _replace_in_turn(text: Column, replacements: Mapping[str, str]) -> Column:
+    """A fold rather than nested calls, whose generated code soon outgrows what the JVM compiles."""
+    pairs = F.from_json(F.lit(json.dumps(list(replacements.items()))), "array<array<string>>")
+    return F.aggregate(pairs, text, lambda so_far, pair: F.replace(so_far, pair[0], pair[1]))

@@ -8,12 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewarden.functions.coercion import DECIMAL_NOTATION
+from tablewarden.functions.once import evaluated_once
 
 # What browsers trim: tab to carriage return, the byte order mark and Unicode separators.
 _BLANK = r"[\t-\r\uFEFF\p{Z}]"
 
-# Prefixed integer notations, with the number of bits in one digit.
-_PREFIXED_NOTATIONS = {"0[xX][0-9a-fA-F]++": 4, "0[oO][0-7]++": 3, "0[bB][01]++": 1}
+# Integers in base 16, 8 and 2.
+_PREFIXED_NOTATION = "0(?:[xX][0-9a-fA-F]++|[oO][0-7]++|[bB][01]++)"
 
 # A whole number of digits in each base that fits a long and exceeds a double's 53 bits.
 _LEADING_BITS = 60
@@ -22,30 +23,31 @@ _LEADING_BITS = 60
 def parse_number(token: Column) -> Column:
     """The nearest double to a token. A blank token is 0; junk and overflow give null."""
     bare = F.regexp_replace(token, f"{_BLANK}++", "")
-    value = F.when(_is_padded(token, DECIMAL_NOTATION), bare.cast("double")).when(bare == "", 0.0)
-    for notation, digit_bits in _PREFIXED_NOTATIONS.items():
-        value = value.when(_is_padded(token, notation), _prefixed_integer(bare, digit_bits))
-    return _finite(value)
+    value = (
+        F.when(token.rlike(rf"\A *+{DECIMAL_NOTATION} *+\z"), token.cast("double"))
+        .when(_is_padded(token, DECIMAL_NOTATION), bare.cast("double"))
+        .when(_is_padded(token, ""), 0.0)
+        .when(_is_padded(token, _PREFIXED_NOTATION), evaluated_once(bare, _prefixed_integer))
+    )
+    # A comparison would name the value twice, and so have it parsed twice.
+    return F.get(F.array_remove(F.array_remove(F.array(value), math.inf), -math.inf), 0)
 
 
 def _is_padded(token: Column, notation: str) -> Column:
     return token.rlike(rf"\A{_BLANK}*+{notation}{_BLANK}*+\z")
 
 
-def _prefixed_integer(text: Column, digit_bits: int) -> Column:
+def _prefixed_integer(text: Column) -> Column:
     """Convert an integer of any length, rounding only once.
 
     The leading digits decide the result. The others matter only in breaking a tie, so they
     are folded into the lowest bit.
     """
+    digit_bits = F.when(text.rlike(r"\A0[xX]"), 4).when(text.rlike(r"\A0[oO]"), 3).otherwise(1)
+    base = F.pow(2, digit_bits).cast("int")
+    leading_digits = (_LEADING_BITS / digit_bits).cast("int")
     digits = F.regexp_replace(text, r"\A0.0*(?=.)", "")
-    leading_digits = _LEADING_BITS // digit_bits
-    leading = F.conv(F.substring(digits, 1, leading_digits), 2**digit_bits, 10).cast("bigint")
-    rest = F.substr(digits, F.lit(leading_digits + 1))
-    tie_breaker = rest.rlike("[^0]").cast("bigint")
-    return leading.bitwiseOR(tie_breaker) * F.pow(2.0, F.length(rest) * float(digit_bits))
-
-
-def _finite(value: Column) -> Column:
-    """Null in place of an infinity, with ``value`` evaluated only once."""
-    return F.get(F.array_remove(F.array_remove(F.array(value), math.inf), -math.inf), 0)
+    leading = F.call_function("conv", F.left(digits, leading_digits), base, F.lit(10))
+    rest = F.substr(digits, leading_digits + 1)
+    rounded = leading.cast("bigint").bitwiseOR(rest.rlike("[^0]").cast("bigint")).cast("double")
+    return rounded * F.pow(base, F.length(rest))

@@ -8,33 +8,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from tablewarden.functions.coercion import DECIMAL_NOTATION
+from tablewarden.functions.coercion import DECIMAL_NOTATION, ID_NOTATION
 from tablewarden.schema import Field
 
-# An id in a branch's script or dump. Eighteen digits always fit 64 bits.
-ID_NOTATION = "[0-9]{1,18}+"
-
 _QUOTED = "'(?:[^']++|'')*+'"
 _ANY_LITERAL = f"{_QUOTED}|[^ (),;']++"
 
 
-def row_literals(line: Column, fields: Sequence[Field]) -> Column:
-    """The row's literals as written, or null unless it has one of the right kind per field."""
+def is_well_formed(line: Column, fields: Sequence[Field]) -> Column:
+    """Whether the line is a row with one literal of the right kind, or NULL, for each field."""
     values = ",".join(f" *+(?:NULL|{_notation(field)}) *+" for field in fields)
-    well_formed = line.rlike(rf"\A\({values}\)[,;] *+\z")
-    return F.when(well_formed, F.regexp_extract_all(line, F.lit(_ANY_LITERAL), 0))
+    return line.rlike(rf"\A\({values}\)[,;] *+\z")
+
+
+def literals(line: Column) -> Column:
+    """The literals of a well-formed row, as written."""
+    return F.regexp_extract_all(line, F.lit(_ANY_LITERAL), 0)
 
 
-def row_values(literals: Column, fields: Sequence[Field]) -> list[Column]:
-    """One column for each field, from ``row_literals``.
+def row_values(literals: Column, fields: Sequence[Field]) -> dict[str, Column]:
+    """The value of each field, from a row's ``literals``.
 
     Ids become integers. Other numbers stay text, since they may not fit their column and a
     constraint check should be able to say so.
     """
-    return [
-        _value(F.get(literals, index), field).alias(field.name)
-        for index, field in enumerate(fields)
-    ]
+    return {field.name: _value(F.get(literals, at), field) for at, field in enumerate(fields)}
 
 
 def _notation(field: Field) -> str:

@@ -1,6 +1,6 @@
 """Strict JSON reading that keeps numbers exactly as they were written.
 
-Spark's JSON reader ignores text after the first value, rounds or refuses long numbers, and
+Spark's JSON reader ignores text after the first value, alters or refuses long numbers, and
 can't tell a null member from a missing one. So each scalar is first rewritten as a *tagged*
 string, which the reader passes through untouched::
 
@@ -19,6 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from tablewarden.functions.once import evaluated_once
+
 SPACE = r"[ \t\r\n]*+"
 NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
@@ -52,7 +54,7 @@ def read_object(text: Column, keys: Sequence[str]) -> Column:
         return F.when(is_strict, F.struct(*(document[f":{key}"].alias(key) for key in keys)))
 
     parsed = _read_before_marker(text, '{"end":""}', item)
-    return F.when(_starts_object(text), F.get(F.transform(F.array(parsed), members), 0))
+    return F.when(_starts_object(text), evaluated_once(parsed, members))
 
 
 def is_other_value(text: Column) -> Column:
@@ -62,7 +64,7 @@ def is_other_value(text: Column) -> Column:
         return F.isnull(parsed["corrupt"]) & F.get(parsed["items"], 1).eqNullSafe("end")
 
     parsed = _read_before_marker(text, '"end"', StringType())
-    return F.when(~_starts_object(text), F.exists(F.array(parsed), is_strict)).otherwise(False)
+    return F.when(~_starts_object(text), evaluated_once(parsed, is_strict)).otherwise(False)
 
 
 def as_string(member: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.coercion import stored_value, type_checks
 from tablewarden.operators.joins import lookup_join
-from tablewarden.runtime.sizing import measured
+from tablewarden.runtime.sizing import is_small, measured
 from tablewarden.schema import Field, Table
 
 VIOLATIONS = "violations"
@@ -72,11 +72,8 @@ class RowChecks:
     def parents(self, tables: Mapping[str, DataFrame]) -> RowChecks:
         """Every non-null foreign key occurs in its parent among ``tables``."""
         for foreign_key in self._table.foreign_keys:
-            key = [foreign_key.column]
-            wanted = self._offered_keys(key, self._scope).distinct()
             present = tables[foreign_key.parent].select(*self._scope, foreign_key.parent_column)
-            missing = wanted.join(_renamed(present, wanted).distinct(), wanted.columns, "left_anti")
-            self._forbid_keys(missing, MISSING_PARENT, key)
+            self._compare_keys([foreign_key.column], present, MISSING_PARENT, must_match=True)
         return self
 
     def repeats(self, within: Sequence[str] = ()) -> RowChecks:
@@ -90,9 +87,8 @@ class RowChecks:
     def new_keys(self, stored: DataFrame) -> RowChecks:
         """No row has a key that is in ``stored`` already."""
         for key in self._keys_present():
-            offered = self._offered_keys(key, self._scope).distinct()
-            held = _renamed(stored.select(*self._scope, *key), offered)
-            self._forbid_keys(offered.join(held, offered.columns, "left_semi"), STORED_KEY, key)
+            held = stored.select(*self._scope, *key)
+            self._compare_keys(key, held, STORED_KEY, must_match=False)
         return self
 
     def forbid(self, condition: Column, problem: str, columns: Sequence[str]) -> RowChecks:
@@ -128,6 +124,26 @@ class RowChecks:
         values = self._key_values(key)
         return self._rows.withColumns(values).select(*within, *values).where(~_any_null(values))
 
+    def _compare_keys(
+        self, key: Sequence[str], known: DataFrame, problem: str, must_match: bool
+    ) -> None:
+        """Hold each non-null ``key`` against the ``known`` ones, directly if those are few."""
+        if not is_small(known):
+            offered = self._offered_keys(key, self._scope).distinct()
+            how = "left_anti" if must_match else "left_semi"
+            offending = offered.join(known.toDF(*offered.columns), offered.columns, how)
+            self._forbid_keys(offending, problem, key)
+            return
+        # A subquery resolves a name to its own side first, so ours must occur only outside it.
+        values = self._key_values(key)
+        ours = {**{f"_scope_{name}": F.col(name) for name in self._scope}, **values}
+        matches = F.broadcast(known)
+        for their_name, our_name in zip(known.columns, ours):
+            matches = matches.where(F.col(their_name) == F.col(our_name).outer())
+        self._joined = self._joined.withColumns(ours)
+        offends = ~_any_null(values) & ~matches.exists() if must_match else matches.exists()
+        self.forbid(offends, problem, key)
+
     def _forbid_keys(self, offending: DataFrame, problem: str, key: Sequence[str]) -> None:
         values = self._key_values(key)
         mark = f"_offends_{len(self._findings)}"
@@ -200,7 +216,3 @@ def _fields_present(rows: DataFrame, table: Table) -> list[Field]:
 
 def _stored(rows: DataFrame, field: Field) -> Column:
     return stored_value(F.col(field.name), rows.schema[field.name].dataType, field)
-
-
-def _renamed(rows: DataFrame, like: DataFrame) -> DataFrame:
-    return rows.toDF(*like.columns)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.relational import union_all
-from tablewarden.runtime.sizing import measured
+from tablewarden.runtime.sizing import key_set, measured
 from tablewarden.schema import OnDelete, Schema
 
 
 @dataclass
 class Effect:
-    """The effect on one table, as sets of distinct keys named like the columns they match.
+    """The effect on one table, as sets of keys that are named like the columns they match.
 
     A row that matches a set in ``removed`` is deleted. One that matches a set in ``detached``
     stays, with that column set to null.
@@ -56,9 +56,7 @@ def delete_effects(
     the table's. Null, repeated and unknown values do nothing. Only key columns are read, and
     only rows that really are deleted pass the delete on to their children.
     """
-    effects = {
-        name: Effect(removed=[measured(keys.dropna().distinct())]) for name, keys in targets.items()
-    }
+    effects = {name: Effect(removed=[key_set(keys)]) for name, keys in targets.items()}
     lost_parents: dict[tuple[str, str], DataFrame] = {}
     for table in schema:
         for foreign_key in table.foreign_keys:

@@ -2,8 +2,8 @@
 
 A window over a whole script or dump would put all its lines in one task. Here each group is
 cut into *stretches* of neighbouring positions. Every stretch is reduced to a single summary
-row; a window over those tells each stretch the state in which it starts; and a window within
-the stretch does the rest.
+row, and a window over those tells each stretch the state in which it starts. From there on,
+stretches are independent of each other.
 """
 
 from __future__ import annotations
@@ -14,63 +14,36 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-STRETCH = "_stretch"
+from tablewarden.runtime.sizing import is_small, measured
+
+_STRETCH = "_stretch"
 
 
 @dataclass(frozen=True)
 class Ordering:
     """Rows are grouped by ``group`` and ordered by ``position``, an integer unique in a group.
 
-    That uniqueness bounds a stretch at ``2 ** stretch_bits`` rows.
+    That uniqueness bounds a stretch, and any array made from one, at ``2 ** stretch_bits`` rows.
     """
 
     group: Sequence[str]
     position: str
-    stretch_bits: int = 14
+    stretch_bits: int = 12
 
     @property
     def stretch_key(self) -> list[str]:
-        return [*self.group, STRETCH]
+        return [*self.group, _STRETCH]
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's stretch."""
-        return rows.withColumn(STRETCH, F.shiftright(self.position, self.stretch_bits))
+        return rows.withColumn(_STRETCH, F.shiftright(self.position, self.stretch_bits))
 
-    def earlier_rows(self) -> WindowSpec:
-        """The rows of the same stretch that come before a row."""
-        within = Window.partitionBy(*self.stretch_key).orderBy(self.position)
-        return within.rowsBetween(Window.unboundedPreceding, -1)
+    def stretches(self) -> WindowSpec:
+        """The summaries of a group, in order."""
+        return Window.partitionBy(*self.group).orderBy(_STRETCH)
 
     def earlier_stretches(self) -> WindowSpec:
-        """The summaries of the same group that come before a stretch's summary."""
-        within = Window.partitionBy(*self.group).orderBy(STRETCH)
-        return within.rowsBetween(Window.unboundedPreceding, -1)
-
-    def every_stretch(self, cut_rows: DataFrame, summaries: DataFrame) -> DataFrame:
-        """``summaries``, with a row of nulls for each stretch of ``cut_rows`` that has none."""
-        stretches = cut_rows.select(*self.stretch_key).distinct()
-        return stretches.join(summaries, self.stretch_key, "left")
-
-
-def carry_forward(rows: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:
-    """Add ``name``: the nearest non-null ``value`` among the earlier rows of the group."""
-    rows = ordering.cut(rows).withColumn("_value", value)
-    last_values = (
-        rows.where(F.isnotnull("_value"))
-        .groupBy(*ordering.stretch_key)
-        .agg(F.max_by("_value", ordering.position).alias("_value"))
-    )
-    latest = F.last("_value", ignorenulls=True)
-    carried = (
-        ordering.every_stretch(rows, last_values)
-        .select(*ordering.stretch_key, latest.over(ordering.earlier_stretches()).alias("_carried"))
-        .where(F.isnotnull("_carried"))
-    )
-    return (
-        rows.join(carried, ordering.stretch_key, "left")
-        .withColumn(name, F.coalesce(latest.over(ordering.earlier_rows()), "_carried"))
-        .drop(STRETCH, "_value", "_carried")
-    )
+        return self.stretches().rowsBetween(Window.unboundedPreceding, -1)
 
 
 def number_within(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
@@ -83,6 +56,70 @@ def number_within(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
         .select(*ordering.stretch_key, rows_before.alias("_offset"))
         .where(F.isnotnull("_offset"))
     )
-    number = F.coalesce("_offset", F.lit(0)) + F.count("*").over(ordering.earlier_rows()) + 1
-    numbered = rows.join(offsets, ordering.stretch_key, "left").withColumn(name, number)
-    return numbered.drop(STRETCH, "_offset")
+    stretch = Window.partitionBy(*ordering.stretch_key).orderBy(ordering.position)
+    return (
+        rows.withColumn(name, F.row_number().over(stretch))
+        .join(offsets, ordering.stretch_key, "left")
+        .withColumn(name, F.coalesce("_offset", F.lit(0)) + F.col(name))
+        .drop(_STRETCH, "_offset")
+    )
+
+
+def neighbours(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """Each group's distinct positions, with the ``previous`` and the ``next`` one, if any."""
+    position, window = ordering.position, ordering.stretches()
+    stretches = (
+        ordering.cut(rows.select(*ordering.group, position).distinct())
+        .groupBy(*ordering.stretch_key)
+        .agg(F.sort_array(F.collect_list(position)).alias(position))
+    )
+    before = F.array(F.lag(F.array_max(position)).over(window))
+    after = F.array(F.lead(F.array_min(position)).over(window))
+    shifted = stretches.withColumns(
+        {
+            "previous": F.slice(F.concat(before, position), 1, F.size(position)),
+            "next": F.slice(F.concat(position, after), 2, F.size(position)),
+        }
+    )
+    return shifted.select(*ordering.group, F.inline(F.arrays_zip(position, "previous", "next")))
+
+
+def stretch_marks(rows: DataFrame, ordering: Ordering, is_mark: Column, label: Column) -> DataFrame:
+    """One row per stretch, with the ``position`` and ``label`` of its ``marks`` in order.
+
+    Marks are the few rows that give a text its structure, such as the headers of its sections.
+    """
+    rows = ordering.cut(rows)
+    mark = F.struct(F.col(ordering.position).alias("position"), label.alias("label"))
+    marked = rows.where(is_mark).groupBy(*ordering.stretch_key)
+    return (
+        rows.select(*ordering.stretch_key)
+        .distinct()
+        .join(marked.agg(F.collect_list(mark).alias("marks")), ordering.stretch_key, "left")
+        .withColumn("marks", F.sort_array(F.coalesce("marks", F.array())))
+    )
+
+
+def join_sections(rows: DataFrame, ordering: Ordering, stretches: DataFrame) -> DataFrame:
+    """Give each row the ``section_label`` and ``section_start`` of the section it lies in.
+
+    ``stretches`` comes from ``stretch_marks``, with the mark that is in force on entry put
+    first. A section runs from a mark with a label up to and including the next mark. Rows meet
+    only the sections of their own stretch, and aren't shuffled while the sections are few.
+    """
+    stops = F.slice("marks.position", 2, F.size("marks")).alias("stop")
+    spans = stretches.select(*ordering.stretch_key, F.inline(F.arrays_zip("marks", stops)))
+    sections = measured(
+        spans.where(F.isnotnull("marks.label")).select(
+            *(F.col(name).alias(f"_of_{name}") for name in ordering.stretch_key),
+            F.col("marks.label").alias("section_label"),
+            F.col("marks.position").alias("section_start"),
+            F.col("stop").alias("_stop"),
+        )
+    )
+    position = F.col(ordering.position)
+    within = [F.col(name) == F.col(f"_of_{name}") for name in ordering.stretch_key]
+    within.append(position.between(F.col("section_start"), F.coalesce("_stop", position)))
+    sections = F.broadcast(sections) if is_small(sections) else sections
+    joined = ordering.cut(rows).join(sections, within, "left")
+    return joined.select(*rows.columns, "section_label", "section_start")

@@ -25,10 +25,11 @@ from tablewarden.operators.constraints import (
     is_clean,
 )
 from tablewarden.operators.joins import lookup_join
+from tablewarden.operators.relational import union_all
 from tablewarden.operators.serial import assign_serial
 from tablewarden.plans.loading import quarantine_of
 from tablewarden.runtime.scratch import materialize, scratch_scope
-from tablewarden.runtime.sizing import measured
+from tablewarden.runtime.sizing import key_set
 from tablewarden.schema import Table
 from tablewarden.sources.dataset import Change, Dataset
 
@@ -90,12 +91,12 @@ def append_batches(dataset: Dataset, table: Table, offered: DataFrame) -> Datase
     committed together.
     """
     violations = materialize(_batch_checks(dataset, table, offered).violations(BATCH_ID, ROW_ID))
-    rejected = measured(_rejections(violations))
-    accepted = as_stored(lookup_join(offered, rejected, [BATCH_ID], "left_anti"), table)
+    rejected = _rejections(violations)
+    accepted = as_stored(_without_batches(offered, violations), table)
     if table.offered_keys:
         beaten = losing_batches(accepted, BATCH_ID, table.offered_keys)
         rejected = rejected.unionByName(beaten.withColumn("outcome", F.lit(TAKEN)))
-        accepted = as_stored(lookup_join(offered, rejected, [BATCH_ID], "left_anti"), table)
+        accepted = as_stored(_without_batches(offered, union_all([violations, beaten])), table)
 
     sizes = offered.groupBy(BATCH_ID).agg(F.count("*").alias("row_count"))
     outcomes = sizes.join(rejected, BATCH_ID, "left").fillna({"outcome": ACCEPTED})
@@ -113,7 +114,9 @@ def append_rows(dataset: Dataset, table: Table, offered: DataFrame) -> Dataset:
 
     Of several valid rows with the same key, the first to arrive is stored.
     """
-    checks = RowChecks(offered, table).values().parents(dataset).new_keys(dataset[table.name])
+    checks = RowChecks(offered, table).values().parents(dataset)
+    if table.offered_keys:
+        checks.new_keys(dataset[table.name])
     checked = materialize(checks.flagged())
     valid, set_aside = checked.where(is_clean()).drop(VIOLATIONS), checked.where(~is_clean())
     if table.offered_keys:
@@ -133,6 +136,10 @@ def _batch_checks(tables: Mapping[str, DataFrame], table: Table, offered: DataFr
     return checks
 
 
+def _without_batches(offered: DataFrame, refused: DataFrame) -> DataFrame:
+    return lookup_join(offered, key_set(refused.select(BATCH_ID)), [BATCH_ID], "left_anti")
+
+
 def _rejections(violations: DataFrame) -> DataFrame:
     outcomes = [
         F.when(F.bool_or(F.col("problem").isin(*kinds)), outcome)

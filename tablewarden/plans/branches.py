@@ -7,19 +7,12 @@ statements still run after a failure. All branches share the same stored tables,
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.constraints import (
-    MISSING_PARENT,
-    RowChecks,
-    as_stored,
-    check_unique,
-    is_clean,
-)
+from tablewarden.operators.constraints import MISSING_PARENT, RowChecks, as_stored
 from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.ordered import number_within
 from tablewarden.operators.relational import union_all, union_labelled
@@ -27,7 +20,8 @@ from tablewarden.runtime.scratch import materialize, scratch_scope
 from tablewarden.runtime.sizing import measured
 from tablewarden.schema import ForeignKey, Schema, Table
 from tablewarden.sources.dataset import Dataset
-from tablewarden.sources.scripts import SCRIPT_LINES, malformed_rows, script_rows, well_formed_rows
+from tablewarden.sources.mixed_rows import readable_rows, unreadable_rows
+from tablewarden.sources.scripts import SCRIPT_LINES, script_rows
 
 SCRIPT_ID = "script_id"
 
@@ -37,6 +31,8 @@ STATEMENT_VIOLATIONS = "statement_violations"
 
 MALFORMED_ROW = "malformed_row"
 
+_PLACE = (SCRIPT_ID, "line_no")
+
 
 def dropped_from(table: Table) -> str:
     """The name of the table that keeps the rows which a repair took out of ``table``."""
@@ -60,22 +56,19 @@ def load_scripts(
             return dataset
         lines = lookup_join(lines, branches, [SCRIPT_ID], "left_semi")
 
-    rows = materialize(script_rows(lines, schema))
-    offered = {table.name: well_formed_rows(rows, table) for table in schema}
-    malformed = malformed_rows(rows)
-    change = dataset.change()
-
-    to_judge = schema.tables
-    if repair:
-        at = to_judge.index(repair)
-        branches, to_judge = _judge(branches, to_judge[:at], offered, malformed), to_judge[at:]
-        offered[repair.name], dropped = _split_by_parent(offered[repair.name], repair, branches)
-        change.append(dropped_from(repair), dropped)
-    branches = _judge(branches, to_judge, offered, malformed)
-
+    parsed = materialize(script_rows(lines, schema), partition_by=["table_name"])
+    change, violations = dataset.change(), {}
     for table in schema:
-        change.append(table.name, _stored_rows(offered[table.name], table, branches))
-    change.append(STATEMENT_VIOLATIONS, _violations(schema, offered, malformed, branches))
+        offered = parsed.where(F.col("table_name") == table.name)
+        rows = readable_rows(offered, table, *_PLACE)
+        if table == repair:
+            rows, dropped = _split_by_parents(rows, table, branches)
+            change.append(dropped_from(table), dropped)
+        violations[table.name] = materialize(_violations(offered, rows, table, branches))
+        branches = materialize(_with_counts(branches, table, offered, rows, violations[table.name]))
+        change.append(table.name, _stored_rows(rows, table, branches))
+
+    change.append(STATEMENT_VIOLATIONS, union_labelled(violations, "table_name"))
     return change.append(BRANCHES, branches).commit()
 
 
@@ -92,72 +85,69 @@ def statement_counts(dataset: Dataset, schema: Schema) -> DataFrame:
     return dataset[BRANCHES].select(SCRIPT_ID, F.inline(F.array(*statements)))
 
 
-def _judge(
-    branches: DataFrame,
-    tables: Sequence[Table],
-    offered: Mapping[str, DataFrame],
-    malformed: DataFrame,
-) -> DataFrame:
-    """Add to ``branches`` how many rows of each of ``tables`` are offered and how many stored.
-
-    A parent's ids run from 1 to its stored count, so a statement's references are all valid if
-    its lowest and highest are. One aggregate per branch thus decides every statement, with no
-    join between the tables.
-    """
-    facts = [branches, malformed.select(SCRIPT_ID, "table_name", *_fact(1, F.lit(True)))]
-    totals = [F.max(name).alias(name) for name in branches.columns if name != SCRIPT_ID]
-    stored_counts = {}
-    for table in tables:
-        facts += _statement_facts(offered[table.name], table)
-        is_own = F.col("table_name") == table.name
-        size, flawed = f"{table.name}_offered", f"_{table.name}_flawed"
-        totals += [
-            F.sum(F.when(is_own, F.col("_rows")).otherwise(0)).alias(size),
-            (F.count_if(is_own & F.col("_flawed")) > 0).alias(flawed),
-        ]
-        fails = F.col(flawed)
-        for link in table.foreign_keys:
-            for extreme in (F.min, F.max):
-                name = f"_{table.name}_{extreme.__name__}_{link.column}"
-                totals.append(extreme(F.when(is_own, F.col(link.column))).alias(name))
-                fails |= ~F.col(name).between(1, F.col(link.parent))
-        stored_counts[table.name] = F.when(fails, 0).otherwise(F.col(size))
-
-    judged = union_all(facts).groupBy(SCRIPT_ID).agg(*totals)
-    for name, count in stored_counts.items():
-        judged = judged.withColumn(name, count)
-    return materialize(judged.drop(*(name for name in judged.columns if name.startswith("_"))))
-
-
-def _statement_facts(rows: DataFrame, table: Table) -> list[DataFrame]:
-    """One fact for each well-formed row, with its references, and one for each repeated key."""
-    identity = (SCRIPT_ID, F.lit(table.name).alias("table_name"))
-    references = [link.column for link in table.foreign_keys]
-    checked = RowChecks(rows, table).values().flagged()
-    repeats = [check_unique(as_stored(rows, table), [SCRIPT_ID, *k]) for k in table.offered_keys]
-    return [
-        checked.select(*identity, *_fact(1, ~is_clean()), *references),
-        *(keys.select(*identity, *_fact(0, F.lit(True))) for keys in repeats),
-    ]
-
-
-def _fact(rows: int, is_flawed: Column) -> tuple[Column, Column]:
-    return F.lit(rows).alias("_rows"), is_flawed.alias("_flawed")
+def failure_summary(dataset: Dataset) -> DataFrame:
+    """For each failed statement and kind of violation: the count, and the first line and value."""
+    kinds = dataset[STATEMENT_VIOLATIONS].groupBy(SCRIPT_ID, "table_name", "column_name", "problem")
+    return kinds.agg(
+        F.count("*").alias("row_count"),
+        F.min("line_no").alias("first_line_no"),
+        F.min_by("value", "line_no").alias("first_value"),
+    )
 
 
 def _has_parent(link: ForeignKey) -> Column:
-    """For a row joined to its branch's counts; null if the reference is null."""
+    """For a row that is joined to its branch's counts; null if its reference is null.
+
+    A parent's ids run from 1 to its stored count, so no join between the tables is needed.
+    """
     return F.col(link.column).between(1, F.col(link.parent))
 
 
-def _split_by_parent(
+def _split_by_parents(
     rows: DataFrame, table: Table, branches: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose every reference has a stored parent, and the others."""
     has_parents = reduce(lambda left, right: left & right, map(_has_parent, table.foreign_keys))
-    is_kept = has_parents.eqNullSafe(True)
-    joined = lookup_join(rows, branches, [SCRIPT_ID])
-    return joined.where(is_kept).select(*rows.columns), joined.where(~is_kept).select(*rows.columns)
+    judged = lookup_join(rows, branches, [SCRIPT_ID]).select(
+        *rows.columns, has_parents.eqNullSafe(True).alias("_kept")
+    )
+    judged = measured(judged)
+    return judged.where("_kept").drop("_kept"), judged.where("NOT _kept").drop("_kept")
+
+
+def _violations(
+    offered: DataFrame, rows: DataFrame, table: Table, branches: DataFrame
+) -> DataFrame:
+    """Every reason why one of the table's statements fails, by line."""
+    found = [
+        RowChecks(rows, table, scope=[SCRIPT_ID]).values().repeats().violations(*_PLACE),
+        unreadable_rows(offered, *_PLACE).select(
+            *_PLACE, F.col("line").alias("value"), F.lit(MALFORMED_ROW).alias("problem")
+        ),
+    ]
+    for link in table.foreign_keys:
+        checks = RowChecks(lookup_join(rows, branches, [SCRIPT_ID]), table)
+        checks.forbid(~_has_parent(link), MISSING_PARENT, [link.column])
+        found.append(checks.violations(*_PLACE))
+    return union_all(found)
+
+
+def _with_counts(
+    branches: DataFrame, table: Table, offered: DataFrame, rows: DataFrame, violations: DataFrame
+) -> DataFrame:
+    """Add to ``branches`` how many rows each offers for ``table``, and how many it stores."""
+    parts = {"offered": offered, "row": rows, "violation": violations}
+    facts = union_labelled({kind: part.select(SCRIPT_ID) for kind, part in parts.items()}, "_kind")
+    count = {kind: F.count_if(F.col("_kind") == kind) for kind in parts}
+    return (
+        union_all([branches, facts])
+        .groupBy(SCRIPT_ID)
+        .agg(
+            *(F.max(name).alias(name) for name in branches.columns[1:]),
+            count["offered"].alias(f"{table.name}_offered"),
+            F.when(count["violation"] == 0, count["row"]).otherwise(0).alias(table.name),
+        )
+    )
 
 
 def _stored_rows(rows: DataFrame, table: Table, branches: DataFrame) -> DataFrame:
@@ -166,21 +156,3 @@ def _stored_rows(rows: DataFrame, table: Table, branches: DataFrame) -> DataFram
     if table.serial:
         stored = number_within(stored, SCRIPT_LINES, table.serial)
     return stored.select(SCRIPT_ID, *table.columns)
-
-
-def _violations(
-    schema: Schema, offered: Mapping[str, DataFrame], malformed: DataFrame, branches: DataFrame
-) -> DataFrame:
-    """Every reason why a statement failed, by line. Only the failed statements are gone over."""
-    found = {}
-    for table in schema:
-        failed = branches.where(F.col(table.name) < F.col(f"{table.name}_offered"))
-        rows = lookup_join(offered[table.name], failed, [SCRIPT_ID])
-        checks = RowChecks(rows, table, scope=[SCRIPT_ID]).values().repeats()
-        for link in table.foreign_keys:
-            checks.forbid(~_has_parent(link), MISSING_PARENT, [link.column])
-        found[table.name] = checks.violations(SCRIPT_ID, "line_no")
-    unread = malformed.withColumnRenamed("line", "value").withColumn("problem", F.lit(MALFORMED_ROW))
-    return union_all([union_labelled(found, "table_name"), unread]).select(
-        SCRIPT_ID, "table_name", "line_no", "column_name", "value", "problem"
-    )

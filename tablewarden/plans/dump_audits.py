@@ -21,12 +21,14 @@ from tablewarden.operators.constraints import (
     has_problem,
 )
 from tablewarden.operators.joins import lookup_join
-from tablewarden.operators.ordered import Ordering, carry_forward
+from tablewarden.operators.ordered import Ordering, neighbours
 from tablewarden.operators.relational import merge_ranges, range_by_group, union_all
 from tablewarden.runtime.scratch import materialize
+from tablewarden.runtime.sizing import measured
 from tablewarden.runtime.threads import concurrently
 from tablewarden.schema import Schema, Table
 from tablewarden.sources import dumps
+from tablewarden.sources.mixed_rows import column_of, readable_rows
 
 DUMP = ("db_id", "dump_no")
 
@@ -48,7 +50,7 @@ def block_inventory(lines: DataFrame) -> DataFrame:
 def decode_archive(lines: DataFrame, schema: Schema) -> DataFrame:
     """Parse the archive once, for the jobs that go over its rows several times."""
     decoded = dumps.decode_lines(dumps.locate_lines(lines), schema)
-    return materialize(decoded.withColumn("line", F.when(dumps.may_be_structure(), F.col("line"))))
+    return materialize(decoded.drop("header_line_no"), partition_by=["table_name"])
 
 
 def judge_dumps(decoded: DataFrame, schema: Schema) -> DataFrame:
@@ -59,10 +61,12 @@ def judge_dumps(decoded: DataFrame, schema: Schema) -> DataFrame:
     """
 
     def flagged_rows(table: Table) -> DataFrame:
-        checks = RowChecks(tables[table.name], table, scope=DUMP).values().repeats().parents(tables)
+        checks = RowChecks(tables[table.name], table, scope=DUMP).values().repeats().parents(ids)
         return checks.flagged().select(*DUMP, VIOLATIONS)
 
-    tables = {table.name: dumps.readable_rows(decoded, table, *DUMP) for table in schema}
+    tables = {table.name: readable_rows(decoded, table, *DUMP) for table in schema}
+    # A damaged dump may hold one id any number of times.
+    ids = {t.name: tables[t.name].select(*DUMP, *t.primary_key).distinct() for t in schema}
     flagged = concurrently(decoded.sparkSession, [partial(flagged_rows, table) for table in schema])
     counts = [F.count_if(has_problem(kind)).alias(name) for name, kind in _VIOLATION_COUNTS.items()]
     violations = union_all(flagged).groupBy(*DUMP).agg(*counts)
@@ -73,7 +77,7 @@ def judge_dumps(decoded: DataFrame, schema: Schema) -> DataFrame:
         is_complete &= F.count_if(is_header & (F.col("table_name") == name)) > 0
     outlines = decoded.groupBy(*DUMP).agg(
         is_complete.alias("is_complete"),
-        F.count_if("is_unreadable").alias("unreadable_rows"),
+        F.count_if(~F.col("is_readable")).alias("unreadable_rows"),
         _sequences(schema).alias("sequences"),
     )
     return (
@@ -113,8 +117,12 @@ def diff_dumps(lines: DataFrame, schema: Schema) -> DataFrame:
         (F.col("role") == dumps.ROW) & F.col("table_name").isin(schema.names)
     )
     rows = rows.select(*DUMP, "table_name", "line")
-    compared = lookup_join(rows, _comparisons(lines), DUMP, keys_from=lines).select(
-        "db_id", F.inline("comparisons"), "table_name", "line"
+    by_age = measured(neighbours(lines, Ordering(("db_id",), "dump_no")))
+    sides = F.array(_side("dump_no", "previous", is_newer=True), _side("next", "dump_no", False))
+    compared = (
+        lookup_join(rows, by_age, DUMP, keys_from=lines)
+        .select("db_id", F.inline(sides), "table_name", "line")
+        .dropna(subset=["dump_no", "previous_dump_no"])
     )
     table_pair = ["db_id", "dump_no", "previous_dump_no", "table_name"]
     distinct_lines = compared.groupBy(*table_pair, "line").agg(
@@ -139,12 +147,12 @@ def dump_salary_ranges(lines: DataFrame) -> DataFrame:
     never paired with each other.
     """
     decoded = dumps.decode_lines(dumps.locate_lines(lines), COMPANY)
-    ids_only = F.col("employees").dropFields("first_name", "last_name").alias("employees")
+    names = [column_of("employees", name) for name in ("first_name", "last_name")]
     rows = decoded.where(F.col("role") == dumps.ROW)
-    rows = materialize(rows.select(*DUMP, "departments", ids_only, "salaries"))
+    rows = rows.drop("line_no", "line", "role", "header_line_no", *names)
+    rows = materialize(rows, partition_by=["table_name"])
     departments, employees, salaries = (
-        dumps.readable_rows(rows, table, *DUMP).dropna()
-        for table in (DEPARTMENTS, EMPLOYEES, SALARIES)
+        readable_rows(rows, table, *DUMP).dropna() for table in (DEPARTMENTS, EMPLOYEES, SALARIES)
     )
     employee, department = [*DUMP, "employee_id"], [*DUMP, "department_id"]
     paid = lookup_join(employees, range_by_group(salaries, employee, "salary"), employee)
@@ -159,20 +167,17 @@ def _sequences(schema: Schema) -> Column:
             F.struct(
                 F.lit(table.name).alias("table_name"),
                 dumps.last_sequence_value(table).alias("last_issued"),
-                F.max(F.col(table.name)[table.serial]).cast("bigint").alias("max_id"),
+                F.max(column_of(table.name, table.serial)).cast("bigint").alias("max_id"),
             )
             for table in schema.serial_tables
         )
-    ).cast("array<struct<table_name:string,last_issued:bigint,max_id:bigint>>")
-
-
-def _comparisons(lines: DataFrame) -> DataFrame:
-    """For each dump, the one or two pairs of neighbouring dumps that it belongs to."""
-    numbers = lines.select(*DUMP).distinct()
-    by_age = Ordering(("db_id",), "dump_no")
-    pairs = carry_forward(numbers, by_age, F.col("dump_no"), "previous_dump_no").dropna()
-    members = pairs.withColumn("member", F.explode(F.array("dump_no", "previous_dump_no")))
-    is_newer = (F.col("member") == F.col("dump_no")).alias("is_newer")
-    comparisons = F.collect_list(F.struct("dump_no", "previous_dump_no", is_newer))
-    by_member = members.groupBy("db_id", "member").agg(comparisons.alias("comparisons"))
-    return materialize(by_member.withColumnRenamed("member", "dump_no"))
+    )
+
+
+def _side(newer: str, older: str, is_newer: bool) -> Column:
+    """A row's place in the comparison of two dumps, whose numbers these columns hold."""
+    return F.struct(
+        F.col(newer).alias("dump_no"),
+        F.col(older).alias("previous_dump_no"),
+        F.lit(is_newer).alias("is_newer"),
+    )

@@ -5,6 +5,7 @@ The files are a stored table of ``file_id``, ``host``, ``path`` and ``content``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -17,9 +18,13 @@ from tablewarden.sources.dataset import Dataset
 HOST_FILES = "host_files"
 
 HOST_LIST = "/etc/hosts"
+RESOLVER_SETTINGS = "/etc/resolv.conf"
 SITE_SETTINGS = "/etc/nginx/sites-available/"
 PAGES = "/var/www/html/"
 
+# A listen directive up to its port, with or without an address before that.
+_LISTEN_PORT = r"(?<![^\s;{}])listen\s+(?:[^\s;]*:)?([0-9]+)(?![^\s;])"
+
 
 class Rewrite(NamedTuple):
     """Ordered ``rules`` for the files under ``folder``. ``name`` identifies it across runs."""
@@ -56,7 +61,7 @@ def apply_rewrite(dataset: Dataset, rewrite: Rewrite) -> Dataset:
     applied = dataset.notes.get("rewrites", [])
     if rewrite.name in applied:
         return dataset
-    rewritten = replace_text(dataset[HOST_FILES], "content", rewrite.rules, rewrite.covers)
+    rewritten = replace_text(_stored_files(dataset), "content", rewrite.rules, rewrite.covers)
     change = dataset.with_note("rewrites", [*applied, rewrite.name]).change()
     return change.replace(HOST_FILES, rewritten).commit()
 
@@ -64,3 +69,48 @@ def apply_rewrite(dataset: Dataset, rewrite: Rewrite) -> Dataset:
 def preview_rewrite(files: DataFrame, rewrite: Rewrite) -> DataFrame:
     """Each line that ``rewrite`` would change, and whether it would spoil it."""
     return preview_replacements(files.where(rewrite.covers), "content", rewrite.rules)
+
+
+def listen_ports(files: DataFrame) -> DataFrame:
+    """For each port in the site settings, the number of hosts and of directives that use it.
+
+    Comments don't count. ``is_valid`` is false for a number that no port can have, which is
+    what a careless rewrite leaves behind.
+    """
+    settings = files.where(F.col("path").startswith(SITE_SETTINGS))
+    uncommented = F.regexp_replace("content", r"#[^\n]*", "")
+    ports = F.regexp_extract_all(uncommented, F.lit(_LISTEN_PORT), 1).try_cast("array<bigint>")
+    return (
+        settings.select("host", F.explode(ports).alias("port"))
+        .groupBy("port")
+        .agg(F.count_distinct("host").alias("hosts"), F.count("*").alias("directives"))
+        .withColumn("is_valid", F.col("port").between(1, 65535).eqNullSafe(True))
+    )
+
+
+def add_host_mapping(dataset: Dataset, address: str, name: str) -> Dataset:
+    """Map ``name`` to ``address`` at the end of each host list that doesn't map it yet."""
+    content = F.col("content")
+    is_mapped = content.rlike(rf"(?m)^[ \t]*[^\s#][^#\n]*[ \t]{re.escape(name)}(?![^\s#])")
+    ending = F.when(content.contains("\r\n"), "\r\n").otherwise("\n")
+    is_ended = (content == "") | content.endswith("\n")
+    entry = F.concat(F.when(is_ended, "").otherwise(ending), F.lit(f"{address} {name}"), ending)
+    return _edit(dataset, HOST_LIST, F.when(~is_mapped, F.concat(content, entry)))
+
+
+def set_name_server(dataset: Dataset, address: str) -> Dataset:
+    """Make ``address`` the whole of every host's resolver settings."""
+    return _edit(dataset, RESOLVER_SETTINGS, F.lit(f"nameserver {address}\n"))
+
+
+def _edit(dataset: Dataset, path: str, new_content: Column) -> Dataset:
+    """Give the files at ``path`` a ``new_content``, unless that is null, and mark the changed."""
+    content = F.coalesce(F.when(F.col("path") == path, new_content), "content")
+    changed = ~content.eqNullSafe(F.col("content"))
+    edited = _stored_files(dataset).withColumns({"content": content, "changed": changed})
+    return dataset.change().replace(HOST_FILES, edited).commit()
+
+
+def _stored_files(dataset: Dataset) -> DataFrame:
+    """The files, without the column in which the previous edit reported on itself."""
+    return dataset[HOST_FILES].drop("replacements", "changed")

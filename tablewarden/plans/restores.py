@@ -17,6 +17,7 @@ from tablewarden.schema import Schema, Table
 from tablewarden.sources import dumps
 from tablewarden.sources.backups import Backup, decode_strictly
 from tablewarden.sources.dataset import Dataset
+from tablewarden.sources.mixed_rows import readable_rows
 
 RESTORED_SEQUENCES = "restored_sequences"
 PASSED_OVER = "passed_over_dumps"
@@ -77,7 +78,7 @@ def restore_branches(dataset: Dataset, schema: Schema, lines: DataFrame) -> Data
 
     change = dataset.change()
     for table in schema:
-        rows = lookup_join(dumps.readable_rows(decoded, table, *DUMP), chosen, DUMP, "left_semi")
+        rows = lookup_join(readable_rows(decoded, table, *DUMP), chosen, DUMP, "left_semi")
         change.replace(table.name, as_stored(rows, table))
 
     counters = verdicts.join(chosen, list(DUMP)).select(*DUMP, F.inline("sequences"))

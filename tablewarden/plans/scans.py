@@ -6,17 +6,16 @@ into two partitions of the same stored table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.sql_values import row_values
 from tablewarden.operators.ordered import Ordering
 from tablewarden.schema import Table
 from tablewarden.sources.dataset import Dataset
 from tablewarden.sources.dumps import DUMP_LINES, ROW, decode_lines, locate_lines
+from tablewarden.sources.mixed_rows import readable_rows, unreadable_rows
 from tablewarden.sources.scripts import SCRIPT_LINES, script_rows
 
 
@@ -27,29 +26,21 @@ class Extract(NamedTuple):
 
 def scan_scripts(dataset: Dataset, table: Table, lines: DataFrame) -> Extract:
     """The well-formed rows that the scripts offer for ``table``, and the other rows' lines."""
-    values = row_values(F.col("literals"), table.offered_fields)
-    rows = script_rows(lines, [table]).select("*", *values)
-    columns = [field.name for field in table.offered_fields]
-    return _publish(dataset, f"{table.name}_from_scripts", rows, SCRIPT_LINES, columns)
+    rows = script_rows(lines, [table])
+    return _publish(dataset, f"{table.name}_from_scripts", rows, table, SCRIPT_LINES)
 
 
 def scan_dumps(dataset: Dataset, table: Table, lines: DataFrame) -> Extract:
     """The readable rows that the dumps hold for ``table``, and the other rows' lines."""
     is_own_row = (F.col("role") == ROW) & (F.col("table_name") == table.name)
-    decoded = decode_lines(locate_lines(lines).where(is_own_row), [table])
-    rows = decoded.withColumn("line", F.when(F.col("is_unreadable"), F.col("line")))
-    rows = rows.select("*", f"{table.name}.*")
-    return _publish(dataset, f"{table.name}_from_dumps", rows, DUMP_LINES, table.columns)
+    rows = decode_lines(locate_lines(lines).where(is_own_row), [table])
+    rows = rows.drop("role", "header_line_no")
+    return _publish(dataset, f"{table.name}_from_dumps", rows, table, DUMP_LINES)
 
 
 def _publish(
-    dataset: Dataset, name: str, rows: DataFrame, ordering: Ordering, columns: Sequence[str]
+    dataset: Dataset, name: str, rows: DataFrame, table: Table, ordering: Ordering
 ) -> Extract:
-    """Store ``rows``, of which only the unread ones still have their ``line``."""
+    stored = dataset.change().replace(name, rows, partition_by=["is_readable"]).commit()[name]
     place = [*ordering.group, ordering.position]
-    rows = rows.select(*place, *columns, "line", F.isnotnull("line").alias("quarantined"))
-    stored = dataset.change().replace(name, rows, partition_by=["quarantined"]).commit()[name]
-    return Extract(
-        stored.where(~F.col("quarantined")).select(*place, *columns),
-        stored.where(F.col("quarantined")).select(*place, "line"),
-    )
+    return Extract(readable_rows(stored, table, *place), unreadable_rows(stored, *place))

@@ -23,7 +23,8 @@ def dump_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 DUMP_BLOCKS_SQL = r"""
 WITH segmented AS (
     SELECT *, line = '\.' AS is_end,
-           nullif(regexp_extract(line, '^COPY public\.([^ ]+) \(.*\) FROM stdin;$', 1), '') AS named,
+           nullif(regexp_extract(line, '^COPY public\.([^ ]+) \(.*\) FROM stdin;$', 1), '')
+               AS named,
            count(*) FILTER (line = '\.') OVER (
                PARTITION BY db_id, dump_no ORDER BY line_no
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS segment
@@ -64,7 +65,8 @@ split AS (
 typed AS (
     SELECT *, {amount_sql("cells[2]")} AS salary,
            list_transform(cells, lambda c:
-               CASE WHEN regexp_full_match(c, '[0-9]{{1,18}}') THEN try_cast(c AS BIGINT) END) AS ids,
+               CASE WHEN regexp_full_match(c, '[0-9]{{1,18}}') THEN try_cast(c AS BIGINT) END
+           ) AS ids,
            list_transform(cells, lambda c: array_to_string(list_transform(
                regexp_extract_all(c, '(?s)\\.|.'),
                lambda t: CASE t WHEN '\b' THEN chr(8) WHEN '\t' THEN chr(9) WHEN '\n' THEN chr(10)

@@ -79,6 +79,66 @@ WHERE starts_with(path, '/etc/nginx/sites-available/') AND new_line <> line
 """
 
 
+def listen_port_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ports the sites listen on, and on how many hosts."""
+    return hosts.listen_ports(InputFolder(spark, data_dir)[HOST_FILES])
+
+
+LISTEN_PORTS_SQL = r"""
+SELECT try_cast(regexp_extract(directive, '(?:^|\s)listen\s+(?:\S*:)?([0-9]+)(?:\s|$)', 1)
+                AS BIGINT) AS port,
+       count(DISTINCT host) AS hosts, count(*) AS directives, port BETWEEN 1 AND 65535 AS is_valid
+FROM (
+    SELECT host, unnest(regexp_split_to_array(regexp_replace(content, '#.*', '', 'g'), '[;{}]'))
+               AS directive
+    FROM host_files WHERE starts_with(path, '/etc/nginx/sites-available/')
+)
+WHERE port IS NOT NULL
+GROUP BY port
+"""
+
+
+def add_host_mapping(
+    spark: SparkSession, data_dir: str, address: str = "192.0.2.53", name: str = "edge-dns"
+) -> DataFrame:
+    """The host lists, after ``name`` was added to those that didn't map it."""
+    dataset = working_copy(InputFolder(spark, data_dir), linked=[HOST_FILES])
+    files = hosts.add_host_mapping(dataset, address, name)[HOST_FILES]
+    return filter_equals(files, "path", hosts.HOST_LIST)
+
+
+EXTENDED_HOST_LISTS_SQL = rf"""
+WITH mapped AS (
+    SELECT file_id FROM ({FILE_LINES_SQL})
+    WHERE list_contains(regexp_extract_all(split_part(line, '#', 1), '\S+')[2:], 'edge-dns')
+),
+lists AS (
+    SELECT *, content IS NOT NULL AND file_id NOT IN (FROM mapped) AS changed,
+           if(contains(content, e'\r\n'), e'\r\n', e'\n') AS ending
+    FROM host_files WHERE path = '/etc/hosts'
+)
+SELECT file_id, host, path,
+       content || if(changed AND right(content, 1) NOT IN ('', e'\n'), ending, '')
+               || if(changed, '192.0.2.53 edge-dns' || ending, '') AS content,
+       changed
+FROM lists
+"""
+
+
+def set_name_server(spark: SparkSession, data_dir: str, address: str = "192.0.2.53") -> DataFrame:
+    """The resolver settings, after all were pointed at one name server."""
+    dataset = working_copy(InputFolder(spark, data_dir), linked=[HOST_FILES])
+    files = hosts.set_name_server(dataset, address)[HOST_FILES]
+    return filter_equals(files, "path", hosts.RESOLVER_SETTINGS)
+
+
+NEW_RESOLVER_SETTINGS_SQL = r"""
+SELECT file_id, host, path, wanted AS content, files.content IS DISTINCT FROM wanted AS changed
+FROM (SELECT *, e'nameserver 192.0.2.53\n' AS wanted FROM host_files) AS files
+WHERE path = '/etc/resolv.conf'
+"""
+
+
 def _rewritten(spark: SparkSession, data_dir: str, rewrite: Rewrite) -> DataFrame:
     dataset = working_copy(InputFolder(spark, data_dir), linked=[HOST_FILES])
     return hosts.apply_rewrite(dataset, rewrite)[HOST_FILES].where(rewrite.covers)

@@ -75,7 +75,8 @@ loaded_departments AS (
     FROM offered_departments QUALIFY bool_and(ok IS TRUE) OVER (PARTITION BY script_id)
 ),
 offered_employees AS (
-    SELECT r.script_id, row_number() OVER (PARTITION BY r.script_id ORDER BY line_no) AS employee_id,
+    SELECT r.script_id,
+           row_number() OVER (PARTITION BY r.script_id ORDER BY line_no) AS employee_id,
            left(v[1], 100) AS first_name, left(v[2], 100) AS last_name, department_name,
            {fits_sql("v[1]", 100)} AND {fits_sql("v[2]", 100)}
                AND (v[3] IS NULL OR department_id IS NOT NULL) AS ok
@@ -120,6 +121,12 @@ LEFT JOIN (SELECT script_id, table_name, count(*) AS n FROM loaded GROUP BY ALL)
 """
 
 
+def script_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why statements failed: each kind of violation, with its count and its first line."""
+    lines = InputFolder(spark, data_dir)["script_lines"]
+    return branches.failure_summary(branches.load_scripts(empty_dataset(spark), COMPANY, lines))
+
+
 def script_repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's salary ranges, after a load that drops the salaries of unknown employees."""
     lines = InputFolder(spark, data_dir)["script_lines"]

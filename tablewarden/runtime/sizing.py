@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from tablewarden.runtime.scratch import materialize
@@ -10,22 +11,15 @@ from tablewarden.runtime.scratch import materialize
 _WORTH_SPREADING_BYTES = 256 * 1024
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, capped at the size of everything the plan reads.
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark takes a join to be as large as the product of its sides. The joins in this library
-    find at most one partner for a row, so the sum of the inputs is the closer figure.
+    It is if Spark estimates so, or if all that it reads is. Spark takes a join to be as large
+    as the product of its sides, but the joins here find at most one partner for a row.
     """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    scans = plan.collectLeaves()
-    read = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
-    return min(int(plan.stats().sizeInBytes()), read)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    limit = _settings(rows).autoBroadcastJoinThreshold()
+    return estimate <= limit or _input_bytes(rows) <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -33,16 +27,29 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """``keys`` ready for semi and anti joins. Repeats do no harm there unless they are many."""
+    return keys if is_small(keys) else materialize(keys.distinct())
+
+
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a scan that has too few splits out over all cores, ahead of costly per-row work.
 
-    An input that is large enough to occupy the cores anyway is left alone. A stream has no
-    size of its own, so it needs a scan of its backlog as ``sized_like``.
+    An input with enough files or bytes to occupy the cores is left alone. A stream has no size
+    of its own, so it needs a scan of its backlog as ``sized_like``.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    size = estimated_bytes(rows if sized_like is None else sized_like)
-    if _WORTH_SPREADING_BYTES < size < split_bytes * cores // 2:
-        return rows.repartition(cores)
-    return rows
+    scan = rows if sized_like is None else sized_like
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = _input_bytes(scan)
+    if not _WORTH_SPREADING_BYTES < size < _settings(scan).filesMaxPartitionBytes() * cores / 2:
+        return rows
+    return rows.repartition(cores) if len(scan.inputFiles()) < cores / 2 else rows
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
+
+
+def _settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()

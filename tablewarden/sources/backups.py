@@ -53,14 +53,12 @@ class Backup:
 
 def decode_strictly(lines: DataFrame, table: Table) -> DataFrame:
     """Typed rows from a ``line`` column. A damaged line fails the read and never becomes nulls."""
-    cells = F.col("cells")
-    complaint = F.concat(F.lit(f"damaged line in the backup of {table.name}: "), "line")
-    checked = F.when(copy_text.is_readable(cells, table.fields), cells)
-    return (
-        lines.withColumn("cells", F.split("line", "\t"))
-        .withColumn("cells", checked.otherwise(F.raise_error(complaint)))
-        .select(*copy_text.decode_row(cells, table.fields))
-    )
+    line = F.col("line")
+    complaint = F.concat(F.lit(f"damaged line in the backup of {table.name}: "), line)
+    is_readable = copy_text.is_readable(line, table.fields, any_integer=True)
+    cells = F.when(is_readable, copy_text.split_cells(line)).otherwise(F.raise_error(complaint))
+    values = copy_text.decode_row(F.col("_cells"), table.fields)
+    return lines.select(cells.alias("_cells")).withColumns(values).drop("_cells")
 
 
 def last_ids(dataset: Dataset, schema: Schema) -> Mapping[str, int]:

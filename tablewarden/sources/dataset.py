@@ -76,6 +76,19 @@ class Dataset(Mapping[str, DataFrame]):
         """The folders and files that hold a table in this version."""
         return list(self.manifest["tables"][name]["paths"])
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of this version's tables that only older versions or failed jobs used.
+
+        A retention job may remove them while no job is writing or reading an older version.
+        """
+        obsolete = []
+        for name in self:
+            home = f"{self.root}/{name}"
+            used = {part for path in self.paths(name) for part in path.split("/")[-2:]}
+            unused = set(files.list_names(self.spark, home)) - used
+            obsolete += [f"{home}/{folder}" for folder in sorted(unused)]
+        return obsolete
+
     def last_id(self, table: Table) -> int:
         """The last id issued for ``table``: its counter, or else its highest id, or else 0."""
         if table.name in self.manifest["last_ids"]:
@@ -126,7 +139,7 @@ class Change:
     ) -> Change:
         """Put a table's rows through ``edit``, which changes only rows matching ``touching``.
 
-        Those are sets of distinct keys, named like the table's columns. While they are small,
+        Those are sets of keys, named like the table's columns. While they are small,
         only the files that hold such a key are written again.
         """
         self._require_unpartitioned(name)

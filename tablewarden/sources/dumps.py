@@ -10,14 +10,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions import copy_text
-from tablewarden.functions.sql_values import ID_NOTATION
-from tablewarden.operators.ordered import Ordering
-from tablewarden.operators.relational import with_costly_column
+from tablewarden.functions.coercion import ID_NOTATION
+from tablewarden.operators.ordered import Ordering, join_sections, stretch_marks
+from tablewarden.runtime.sizing import spread
 from tablewarden.schema import Table
+from tablewarden.sources.mixed_rows import with_values, without_parsed_lines
 
 DUMP_LINES = Ordering(("db_id", "dump_no"), "line_no")
 
@@ -38,53 +39,38 @@ def may_be_structure() -> Column:
 
 def locate_lines(lines: DataFrame, ordering: Ordering = DUMP_LINES) -> DataFrame:
     """Add each line's ``role``, and the ``table_name`` and ``header_line_no`` of its block."""
-    line, position = F.col("line"), F.col(ordering.position)
-    closes = line == copy_text.END_MARK
-    looks_like_header = line.startswith(_HEADER_START) & line.rlike(_HEADER)
-    block = F.struct(
-        position.alias("header_line_no"), F.regexp_extract(line, _HEADER, 1).alias("table_name")
-    )
-    marked = ordering.cut(lines).withColumns(
-        {"_closes": closes, "_opens": F.when(looks_like_header, block)}
-    )
-    entries = _entry_blocks(marked, marked.where(closes | looks_like_header), ordering)
-    tracked = _track_blocks(
-        marked.join(entries, ordering.stretch_key, "left"), ordering.earlier_rows(), F.col("_entry")
-    )
-    in_block = F.isnotnull("_block")
+    line, start = F.col("line"), F.col("section_start")
+    is_end = line == copy_text.END_MARK
+    is_mark = is_end | (line.startswith(_HEADER_START) & line.rlike(_HEADER))
+    table_name = F.when(~is_end, F.regexp_extract(line, _HEADER, 1))
+    stretches = _block_bounds(stretch_marks(lines, ordering, is_mark, table_name), ordering)
     role = (
-        F.when(in_block, F.when(F.col("_closes"), END).otherwise(ROW))
-        .when(F.isnotnull("_opens"), HEADER)
-        .otherwise(OUTSIDE)
+        F.when(F.isnull(start), OUTSIDE)
+        .when(F.col(ordering.position) == start, HEADER)
+        .when(is_end, END)
+        .otherwise(ROW)
+    )
+    return join_sections(spread(lines), ordering, stretches).select(
+        *lines.columns,
+        role.alias("role"),
+        F.col("section_label").alias("table_name"),
+        start.alias("header_line_no"),
     )
-    located = tracked.withColumns({"role": role, "_own": F.coalesce("_block", "_opens")})
-    return located.select(*lines.columns, "role", "_own.table_name", "_own.header_line_no")
-
-
-def decode_lines(
-    located: DataFrame, tables: Iterable[Table], id_notation: str | None = ID_NOTATION
-) -> DataFrame:
-    """To ``locate_lines``, add one struct column per table, set on that table's readable rows.
-
-    ``is_unreadable`` marks the other rows of these tables.
-    """
-    tables = list(tables)
-    cells, table_name = F.col("_cells"), F.col("table_name")
-    is_wanted = (F.col("role") == ROW) & table_name.isin([table.name for table in tables])
-    decoded = located.withColumn("_cells", F.when(is_wanted, F.split("line", "\t")))
-    is_unreadable = F.isnotnull(cells)
-    for table in tables:
-        readable = copy_text.is_readable(cells, table.fields, id_notation)
-        values = F.struct(*copy_text.decode_row(cells, table.fields))
-        row = F.when((table_name == table.name) & F.isnotnull(cells) & readable, values)
-        decoded = with_costly_column(decoded, table.name, row)
-        is_unreadable &= F.isnull(table.name)
-    return decoded.withColumn("is_unreadable", is_unreadable).drop("_cells")
 
 
-def readable_rows(decoded: DataFrame, table: Table, *identity: str) -> DataFrame:
-    """From ``decode_lines``, one table's typed rows, after the ``identity`` columns."""
-    return decoded.where(F.isnotnull(table.name)).select(*identity, f"{table.name}.*")
+def decode_lines(located: DataFrame, tables: Iterable[Table]) -> DataFrame:
+    """Turn ``locate_lines`` into mixed rows. Only rows of ``tables`` have ``is_readable``."""
+    line, is_row = F.col("line"), F.col("role") == ROW
+    fields = {table.name: table.fields for table in tables}
+    decoded = with_values(
+        located,
+        is_readable={
+            name: F.when(is_row, copy_text.is_readable(line, own)) for name, own in fields.items()
+        },
+        parts=copy_text.split_cells(line),
+        values={name: copy_text.decode_row(F.col("_parts"), own) for name, own in fields.items()},
+    )
+    return without_parsed_lines(decoded)
 
 
 def last_sequence_value(
@@ -112,44 +98,22 @@ def list_blocks(located: DataFrame, ordering: Ordering = DUMP_LINES) -> DataFram
     )
 
 
-def _entry_blocks(marked: DataFrame, markers: DataFrame, ordering: Ordering) -> DataFrame:
-    """For each stretch that begins inside a block, that block as ``_entry``.
+def _block_bounds(stretches: DataFrame, ordering: Ordering) -> DataFrame:
+    """Reduce each stretch's marks to those that open or close a block, led by the open header.
 
-    After an end mark no block is open, whatever came before. To the lines below it, a stretch
-    therefore acts like a single line that may close a block, if it has any end mark, and then
-    offers to open one, with its first header after the last such mark.
+    A mark counts if it differs in kind from the mark before it: a header that follows a header
+    is data, and a second end mark closes nothing. So a stretch needs to know only the kind of
+    the last mark above it, and after that the last one that counted.
     """
-    last_end = F.max(F.when(F.col("_closes"), F.col(ordering.position)))
-    summaries = markers.groupBy(*ordering.stretch_key).agg(
-        last_end.alias("_last_end"), F.collect_list("_opens").alias("_headers")
-    )
-    closes = F.isnotnull("_last_end")
-    candidates = F.filter(
-        "_headers", lambda header: ~closes | (header["header_line_no"] > F.col("_last_end"))
-    )
-    stretches = ordering.every_stretch(marked, summaries).select(
-        *ordering.stretch_key, closes.alias("_closes"), F.array_min(candidates).alias("_opens")
-    )
-    return (
-        _track_blocks(stretches, ordering.earlier_stretches(), F.lit(None))
-        .where(F.isnotnull("_block"))
-        .select(*ordering.stretch_key, F.col("_block").alias("_entry"))
-    )
+    earlier = ordering.earlier_stretches()
 
+    def counts(mark: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get("marks", index - 1), "_mark_above")
+        return F.isnull(mark["label"]) != F.isnull(previous["label"])
 
-def _track_blocks(steps: DataFrame, earlier: WindowSpec, entry: Column) -> DataFrame:
-    """Add ``_block``, the block that is open when a step begins.
-
-    A step first closes the open block if ``_closes``, and then opens ``_opens`` unless one is
-    open. ``entry`` is the block that is open before the first step.
-    """
-    closes, has_header = F.col("_closes"), F.isnotnull("_opens")
-
-    def latest(value: Column, initial: Column) -> Column:
-        return F.coalesce(F.last(value, ignorenulls=True).over(earlier), initial)
-
-    is_open = latest(F.when(has_header | closes, has_header), F.isnotnull(entry))
-    opened = F.when(closes | ~F.col("_is_open"), F.col("_opens"))
-    return steps.withColumn("_is_open", is_open).withColumn(
-        "_block", F.when(F.col("_is_open"), latest(opened, entry))
+    last_mark_above = F.max(F.array_max("marks")).over(earlier)
+    return (
+        stretches.withColumn("_mark_above", last_mark_above)
+        .withColumn("marks", F.filter("marks", counts))
+        .withColumn("marks", F.concat(F.array(last_mark_above), "marks"))
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.joins import lookup_join
 from tablewarden.runtime.scratch import materialize
-from tablewarden.runtime.sizing import measured
 
 _SPLIT = ["_path", "_split_start"]
 
@@ -50,4 +49,4 @@ def _numbered_lines(spark: SparkSession, path: str, file: Column) -> DataFrame:
         .select(*_SPLIT, "file", (lines_before + 1 - F.col("_first_tick")).alias("_shift"))
     )
     line_no = (F.col("_tick") + F.col("_shift")).alias("line_no")
-    return lookup_join(lines, measured(splits), _SPLIT).select("file", line_no, "line")
+    return lookup_join(lines, materialize(splits), _SPLIT).select("file", line_no, "line")

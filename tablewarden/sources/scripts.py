@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.functions.sql_values import row_literals, row_values
-from tablewarden.operators.ordered import Ordering, carry_forward
-from tablewarden.operators.relational import with_costly_column
+from tablewarden.functions import sql_values
+from tablewarden.operators.ordered import Ordering, join_sections, stretch_marks
+from tablewarden.runtime.sizing import spread
 from tablewarden.schema import Table
+from tablewarden.sources.lines import read_lines
+from tablewarden.sources.mixed_rows import with_values, without_parsed_lines
 
 SCRIPT_LINES = Ordering(("script_id",), "line_no")
 
@@ -22,31 +24,30 @@ _STATEMENT_START = "INSERT INTO "
 _STATEMENT = rf"\A{_STATEMENT_START}([^ ]++) "
 
 
+def read_scripts(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the script files at ``path``, with each file's location as its ``script_id``."""
+    return read_lines(spark, path).withColumnRenamed("file", "script_id")
+
+
 def script_rows(
     lines: DataFrame, tables: Iterable[Table], ordering: Ordering = SCRIPT_LINES
 ) -> DataFrame:
-    """The rows of ``tables``, each with its ``table_name`` and its ``literals``.
-
-    A row that isn't well-formed has null literals and keeps its ``line``.
-    """
-    line, table_name = F.col("line"), F.col("table_name")
-    is_row, is_statement = line.startswith("("), line.startswith(_STATEMENT_START)
-    named = F.when(is_statement & line.rlike(_STATEMENT), F.regexp_extract(line, _STATEMENT, 1))
-    rows = carry_forward(lines.where(is_row | is_statement), ordering, named, "table_name")
-
-    by_table = {table.name: row_literals(line, table.offered_fields) for table in tables}
-    literals = F.coalesce(*(F.when(table_name == name, found) for name, found in by_table.items()))
-    rows = with_costly_column(rows.where(is_row & table_name.isin(*by_table)), "literals", literals)
-    return rows.withColumn("line", F.when(F.isnull("literals"), line))
-
-
-def well_formed_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """From ``script_rows``, those of one table, with a column for each of their values."""
-    own = rows.where((F.col("table_name") == table.name) & F.isnotnull("literals"))
-    values = row_values(F.col("literals"), table.offered_fields)
-    return own.select("*", *values).drop("line", "table_name", "literals")
-
-
-def malformed_rows(rows: DataFrame) -> DataFrame:
-    """From ``script_rows``, those that aren't well-formed, with their ``line``."""
-    return rows.where(F.isnull("literals")).drop("literals")
+    """What the scripts offer for ``tables``, as mixed rows; the well-formed ones are readable."""
+    line, fields = F.col("line"), {table.name: table.offered_fields for table in tables}
+    is_statement = line.startswith(_STATEMENT_START) & line.rlike(_STATEMENT)
+    stretches = stretch_marks(lines, ordering, is_statement, F.regexp_extract(line, _STATEMENT, 1))
+    in_force = F.max(F.array_max("marks")).over(ordering.earlier_stretches())
+    stretches = stretches.withColumn("marks", F.concat(F.array(in_force), "marks"))
+
+    rows = (
+        join_sections(spread(lines.where(line.startswith("("))), ordering, stretches)
+        .select(*lines.columns, F.col("section_label").alias("table_name"))
+        .where(F.col("table_name").isin(*fields))
+    )
+    parsed = with_values(
+        rows,
+        is_readable={name: sql_values.is_well_formed(line, own) for name, own in fields.items()},
+        parts=sql_values.literals(line),
+        values={name: sql_values.row_values(F.col("_parts"), own) for name, own in fields.items()},
+    )
+    return without_parsed_lines(parsed)

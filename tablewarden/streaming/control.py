@@ -47,6 +47,9 @@ def commit_each_batch(
         if number > dataset.notes.get(progress, -1):
             with scratch_scope():
                 dataset = job(dataset.with_note(progress, number), batch)
+        else:
+            # Stateful operators save their state only if the micro-batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     return start(writer, f"{dataset.root}/_checkpoints/{name}", interval)

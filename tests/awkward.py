@@ -27,8 +27,8 @@ NON_AMOUNTS = [None, "", " ", "NaN", "1d", "1,000", "5\n", "\t5", "５", "1e8",
 DIGITS_38 = "9" * 38
 
 NUMBER_LISTS = [
-    *("", "1,2,3", "1, 2,  3", " 1 ,\n2 ", "0.1,0.2,0.3", "2,-3,0.5", "1.0,2", "1e2,1", "3E2", "-0"),
-    *("true,2,false", "true", "1e17,1,-1e17", "1e400,1", "1e308,1e308,-1e308", "1e-400,5"),
+    *("", "1,2,3", "1, 2,  3", " 1 ,\n2 ", "0.1,0.2,0.3", "2,-3,0.5", "1.0,2", "1e2,1", "3E2"),
+    *("-0", "true,2,false", "true", "1e17,1,-1e17", "1e400,1", "1e308,1e308,-1e308", "1e-400,5"),
     *("4000000000,4000000000", "9007199254740992,1", "9007199254740993", "94906267,94906267"),
     *("9007199254740991,2,-9007199254740991", "9223372036854775807,1", "-9223372036854775808,-1"),
     *(f"{DIGITS_38},1", f"{DIGITS_38},1,-1", f"-{DIGITS_38},-1,1", f"{DIGITS_38},{DIGITS_38},0"),
@@ -39,9 +39,11 @@ NUMBER_LISTS = [
     *("NaN", "Infinity", "-Infinity", "1 2", "0x10", "1e", "-", "True", "tru", "１"),
 ]
 BODIES = [
-    *(f'{{"operation":"{op}","numbers":[{n}]}}' for op in ("add", "multiply") for n in NUMBER_LISTS),
-    *(None, "", " ", "{}", "[]", "null", "17", '"add"', "true", "{x", "[1,]", "1 2", "1,2", '"end"'),
-    *('1,"end"', '1,"end"]}', '{},{"end":""}', '{},{"end":""}]}', '"open', '{"a":1}]', "[1]]"),
+    *(f'{{"operation":"add","numbers":[{numbers}]}}' for numbers in NUMBER_LISTS),
+    *(f'{{"operation":"multiply","numbers":[{numbers}]}}' for numbers in NUMBER_LISTS),
+    *(None, "", " ", "{}", "[]", "null", "17", '"add"', "true", "{x", "[1,]", "1 2", "1,2"),
+    *('"end"', '1,"end"', '1,"end"]}', '{},{"end":""}', '{},{"end":""}]}', '"open', "[1]]"),
+    '{"a":1}]',
     '{"numbers":[2,3],"operation":"multiply"}',
     '\t{ "operation" : "add" ,\r\n"numbers" : [ 1 , 2 ] }\n',
     '{"operation":"\\u0061dd","numbers":[1]}',
@@ -85,8 +87,8 @@ BODIES = [
 TOKENS = [
     *("1", " 2.5 ", "", " ", "\xa012\u3000", "\ufeff7\n", "\u20287", "\x857", "\u200b7", "\x1c7"),
     *("+5", ".5", "5.", "007", "1E-3", "1e-400", "1e400", "-1e400", "-0", ".", "1e", "1 000", "1d"),
-    *("NaN", "Infinity", "７", "0x1F", "0X1f", "0o17", "0b101", "0b12", "-0x10", "0x", "0x0", "0x1p3"),
-    *("0x00000000000000000001", hex(2**53 + 1), hex(2**64 - 1), hex(2**100 + 2**47)),
+    *("NaN", "Infinity", "７", "0x1F", "0X1f", "0o17", "0b101", "0b12", "-0x10", "0x", "0x0"),
+    *("0x1p3", "0x00000000000000000001", hex(2**53 + 1), hex(2**64 - 1), hex(2**100 + 2**47)),
     *(hex(2**100 + 2**47 + 1), oct(2**100 + 2**47 + 1), bin(2**100 + 2**47 + 1)),
     *(hex(2**1024 - 2**970), hex(2**1024 - 2**970 - 1), hex(2**2000)),
 ]
@@ -146,7 +148,9 @@ def tables(seed=0):
         ),
         "delete_requests": deletes + deletes[:5],
         "script_lines": [
-            (script, *line) for script in range(-1, 120) for line in _spaced(chance, _script(chance))
+            (script, *line)
+            for script in range(-1, 120)
+            for line in _spaced(chance, _script(chance))
         ],
         "dump_lines": [
             (database, dump, *line)
