@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -67,24 +66,15 @@ def join_chain(rows: DataFrame, parents: Sequence[tuple[DataFrame, str]]) -> Dat
 def hot_key_pieces(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """For the hash of each key that would swell a task, the number of pieces to cut it into.
 
-    Only so many keys can each exceed a share of a partition, so the number of shuffle
-    partitions bounds the size of the answer.
+    A hot key holds more than one slot's share of the rows, so there are fewer of them than
+    slots: a few for each shuffle partition, however large the table is.
     """
     slots = int(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _PIECE_SHARE)
-    heaviest = dict(
-        rows.select(F.xxhash64(*on).alias("key_hash"))
-        .sample(fraction=_PROFILE_FRACTION, seed=0)
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
-        .take(slots + 1)
-    )
-    total = heaviest.pop(None, 0)
-    return {
-        key_hash: math.ceil(count * slots / total)
-        for key_hash, count in heaviest.items()
-        if count * slots > total
-    }
+    hashes = rows.select(F.xxhash64(*on).alias("key_hash"))
+    counts = hashes.sample(fraction=_PROFILE_FRACTION, seed=0).groupBy("key_hash").count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    pieces = counts.select("key_hash", F.ceil(share * slots).alias("pieces"))
+    return dict(pieces.where(F.col("pieces") > 1).collect())
 
 
 def _salted_join(

@@ -85,40 +85,41 @@ def neighbours(rows: DataFrame, ordering: Ordering) -> DataFrame:
 
 
 def stretch_marks(rows: DataFrame, ordering: Ordering, is_mark: Column, label: Column) -> DataFrame:
-    """One row per stretch, with the ``position`` and ``label`` of its ``marks`` in order.
+    """For each stretch that has any, the ``position`` and ``label`` of its ``marks`` in order.
 
-    Marks are the few rows that give a text its structure, such as the headers of its sections.
+    Marks are the rows that give a text its structure, such as the headers of its sections.
     """
-    rows = ordering.cut(rows)
     mark = F.struct(F.col(ordering.position).alias("position"), label.alias("label"))
-    marked = rows.where(is_mark).groupBy(*ordering.stretch_key)
-    return (
-        rows.select(*ordering.stretch_key)
-        .distinct()
-        .join(marked.agg(F.collect_list(mark).alias("marks")), ordering.stretch_key, "left")
-        .withColumn("marks", F.sort_array(F.coalesce("marks", F.array())))
-    )
+    marked = ordering.cut(rows.where(is_mark)).groupBy(*ordering.stretch_key)
+    return marked.agg(F.sort_array(F.collect_list(mark)).alias("marks"))
+
+
+def summarize(rows: DataFrame, ordering: Ordering, marks: DataFrame, **facts: Column) -> DataFrame:
+    """One row for every stretch, with single-valued ``facts`` about its marks, or else nulls."""
+    stretches = ordering.cut(rows).select(*ordering.stretch_key).distinct()
+    return stretches.join(marks.withColumns(facts).drop("marks"), ordering.stretch_key, "left")
 
 
-def join_sections(rows: DataFrame, ordering: Ordering, stretches: DataFrame) -> DataFrame:
+def join_sections(
+    rows: DataFrame, ordering: Ordering, marks: DataFrame, entries: DataFrame
+) -> DataFrame:
     """Give each row the ``section_label`` and ``section_start`` of the section it lies in.
 
-    ``stretches`` comes from ``stretch_marks``, with the mark that is in force on entry put
-    first. A section runs from a mark with a label up to and including the next mark. Rows meet
-    only the sections of their own stretch, and aren't shuffled while the sections are few.
+    A section runs from a mark with a label up to and including the next of its stretch's
+    ``marks``. ``entries`` adds the section that a stretch begins with, as a ``mark`` and the
+    position of its ``stop``. Rows meet only the sections of their own stretch, and aren't
+    shuffled as long as the sections are few.
     """
+    key, position = ordering.stretch_key, F.col(ordering.position)
     stops = F.slice("marks.position", 2, F.size("marks")).alias("stop")
-    spans = stretches.select(*ordering.stretch_key, F.inline(F.arrays_zip("marks", stops)))
+    spans = marks.select(*key, F.inline(F.arrays_zip(F.col("marks").alias("mark"), stops)))
+    spans = spans.union(entries.select(*key, "mark", "stop")).where(F.isnotnull("mark.label"))
     sections = measured(
-        spans.where(F.isnotnull("marks.label")).select(
-            *(F.col(name).alias(f"_of_{name}") for name in ordering.stretch_key),
-            F.col("marks.label").alias("section_label"),
-            F.col("marks.position").alias("section_start"),
-            F.col("stop").alias("_stop"),
+        spans.select(*key, "mark.label", "mark.position", "stop").toDF(
+            *(f"_of_{name}" for name in key), "section_label", "section_start", "_stop"
         )
     )
-    position = F.col(ordering.position)
-    within = [F.col(name) == F.col(f"_of_{name}") for name in ordering.stretch_key]
+    within = [F.col(name) == F.col(f"_of_{name}") for name in key]
     within.append(position.between(F.col("section_start"), F.coalesce("_stop", position)))
     sections = F.broadcast(sections) if is_small(sections) else sections
     joined = ordering.cut(rows).join(sections, within, "left")

@@ -7,18 +7,19 @@ statements still run after a failure. All branches share the same stored tables,
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.constraints import MISSING_PARENT, RowChecks, as_stored
 from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.ordered import number_within
-from tablewarden.operators.relational import union_all, union_labelled
+from tablewarden.operators.relational import union_all
 from tablewarden.runtime.scratch import materialize, scratch_scope
 from tablewarden.runtime.sizing import measured
-from tablewarden.schema import ForeignKey, Schema, Table
+from tablewarden.schema import Schema, Table
 from tablewarden.sources.dataset import Dataset
 from tablewarden.sources.mixed_rows import readable_rows, unreadable_rows
 from tablewarden.sources.scripts import SCRIPT_LINES, script_rows
@@ -34,6 +35,14 @@ MALFORMED_ROW = "malformed_row"
 _PLACE = (SCRIPT_ID, "line_no")
 
 
+class _Inserts(NamedTuple):
+    """All branches' well-formed rows for one table, and what is wrong with them on their own."""
+
+    table: Table
+    rows: DataFrame
+    flaws: DataFrame
+
+
 def dropped_from(table: Table) -> str:
     """The name of the table that keeps the rows which a repair took out of ``table``."""
     return f"{table.name}_dropped"
@@ -49,26 +58,26 @@ def load_scripts(
     stored parent are set aside first, so that they don't cost the branch the whole statement.
     Everything is committed at once; a rerun thus loads exactly what an interrupted run didn't.
     """
-    branches = lines.select(SCRIPT_ID).distinct()
+    script_ids = lines.select(SCRIPT_ID).distinct()
     if BRANCHES in dataset:
-        branches = measured(branches.join(dataset[BRANCHES], SCRIPT_ID, "left_anti"))
-        if branches.isEmpty():
+        script_ids = measured(script_ids.join(dataset[BRANCHES], SCRIPT_ID, "left_anti"))
+        if script_ids.isEmpty():
             return dataset
-        lines = lookup_join(lines, branches, [SCRIPT_ID], "left_semi")
+        lines = lookup_join(lines, script_ids, [SCRIPT_ID], "left_semi")
 
     parsed = materialize(script_rows(lines, schema), partition_by=["table_name"])
-    change, violations = dataset.change(), {}
+    change, inserts = dataset.change(), []
     for table in schema:
-        offered = parsed.where(F.col("table_name") == table.name)
-        rows = readable_rows(offered, table, *_PLACE)
+        rows = readable_rows(parsed, table, *_PLACE)
         if table == repair:
-            rows, dropped = _split_by_parents(rows, table, branches)
+            rows, dropped = _split_by_parents(rows, table, _judge(script_ids, parsed, inserts))
             change.append(dropped_from(table), dropped)
-        violations[table.name] = materialize(_violations(offered, rows, table, branches))
-        branches = materialize(_with_counts(branches, table, offered, rows, violations[table.name]))
-        change.append(table.name, _stored_rows(rows, table, branches))
+        inserts.append(_Inserts(table, rows, measured(_flaws(rows, table))))
+    branches = _judge(script_ids, parsed, inserts)
 
-    change.append(STATEMENT_VIOLATIONS, union_labelled(violations, "table_name"))
+    for table, rows, _ in inserts:
+        change.append(table.name, _stored_rows(rows, table, branches))
+    change.append(STATEMENT_VIOLATIONS, _violations(parsed, inserts, branches))
     return change.append(BRANCHES, branches).commit()
 
 
@@ -95,59 +104,68 @@ def failure_summary(dataset: Dataset) -> DataFrame:
     )
 
 
-def _has_parent(link: ForeignKey) -> Column:
-    """For a row that is joined to its branch's counts; null if its reference is null.
+def _flaws(rows: DataFrame, table: Table) -> DataFrame:
+    """The violations that don't depend on the outcome of any other statement."""
+    checks = RowChecks(rows, table, scope=[SCRIPT_ID]).values().repeats()
+    for link in table.foreign_keys:
+        checks.forbid(F.col(link.column) < 1, MISSING_PARENT, [link.column])
+    return checks.violations(*_PLACE).withColumn("table_name", F.lit(table.name))
+
+
+def _judge(script_ids: DataFrame, parsed: DataFrame, inserts: Sequence[_Inserts]) -> DataFrame:
+    """For each branch, how many rows it offers for each table and how many it stores.
 
-    A parent's ids run from 1 to its stored count, so no join between the tables is needed.
+    A parent's ids run from 1 to its stored count, so a statement's references are all valid if
+    its highest is. One aggregate thus decides every statement, with no join between the tables.
     """
-    return F.col(link.column).between(1, F.col(link.parent))
+    facts = [script_ids, parsed.select(SCRIPT_ID, "table_name", "is_readable")]
+    totals = {
+        "offered": F.count("is_readable"),
+        "rows": F.count("line_no"),
+        "flaws": F.count("problem") + F.count_if(~F.col("is_readable")),
+    }
+    for table, rows, flaws in inserts:
+        references = [link.column for link in table.foreign_keys]
+        facts.append(rows.select(*_PLACE, *references, F.lit(table.name).alias("table_name")))
+        facts.append(flaws.select(SCRIPT_ID, "table_name", "problem"))
+        totals.update({f"max_{column}": F.max(column) for column in references})
+
+    names = [table.name for table, *_ in inserts]
+    by_branch = union_all(facts).groupBy(SCRIPT_ID).pivot("table_name", names)
+    judged = by_branch.agg(*(total.alias(name) for name, total in totals.items())).fillna(0)
+    for table, *_ in inserts:
+        succeeds = F.col(f"{table.name}_flaws") == 0
+        for link in table.foreign_keys:
+            succeeds &= F.col(f"{table.name}_max_{link.column}") <= F.col(link.parent)
+        stored = F.when(succeeds, F.col(f"{table.name}_rows")).otherwise(0)
+        judged = judged.withColumn(table.name, stored)
+    return materialize(judged.select(SCRIPT_ID, *names, *(f"{name}_offered" for name in names)))
 
 
 def _split_by_parents(
     rows: DataFrame, table: Table, branches: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose every reference has a stored parent, and the others."""
-    has_parents = reduce(lambda left, right: left & right, map(_has_parent, table.foreign_keys))
-    judged = lookup_join(rows, branches, [SCRIPT_ID]).select(
-        *rows.columns, has_parents.eqNullSafe(True).alias("_kept")
-    )
-    judged = measured(judged)
+    has_parents = F.lit(True)
+    for link in table.foreign_keys:
+        has_parents &= F.col(link.column).between(1, F.col(link.parent)).eqNullSafe(True)
+    joined = lookup_join(rows, branches, [SCRIPT_ID])
+    judged = measured(joined.select(*rows.columns, has_parents.alias("_kept")))
     return judged.where("_kept").drop("_kept"), judged.where("NOT _kept").drop("_kept")
 
 
-def _violations(
-    offered: DataFrame, rows: DataFrame, table: Table, branches: DataFrame
-) -> DataFrame:
-    """Every reason why one of the table's statements fails, by line."""
-    found = [
-        RowChecks(rows, table, scope=[SCRIPT_ID]).values().repeats().violations(*_PLACE),
-        unreadable_rows(offered, *_PLACE).select(
-            *_PLACE, F.col("line").alias("value"), F.lit(MALFORMED_ROW).alias("problem")
-        ),
-    ]
-    for link in table.foreign_keys:
-        checks = RowChecks(lookup_join(rows, branches, [SCRIPT_ID]), table)
-        checks.forbid(~_has_parent(link), MISSING_PARENT, [link.column])
-        found.append(checks.violations(*_PLACE))
-    return union_all(found)
-
-
-def _with_counts(
-    branches: DataFrame, table: Table, offered: DataFrame, rows: DataFrame, violations: DataFrame
-) -> DataFrame:
-    """Add to ``branches`` how many rows each offers for ``table``, and how many it stores."""
-    parts = {"offered": offered, "row": rows, "violation": violations}
-    facts = union_labelled({kind: part.select(SCRIPT_ID) for kind, part in parts.items()}, "_kind")
-    count = {kind: F.count_if(F.col("_kind") == kind) for kind in parts}
-    return (
-        union_all([branches, facts])
-        .groupBy(SCRIPT_ID)
-        .agg(
-            *(F.max(name).alias(name) for name in branches.columns[1:]),
-            count["offered"].alias(f"{table.name}_offered"),
-            F.when(count["violation"] == 0, count["row"]).otherwise(0).alias(table.name),
-        )
-    )
+def _violations(parsed: DataFrame, inserts: Sequence[_Inserts], branches: DataFrame) -> DataFrame:
+    """Every reason why a statement failed, by line."""
+    malformed = {"value": F.col("line"), "problem": F.lit(MALFORMED_ROW)}
+    found = [unreadable_rows(parsed, *_PLACE).withColumns(malformed)]
+    for table, rows, flaws in inserts:
+        found.append(flaws)
+        for link in table.foreign_keys:
+            failed = branches.where(F.col(table.name) == 0).select(SCRIPT_ID, link.parent)
+            checks = RowChecks(lookup_join(rows, failed, [SCRIPT_ID]), table)
+            checks.forbid(F.col(link.column) > F.col(link.parent), MISSING_PARENT, [link.column])
+            found.append(checks.violations(*_PLACE).withColumn("table_name", F.lit(table.name)))
+    return union_all(found).select("table_name", *_PLACE, "column_name", "value", "problem")
 
 
 def _stored_rows(rows: DataFrame, table: Table, branches: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tablewarden.plans.restores import restore_branches
 from tablewarden.plans.scans import scan_dumps
 from tablewarden.queries.sql_parts import amount_sql, fits_sql
 from tablewarden.queries.workspace import empty_dataset
+from tablewarden.schema import Table
 from tablewarden.sources.folder import InputFolder
 
 
@@ -49,10 +50,10 @@ GROUP BY ALL
 """
 
 
-def dump_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable employee rows of all dumps, decoded and unchecked."""
+def dump_scan(spark: SparkSession, data_dir: str, table: Table = EMPLOYEES) -> DataFrame:
+    """One table's readable rows in all dumps, decoded and unchecked; the rest is quarantined."""
     lines = InputFolder(spark, data_dir)["dump_lines"]
-    return scan_dumps(empty_dataset(spark), EMPLOYEES, lines).rows
+    return scan_dumps(empty_dataset(spark), table, lines).rows
 
 
 # The readable rows, with each cell as an id, as a name and as an amount.

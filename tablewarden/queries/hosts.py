@@ -32,6 +32,21 @@ WHERE path = '/etc/hosts' AND contains(line, 'edge-dns')
 """
 
 
+def replace_text(
+    spark: SparkSession, data_dir: str, old: str = "edge-dns", new: str = "core-dns"
+) -> DataFrame:
+    """Every file as it would read if ``old`` were renamed fleet-wide, with the matches in each."""
+    files = InputFolder(spark, data_dir)[HOST_FILES]
+    return text.replace_text(files, "content", [text.Rule(old, new)])
+
+
+FILES_AFTER_RENAME_SQL = """
+SELECT file_id, host, path, replace(content, 'edge-dns', 'core-dns') AS content,
+       coalesce(len(string_split(content, 'edge-dns')) - 1, 0) AS replacements
+FROM host_files
+"""
+
+
 def rewrite_listen_ports(
     spark: SparkSession, data_dir: str, rewrite: Rewrite = PORT_MOVE
 ) -> DataFrame:

@@ -11,13 +11,14 @@ from tablewarden.plans.scans import scan_scripts
 from tablewarden.queries.sql_parts import NUMBER_SQL_PATTERN, amount_sql, fits_sql
 from tablewarden.queries.workspace import empty_dataset
 from tablewarden.runtime.scratch import new_folder
+from tablewarden.schema import Table
 from tablewarden.sources.folder import InputFolder
 
 
-def script_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed employee rows of all scripts, as written and unchecked."""
+def script_scan(spark: SparkSession, data_dir: str, table: Table = EMPLOYEES) -> DataFrame:
+    """One table's well-formed rows in all scripts, unchecked; the rest is quarantined."""
     lines = InputFolder(spark, data_dir)["script_lines"]
-    return scan_scripts(empty_dataset(spark), EMPLOYEES, lines).rows
+    return scan_scripts(empty_dataset(spark), table, lines).rows
 
 
 _TEXT = "(NULL|'(?:[^']|'')*')"

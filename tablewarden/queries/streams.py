@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,17 @@ from tablewarden.queries.workspace import empty_dataset, working_copy
 from tablewarden.runtime.scratch import new_folder
 from tablewarden.runtime.sizing import spread
 from tablewarden.sources.folder import InputFolder
-from tablewarden.streaming import changes, requests
+from tablewarden.streaming import changes, control, requests
 
 
-def evaluate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One response for every delivery in the stream of requests."""
+def evaluate_stream(
+    spark: SparkSession, data_dir: str, stop: threading.Event | None = None
+) -> DataFrame:
+    """One response for every delivery in the stream of requests, or up to a request to ``stop``."""
     root = new_folder(spark)
     stream = _request_stream(InputFolder(spark, data_dir))
-    requests.answer_requests(stream, f"{root}/responses", f"{root}/checkpoint").awaitTermination()
+    query = requests.answer_requests(stream, f"{root}/responses", f"{root}/checkpoint")
+    control.run_until(query, stop or threading.Event())
     return spark.read.parquet(f"{root}/responses").drop("response")
 
 

@@ -12,6 +12,9 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job compiles more than the default 100 classes, and a stream needs them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

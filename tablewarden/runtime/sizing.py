@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from tablewarden.runtime.scratch import materialize
 
-# Below this size a scan is over sooner than a shuffle of its rows would be.
-_WORTH_SPREADING_BYTES = 256 * 1024
+# A task with less input than this is over sooner than it takes to start it.
+_LEAST_TASK_BYTES = 256 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -41,9 +41,10 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     scan = rows if sized_like is None else sized_like
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _input_bytes(scan)
-    if not _WORTH_SPREADING_BYTES < size < _settings(scan).filesMaxPartitionBytes() * cores / 2:
+    if size >= _settings(scan).filesMaxPartitionBytes() * cores / 2:
         return rows
-    return rows.repartition(cores) if len(scan.inputFiles()) < cores / 2 else rows
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if 0 < 2 * len(scan.inputFiles()) <= tasks else rows
 
 
 def _input_bytes(rows: DataFrame) -> int:

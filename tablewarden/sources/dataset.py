@@ -217,23 +217,24 @@ def _split_files(
 ) -> tuple[list[str], list[str]]:
     """The paths that may hold a row with one of the keys, and the files that hold none.
 
-    A large set of keys reaches nearly every file, so no scan is spent on finding that out.
+    A large set of keys reaches nearly every file, so no scan is spent on finding that out. Nor
+    is a table with subfolders split, since their names may hold the values of its columns.
     """
-    every_file = [unquote(uri) for uri in rows.inputFiles()]
-    if len(every_file) <= 1 or not all(map(is_small, key_sets)):
+    every_file, listed = set(map(_as_path, rows.inputFiles())), set(paths)
+    is_flat = all(file in listed or file.rpartition("/")[0] in listed for file in every_file)
+    if len(every_file) <= 1 or not is_flat or not all(map(is_small, key_sets)):
         return paths, []
     located = rows.withColumn("_file", F.col("_metadata.file_path"))
     hits = union_all(
         lookup_join(located, keys, keys.columns, "left_semi").select("_file") for keys in key_sets
     )
     # At most one row per file, and Spark has listed those already.
-    touched = {_comparable(unquote(uri)) for (uri,) in hits.distinct().collect()}
-    return (
-        [file for file in every_file if _comparable(file) in touched],
-        [file for file in every_file if _comparable(file) not in touched],
-    )
+    touched = {_as_path(uri) for (uri,) in hits.distinct().collect()}
+    if not touched <= every_file:
+        return paths, []
+    return sorted(touched), sorted(every_file - touched)
 
 
-def _comparable(path: str) -> str:
-    """Spark writes a path without a host both as ``file:/a`` and as ``file:///a``."""
-    return path.replace(":///", ":/", 1)
+def _as_path(uri: str) -> str:
+    """Spark percent-encodes file names, and writes both ``file:/a`` and ``file:///a``."""
+    return unquote(uri).replace(":///", ":/", 1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions import copy_text
 from tablewarden.functions.coercion import ID_NOTATION
-from tablewarden.operators.ordered import Ordering, join_sections, stretch_marks
+from tablewarden.operators.ordered import Ordering, join_sections, stretch_marks, summarize
 from tablewarden.runtime.sizing import spread
 from tablewarden.schema import Table
 from tablewarden.sources.mixed_rows import with_values, without_parsed_lines
@@ -43,14 +43,16 @@ def locate_lines(lines: DataFrame, ordering: Ordering = DUMP_LINES) -> DataFrame
     is_end = line == copy_text.END_MARK
     is_mark = is_end | (line.startswith(_HEADER_START) & line.rlike(_HEADER))
     table_name = F.when(~is_end, F.regexp_extract(line, _HEADER, 1))
-    stretches = _block_bounds(stretch_marks(lines, ordering, is_mark, table_name), ordering)
+    marks = _alternating(stretch_marks(lines, ordering, is_mark, table_name))
+    later_marks = marks.withColumn("marks", F.slice("marks", 2, F.size("marks")))
+    first_blocks = _first_blocks(lines, ordering, marks)
     role = (
         F.when(F.isnull(start), OUTSIDE)
         .when(F.col(ordering.position) == start, HEADER)
         .when(is_end, END)
         .otherwise(ROW)
     )
-    return join_sections(spread(lines), ordering, stretches).select(
+    return join_sections(spread(lines), ordering, later_marks, first_blocks).select(
         *lines.columns,
         role.alias("role"),
         F.col("section_label").alias("table_name"),
@@ -98,22 +100,32 @@ def list_blocks(located: DataFrame, ordering: Ordering = DUMP_LINES) -> DataFram
     )
 
 
-def _block_bounds(stretches: DataFrame, ordering: Ordering) -> DataFrame:
-    """Reduce each stretch's marks to those that open or close a block, led by the open header.
+def _is_header(mark: Column) -> Column:
+    return F.isnotnull(mark["label"])
 
-    A mark counts if it differs in kind from the mark before it: a header that follows a header
-    is data, and a second end mark closes nothing. So a stretch needs to know only the kind of
-    the last mark above it, and after that the last one that counted.
-    """
-    earlier = ordering.earlier_stretches()
 
-    def counts(mark: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get("marks", index - 1), "_mark_above")
-        return F.isnull(mark["label"]) != F.isnull(previous["label"])
+def _alternating(marks: DataFrame) -> DataFrame:
+    """Drop a header that follows a header, which is data, and an end mark that follows another."""
 
-    last_mark_above = F.max(F.array_max("marks")).over(earlier)
-    return (
-        stretches.withColumn("_mark_above", last_mark_above)
-        .withColumn("marks", F.filter("marks", counts))
-        .withColumn("marks", F.concat(F.array(last_mark_above), "marks"))
+    def differs(mark: Column, index: Column) -> Column:
+        return (index == 0) | (_is_header(mark) != _is_header(F.get("marks", index - 1)))
+
+    return marks.withColumn("marks", F.filter("marks", differs))
+
+
+def _first_blocks(lines: DataFrame, ordering: Ordering, marks: DataFrame) -> DataFrame:
+    """The block, if any, that runs up to each stretch's first end mark.
+
+    Only this one depends on earlier stretches. If the last mark above is a header, the stretch
+    begins inside the block that was opened last. Otherwise its own first mark may open one.
+    """
+    first, last, earlier = F.get("marks", 0), F.col("last"), ordering.earlier_stretches()
+    first_end = F.when(_is_header(first), F.get("marks", 1)).otherwise(first)
+    summaries = summarize(
+        lines, ordering, marks, first=first, stop=first_end["position"], last=F.array_max("marks")
     )
+    begins_inside = F.col("begins_inside")
+    leaves_open = F.when(_is_header(last) & (F.isnotnull("stop") | ~begins_inside), last)
+    header = F.when(begins_inside, F.max(leaves_open).over(earlier)).otherwise(F.col("first"))
+    summaries = summaries.withColumn("begins_inside", _is_header(F.max(last).over(earlier)))
+    return summaries.withColumn("mark", header)

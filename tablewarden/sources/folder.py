@@ -12,6 +12,9 @@ from tablewarden.runtime import files
 
 _SUFFIX = ".parquet"
 
+# A stream works off a backlog in steps of this size, so that a failure repeats only one of them.
+_BYTES_PER_BATCH = 256 * 2**30
+
 # A declared schema saves the job that would infer it, and a stream can't do without.
 INPUT_SCHEMAS: dict[str, StructType | str] = {
     **{table.name: table.struct for table in COMPANY},
@@ -64,5 +67,7 @@ class InputFolder(Mapping[str, DataFrame]):
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
         # A stream refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{name}{_SUFFIX}}}")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions import sql_values
-from tablewarden.operators.ordered import Ordering, join_sections, stretch_marks
+from tablewarden.operators.ordered import Ordering, join_sections, stretch_marks, summarize
 from tablewarden.runtime.sizing import spread
 from tablewarden.schema import Table
 from tablewarden.sources.lines import read_lines
@@ -35,12 +35,14 @@ def script_rows(
     """What the scripts offer for ``tables``, as mixed rows; the well-formed ones are readable."""
     line, fields = F.col("line"), {table.name: table.offered_fields for table in tables}
     is_statement = line.startswith(_STATEMENT_START) & line.rlike(_STATEMENT)
-    stretches = stretch_marks(lines, ordering, is_statement, F.regexp_extract(line, _STATEMENT, 1))
-    in_force = F.max(F.array_max("marks")).over(ordering.earlier_stretches())
-    stretches = stretches.withColumn("marks", F.concat(F.array(in_force), "marks"))
+    marks = stretch_marks(lines, ordering, is_statement, F.regexp_extract(line, _STATEMENT, 1))
+    summaries = summarize(
+        lines, ordering, marks, stop=F.array_min("marks.position"), last=F.array_max("marks")
+    )
+    entries = summaries.withColumn("mark", F.max("last").over(ordering.earlier_stretches()))
 
     rows = (
-        join_sections(spread(lines.where(line.startswith("("))), ordering, stretches)
+        join_sections(spread(lines.where(line.startswith("("))), ordering, marks, entries)
         .select(*lines.columns, F.col("section_label").alias("table_name"))
         .where(F.col("table_name").isin(*fields))
     )

@@ -62,6 +62,14 @@ def test_a_linked_table_is_never_modified(spark, dataset, tmp_path):
     assert rows_of(dataset["numbers"]) == [] and spark.read.parquet(source).count() == 4
 
 
+def test_a_rewrite_keeps_the_partition_values_of_a_linked_table(spark, dataset, tmp_path):
+    source, rows = str(tmp_path / "source"), spark.range(4).selectExpr("id", "id % 2 AS side")
+    rows.write.parquet(source, partitionBy="side")
+    change = dataset.change().link("numbers", source, rows.schema).commit().change()
+    change.rewrite("numbers", lambda rows: rows.where("id > 0"), [spark.range(1)])
+    assert bag(change.commit()["numbers"]) == bag([(1, 1), (2, 0), (3, 1)])
+
+
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     def exists(folder):
         return Path(urlparse(folder).path).exists()
