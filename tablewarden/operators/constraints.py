@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.coercion import stored_value, type_checks
-from tablewarden.operators.joins import lookup_join
+from tablewarden.operators.joins import lookup_join, narrowed
 from tablewarden.runtime.sizing import is_small, measured
 from tablewarden.schema import Field, Table
 
@@ -131,8 +131,8 @@ class RowChecks:
         if not is_small(known):
             offered = self._offered_keys(key, self._scope).distinct()
             how = "left_anti" if must_match else "left_semi"
-            offending = offered.join(known.toDF(*offered.columns), offered.columns, how)
-            self._forbid_keys(offending, problem, key)
+            known = narrowed(known.toDF(*offered.columns), offered, offered.columns)
+            self._forbid_keys(offered.join(known, offered.columns, how), problem, key)
             return
         # A subquery resolves a name to its own side first, so ours must occur only outside it.
         values = self._key_values(key)

@@ -28,9 +28,10 @@ def lookup_join(
     """Join ``rows`` to a ``lookup`` that has at most one row per key.
 
     A lookup within the session's broadcast threshold is broadcast, and ``rows`` stay where
-    they are. Beyond it both sides are shuffled, with each hot key salted over several tasks.
-    Adaptive execution isn't enough there, since it leaves a skewed join alone when a
-    neighbouring aggregate shares its partitioning.
+    they are. If only ``rows`` is that small, the lookup is ``narrowed`` first. Otherwise both
+    sides are shuffled, with each hot key salted over several tasks. Adaptive execution isn't
+    enough there, since it leaves a skewed join alone when a neighbouring aggregate shares its
+    partitioning.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` is costly to
     compute, pass a cheaper DataFrame with the same keys as ``keys_from`` to find the hot ones.
@@ -39,12 +40,26 @@ def lookup_join(
         raise ValueError(f"a lookup cannot be a {how} join")
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    if is_small(rows):
+        return rows.join(narrowed(lookup, rows, on), list(on), how)
     pieces = hot_key_pieces(rows if keys_from is None else keys_from, on)
     if not pieces:
         return rows.join(lookup, list(on), how)
     return _salted_join(rows, lookup, on, how, pieces)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """As much of ``table`` as a join from ``rows`` needs.
+
+    Spark can't broadcast the left side of an outer or anti join, so it would shuffle a huge
+    table for the sake of a small batch. Where ``rows`` is small, a plain scan filters it instead.
+    """
+    keys = rows.select(*on)
+    if is_small(table) or not is_small(keys):
+        return table
+    return table.join(F.broadcast(keys), list(on), "left_semi")
+
+
 def join_existing(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in ``parent``, each with its parent's columns."""
     return lookup_join(rows, parent, [key])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.constraints import RowChecks, as_stored, is_clean
+from tablewarden.operators.joins import narrowed
 from tablewarden.plans.loading import quarantine_of
 from tablewarden.runtime.scratch import materialize, scratch_scope
 from tablewarden.schema import Table
@@ -59,11 +60,13 @@ def prepare_merge(
         .select(*key, "_newest.*")
     )
     if log in dataset:
-        merged = dataset[log].select(*key, F.struct(*order_by).alias("_merged"))
+        merged = narrowed(dataset[log], checked, key)
+        merged = merged.select(*key, F.struct(*order_by).alias("_merged"))
         is_newer = F.isnull("_merged") | (F.struct(*order_by) > F.col("_merged"))
         newest = newest.join(merged, key, "left").where(is_newer).drop("_merged")
 
-    stored = dataset[table.name].select(*key, F.struct(*values).alias("_stored"))
+    stored = narrowed(dataset[table.name], checked, key)
+    stored = stored.select(*key, F.struct(*values).alias("_stored"))
     action = (
         F.when(F.isnull("_stored"), INSERTED)
         .when(F.struct(*values) == F.col("_stored"), UNCHANGED)

@@ -39,6 +39,7 @@ class Dataset(Mapping[str, DataFrame]):
         self.spark = spark
         self.root = root
         self.manifest = manifest
+        self._scans: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Dataset:
@@ -52,7 +53,10 @@ class Dataset(Mapping[str, DataFrame]):
         return cls(spark, root, json.loads(manifest))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return _scan(self.spark, self.manifest["tables"][name])
+        """A scan of one table, whose files are listed only the first time."""
+        if name not in self._scans:
+            self._scans[name] = _scan(self.spark, self.manifest["tables"][name])
+        return self._scans[name]
 
     def __contains__(self, name: object) -> bool:
         return name in self.manifest["tables"]

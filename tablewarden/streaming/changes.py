@@ -95,7 +95,7 @@ def _refreshed_ranges(dataset: Dataset, changed_salaries: DataFrame) -> DataFram
     stale = measured(changed.select("department_id").distinct())
     tables = {
         "departments": dataset["departments"],
-        "employees": lookup_join(employees, stale, ["department_id"], "left_semi"),
+        "employees": measured(lookup_join(employees, stale, ["department_id"], "left_semi")),
         "salaries": dataset["salaries"],
     }
     current = dataset[SALARY_RANGES].join(stale, "department_id", "left_anti")

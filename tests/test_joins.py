@@ -52,6 +52,15 @@ def test_a_small_lookup_moves_no_rows(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_few_rows_filter_a_large_lookup_before_it_is_shuffled(spark, how):
+    rows = frame(spark, "id bigint", [(5,), (5,), (-1,), (None,)])
+    lookup = spark.range(2_000_000).withColumn("label", -F.col("id"))
+    joined = lookup_join(rows, lookup, ["id"], how)
+    assert "LeftSemi, BuildRight" in physical_plan(joined)
+    assert bag(joined) == bag(rows.join(lookup.where("id < 10"), "id", how))
+
+
 def test_a_filter_value_is_never_read_as_sql(spark):
     # A made-up injection attempt.
     hostile = "x' OR '1'='1"

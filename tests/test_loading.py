@@ -89,6 +89,23 @@ def test_an_older_offer_never_replaces_a_newer_one(spark, dataset):
     assert reasons(dataset, SALARIES) == {3: ["not_a_number"]}
 
 
+def test_small_changes_to_tables_that_are_too_large_to_broadcast(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    staff = session.range(0, 100_000, 1, 4).withColumnRenamed("id", "employee_id")
+    paid = staff.where("employee_id > 0").selectExpr("*", "CAST(1 AS DECIMAL(10, 2)) AS salary")
+    change = Dataset.open(session, str(tmp_path)).change()
+    before = change.replace("employees", staff).replace("salaries", paid).commit()
+    offers = [(0, 0, None, -1, "7"), (1, 0, None, 0, "8"), (2, 0, None, 1, "9")]
+    offered = frame(session, "salary_inserts", offers)
+
+    appended = appends.append_rows(before, SALARIES, offered)
+    assert reasons(appended, SALARIES) == {0: ["missing_parent"], 2: ["stored_key"]}
+    merged = merges.merge_rows(appended, SALARIES, offered)["salaries"]
+    assert bag(merged.where("salary <> 1")) == bag([(0, 8), (1, 9)]) and merged.count() == 100_000
+    assert len(set(before["salaries"].inputFiles()) & set(merged.inputFiles())) == 3
+
+
 def test_an_overflowing_query_result_appends_nothing(spark, dataset):
     dataset = company(dataset, [], STAFF, [])
     query = frame(spark, "salary bigint, employee_id int", [(5, 1), (10**8, 2)])
