@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.company import COMPANY
 from tablewarden.plans import restores, routine
+from tablewarden.plans.loading import record_violations
 from tablewarden.runtime.session import build_session
 from tablewarden.sources.backups import Backup
 from tablewarden.sources.dataset import Dataset
@@ -65,13 +66,14 @@ def _export_sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Restore the company tables from a text backup or from an SQL dump."""
+    """Restore the company tables from a text backup or from an SQL dump, and check them."""
     dataset = Dataset.open(spark, f"{options.root}/tables")
     if options.backup:
         dataset = restores.restore_backup(dataset, Backup.open(spark, options.backup))
     else:
         dataset = restores.restore_dump(dataset, COMPANY, read_parts(spark, options.dump))
-    for name in COMPANY.names:
+    dataset = record_violations(dataset, COMPANY)
+    for name in dataset:
         print(f"{name}: {dataset[name].count()} rows")
 
 

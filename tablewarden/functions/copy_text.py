@@ -35,6 +35,7 @@ _ANY_CELL = r"[^\t]*+"
 
 
 def escape(text: Column) -> Column:
+    """Double each backslash and spell out the control characters. Most texts have neither."""
     escaped = _replace_in_turn(text, {"\\": "\\\\", **_ESCAPES})
     return F.when(text.rlike(r"\A[^\\\x08-\r]*+\z"), text).otherwise(escaped)
 
@@ -62,7 +63,7 @@ def encode_row(fields: Sequence[Field]) -> Column:
     first, *others = map(encode, fields)
     if isinstance(fields[0].type, StringType):
         # Readers drop a byte order mark at the start of a file, unless it is escaped.
-        first = F.regexp_replace(first, r"\A(?=﻿)", r"\\")
+        first = F.regexp_replace(first, r"\A(?=\uFEFF)", r"\\")
     return F.concat_ws("\t", first, *others)
 
 

@@ -89,16 +89,20 @@ def evaluate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-def fold_requests(requests: DataFrame, operation: str, key: str = "request_id") -> DataFrame:
+def fold_requests(
+    requests: DataFrame, operation: str, key: str = "request_id", body: str = "body"
+) -> DataFrame:
     """Answer each distinct valid request for ``operation``, keeping integers exact at any size.
 
     Gives ``key``, ``operand_count``, and ``exact_digits`` for a list of integers or else
     ``float_result``. Only results beyond 38 digits are computed in Python.
     """
-    validated = validate_requests(requests.select(key, "body"))
-    wanted = validated.where((F.col("operation") == operation) & F.isnotnull("operands"))
-    distinct = wanted.select(key, "operands").distinct()
-    answered = _calculate(distinct.withColumn("operation", F.lit(operation)))
+    # A request names its operation either as it is or with a Unicode escape.
+    may_ask = F.col(body).contains(f'"{operation}"') | F.col(body).contains("\\u")
+    validated = validate_requests(requests.where(may_ask).select(key, body).distinct(), body)
+    operands = F.when(F.col("operation") == operation, F.col("operands"))
+    wanted = with_costly_column(validated, "wanted", operands).where(F.isnotnull("wanted"))
+    answered = _calculate(wanted.select(key, "operation", F.col("wanted").alias("operands")))
     answered = with_costly_column(answered, "digits", F.col("result_exact").cast("string"))
 
     is_exact = arithmetic.all_integers(F.col("operands"))

@@ -50,7 +50,10 @@ def block_inventory(lines: DataFrame) -> DataFrame:
 def decode_archive(lines: DataFrame, schema: Schema) -> DataFrame:
     """Parse the archive once, for the jobs that go over its rows several times."""
     decoded = dumps.decode_lines(dumps.locate_lines(lines), schema)
-    return materialize(decoded.drop("header_line_no"), partition_by=["table_name"])
+    # Other tables lose their names, so that the data can't decide how many folders are written.
+    known_name = F.when(F.col("table_name").isin(schema.names), F.col("table_name"))
+    decoded = decoded.withColumn("table_name", known_name).drop("header_line_no")
+    return materialize(decoded, partition_by=["table_name"])
 
 
 def judge_dumps(decoded: DataFrame, schema: Schema) -> DataFrame:
@@ -59,14 +62,17 @@ def judge_dumps(decoded: DataFrame, schema: Schema) -> DataFrame:
     A dump ``is_complete`` if every table has a block and every block is closed. It ``is_sound``
     if, in addition, all the ``FLAW_COUNTS`` are 0. ``sequences`` holds its id counters.
     """
+    tables = {table.name: readable_rows(decoded, table, *DUMP) for table in schema}
+    # A damaged dump may hold one id any number of times.
+    ids = {
+        table.name: tables[table.name].select(*DUMP, *table.primary_key).distinct()
+        for table in schema
+    }
 
     def flagged_rows(table: Table) -> DataFrame:
         checks = RowChecks(tables[table.name], table, scope=DUMP).values().repeats().parents(ids)
         return checks.flagged().select(*DUMP, VIOLATIONS)
 
-    tables = {table.name: readable_rows(decoded, table, *DUMP) for table in schema}
-    # A damaged dump may hold one id any number of times.
-    ids = {t.name: tables[t.name].select(*DUMP, *t.primary_key).distinct() for t in schema}
     flagged = concurrently(decoded.sparkSession, [partial(flagged_rows, table) for table in schema])
     counts = [F.count_if(has_problem(kind)).alias(name) for name, kind in _VIOLATION_COUNTS.items()]
     violations = union_all(flagged).groupBy(*DUMP).agg(*counts)
@@ -113,12 +119,12 @@ def diff_dumps(lines: DataFrame, schema: Schema) -> DataFrame:
     Rows are compared as written, so it works on damaged dumps too. A row's key is its text up
     to the first tab, and exact repeats of a row don't count.
     """
-    rows = dumps.locate_lines(lines).where(
-        (F.col("role") == dumps.ROW) & F.col("table_name").isin(schema.names)
-    )
-    rows = rows.select(*DUMP, "table_name", "line")
+    rows = dumps.data_rows(lines, schema).select(*DUMP, "table_name", "line")
     by_age = measured(neighbours(lines, Ordering(("db_id",), "dump_no")))
-    sides = F.array(_side("dump_no", "previous", is_newer=True), _side("next", "dump_no", False))
+    # A row takes part in two comparisons: with the dump before its own, and with the one after.
+    sides = F.array(
+        _side("dump_no", "previous", is_newer=True), _side("next", "dump_no", is_newer=False)
+    )
     compared = (
         lookup_join(rows, by_age, DUMP, keys_from=lines)
         .select("db_id", F.inline(sides), "table_name", "line")
@@ -146,11 +152,10 @@ def dump_salary_ranges(lines: DataFrame) -> DataFrame:
     A dump may repeat ids. Ranges are merged per id before each join, so that repeated rows are
     never paired with each other.
     """
-    decoded = dumps.decode_lines(dumps.locate_lines(lines), COMPANY)
+    rows = dumps.decode_lines(dumps.data_rows(lines, COMPANY), COMPANY)
     names = [column_of("employees", name) for name in ("first_name", "last_name")]
-    rows = decoded.where(F.col("role") == dumps.ROW)
-    rows = rows.drop("line_no", "line", "role", "header_line_no", *names)
-    rows = materialize(rows, partition_by=["table_name"])
+    unused = ("line_no", "line", "role", "header_line_no", *names)
+    rows = materialize(rows.drop(*unused), partition_by=["table_name"])
     departments, employees, salaries = (
         readable_rows(rows, table, *DUMP).dropna() for table in (DEPARTMENTS, EMPLOYEES, SALARIES)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
@@ -11,10 +12,15 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.constraints import RowChecks, as_stored, is_clean
 from tablewarden.operators.relational import union_labelled
+from tablewarden.runtime.scratch import scratch_scope
 from tablewarden.runtime.threads import concurrently
 from tablewarden.schema import Schema, Table
 from tablewarden.sources.dataset import Dataset
 
+LOAD_VIOLATIONS = "load_violations"
+
+_log = logging.getLogger(__name__)
+
 
 class Loaded(NamedTuple):
     dataset: Dataset
@@ -80,3 +86,12 @@ def stored_violations(dataset: Dataset, schema: Schema) -> DataFrame:
 
     found = concurrently(dataset.spark, [partial(violations_of, table) for table in schema])
     return union_labelled(dict(zip(schema.names, found)), "table_name")
+
+
+@scratch_scope()
+def record_violations(dataset: Dataset, schema: Schema) -> Dataset:
+    """Check tables that were filled in bulk; store what is wrong, and warn if anything is."""
+    checked = dataset.change().replace(LOAD_VIOLATIONS, stored_violations(dataset, schema)).commit()
+    if count := checked[LOAD_VIOLATIONS].count():
+        _log.warning("%d constraint violations; see %s in %s", count, LOAD_VIOLATIONS, dataset.root)
+    return checked

@@ -7,7 +7,6 @@ Both keep everything under one root and are safe to run again::
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.company import COMPANY
 from tablewarden.plans.branches import BRANCHES, SCRIPT_ID, load_scripts
-from tablewarden.plans.loading import load_once, stored_violations
+from tablewarden.plans.loading import LOAD_VIOLATIONS, load_once, record_violations
 from tablewarden.plans.reports import branch_report, company_report, write_report
 from tablewarden.runtime.scratch import scratch_scope
 from tablewarden.runtime.threads import concurrently
@@ -23,10 +22,6 @@ from tablewarden.sources.backups import Backup
 from tablewarden.sources.dataset import Dataset
 from tablewarden.sources.sql_dump import write_branch_backups
 
-LOAD_VIOLATIONS = "load_violations"
-
-_log = logging.getLogger(__name__)
-
 
 class CompanyRun(NamedTuple):
     dataset: Dataset
@@ -46,25 +41,21 @@ def load_report_backup(
 ) -> CompanyRun:
     """Load the company tables from ``sources`` unless they are there, then report and back up.
 
-    Every row is loaded. What breaks a constraint is logged and listed in ``load_violations``,
-    which is written last and so marks the load as complete. The report and the backup read the
-    same version of the tables.
+    Every row is loaded. What breaks a constraint is logged and listed in ``load_violations``.
+    The check, the report and the backup read the same version of the tables, side by side.
     """
     dataset = load_once(Dataset.open(spark, f"{root}/tables"), COMPANY, sources).dataset
-    if LOAD_VIOLATIONS not in dataset:
-        violations = stored_violations(dataset, COMPANY)
-        dataset = dataset.change().replace(LOAD_VIOLATIONS, violations).commit()
-        if count := dataset[LOAD_VIOLATIONS].count():
-            _log.warning("%d constraint violations; see %s under %s", count, LOAD_VIOLATIONS, root)
-
-    report, backup = concurrently(
-        spark,
-        [
-            lambda: write_report(company_report(dataset, department_name), f"{root}/report"),
-            lambda: Backup.write(dataset, COMPANY, f"{root}/backup"),
-        ],
-    )
-    return CompanyRun(dataset, report, backup)
+
+    def check() -> Dataset:
+        return dataset if LOAD_VIOLATIONS in dataset else record_violations(dataset, COMPANY)
+
+    def report() -> DataFrame:
+        return write_report(company_report(dataset, department_name), f"{root}/report")
+
+    def back_up() -> Backup:
+        return Backup.write(dataset, COMPANY, f"{root}/backup")
+
+    return CompanyRun(*concurrently(spark, [check, report, back_up]))
 
 
 @scratch_scope()

@@ -9,12 +9,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewarden.operators.ordered import Ordering
 from tablewarden.schema import Table
 from tablewarden.sources.dataset import Dataset
-from tablewarden.sources.dumps import DUMP_LINES, ROW, decode_lines, locate_lines
+from tablewarden.sources.dumps import DUMP_LINES, data_rows, decode_lines
 from tablewarden.sources.mixed_rows import readable_rows, unreadable_rows
 from tablewarden.sources.scripts import SCRIPT_LINES, script_rows
 
@@ -32,9 +31,7 @@ def scan_scripts(dataset: Dataset, table: Table, lines: DataFrame) -> Extract:
 
 def scan_dumps(dataset: Dataset, table: Table, lines: DataFrame) -> Extract:
     """The readable rows that the dumps hold for ``table``, and the other rows' lines."""
-    is_own_row = (F.col("role") == ROW) & (F.col("table_name") == table.name)
-    rows = decode_lines(locate_lines(lines).where(is_own_row), [table])
-    rows = rows.drop("role", "header_line_no")
+    rows = decode_lines(data_rows(lines, [table]), [table]).drop("role", "header_line_no")
     return _publish(dataset, f"{table.name}_from_dumps", rows, table, DUMP_LINES)
 
 

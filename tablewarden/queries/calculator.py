@@ -26,12 +26,12 @@ def evaluate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def array_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum for each valid request to add; integers stay exact at any size."""
-    return calculator.fold_requests(_requests(spark, data_dir), ADD)
+    return calculator.fold_requests(InputFolder(spark, data_dir)["calc_requests"], ADD)
 
 
 def array_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product for each valid request to multiply; integers stay exact at any size."""
-    return calculator.fold_requests(_requests(spark, data_dir), MULTIPLY)
+    return calculator.fold_requests(InputFolder(spark, data_dir)["calc_requests"], MULTIPLY)
 
 
 def request_outcomes_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:

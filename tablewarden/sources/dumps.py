@@ -60,6 +60,12 @@ def locate_lines(lines: DataFrame, ordering: Ordering = DUMP_LINES) -> DataFrame
     )
 
 
+def data_rows(lines: DataFrame, tables: Iterable[Table]) -> DataFrame:
+    """From ``locate_lines``, only the rows of ``tables``."""
+    is_wanted = F.col("table_name").isin([table.name for table in tables])
+    return locate_lines(lines).where((F.col("role") == ROW) & is_wanted)
+
+
 def decode_lines(located: DataFrame, tables: Iterable[Table]) -> DataFrame:
     """Turn ``locate_lines`` into mixed rows. Only rows of ``tables`` have ``is_readable``."""
     line, is_row = F.col("line"), F.col("role") == ROW

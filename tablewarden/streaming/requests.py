@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewarden.operators.calculator import evaluate_requests, validate_requests
 from tablewarden.sources.dataset import Dataset
-from tablewarden.streaming.control import commit_each_batch, start
+from tablewarden.streaming.control import commit_each_batch, start, stream_settings
 
 HOURLY_OUTCOMES = "hourly_outcomes"
 
 # State on local disk rather than on the heap, with only its changes sent to the checkpoint.
-_LARGE_STATE_SETTINGS = {
+# A session's own choice for any of these takes precedence.
+_LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,6 +26,9 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Every shuffle partition gets a state store, and a few rows per hour don't need thousands.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def answer_requests(
     requests: DataFrame, output: str, checkpoint: str, interval: str | None = None
@@ -43,11 +46,12 @@ def answer_requests_once(
 
     A redelivery may come at any time, so every id stays in the state and there is no watermark.
     """
-    first_deliveries = _without_nearby_copies(requests.select("request_id", "body"))
-    with _large_state(requests.sparkSession):
-        return answer_requests(
-            first_deliveries.dropDuplicates(["request_id"]), output, checkpoint, interval
-        )
+    spark = requests.sparkSession
+    deliveries = _without_nearby_copies(requests.select("request_id", "body"))
+    settings = {name: spark.conf.get(name, None) or value for name, value in _LARGE_STATE.items()}
+    with stream_settings(spark, settings):
+        first_deliveries = deliveries.dropDuplicates(["request_id"])
+        return answer_requests(first_deliveries, output, checkpoint, interval)
 
 
 def count_outcomes(
@@ -69,7 +73,8 @@ def count_outcomes(
         .agg(F.count("*").alias("deliveries"))
         .select(F.col("window.start").alias("hour_start"), "outcome", "deliveries")
     )
-    return commit_each_batch(dataset, HOURLY_OUTCOMES, counts, publish, interval, "complete")
+    with stream_settings(requests.sparkSession, _SMALL_STATE):
+        return commit_each_batch(dataset, HOURLY_OUTCOMES, counts, publish, interval, "complete")
 
 
 def _without_nearby_copies(requests: DataFrame) -> DataFrame:
@@ -85,16 +90,3 @@ def _without_nearby_copies(requests: DataFrame) -> DataFrame:
             yield chunk.take(first_places)
 
     return requests.mapInArrow(distinct_chunks, requests.schema)
-
-
-@contextmanager
-def _large_state(spark: SparkSession) -> Iterator[None]:
-    """Settings for a stream started in this block, where the session has made no choice."""
-    unset = [name for name in _LARGE_STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _LARGE_STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -77,5 +77,5 @@ def test_escapes_are_read_from_left_to_right(spark):
             else:
                 yield character
 
-    cells = random_texts("\\\\\\bfnrtvq01 😀", 5000, 7)
+    cells = random_texts("\\\\\\bfnrtvq01\u2028😀", 5000, 7)
     assert applied(spark, copy_text.unescape, cells) == {c: "".join(decode(c)) for c in cells}

@@ -129,7 +129,7 @@ def test_the_routine_finishes_an_interrupted_load_and_then_reads_no_source(spark
     assert first.report.count() == 3 and again.report.count() == 2
     assert bag(again.backup.rows("employees")) == bag(sources["employees"])
     assert again.backup.schema == COMPANY and again.backup.files.last_id(EMPLOYEES) == 9
-    assert bag(again.dataset[routine.LOAD_VIOLATIONS].select("table_name", "problem")) == {
+    assert bag(again.dataset[loading.LOAD_VIOLATIONS].select("table_name", "problem")) == {
         ("departments", "repeated_key"): 2,
         ("employees", "too_long"): 1,
         ("employees", "missing_parent"): 1,
