@@ -14,8 +14,9 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator, Sequence
+from operator import attrgetter
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +59,9 @@ def losing_batches(
 
 
 def _contested_claims(rows: DataFrame, batch: str, key: Sequence[str]) -> DataFrame:
-    """One row per batch and shared key: ``batch``, ``claim`` and the key's ``first_batch``."""
+    """One row per batch and shared key: ``batch``, the ``key`` as text, its ``first_batch``."""
     shared = _shared(rows.select(batch, *key).dropna(), batch, key)
-    claim = F.to_json(F.struct(*key)).alias("claim")
+    claim = F.to_json(F.struct(*key)).alias("key")
     return shared.select(F.col(batch).cast("bigint").alias("batch"), claim, "first_batch")
 
 
@@ -77,29 +78,28 @@ def _shared(claims: DataFrame, batch: str, key: Sequence[str]) -> DataFrame:
 def _replay(claims: DataFrame, slices: int) -> DataFrame:
     """A verdict for each batch, as far as single slices can tell."""
 
-    def replay_slice(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        claims = (claim for chunk in chunks for claim in chunk.to_pylist())
+    def replay_slice(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        claims = (claim for chunk in chunks for claim in chunk.itertuples(index=False))
         # For each key seen: the best verdict that its next claimant can still get.
         prospects: dict[str, int] = {}
         verdicts: dict[int, int] = {}
-        for batch, group in itertools.groupby(claims, lambda claim: claim["batch"]):
+        for batch, group in itertools.groupby(claims, attrgetter("batch")):
             own = list(group)
             for claim in own:
-                is_first = claim["first_batch"] == batch
-                prospects.setdefault(claim["claim"], _WON if is_first else _OPEN)
-            may_have_earlier_part = own[0]["slice"] > 0 and not verdicts
-            verdicts[batch] = max(prospects[claim["claim"]] for claim in own)
+                prospects.setdefault(claim.key, _WON if claim.first_batch == batch else _OPEN)
+            may_have_earlier_part = own[0].slice > 0 and not verdicts
+            verdicts[batch] = max(prospects[claim.key] for claim in own)
             if verdicts[batch] != _LOST:
                 is_certain = verdicts[batch] == _WON and not may_have_earlier_part
-                prospects.update((claim["claim"], _LOST if is_certain else _OPEN) for claim in own)
+                prospects.update((claim.key, _LOST if is_certain else _OPEN) for claim in own)
         if verdicts:
-            yield pa.record_batch({"batch": list(verdicts), "verdict": list(verdicts.values())})
+            yield pd.DataFrame({"batch": list(verdicts), "verdict": list(verdicts.values())})
 
     return (
-        claims.repartitionByRange(slices, "batch", "claim")
+        claims.repartitionByRange(slices, "batch", "key")
         .sortWithinPartitions("batch")
         .withColumn("slice", F.spark_partition_id())
-        .mapInArrow(replay_slice, "batch bigint, verdict bigint")
+        .mapInPandas(replay_slice, "batch bigint, verdict bigint")
         .groupBy("batch")
         .agg(F.max("verdict").alias("verdict"))
     )
@@ -107,10 +107,10 @@ def _replay(claims: DataFrame, slices: int) -> DataFrame:
 
 def _apply_wins(claims: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The open batches that a winner in another slice beats, and the claims left to settle."""
-    judged = materialize(lookup_join(claims.select("batch", "claim"), verdicts, ["batch"]))
-    taken = judged.where(F.col("verdict") == _WON).select("claim")
+    judged = materialize(lookup_join(claims.select("batch", "key"), verdicts, ["batch"]))
+    taken = judged.where(F.col("verdict") == _WON).select("key")
     waiting = judged.where(F.col("verdict") == _OPEN).drop("verdict")
-    beaten = lookup_join(waiting, taken, ["claim"], "left_semi").select("batch").distinct()
+    beaten = lookup_join(waiting, taken, ["key"], "left_semi").select("batch").distinct()
     beaten = materialize(beaten)
     still_open = lookup_join(waiting, beaten, ["batch"], "left_anti")
-    return beaten, _shared(still_open, "batch", ["claim"])
+    return beaten, _shared(still_open, "batch", ["key"])

@@ -49,6 +49,7 @@ class RowChecks:
         self._scope = list(scope)
         self._joined = rows
         self._findings: list[Column] = []
+        self._offends = F.lit(False)
 
     def nulls(self) -> RowChecks:
         """Required columns hold a value. An empty text is a value."""
@@ -100,18 +101,24 @@ class RowChecks:
             F.lit(problem).alias("problem"),
         )
         self._findings.append(F.when(condition, F.array(violation)).otherwise(F.array()))
+        self._offends |= condition
         return self
 
     def flagged(self) -> DataFrame:
         """All rows as offered, each with the array of its ``violations``."""
-        none = F.array().cast("array<struct<column_name:string,value:string,problem:string>>")
-        found = F.concat(none, *self._findings).alias(VIOLATIONS)
-        return self._joined.select(*self._rows.columns, found)
+        return self._with_findings(self._joined)
+
+    def offenders(self) -> DataFrame:
+        """Only the ``flagged`` rows that have a violation, by a filter that can reach the scan."""
+        return self._with_findings(self._joined.where(self._offends))
 
     def violations(self, *identity: str) -> DataFrame:
         """One row per violation: ``identity``, ``column_name``, ``value`` and ``problem``."""
-        listed = self.flagged().select(*identity, F.inline_outer(VIOLATIONS))
-        return listed.where(F.isnotnull("problem"))
+        return self.offenders().select(*identity, F.inline_outer(VIOLATIONS))
+
+    def _with_findings(self, rows: DataFrame) -> DataFrame:
+        none = F.array().cast("array<struct<column_name:string,value:string,problem:string>>")
+        return rows.select(*self._rows.columns, F.concat(none, *self._findings).alias(VIOLATIONS))
 
     def _keys_present(self) -> list[tuple[str, ...]]:
         return [key for key in self._table.keys if set(key) <= set(self._rows.columns)]

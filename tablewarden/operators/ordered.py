@@ -43,6 +43,7 @@ class Ordering:
         return Window.partitionBy(*self.group).orderBy(_STRETCH)
 
     def earlier_stretches(self) -> WindowSpec:
+        """The summaries of a group that come before the current one."""
         return self.stretches().rowsBetween(Window.unboundedPreceding, -1)
 
 

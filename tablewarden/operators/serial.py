@@ -15,6 +15,8 @@ _LARGEST_ID = 2**63 - 1
 
 
 class Numbered(NamedTuple):
+    """Rows with their new ids, and the counter to continue from next time."""
+
     rows: DataFrame
     last_id: int
 

@@ -69,13 +69,13 @@ def judge_dumps(decoded: DataFrame, schema: Schema) -> DataFrame:
         for table in schema
     }
 
-    def flagged_rows(table: Table) -> DataFrame:
+    def offenders_in(table: Table) -> DataFrame:
         checks = RowChecks(tables[table.name], table, scope=DUMP).values().repeats().parents(ids)
-        return checks.flagged().select(*DUMP, VIOLATIONS)
+        return checks.offenders().select(*DUMP, VIOLATIONS)
 
-    flagged = concurrently(decoded.sparkSession, [partial(flagged_rows, table) for table in schema])
+    found = concurrently(decoded.sparkSession, [partial(offenders_in, table) for table in schema])
     counts = [F.count_if(has_problem(kind)).alias(name) for name, kind in _VIOLATION_COUNTS.items()]
-    violations = union_all(flagged).groupBy(*DUMP).agg(*counts)
+    violations = union_all(found).groupBy(*DUMP).agg(*counts)
 
     is_header = F.col("role") == dumps.HEADER
     is_complete = F.count_if(is_header) == F.count_if(F.col("role") == dumps.END)

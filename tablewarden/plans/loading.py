@@ -23,6 +23,8 @@ _log = logging.getLogger(__name__)
 
 
 class Loaded(NamedTuple):
+    """A dataset after a load, and how many rows that load wrote to each table."""
+
     dataset: Dataset
     rows_written: dict[str, int]
 
@@ -37,10 +39,10 @@ def load_table(dataset: Dataset, table: Table, rows: DataFrame) -> Dataset:
 
     Rows that don't fit go to the quarantine with their violations.
     """
-    checked = RowChecks(rows, table).types().flagged()
-    fitting = as_stored(checked.where(is_clean()), table).select(*table.columns)
+    checks = RowChecks(rows, table).types()
+    fitting = as_stored(checks.flagged().where(is_clean()), table).select(*table.columns)
     change = dataset.change().replace(table.name, fitting)
-    return change.replace(quarantine_of(table), checked.where(~is_clean())).commit()
+    return change.replace(quarantine_of(table), checks.offenders()).commit()
 
 
 def load_once(dataset: Dataset, schema: Schema, sources: Mapping[str, DataFrame]) -> Loaded:

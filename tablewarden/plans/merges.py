@@ -22,6 +22,8 @@ SENT_ORDER = ("sent_at", "row_id")
 
 
 class Merge(NamedTuple):
+    """An uncommitted merge, and the rows that it inserts or updates."""
+
     change: Change
     changed_rows: DataFrame
 

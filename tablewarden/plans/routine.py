@@ -24,12 +24,16 @@ from tablewarden.sources.sql_dump import write_branch_backups
 
 
 class CompanyRun(NamedTuple):
+    """What a run of the company routine left under its root."""
+
     dataset: Dataset
     report: DataFrame
     backup: Backup
 
 
 class BranchRun(NamedTuple):
+    """What a run of the branch routine left under its root."""
+
     dataset: Dataset
     report: DataFrame
     backup_lines: DataFrame

@@ -19,6 +19,8 @@ from tablewarden.sources.scripts import SCRIPT_LINES, script_rows
 
 
 class Extract(NamedTuple):
+    """A table's typed rows, and the lines of the rows that couldn't be read."""
+
     rows: DataFrame
     quarantine: DataFrame
 

@@ -35,13 +35,13 @@ def key_set(keys: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a scan that has too few splits out over all cores, ahead of costly per-row work.
 
-    An input with enough files or bytes to occupy the cores is left alone. A stream has no size
-    of its own, so it needs a scan of its backlog as ``sized_like``.
+    An input with many files, or with enough bytes for Spark to cut a split per core, is left
+    alone. A stream has no size of its own, so it needs a scan of its backlog as ``sized_like``.
     """
     scan = rows if sized_like is None else sized_like
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _input_bytes(scan)
-    if size >= _settings(scan).filesMaxPartitionBytes() * cores / 2:
+    if size >= _settings(scan).filesOpenCostInBytes() * cores:
         return rows
     tasks = min(cores, size // _LEAST_TASK_BYTES)
     return rows.repartition(tasks) if 0 < 2 * len(scan.inputFiles()) <= tasks else rows

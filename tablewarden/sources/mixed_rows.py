@@ -15,6 +15,7 @@ from tablewarden.schema import Table
 
 
 def column_of(table_name: str, column: str) -> str:
+    """The name under which mixed rows hold a table's column."""
     return f"{table_name}__{column}"
 
 

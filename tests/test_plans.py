@@ -3,6 +3,7 @@
 import pytest
 
 from tablewarden.queries import calculator, checks, dumps, hosts, reports
+from tablewarden.runtime.sizing import spread
 from tests.support import physical_plan
 
 
@@ -33,6 +34,14 @@ def test_row_by_row_queries_shuffle_nothing(spark, sample_dir, query):
     assert "Exchange" not in physical_plan(query(spark, sample_dir))
 
 
+def test_only_a_scan_with_too_few_splits_is_spread(spark, larger_sample_dir):
+    path = f"{larger_sample_dir}/lineitem.parquet"
+    assert "RoundRobin" in physical_plan(spread(spark.read.parquet(path)))
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.openCostInBytes", "1k")
+    assert "Exchange" not in physical_plan(spread(splitting.read.parquet(path)))
+
+
 def test_salary_ranges_read_no_names_and_combine_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(reports.range_by_group(spark, sample_dir))
     assert "first_name" not in plan and "partial_min" in plan
@@ -41,3 +50,4 @@ def test_salary_ranges_read_no_names_and_combine_before_the_shuffle(spark, sampl
 def test_filters_reach_the_parquet_scan(spark, sample_dir):
     assert "EqualTo(last_name,Tolvane)" in physical_plan(reports.filter_equals(spark, sample_dir))
     assert "EqualTo(path,/etc/hosts)" in physical_plan(hosts.grep_lines(spark, sample_dir))
+    assert "IsNull(department_name)" in physical_plan(checks.check_not_null(spark, sample_dir))
