@@ -52,13 +52,14 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
 
     plain_operation = F.when(text.contains(f'"{ADD}"'), ADD).otherwise(MULTIPLY)
     plain_list = F.substring_index(F.substring_index(text, "]", 1), "[", -1)
+    plain_count = F.size(F.split(plain_list, ","))
     fields = {
         "shape": F.when(is_plain | has_keys, "complete")
         .when(F.isnotnull(members), "missing_key")
         .when(strict_json.is_other_value(text), "not_object")
         .otherwise("malformed"),
         "operation": either(plain_operation, strict_json.as_string(operation)),
-        "operand_count": either(F.size(F.split(text, ",")) - 1, strict_json.array_length(numbers)),
+        "operand_count": either(plain_count, strict_json.array_length(numbers)),
         "operands": either(F.replace(plain_list, F.lit(" ")), strict_json.as_number_list(numbers)),
         "_has_input": F.coalesce(is_plain | has_keys, F.lit(False)),
     }

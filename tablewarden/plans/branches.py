@@ -58,6 +58,9 @@ def load_scripts(
     stored parent are set aside first, so that they don't cost the branch the whole statement.
     Everything is committed at once; a rerun thus loads exactly what an interrupted run didn't.
     """
+    links = [link for table in schema for link in table.foreign_keys]
+    if any(link.parent_column != schema[link.parent].serial for link in links):
+        raise ValueError("a script can refer to a parent only by its serial id")
     script_ids = lines.select(SCRIPT_ID).distinct()
     if BRANCHES in dataset:
         script_ids = measured(script_ids.join(dataset[BRANCHES], SCRIPT_ID, "left_anti"))

@@ -1,4 +1,4 @@
-"""Size checks that choose between plans. They read file sizes and run no job."""
+"""Size checks that choose between plans, and ways to make a size known."""
 
 from __future__ import annotations
 

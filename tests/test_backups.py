@@ -37,7 +37,7 @@ SOUND_DUMP = [
 def splitting_spark(spark):
     """A session that cuts even a small file into many splits."""
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    session.conf.set("spark.sql.files.minPartitionNum", "20")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     return session
 
@@ -48,10 +48,12 @@ def contents(dataset):
 
 def test_lines_are_numbered_across_splits_and_files(splitting_spark, tmp_path):
     expected = []
-    for name, count in (("a", 300), ("b", 2), ("c", 3)):
+    for name, count in (("a", 1000), ("b", 2), ("c", 3)):
         lines = [name * (number % 7) for number in range(1, count)] + ["x" * 700]
         (tmp_path / name).write_text("\n".join(lines))
         expected += numbered(lines, f"file:{tmp_path / name}")
+    splits = splitting_spark.read.text(str(tmp_path)).select("_metadata.file_block_start")
+    assert splits.distinct().count() > 10
     assert bag(read_lines(splitting_spark, str(tmp_path))) == bag(expected)
 
 

@@ -1,11 +1,12 @@
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql.types import StringType
 
-from tablewarden import COMPANY, Dataset, Field, Table
-from tablewarden.company import EMPLOYEES, SALARIES
+from tablewarden import COMPANY, Dataset, Field, Schema, Table
+from tablewarden.company import DEPARTMENTS, EMPLOYEES, SALARIES
 from tablewarden.plans import appends, branches, loading, merges, routine
 from tablewarden.plans.loading import quarantine_of
 from tablewarden.queries import loads, scripts
@@ -154,6 +155,12 @@ def test_a_later_run_loads_only_new_branches(spark, tmp_path):
     )
 
 
+def test_scripts_refuse_a_schema_whose_references_they_cannot_judge(spark, dataset):
+    schema = Schema((replace(DEPARTMENTS, serial=None), EMPLOYEES))
+    with pytest.raises(ValueError, match="serial id"):
+        branches.load_scripts(dataset, schema, frame(spark, "script_lines", []))
+
+
 def test_failures_are_explained_for_exactly_the_statements_that_failed(spark, awkward_dir):
     _, counts = run_sql(awkward_dir, scripts.STATEMENT_COUNTS_SQL)
     failures = rows_of(scripts.script_failures(spark, awkward_dir))
