@@ -91,8 +91,12 @@ def stretch_marks(rows: DataFrame, ordering: Ordering, is_mark: Column, label: C
     Marks are the rows that give a text its structure, such as the headers of its sections.
     """
     mark = F.struct(F.col(ordering.position).alias("position"), label.alias("label"))
-    marked = ordering.cut(rows.where(is_mark)).groupBy(*ordering.stretch_key)
-    return marked.agg(F.sort_array(F.collect_list(mark)).alias("marks"))
+    marked = ordering.cut(rows.where(is_mark))
+    # Spark infers these filters for joins only. Stating them lets all uses share one scan.
+    for name in ordering.stretch_key:
+        marked = marked.where(F.isnotnull(name))
+    in_order = F.sort_array(F.collect_list(mark))
+    return marked.groupBy(*ordering.stretch_key).agg(in_order.alias("marks"))
 
 
 def summarize(rows: DataFrame, ordering: Ordering, marks: DataFrame, **facts: Column) -> DataFrame:

@@ -26,9 +26,8 @@ WITH segmented AS (
     SELECT *, line = '\.' AS is_end,
            nullif(regexp_extract(line, '^COPY public\.([^ ]+) \(.*\) FROM stdin;$', 1), '')
                AS named,
-           count(*) FILTER (line = '\.') OVER (
-               PARTITION BY db_id, dump_no ORDER BY line_no
-               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS segment
+           sum(is_end::INT) OVER (PARTITION BY db_id, dump_no ORDER BY line_no) - is_end::INT
+               AS segment
     FROM dump_lines
 ),
 blocks AS (

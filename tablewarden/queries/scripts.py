@@ -27,7 +27,7 @@ _ID = "(NULL|[0-9]{1,18})"
 # The rows of the three tables, with their values ``v`` as text if they are well-formed.
 SCRIPT_ROWS_SQL = rf"""
 WITH placed AS (
-    SELECT *, last_value(nullif(regexp_extract(line, '^INSERT INTO ([^ ]+) ', 1), '') IGNORE NULLS)
+    SELECT *, arg_max(nullif(regexp_extract(line, '^INSERT INTO ([^ ]+) ', 1), ''), line_no)
               OVER (PARTITION BY script_id ORDER BY line_no) AS table_name
     FROM script_lines
 ),
