@@ -68,7 +68,7 @@ def _grams(texts: pa.Array, depth: int) -> pa.ListArray:
     ended = np.insert(data, np.concatenate((np.zeros(depth, int), offsets[1:])), BOUNDARY)
     grams = (words_at_every_byte(ended)[:-depth] & 2 ** (8 * depth + 8) - 1).view(np.int64)
     offsets = offsets + np.arange(len(offsets))
-    for known in range(1, depth):
+    for known in range(depth - 1):
         early = offsets[:-1] + known
         grams[early[early < offsets[1:]]] |= 2 ** (8 * (depth - known)) - 1
     return list_array(offsets, grams)
