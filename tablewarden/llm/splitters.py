@@ -18,12 +18,11 @@ _OVERFULL = 2.0
 
 
 class KeyRange(NamedTuple):
-    """The keys from ``first`` up to the next range's: how many, their size, and the largest."""
+    """The keys from ``first`` up to the next range's: how many, and their total size."""
 
     first: str
     keys: int
     size: int
-    largest: int
 
 
 def sortable_key(*numbers: Column) -> Column:
@@ -35,17 +34,17 @@ def balanced_ranges(keys: DataFrame, wanted: int, prefix: int | None = None) ->
     """Cut distinct values of ``sortable_key``, with a positive ``size``, into about so many ranges.
 
     Splitters are quantiles of a sample that favours keys by size. The ranges are then measured
-    exactly, and any that holds over twice its share besides its largest key is sampled and cut
-    again. With a ``prefix``, keys that start with so many equal characters are parted only then.
-    No range is empty.
+    exactly, and any that holds several keys and over twice its share is sampled and cut again.
+    With a ``prefix``, keys that start with so many equal characters are parted only then. No
+    range is empty.
     """
-    ranges = _measure(keys, [""])
+    ranges, attempt = _measure(keys, [""]), 0
     share = sum(each.size for each in ranges) / min(wanted, MAX_RANGES)
-    attempt = 0
-    while overfull := [n for n, r in enumerate(ranges) if r.size - r.largest > _OVERFULL * share]:
+    limit = _OVERFULL * share
+    while overfull := [n for n, each in enumerate(ranges) if each.keys > 1 and each.size > limit]:
         splitters = {each.first for each in ranges}
         for sample in _sample(keys, ranges, overfull, share / _SAMPLES_PER_RANGE, attempt):
-            splitters.update(key if attempt else key[:prefix] for key in _quantiles(sample, share))
+            splitters.update(_quantiles(sample, share, None if attempt else prefix))
         ranges, attempt = _measure(keys, sorted(splitters)), attempt + 1
     return ranges
 
@@ -69,7 +68,7 @@ def literal_list(values: Sequence[object], element_type: str) -> Column:
 
 def _measure(keys: DataFrame, splitters: Sequence[str]) -> list[KeyRange]:
     by_range = keys.groupBy(range_number(F.col("key"), splitters).alias("range"))
-    totals = by_range.agg(F.min("key"), F.count("*"), F.sum("size"), F.max("size")).drop("range")
+    totals = by_range.agg(F.min("key"), F.count("*"), F.sum("size")).drop("range")
     return sorted(KeyRange(*row) for row in totals.collect())
 
 
@@ -87,12 +86,19 @@ def _sample(
     return list(samples.values())
 
 
-def _quantiles(sample: Sequence[tuple[str, float]], share: float) -> Iterator[str]:
-    """The keys at which the running size passes each of the equal steps of at most ``share``."""
+def _quantiles(
+    sample: Sequence[tuple[str, float]], share: float, prefix: int | None
+) -> Iterator[str]:
+    """The keys at which the running size passes each of the equal steps of at most ``share``.
+
+    A key that fills a step alone is cut off on both sides; ``~`` sorts after every hex digit.
+    """
     total = sum(size for _, size in sample)
     step, before, passed = total / math.ceil(total / share), 0.0, 0
     for key, size in sample:
-        if before // step > passed:
+        if size >= step:
+            yield from (key[:prefix], f"{key[:prefix]}~")
+        elif before // step > passed:
             passed = before // step
-            yield key
+            yield key[:prefix]
         before += size

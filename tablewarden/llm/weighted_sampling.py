@@ -29,7 +29,8 @@ def fingerprints(
 
     Null, empty and blank texts share one fingerprint. A text's words are counted and reduced in
     the task that reads it, and nothing is shuffled if ``docs`` is partitioned by ``carry`` columns.
-    Beyond some 90 samples Spark stops generating code for the aggregate, which is slower.
+    Those are grouped by, so they should be short. Beyond some 90 samples Spark stops generating
+    code for the aggregate, which is slower.
     """
     carried = [f"carried_{number}" for number in range(len(carry))]
     text = F.coalesce("text", F.lit(""))
