@@ -67,28 +67,26 @@ def exact_result(operation: Column, operands: Column, values: Column, estimate:
     )
 
 
-def unbounded_result(operation: Column, operands: Column) -> Column:
+def unbounded_result(operation: str, operands: Column) -> Column:
     """The exact result of comma-separated integers of any length, in decimal digits.
 
-    Spark has no such number type, so this runs in Python. Pass null ``operands`` for the rows
-    that ``exact_result`` can answer.
+    Spark has no such number type, so this runs in Python. Use it only on the rows that
+    ``exact_result`` can't answer.
     """
 
-    def fold(name: str, text: str) -> str:
+    def fold(text: str) -> str:
         context = decimal.Context(prec=decimal.MAX_PREC, Emax=decimal.MAX_EMAX)
-        combine = context.add if name == ADD else context.multiply
+        combine = context.add if operation == ADD else context.multiply
         terms = [decimal.Decimal(term) for term in text.split(",")]
         # Combining neighbours keeps the factors balanced, which long products need to be fast.
         while len(terms) > 1:
             terms = [reduce(combine, terms[at : at + 2]) for at in range(0, len(terms), 2)]
         return str(terms[0]) if terms[0] else "0"
 
-    def fold_all(names: pd.Series, texts: pd.Series) -> pd.Series:
-        wanted = texts.dropna()
-        digits = map(fold, names[wanted.index], wanted)
-        return pd.Series(digits, index=wanted.index, dtype=object).reindex(texts.index)
+    def fold_all(texts: pd.Series) -> pd.Series:
+        return texts.map(fold, na_action="ignore")
 
-    return F.pandas_udf(fold_all, "string")(operation, operands)
+    return F.pandas_udf(fold_all, "string")(operands)
 
 
 def _as_exact(number: Column) -> Column:

@@ -1,14 +1,16 @@
-"""Strict JSON reading that keeps numbers exactly as they were written.
+"""Strict JSON reading that keeps numbers exactly as written, at any depth and length.
 
-Spark's JSON reader ignores text after the first value, alters or refuses long numbers, and
-can't tell a null member from a missing one. So each scalar is first rewritten as a *tagged*
-string, which the reader passes through untouched::
+Spark's JSON reader ignores text after the first value, alters or refuses long numbers, can't
+tell a null member from a missing one, and limits both the keys that it reads and the depth of
+the values that it returns as text. So a document is first rewritten so that every value is an
+object, and every scalar a *tagged* string::
 
-    "add"  ->  ":add"          12.50  ->  "12.50:"          null  ->  "null:"
+    "add"  ->  {"scalar": ":add"}      12.50  ->  {"scalar": "12.50:"}      []  ->  {"items": []}
 
-The document is then read as the first item of a list that ends with an untagged marker. No
-document can contain that marker, so finding it in second place proves that the text held one
-value and nothing more.
+A schema of fixed depth then picks what is wanted, and the reader only checks all that lies
+deeper. The document's own keys get a leading colon, so they never pass for these. It is read as
+the first item of a list that ends with a marker, and finding that marker in second place proves
+that the text held one value and nothing more.
 """
 
 from __future__ import annotations
@@ -17,84 +19,97 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tablewarden.functions.once import evaluated_once
 
 SPACE = r"[ \t\r\n]*+"
 NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
-# Punctuation, then a string or another scalar. Tagging stops at the first invalid token and
-# leaves it for the reader to reject; that includes a scalar in the place of a key.
-_NEXT_SCALAR = (
-    r"(?s)\G([ \t\r\n{}\[\],:]*+)"
-    rf'(?:"((?:[^"\\]++|\\.)*+)"|({NUMBER}|true|false|null)(?!{SPACE}:))'
-)
-_TAGGED_SCALAR = '$1"$3:$2"'
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_CHARACTERS}"'
+
+# The longest way to write a character: as two Unicode escapes.
+_LONGEST_SPELLING = 12
 
 _READER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 
+_SCALAR = StructType([StructField("scalar", StringType())])
+_MEMBER = StructType([*_SCALAR, StructField("items", ArrayType(_SCALAR))])
+
 
-def read_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct of the tagged top-level members ``keys``; null unless ``text`` is an object.
+def read_members(text: Column, keys: Sequence[str]) -> Column:
+    """A struct of the top-level members ``keys``; null unless ``text`` is strict JSON.
 
-    A missing member is null, a repeated key keeps its last value, and a nested array or object
-    comes as compact JSON text of tagged scalars.
+    A missing member is null, as are all members of any other value than an object. A repeated
+    key keeps its last value.
     """
-    names = [*(f":{key}" for key in keys), "end"]
-    item = StructType([StructField(name, StringType()) for name in names])
+    item = StructType([StructField(f":{key}", _MEMBER) for key in keys]).add("end", StringType())
+    schema = StructType().add("items", ArrayType(item)).add("corrupt", StringType())
+    wrapped = F.concat(F.lit('{"items":['), _rewritten(text, keys), F.lit(',{"end":""}]}'))
 
     def members(parsed: Column) -> Column:
         document, marker = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
         is_strict = F.isnull(parsed["corrupt"]) & F.isnotnull(marker["end"])
         return F.when(is_strict, F.struct(*(document[f":{key}"].alias(key) for key in keys)))
 
-    parsed = _read_before_marker(text, '{"end":""}', item)
-    return F.when(_starts_object(text), evaluated_once(parsed, members))
-
-
-def is_other_value(text: Column) -> Column:
-    """Whether ``text`` is strict JSON of any other kind than an object."""
+    return evaluated_once(F.from_json(wrapped, schema, _READER_OPTIONS), members)
 
-    def is_strict(parsed: Column) -> Column:
-        return F.isnull(parsed["corrupt"]) & F.get(parsed["items"], 1).eqNullSafe("end")
 
-    parsed = _read_before_marker(text, '"end"', StringType())
-    return F.when(~_starts_object(text), evaluated_once(parsed, is_strict)).otherwise(False)
+def starts_object(text: Column) -> Column:
+    return text.rlike(rf"\A{SPACE}\{{")
 
 
 def as_string(member: Column) -> Column:
-    """The decoded text of a tagged member, or null if it isn't a string."""
-    return F.when(member.startswith(":"), F.substr(member, F.lit(2)))
+    """The decoded text of a member, or null if it isn't a string."""
+    return F.when(member["scalar"].startswith(":"), F.substr(member["scalar"], F.lit(2)))
 
 
 def array_length(member: Column) -> Column:
-    """The number of items in a tagged member, or null if it isn't an array."""
-    return F.when(member.startswith("["), F.json_array_length(member))
+    """The number of items in a member, or null if it isn't an array."""
+    return F.array_size(member["items"])
 
 
 def as_number_list(member: Column) -> Column:
-    """The comma-separated numbers of a tagged array, as written, with booleans as 1 and 0.
+    """The comma-separated numbers of an array, as written, with booleans as 1 and 0.
 
     Null if the member isn't an array or holds anything else.
     """
-    only_numbers = member.rlike(r'\A\[(?:"[-0-9tf][^"]*+",?+)*+\]\z')
-    written = F.regexp_replace(member, r'[\[\]":]++', "")
-    for boolean, number in (("true", "1"), ("false", "0")):
-        written = F.replace(written, F.lit(boolean), F.lit(number))
+    scalars = member["items"]["scalar"]
+    only_numbers = F.forall(scalars, lambda item: ~item.startswith(":") & (item != "null:"))
+    written = F.array_join(scalars, ",")
+    for tagged, plain in ((":", ""), ("true", "1"), ("false", "0")):
+        written = F.replace(written, F.lit(tagged), F.lit(plain))
     return F.when(only_numbers, written)
 
 
-def _starts_object(text: Column) -> Column:
-    return text.rlike(rf"\A{SPACE}\{{")
-
+def _rewritten(text: Column, keys: Sequence[str]) -> Column:
+    """Each step skips to its next token. One that meets an invalid token leaves it to the reader.
 
-def _read_before_marker(text: Column, marker: str, item: DataType) -> Column:
-    tagged = F.regexp_replace(text, _NEXT_SCALAR, _TAGGED_SCALAR)
-    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f",{marker}]}}"))
-    schema = StructType().add("items", ArrayType(item)).add("corrupt", StringType())
-    return F.from_json(wrapped, schema, _READER_OPTIONS)
+    A key too long to be among ``keys`` becomes the value of a nameless member, where it is still
+    checked but has no limit.
+    """
+    short_key = rf'(?:[^"\\]|\\.){{0,{_LONGEST_SPELLING * max(map(len, keys))}}}+'
+    steps = [
+        (
+            rf'[^"]++|{_STRING}(?!{SPACE}:)',
+            rf'"(?:({short_key})"|({_CHARACTERS})"){SPACE}:',
+            '"":"$3",":$2":',
+        ),
+        (
+            rf"[ \t\r\n{{}}\[\],]++|{_STRING}:",
+            rf'(?:"({_CHARACTERS})"|({NUMBER}|true|false|null))',
+            '{"scalar":"$3:$2"}',
+        ),
+        (rf'[^"\[]++|{_STRING}', r"\[", '{"items":['),
+        (rf'[^"\]]++|{_STRING}', r"\]", "]}"),
+    ]
+    for skipped, token, replacement in steps:
+        text = F.regexp_replace(text, rf"(?s)\G((?:{skipped})*+){token}", f"$1{replacement}")
+    return text

@@ -15,6 +15,7 @@ from tablewarden.functions.arithmetic import ADD, MULTIPLY, OPERATIONS
 from tablewarden.functions.number_text import parse_number
 from tablewarden.functions.strict_json import NUMBER, SPACE
 from tablewarden.operators.relational import with_costly_column
+from tablewarden.runtime.scratch import materialize
 
 INVALID_INPUT = "Invalid input"
 INVALID_OPERATION = "Invalid operation"
@@ -23,6 +24,9 @@ INVALID_NUMBERS = "Invalid numbers"
 STATUS_OK = 200
 STATUS_BAD_REQUEST = 400
 
+# The columns from which a whole response follows.
+ANSWER = ("result", "result_exact", "error")
+
 # A valid request with nothing else in it. Most are, and they can skip the JSON reader.
 _PLAIN_OPERATION = rf'{SPACE}"operation"{SPACE}:{SPACE}"(?:{ADD}|{MULTIPLY})"{SPACE}'
 _PLAIN_NUMBERS = rf'{SPACE}"numbers"{SPACE}:{SPACE}\[{NUMBER}(?:, ?+{NUMBER})*+\]{SPACE}'
@@ -41,9 +45,8 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """
     text, is_plain, members = F.col(body), F.col("_is_plain"), F.col("_members")
     read = requests.withColumn("_is_plain", text.rlike(_PLAIN_REQUEST))
-    read = with_costly_column(
-        read, "_members", F.when(~is_plain, strict_json.read_object(text, ["operation", "numbers"]))
-    )
+    wanted = strict_json.read_members(text, ["operation", "numbers"])
+    read = with_costly_column(read, "_members", F.when(~is_plain, wanted))
     operation, numbers = members["operation"], members["numbers"]
     has_keys = F.isnotnull(operation) & F.isnotnull(numbers)
 
@@ -55,9 +58,9 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     plain_count = F.size(F.split(plain_list, ","))
     fields = {
         "shape": F.when(is_plain | has_keys, "complete")
-        .when(F.isnotnull(members), "missing_key")
-        .when(strict_json.is_other_value(text), "not_object")
-        .otherwise("malformed"),
+        .when(F.isnull(members), "malformed")
+        .when(strict_json.starts_object(text), "missing_key")
+        .otherwise("not_object"),
         "operation": either(plain_operation, strict_json.as_string(operation)),
         "operand_count": either(plain_count, strict_json.array_length(numbers)),
         "operands": either(F.replace(plain_list, F.lit(" ")), strict_json.as_number_list(numbers)),
@@ -80,14 +83,18 @@ def evaluate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     answered = _calculate(validated).withColumn(
         "result", F.coalesce(F.col("result_exact").cast("double"), "estimate")
     )
+    return with_response(answered.select(*others, *ANSWER))
+
+
+def with_response(answers: DataFrame) -> DataFrame:
+    """Put the ``status`` before the ``ANSWER`` columns, and the JSON ``response`` after them."""
     response = (
         F.when(F.isnotnull("error"), F.to_json(F.struct("error")))
         .when(F.isnull("result_exact"), F.to_json(F.struct("result")))
         .otherwise(F.concat(F.lit('{"result":'), F.col("result_exact").cast("string"), F.lit("}")))
     )
-    return answered.select(
-        *others, _status(), "result", "result_exact", "error", response.alias("response")
-    )
+    others = [name for name in answers.columns if name not in ANSWER]
+    return answers.select(*others, _status(), *ANSWER, response.alias("response"))
 
 
 def fold_requests(
@@ -96,25 +103,39 @@ def fold_requests(
     """Answer each distinct valid request for ``operation``, keeping integers exact at any size.
 
     Gives ``key``, ``operand_count``, and ``exact_digits`` for a list of integers or else
-    ``float_result``. Only results beyond 38 digits are computed in Python.
+    ``float_result``. Only the requests with results beyond 38 digits are sent to Python.
+    """
+    folded = materialize(bounded_folds(requests, operation, key, body))
+    oversized = F.col("oversized")
+    digits = arithmetic.unbounded_result(operation, oversized)
+    finished = folded.where(F.isnotnull(oversized)).withColumn("exact_digits", digits)
+    return folded.where(F.isnull(oversized)).unionByName(finished).drop("oversized")
+
+
+def bounded_folds(requests: DataFrame, operation: str, key: str, body: str) -> DataFrame:
+    """``fold_requests`` as far as Spark's numbers reach; beyond, the operands are ``oversized``.
+
+    Bodies are parsed and folded where they are read, so only these narrow rows are shuffled to
+    drop the redeliveries.
     """
     # A request names its operation either as it is or with a Unicode escape.
     may_ask = F.col(body).contains(f'"{operation}"') | F.col(body).contains("\\u")
-    validated = validate_requests(requests.where(may_ask).select(key, body).distinct(), body)
+    validated = validate_requests(requests.where(may_ask).select(key, body), body)
     operands = F.when(F.col("operation") == operation, F.col("operands"))
     wanted = with_costly_column(validated, "wanted", operands).where(F.isnotnull("wanted"))
     answered = _calculate(wanted.select(key, "operation", F.col("wanted").alias("operands")))
-    answered = with_costly_column(answered, "digits", F.col("result_exact").cast("string"))
+    answered = with_costly_column(answered, "exact_digits", F.col("result_exact").cast("string"))
 
     is_exact = arithmetic.all_integers(F.col("operands"))
-    oversized = F.when(is_exact & F.isnull("digits"), F.col("operands"))
-    digits = F.coalesce("digits", arithmetic.unbounded_result(F.col("operation"), oversized))
-    return answered.select(
+    folds = answered.select(
         key,
         F.size("values").alias("operand_count"),
-        digits.alias("exact_digits"),
-        F.when(~is_exact, F.col("estimate")).alias("float_result"),
+        "exact_digits",
+        # As text, since grouping by a double would turn -0.0 into 0.0.
+        F.when(~is_exact, F.col("estimate")).cast("string").alias("float_result"),
+        F.when(is_exact & F.isnull("exact_digits"), F.col("operands")).alias("oversized"),
     )
+    return folds.distinct().withColumn("float_result", F.col("float_result").cast("double"))
 
 
 def outcomes_by_caller(requests: DataFrame) -> DataFrame:

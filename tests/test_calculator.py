@@ -104,6 +104,35 @@ def test_randomly_damaged_bodies_are_judged_like_a_strict_parser_would(spark, an
     assert bag(answered) == bag((body, *models.response(body)) for body in bodies)
 
 
+def test_no_depth_or_length_changes_an_answer(spark):
+    deep, long_key = "[" * 5000 + '{"a":' * 5000 + "1" + "}" * 5000 + "]" * 5000, "k" * 100_000
+    valid = '"operation":"add","numbers":[1,2]'
+    outcomes = [
+        (f'{{{valid},"x":{deep}}}', "complete", 2, None),
+        (f'{{"{long_key}":{{"{long_key}":0}},{valid}}}', "complete", 2, None),
+        (f'{{{valid},"x":"{"s" * 21_000_000}"}}', "complete", 2, None),
+        (f'{{"operation":"add","numbers":[{deep},3]}}', "complete", 2, "Invalid numbers"),
+        (f'{{"operation":{deep},"numbers":[]}}', "complete", 0, "Invalid operation"),
+        (deep, "not_object", None, "Invalid input"),
+        (f'{{{valid},"x":{deep.replace("1", "01")}}}', "malformed", None, "Invalid input"),
+        (f'{{{valid},"{long_key}\\q":0}}', "malformed", None, "Invalid input"),
+    ]
+    requests = frame(spark, "number int, body string", enumerate(body for body, *_ in outcomes))
+    validated = calculator.validate_requests(requests).drop("operation", "operands")
+    assert bag(validated) == bag((number, *rest) for number, (_, *rest) in enumerate(outcomes))
+    sums = calculator.fold_requests(requests, "add", "number").select("number", "exact_digits")
+    assert bag(sums) == bag((number, "3") for number in range(3))
+
+
+def test_folds_shuffle_no_bodies_and_give_python_only_oversized_rows(spark, sample_dir):
+    requests = spark.read.parquet(f"{sample_dir}/calc_requests.parquet")
+    plan = physical_plan(calculator.bounded_folds(requests, "add", "request_id", "body"))
+    above, below = plan.split("Exchange")
+    assert "Python" not in plan and "body" not in above + "".join(below.splitlines()[:2])
+    _, into_python = physical_plan(calculator.fold_requests(requests, "add")).split("EvalPython")
+    assert "Filter isnotnull(oversized" in into_python
+
+
 def test_integers_near_every_size_limit(spark):
     chance = random.Random(2)
     limits = [0, 3, 2**26, 2**53, 2**63, 10**19, 10**37, 5 * 10**37, 10**38]
