@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ _PROFILE_FRACTION = 0.01
 # A hot key is cut into pieces of about this share of an average shuffle partition.
 _PIECE_SHARE = 0.25
 
+# The hot keys of each living DataFrame that was sampled for them, by key columns.
+_profiles: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, int]]] = WeakKeyDictionary()
+
 
 def lookup_join(
     rows: DataFrame,
@@ -35,6 +39,7 @@ def lookup_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` is costly to
     compute, pass a cheaper DataFrame with the same keys as ``keys_from`` to find the hot ones.
+    Joins that pass the same one share a single sample of it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -42,10 +47,13 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(on), how)
     if is_small(rows):
         return rows.join(narrowed(lookup, rows, on), list(on), how)
-    pieces = hot_key_pieces(rows if keys_from is None else keys_from, on)
-    if not pieces:
+    sampled = rows if keys_from is None else keys_from
+    profile, key = _profiles.setdefault(sampled, {}), tuple(on)
+    if key not in profile:
+        profile[key] = hot_key_pieces(sampled, on)
+    if not profile[key]:
         return rows.join(lookup, list(on), how)
-    return _salted_join(rows, lookup, on, how, pieces)
+    return _salted_join(rows, lookup, on, how, profile[key])
 
 
 def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -57,7 +65,7 @@ def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     keys = rows.select(*on)
     if is_small(table) or not is_small(keys):
         return table
-    return table.join(F.broadcast(keys), list(on), "left_semi")
+    return table.join(F.broadcast(keys.distinct()), list(on), "left_semi")
 
 
 def join_existing(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:

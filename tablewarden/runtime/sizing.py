@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tablewarden.runtime import files
 from tablewarden.runtime.scratch import materialize
 
 # A task with less input than this is over sooner than it takes to start it.
 _LEAST_TASK_BYTES = 256 * 1024
 
+# Decoded rows may take so many times the broadcast threshold, which is meant for file sizes.
+_DECODED_FACTOR = 10
+_ROW_OVERHEAD = 8
+
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows`` is safe to broadcast, by two bounds that need no Spark job.
 
-    It is if Spark estimates so, or if all that it reads is. Spark takes a join to be as large
-    as the product of its sides, but the joins here find at most one partner for a row.
+    Spark's estimate, or all that ``rows`` reads, must be within
+    ``spark.sql.autoBroadcastJoinThreshold``. Those are compressed bytes, of which a hundred
+    million copies of a row take hardly any. So the rows that the Parquet footers count, times
+    the width of a row, are bounded too. The joins here find at most one partner for a row, so
+    they never make more rows than they read.
     """
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    limit = _settings(rows).autoBroadcastJoinThreshold()
-    return estimate <= limit or _input_bytes(rows) <= limit
+    limit, read = _settings(rows).autoBroadcastJoinThreshold(), _input_bytes(rows)
+    if min(estimate, read) > limit:
+        return False
+    count = _parquet_rows(rows.sparkSession, frozenset(rows.inputFiles()), read)
+    return count * (_ROW_OVERHEAD + rows._jdf.schema().defaultSize()) <= _DECODED_FACTOR * limit
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -28,8 +41,8 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 def key_set(keys: DataFrame) -> DataFrame:
-    """``keys`` ready for semi and anti joins. Repeats do no harm there unless they are many."""
-    return keys if is_small(keys) else materialize(keys.distinct())
+    """``keys`` ready for semi and anti joins: without nulls and repeats, and of a known size."""
+    return measured(keys.dropna().distinct())
 
 
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
@@ -52,5 +65,11 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
 
 
+@lru_cache(maxsize=256)
+def _parquet_rows(spark: SparkSession, uris: frozenset[str], total_bytes: int) -> int:
+    """The rows in these files. Their size only tells a rewritten file from the one remembered."""
+    return sum(files.parquet_rows(spark, uri) for uri in uris)
+
+
 def _settings(rows: DataFrame) -> JavaObject:
     return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -7,6 +7,12 @@ from tablewarden import Dataset, build_session
 from tests import awkward
 
 
+def sample_tables(scale):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
@@ -25,12 +31,12 @@ def large_scale_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

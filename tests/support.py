@@ -3,6 +3,7 @@
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow.parquet as pq
@@ -58,5 +59,9 @@ def numbered(lines, *document):
     return [(*document, number, line) for number, line in enumerate(lines, 1)]
 
 
+def data_files(folder):
+    return set(Path(urlparse(str(folder)).path).rglob("part-*"))
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()

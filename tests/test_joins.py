@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -5,7 +7,8 @@ from pyspark.sql import functions as F
 from tablewarden.operators.joins import hot_key_pieces, lookup_join
 from tablewarden.operators.relational import filter_by_lookup, filter_equals
 from tablewarden.operators.screening import screen_orphans
-from tests.support import bag, frame, physical_plan, rows_of
+from tablewarden.runtime.sizing import is_small, key_set
+from tests.support import bag, data_files, frame, physical_plan, rows_of
 
 ROWS = 120_000
 
@@ -61,6 +64,28 @@ def test_a_few_rows_filter_a_large_lookup_before_it_is_shuffled(spark, how):
     assert bag(joined) == bag(rows.join(lookup.where("id < 10"), "id", how))
 
 
+def test_copies_that_compress_to_nothing_are_merged_before_they_are_broadcast(spark, tmp_path):
+    spark.range(20_000_000).selectExpr("7L AS key").write.parquet(f"{tmp_path}/t")
+    copies = spark.read.parquet(f"{tmp_path}/t")
+    assert sum(file.stat().st_size for file in data_files(tmp_path)) < 2**20
+    assert not is_small(copies) and is_small(key_set(copies))
+    assert lookup_join(labels(spark), key_set(copies), ["key"], "left_anti").count() == 3999
+
+
+def test_even_a_small_key_set_is_aggregated_below_its_broadcast(spark):
+    keys = key_set(frame(spark, "key bigint", [(1,), (1,), (None,)]))
+    plan = physical_plan(lookup_join(labels(spark), keys, ["key"], "left_anti"))
+    assert "HashAggregate" in plan.partition("BroadcastExchange")[2] and rows_of(keys) == [(1,)]
+
+
+def test_joins_share_one_sample_of_the_same_rows(large_scale_spark):
+    rows, lookup = skewed(large_scale_spark, 7), labels(large_scale_spark)
+    with patch("tablewarden.operators.joins.hot_key_pieces", wraps=hot_key_pieces) as sample:
+        for part in (rows.where("row_id > 5"), rows.where("row_id < 5")):
+            lookup_join(part, lookup, ["key"], keys_from=rows)
+    assert sample.call_count == 1
+
+
 def test_a_filter_value_is_never_read_as_sql(spark):
     # A made-up injection attempt.
     hostile = "x' OR '1'='1"
