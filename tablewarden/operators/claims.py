@@ -5,8 +5,9 @@ outcomes can hang on each other in chains of any length, and joins alone would n
 per link. Instead, only the contested keys are kept. They are sorted by batch into slices of a
 bounded size, and every slice is replayed in order by its own task. A slice settles all that
 doesn't depend on earlier slices, which for the first slice is everything. What is settled is
-removed and the rest goes through again, so even a single chain through all the batches takes
-only about one pass per slice.
+removed, and the rest goes through again for as long as that shrinks it by a quarter. Long chains
+don't shrink, so they are swept once instead, slice after slice. Either way the rows replayed stay
+in proportion to the claims.
 """
 
 from __future__ import annotations
@@ -17,16 +18,20 @@ from collections.abc import Iterator, Sequence
 from operator import attrgetter
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.relational import union_all
-from tablewarden.runtime.scratch import materialize
+from tablewarden.runtime import files
+from tablewarden.runtime.scratch import materialize, new_folder, scratch_scope
 from tablewarden.runtime.sizing import measured
 
 CLAIMS_PER_TASK = 500_000
 
+# A parallel pass that leaves more than this share of the claims open is the last one.
+_STALLED = 0.75
+
 # Ordered so that a batch which spans several slices takes the highest of their verdicts.
 _WON, _OPEN, _LOST = range(3)
 
@@ -44,17 +49,19 @@ def losing_batches(
     """
     claims = union_all(_contested_claims(rows, batch, key) for key in keys)
     losers = [claims.select("batch").limit(0)]
-    while True:
-        claims = materialize(claims)
-        slices = math.ceil(claims.count() / claims_per_task)
-        if slices == 0:
+    open_before = math.inf
+    while open_claims := (claims := materialize(claims)).count():
+        slices = math.ceil(open_claims / claims_per_task)
+        if open_claims > _STALLED * open_before:
+            losers.append(_sweep(claims, slices))
             break
         verdicts = materialize(_replay(claims, slices))
-        losers.append(verdicts.where(F.col("verdict") == _LOST).select("batch"))
+        losers.append(_lost(verdicts))
         if slices == 1:
             break
         beaten, claims = _apply_wins(claims, verdicts)
         losers.append(beaten)
+        open_before = open_claims
     return union_all(losers).toDF(batch)
 
 
@@ -114,3 +121,38 @@ def _apply_wins(claims: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, Data
     beaten = materialize(beaten)
     still_open = lookup_join(waiting, beaten, ["batch"], "left_anti")
     return beaten, _shared(still_open, "batch", ["key"])
+
+
+def _sweep(claims: DataFrame, slices: int) -> DataFrame:
+    """The losing batches, from settling slices of whole batches one after the other.
+
+    A key that is taken is handed to the next slice that claims it, so each step reads only its
+    own claims and the keys handed to it. Of a batch larger than a slice, only the claims that
+    others in its slice contest are replayed.
+    """
+    spark, folder = claims.sparkSession, new_folder(claims.sparkSession)
+    sliced = claims.select("batch", "key").repartitionByRange(slices, "batch")
+    sliced = materialize(sliced.withColumn("slice", F.spark_partition_id()), ["slice"])
+    next_slice = F.lead("slice").over(Window.partitionBy("key").orderBy("slice"))
+    routes = sliced.select("key", "slice").distinct().withColumn("to", next_slice).dropna()
+    routes = materialize(routes.repartition("slice"), ["slice"])
+
+    for number in range(slices):
+        is_own = F.col("slice") == number
+        own, onward = sliced.where(is_own).drop("slice"), routes.where(is_own).drop("slice")
+        inbox, taken = f"{folder}/taken/to={number}", own.select("key").limit(0)
+        if files.exists(spark, inbox):
+            taken = spark.read.schema(taken.schema).parquet(inbox)
+        with scratch_scope():
+            beaten = own.join(taken, "key", "left_semi").select("batch").distinct()
+            rivals = _shared(lookup_join(own, beaten, ["batch"], "left_anti"), "batch", ["key"])
+            lost = materialize(beaten.union(_lost(_replay(rivals, 1))))
+            won = lookup_join(own, lost, ["batch"], "left_anti").select("key")
+            handed_on = onward.join(taken.union(won), "key", "left_semi")
+            handed_on.write.parquet(f"{folder}/taken", mode="append", partitionBy="to")
+            lost.write.parquet(f"{folder}/lost", mode="append")
+    return spark.read.schema("batch bigint").parquet(f"{folder}/lost")
+
+
+def _lost(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(F.col("verdict") == _LOST).select("batch")

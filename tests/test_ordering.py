@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.company import COMPANY
+from tablewarden.operators import claims
 from tablewarden.operators.claims import losing_batches
 from tablewarden.operators.ordered import Ordering, neighbours, number_within
 from tablewarden.operators.serial import assign_serial
@@ -102,9 +103,20 @@ def test_random_batches_lose_as_in_a_sequential_replay(spark, claims_per_task):
     assert_same_losers(spark, rows, claims_per_task)
 
 
-def test_a_long_chain_of_batches_takes_a_pass_per_slice_and_not_per_link(spark):
-    rows = [(0, batch, batch + step, None) for batch in range(6000) for step in (0, 1)]
-    assert_same_losers(spark, rows, claims_per_task=4001)
+def test_doubling_a_chain_about_doubles_the_rows_replayed(spark, monkeypatch):
+    replay, replayed = claims._replay, {}
+
+    def counting_replay(rows, slices):
+        replayed[length] = replayed.get(length, 0) + rows.count()
+        return replay(rows, slices)
+
+    monkeypatch.setattr(claims, "_replay", counting_replay)
+    for length in (1250, 2500):
+        rows = [(0, batch, batch + step, None) for batch in range(length) for step in (0, 1)]
+        # One key is also claimed at both ends and in the middle, so it has to skip slices.
+        rows += [(0, batch, -1, None) for batch in (300, length // 2 + 1, length - 2)]
+        assert_same_losers(spark, rows, claims_per_task=510)
+    assert replayed[2500] < 2.3 * replayed[1250]
 
 
 def test_a_hot_key_and_a_batch_larger_than_a_slice(spark):
