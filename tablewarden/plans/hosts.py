@@ -12,10 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.operators.relational import filter_equals, union_all
 from tablewarden.operators.text import Rule, preview_replacements, replace_text
 from tablewarden.sources.dataset import Dataset
 
 HOST_FILES = "host_files"
+EDIT_LOG = "host_edits"
 
 HOST_LIST = "/etc/hosts"
 RESOLVER_SETTINGS = "/etc/resolv.conf"
@@ -27,9 +29,8 @@ _LISTEN_PORT = r"(?<![^\s;{}])listen\s+(?:[^\s;]*:)?([0-9]+)(?![^\s;])"
 
 
 class Rewrite(NamedTuple):
-    """Ordered ``rules`` for the files under ``folder``. ``name`` identifies it across runs."""
+    """Ordered ``rules`` for the files under ``folder``."""
 
-    name: str
     folder: str
     rules: Sequence[Rule]
 
@@ -37,6 +38,23 @@ class Rewrite(NamedTuple):
     def covers(self) -> Column:
         return F.col("path").startswith(self.folder)
 
+    def apply(self, files: DataFrame) -> DataFrame:
+        files = files.withColumnRenamed("replacements", "_earlier")
+        files = replace_text(files, "content", self.rules, self.covers)
+        total = F.col("replacements") + F.col("_earlier")
+        return files.withColumn("replacements", total).drop("_earlier")
+
+
+class Overwrite(NamedTuple):
+    """A new ``content`` for the files at ``path``. Where it is null, a file stays as it is."""
+
+    path: str
+    content: Column
+
+    def apply(self, files: DataFrame) -> DataFrame:
+        new_content = F.when(F.col("path") == self.path, self.content)
+        return files.withColumn("content", F.coalesce(new_content, "content"))
+
 
 def port_move(old_port: int, new_port: int) -> Rewrite:
     """Move every site from one port to another, on IPv4 and on IPv6."""
@@ -44,26 +62,72 @@ def port_move(old_port: int, new_port: int) -> Rewrite:
         Rule(f"listen {old_port}", f"listen {new_port}"),
         Rule(f"listen [::]:{old_port}", f"listen [::]:{new_port}"),
     ]
-    return Rewrite(f"port {old_port} to {new_port}", SITE_SETTINGS, rules)
+    return Rewrite(SITE_SETTINGS, rules)
 
 
 def page_rewording(old_text: str, new_text: str) -> Rewrite:
     """Replace a phrase in every page."""
-    return Rewrite(f"reword {old_text!r} as {new_text!r}", PAGES, [Rule(old_text, new_text)])
+    return Rewrite(PAGES, [Rule(old_text, new_text)])
+
+
+def host_mapping(address: str, name: str) -> Overwrite:
+    """Map ``name`` at the end of each host list that doesn't map it yet, in any case of letters."""
+    content = F.col("content")
+    is_mapped = content.rlike(rf"(?im)^[ \t]*[^\s#][^#\n]*[ \t]{re.escape(name)}(?![^\s#])")
+    ending = F.when(content.contains("\r\n"), "\r\n").otherwise("\n")
+    return Overwrite(HOST_LIST, F.when(~is_mapped, _with_line(f"{address} {name}", ending)))
+
+
+def name_server(address: str) -> Overwrite:
+    """Make ``address`` the whole of every host's resolver settings, readable or not."""
+    return Overwrite(RESOLVER_SETTINGS, F.lit(f"nameserver {address}\n"))
+
 
+def set_up_hosts(
+    dataset: Dataset, run_id: str, address: str, name: str, rewrites: Sequence[Rewrite]
+) -> Dataset:
+    """The whole set-up as one run: map ``name``, use it as the name server, and do ``rewrites``.
 
-def apply_rewrite(dataset: Dataset, rewrite: Rewrite) -> Dataset:
-    """Rewrite the stored files once; ``replacements`` counts the matches in each.
+    The mapping is appended whether or not a list has it. Unreadable files are left alone.
+    """
+    server = name_server(address)
+    server = server._replace(content=F.when(F.isnotnull("content"), server.content))
+    mapping = Overwrite(HOST_LIST, _with_line(f"{address} {name}", F.lit("\n")))
+    return apply_edits(dataset, run_id, [mapping, server, *rewrites])
+
+
+def apply_edits(dataset: Dataset, run_id: str, edits: Sequence[Rewrite | Overwrite]) -> Dataset:
+    """Put each stored file through ``edits`` in order, unless this run has done so before.
 
-    Literal replacement isn't idempotent: a second pass would turn port 8080 into 808080. The
-    rewrite's name is therefore committed along with the files, and a rerun does nothing.
+    Literal replacement isn't idempotent: a second pass would turn port 8080 into 808080. So the
+    files that a run has seen are logged in the same commit. Repeating it edits only the files
+    that were added since, and a new ``run_id`` edits all of them again.
     """
-    applied = dataset.notes.get("rewrites", [])
-    if rewrite.name in applied:
-        return dataset
-    rewritten = replace_text(_stored_files(dataset), "content", rewrite.rules, rewrite.covers)
-    change = dataset.with_note("rewrites", [*applied, rewrite.name]).change()
-    return change.replace(HOST_FILES, rewritten).commit()
+    files, finished = dataset[HOST_FILES], []
+    if EDIT_LOG in dataset and not (seen := _log_of(dataset, run_id).select("file_id")).isEmpty():
+        finished = [files.join(seen, "file_id", "left_semi")]
+        files = files.join(seen, "file_id", "left_anti")
+        if files.isEmpty():
+            return dataset
+    edited = files.withColumns({"_before": F.col("content"), "replacements": F.lit(0).cast("long")})
+    for edit in edits:
+        edited = edit.apply(edited)
+    changed = (~F.col("content").eqNullSafe(F.col("_before"))).alias("changed")
+    log = edited.select(F.lit(run_id).alias("run_id"), "file_id", "replacements", changed)
+    stored = union_all([edited.select(*dataset[HOST_FILES].columns), *finished])
+    return dataset.change().replace(HOST_FILES, stored).append(EDIT_LOG, log).commit()
+
+
+def edited_files(dataset: Dataset, run_id: str) -> DataFrame:
+    """The files that a run has seen, with its ``replacements`` and whether it ``changed`` them."""
+    return dataset[HOST_FILES].join(_log_of(dataset, run_id), "file_id")
+
+
+def add_files(dataset: Dataset, files: DataFrame) -> Dataset:
+    """Store those of ``files`` whose id is new. Stored files keep their edits."""
+    if HOST_FILES in dataset:
+        files = files.join(dataset[HOST_FILES], "file_id", "left_anti")
+    return dataset.change().append(HOST_FILES, files).commit()
 
 
 def preview_rewrite(files: DataFrame, rewrite: Rewrite) -> DataFrame:
@@ -88,29 +152,12 @@ def listen_ports(files: DataFrame) -> DataFrame:
     )
 
 
-def add_host_mapping(dataset: Dataset, address: str, name: str) -> Dataset:
-    """Map ``name`` to ``address`` at the end of each host list that doesn't map it yet."""
+def _with_line(line: str, ending: Column) -> Column:
+    """The content with one more line, after ending its last one if that is still open."""
     content = F.col("content")
-    is_mapped = content.rlike(rf"(?m)^[ \t]*[^\s#][^#\n]*[ \t]{re.escape(name)}(?![^\s#])")
-    ending = F.when(content.contains("\r\n"), "\r\n").otherwise("\n")
     is_ended = (content == "") | content.endswith("\n")
-    entry = F.concat(F.when(is_ended, "").otherwise(ending), F.lit(f"{address} {name}"), ending)
-    return _edit(dataset, HOST_LIST, F.when(~is_mapped, F.concat(content, entry)))
-
-
-def set_name_server(dataset: Dataset, address: str) -> Dataset:
-    """Make ``address`` the whole of every host's resolver settings."""
-    return _edit(dataset, RESOLVER_SETTINGS, F.lit(f"nameserver {address}\n"))
-
-
-def _edit(dataset: Dataset, path: str, new_content: Column) -> Dataset:
-    """Give the files at ``path`` a ``new_content``, unless that is null, and mark the changed."""
-    content = F.coalesce(F.when(F.col("path") == path, new_content), "content")
-    changed = ~content.eqNullSafe(F.col("content"))
-    edited = _stored_files(dataset).withColumns({"content": content, "changed": changed})
-    return dataset.change().replace(HOST_FILES, edited).commit()
+    return F.concat(content, F.when(is_ended, "").otherwise(ending), F.lit(line), ending)
 
 
-def _stored_files(dataset: Dataset) -> DataFrame:
-    """The files, without the column in which the previous edit reported on itself."""
-    return dataset[HOST_FILES].drop("replacements", "changed")
+def _log_of(dataset: Dataset, run_id: str) -> DataFrame:
+    return filter_equals(dataset[EDIT_LOG], "run_id", run_id).drop("run_id")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewarden.operators import text
 from tablewarden.operators.relational import filter_equals
 from tablewarden.plans import hosts
-from tablewarden.plans.hosts import HOST_FILES, Rewrite
+from tablewarden.plans.hosts import HOST_FILES, Overwrite, Rewrite
 from tablewarden.queries.workspace import working_copy
+from tablewarden.sources.dataset import Dataset
 from tablewarden.sources.folder import InputFolder
 
 PORT_MOVE = hosts.port_move(80, 8080)
@@ -117,15 +118,13 @@ def add_host_mapping(
     spark: SparkSession, data_dir: str, address: str = "192.0.2.53", name: str = "edge-dns"
 ) -> DataFrame:
     """The host lists, after ``name`` was added to those that didn't map it."""
-    dataset = working_copy(InputFolder(spark, data_dir), linked=[HOST_FILES])
-    files = hosts.add_host_mapping(dataset, address, name)[HOST_FILES]
-    return filter_equals(files, "path", hosts.HOST_LIST)
+    return _overwritten(spark, data_dir, hosts.host_mapping(address, name))
 
 
 EXTENDED_HOST_LISTS_SQL = rf"""
 WITH mapped AS (
     SELECT file_id FROM ({FILE_LINES_SQL})
-    WHERE list_contains(regexp_extract_all(split_part(line, '#', 1), '\S+')[2:], 'edge-dns')
+    WHERE list_contains(regexp_extract_all(split_part(lower(line), '#', 1), '\S+')[2:], 'edge-dns')
 ),
 lists AS (
     SELECT *, content IS NOT NULL AND file_id NOT IN (FROM mapped) AS changed,
@@ -142,9 +141,7 @@ FROM lists
 
 def set_name_server(spark: SparkSession, data_dir: str, address: str = "192.0.2.53") -> DataFrame:
     """The resolver settings, after all were pointed at one name server."""
-    dataset = working_copy(InputFolder(spark, data_dir), linked=[HOST_FILES])
-    files = hosts.set_name_server(dataset, address)[HOST_FILES]
-    return filter_equals(files, "path", hosts.RESOLVER_SETTINGS)
+    return _overwritten(spark, data_dir, hosts.name_server(address))
 
 
 NEW_RESOLVER_SETTINGS_SQL = r"""
@@ -154,6 +151,44 @@ WHERE path = '/etc/resolv.conf'
 """
 
 
-def _rewritten(spark: SparkSession, data_dir: str, rewrite: Rewrite) -> DataFrame:
+def host_setup(spark: SparkSession, data_dir: str, run_id: str = "first set-up") -> DataFrame:
+    """Every file after all hosts were set up, and whether that changed it.
+
+    The set-up runs twice under one id, and the second time finds nothing left to do.
+    """
     dataset = working_copy(InputFolder(spark, data_dir), linked=[HOST_FILES])
-    return hosts.apply_rewrite(dataset, rewrite)[HOST_FILES].where(rewrite.covers)
+    for _ in range(2):
+        reopened, rewrites = Dataset.open(spark, dataset.root), [PORT_MOVE, NEW_GREETING]
+        dataset = hosts.set_up_hosts(reopened, run_id, "8.8.8.8", "edge-dns", rewrites)
+    return hosts.edited_files(dataset, run_id).drop("replacements")
+
+
+FILES_AFTER_SETUP_SQL = r"""
+SELECT file_id, host, path, edited AS content, edited IS DISTINCT FROM original AS changed
+FROM (
+    SELECT file_id, host, path, content AS original, CASE
+        WHEN content IS NULL THEN NULL
+        WHEN path = '/etc/hosts'
+            THEN content || if(right(content, 1) IN ('', e'\n'), '', e'\n') || e'8.8.8.8 edge-dns\n'
+        WHEN path = '/etc/resolv.conf' THEN e'nameserver 8.8.8.8\n'
+        WHEN starts_with(path, '/etc/nginx/sites-available/') THEN content
+            .replace('listen 80', 'listen 8080').replace('listen [::]:80', 'listen [::]:8080')
+        WHEN starts_with(path, '/var/www/html/')
+            THEN replace(content, 'Welcome to the server!', 'This site is ready')
+        ELSE content END AS edited
+    FROM host_files
+)
+"""
+
+
+def _rewritten(spark: SparkSession, data_dir: str, rewrite: Rewrite) -> DataFrame:
+    return _edited(spark, data_dir, rewrite).where(rewrite.covers).drop("changed")
+
+
+def _overwritten(spark: SparkSession, data_dir: str, edit: Overwrite) -> DataFrame:
+    return filter_equals(_edited(spark, data_dir, edit), "path", edit.path).drop("replacements")
+
+
+def _edited(spark: SparkSession, data_dir: str, edit: Rewrite | Overwrite) -> DataFrame:
+    dataset, run_id = working_copy(InputFolder(spark, data_dir), linked=[HOST_FILES]), "query"
+    return hosts.edited_files(hosts.apply_edits(dataset, run_id, [edit]), run_id)

@@ -5,6 +5,8 @@ from tablewarden.plans import hosts
 from tablewarden.plans.hosts import HOST_FILES
 from tests.support import frame, rows_of
 
+SITE = f"{hosts.SITE_SETTINGS}default"
+
 
 def stored(dataset, path, content):
     files = frame(dataset.spark, HOST_FILES, [(1, "a", path, content), (2, "a", "/other", content)])
@@ -24,21 +26,31 @@ def test_rules_are_literal_and_each_sees_the_result_of_the_one_before(spark):
         replace_text(texts, "text", [Rule("", "x")])
 
 
-def test_a_restart_rewrites_no_file_twice(dataset):
-    dataset = stored(dataset, f"{hosts.SITE_SETTINGS}default", "listen 80;")
-    for _ in range(2):
-        hosts.apply_rewrite(dataset.newest(), hosts.port_move(80, 8080))
-    assert contents(dataset) == ["listen 8080;", "listen 80;"]
+def test_a_repeated_run_rewrites_only_the_files_added_since(spark, dataset):
+    move = [hosts.port_move(80, 8080)]
+    moved = hosts.apply_edits(stored(dataset, SITE, "listen 80;"), "move", move)
+    assert hosts.apply_edits(moved, "move", move).version == moved.version
+
+    more = frame(spark, HOST_FILES, [(1, "a", SITE, "listen 80;"), (3, "b", SITE, "listen 80;")])
+    hosts.apply_edits(hosts.add_files(moved, more), "move", move)
+    assert contents(dataset) == ["listen 8080;", "listen 80;", "listen 8080;"]
+
+
+def test_a_move_can_be_undone_and_repeated(dataset):
+    dataset = stored(dataset, SITE, "listen 80;")
+    for run_id, ports in {"there": (80, 8080), "back": (8080, 80), "again": (80, 8080)}.items():
+        dataset = hosts.apply_edits(dataset, run_id, [hosts.port_move(*ports)])
+        assert contents(dataset)[0] == f"listen {ports[1]};"
 
 
 def test_the_port_inventory_exposes_a_spoiled_rewrite(dataset):
-    dataset = stored(dataset, f"{hosts.SITE_SETTINGS}default", "listen 8080; # listen 80;")
-    rewritten = hosts.apply_rewrite(dataset, hosts.port_move(80, 8080))
+    dataset = stored(dataset, SITE, "listen 8080; # listen 80;")
+    rewritten = hosts.apply_edits(dataset, "move", [hosts.port_move(80, 8080)])
     assert rows_of(hosts.listen_ports(rewritten[HOST_FILES])) == [(808080, 1, 1, False)]
 
 
-def test_a_host_mapping_is_added_only_once(dataset):
+def test_a_host_mapping_is_added_only_once_in_whatever_case(dataset):
     dataset = stored(dataset, hosts.HOST_LIST, "# relay")
-    for _ in range(2):
-        hosts.add_host_mapping(dataset.newest(), "192.0.2.1", "relay")
-    assert contents(dataset) == ["# relay\n192.0.2.1 relay\n", "# relay"]
+    for name in ("RELAY", "relay"):
+        dataset = hosts.apply_edits(dataset, name, [hosts.host_mapping("192.0.2.1", name)])
+    assert contents(dataset) == ["# relay\n192.0.2.1 RELAY\n", "# relay"]
