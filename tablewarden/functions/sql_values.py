@@ -1,4 +1,4 @@
-"""One row of an SQL ``VALUES`` list, written on a line of its own: ``('O''Hara', NULL, 7),``."""
+"""Rows of an SQL ``VALUES`` list, each within one line: ``('O''Hara', NULL, 7),``."""
 
 from __future__ import annotations
 
@@ -35,6 +35,30 @@ def row_values(literals: Column, fields: Sequence[Field]) -> dict[str, Column]:
     return {field.name: _value(F.get(literals, at), field) for at, field in enumerate(fields)}
 
 
+def rows_on(line: Column) -> Column:
+    """The bracketed rows on a line. From anything else but a comment on, the rest is one piece."""
+    piece = rf"(?s)\G[\s,;]*+(?:--.*+|(\((?:{_QUOTED}|[^'()]++)*+\)|.++))"
+    return F.array_remove(F.regexp_extract_all(line, F.lit(piece), 1), "")
+
+
+def row_literals(row: Column) -> Column:
+    """The literals of a piece of ``rows_on``, as written; null unless it is a list of literals."""
+    literal = f"{_QUOTED}|(?i:NULL|TRUE|FALSE)|{DECIMAL_NOTATION}"
+    is_list = row.rlike(rf"\A\(\s*+(?:{literal})\s*+(?:,\s*+(?:{literal})\s*+)*+\)\z")
+    return F.when(is_list, F.regexp_extract_all(row, F.lit(literal), 0))
+
+
+def literal_text(literal: Column) -> Column:
+    """What a literal of any kind says, without its quotes; null for NULL."""
+    is_quoted = literal.startswith("'")
+    return F.when(is_quoted, _unquoted(literal)).when(F.upper(literal) != "NULL", literal)
+
+
+def _unquoted(literal: Column) -> Column:
+    inside_quotes = F.substring(literal, 2, F.char_length(literal) - 2)
+    return F.replace(inside_quotes, F.lit("''"), F.lit("'"))
+
+
 def _notation(field: Field) -> str:
     if isinstance(field.type, IntegralType):
         return ID_NOTATION
@@ -47,6 +71,5 @@ def _value(literal: Column, field: Field) -> Column:
     elif isinstance(field.type, NumericType):
         value = literal
     else:
-        inside_quotes = F.substring(literal, 2, F.char_length(literal) - 2)
-        value = F.replace(inside_quotes, F.lit("''"), F.lit("'"))
+        value = _unquoted(literal)
     return F.when(literal != "NULL", value)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -37,6 +38,17 @@ class Effect:
             rows = rows.withColumn(column, F.when(F.isnull("_gone"), F.col(column))).drop("_gone")
         return rows.select(*table.columns)
 
+    def then(self, later: Effect) -> Effect:
+        """Both effects as one, with a single set for each choice of columns."""
+        removed, detached = self.removed + later.removed, self.detached + later.detached
+        return Effect(_merged(removed), _merged(detached))
+
+    @property
+    def is_order_free(self) -> bool:
+        """Whether no column that is set to null also picks rows to delete."""
+        picking = {column for keys in self.removed for column in keys.columns}
+        return all(picking.isdisjoint(keys.columns) for keys in self.detached)
+
     def removed_values(self, table: DataFrame, column: str) -> DataFrame:
         """The values of the unique ``column`` in the rows of ``table`` that are deleted."""
         paths = [
@@ -71,3 +83,10 @@ def delete_effects(
             key_sets = effect.removed if cascades else effect.detached
             key_sets.append(lost_parents[parent, column].toDF(foreign_key.column))
     return effects
+
+
+def _merged(key_sets: Sequence[DataFrame]) -> list[DataFrame]:
+    alike = defaultdict(list)
+    for keys in key_sets:
+        alike[tuple(keys.columns)].append(keys)
+    return [union_all(sets).distinct() if len(sets) > 1 else sets[0] for sets in alike.values()]

@@ -126,7 +126,16 @@ def append_rows(dataset: Dataset, table: Table, offered: DataFrame) -> Dataset:
         set_aside = set_aside.unionByName(late.forbid(F.lit(True), TAKEN, key_columns).flagged())
         valid = valid.join(beaten, ROW_ID, "left_anti")
     change = _store(dataset, table, as_stored(valid, table), [ROW_ID])
-    return change.append(quarantine_of(table), set_aside).commit()
+    return change.set_aside(quarantine_of(table), set_aside).commit()
+
+
+@scratch_scope()
+def append_numbered(
+    dataset: Dataset, table: Table, rows: DataFrame, order_by: Sequence[str]
+) -> Dataset:
+    """Store all ``rows``, unchecked, under the next serial ids, together with the counter."""
+    numbered, last_id = assign_serial(rows, table.serial, order_by, dataset.last_id(table))
+    return dataset.change().append(table.name, numbered).set_last_id(table, last_id).commit()
 
 
 def _batch_checks(tables: Mapping[str, DataFrame], table: Table, offered: DataFrame) -> RowChecks:

@@ -32,7 +32,7 @@ STATEMENT_VIOLATIONS = "statement_violations"
 
 MALFORMED_ROW = "malformed_row"
 
-_PLACE = (SCRIPT_ID, "line_no")
+PLACE = (SCRIPT_ID, "line_no")
 
 
 class _Inserts(NamedTuple):
@@ -43,20 +43,12 @@ class _Inserts(NamedTuple):
     flaws: DataFrame
 
 
-def dropped_from(table: Table) -> str:
-    """The name of the table that keeps the rows which a repair took out of ``table``."""
-    return f"{table.name}_dropped"
-
-
 @scratch_scope()
-def load_scripts(
-    dataset: Dataset, schema: Schema, lines: DataFrame, repair: Table | None = None
-) -> Dataset:
+def load_scripts(dataset: Dataset, schema: Schema, lines: DataFrame) -> Dataset:
     """Load the branches in ``lines`` that the dataset doesn't hold yet.
 
-    Serial ids count from 1 in line order. With ``repair``, the rows of that table that lack a
-    stored parent are set aside first, so that they don't cost the branch the whole statement.
-    Everything is committed at once; a rerun thus loads exactly what an interrupted run didn't.
+    Serial ids count from 1 in line order. Everything is committed at once; a rerun thus loads
+    exactly what an interrupted run didn't.
     """
     links = [link for table in schema for link in table.foreign_keys]
     if any(link.parent_column != schema[link.parent].serial for link in links):
@@ -71,15 +63,12 @@ def load_scripts(
     parsed = materialize(script_rows(lines, schema), partition_by=["table_name"])
     change, inserts = dataset.change(), []
     for table in schema:
-        rows = readable_rows(parsed, table, *_PLACE)
-        if table == repair:
-            rows, dropped = _split_by_parents(rows, table, _judge(script_ids, parsed, inserts))
-            change.append(dropped_from(table), dropped)
-        inserts.append(_Inserts(table, rows, measured(_flaws(rows, table))))
+        rows = readable_rows(parsed, table, *PLACE)
+        inserts.append(_Inserts(table, rows, measured(own_flaws(rows, table))))
     branches = _judge(script_ids, parsed, inserts)
 
     for table, rows, _ in inserts:
-        change.append(table.name, _stored_rows(rows, table, branches))
+        change.append(table.name, stored_rows(rows, table, branches, parsed))
     change.append(STATEMENT_VIOLATIONS, _violations(parsed, inserts, branches))
     return change.append(BRANCHES, branches).commit()
 
@@ -107,12 +96,12 @@ def failure_summary(dataset: Dataset) -> DataFrame:
     )
 
 
-def _flaws(rows: DataFrame, table: Table) -> DataFrame:
+def own_flaws(rows: DataFrame, table: Table) -> DataFrame:
     """The violations that don't depend on the outcome of any other statement."""
     checks = RowChecks(rows, table, scope=[SCRIPT_ID]).values().repeats()
     for link in table.foreign_keys:
         checks.forbid(F.col(link.column) < 1, MISSING_PARENT, [link.column])
-    return checks.violations(*_PLACE).withColumn("table_name", F.lit(table.name))
+    return checks.violations(*PLACE).withColumn("table_name", F.lit(table.name))
 
 
 def _judge(script_ids: DataFrame, parsed: DataFrame, inserts: Sequence[_Inserts]) -> DataFrame:
@@ -129,7 +118,7 @@ def _judge(script_ids: DataFrame, parsed: DataFrame, inserts: Sequence[_Inserts]
     }
     for table, rows, flaws in inserts:
         references = [link.column for link in table.foreign_keys]
-        facts.append(rows.select(*_PLACE, *references, F.lit(table.name).alias("table_name")))
+        facts.append(rows.select(*PLACE, *references, F.lit(table.name).alias("table_name")))
         facts.append(flaws.select(SCRIPT_ID, "table_name", "problem"))
         totals.update({f"max_{column}": F.max(column) for column in references})
 
@@ -145,35 +134,24 @@ def _judge(script_ids: DataFrame, parsed: DataFrame, inserts: Sequence[_Inserts]
     return materialize(judged.select(SCRIPT_ID, *names, *(f"{name}_offered" for name in names)))
 
 
-def _split_by_parents(
-    rows: DataFrame, table: Table, branches: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The rows whose every reference has a stored parent, and the others."""
-    has_parents = F.lit(True)
-    for link in table.foreign_keys:
-        has_parents &= F.col(link.column).between(1, F.col(link.parent)).eqNullSafe(True)
-    joined = lookup_join(rows, branches, [SCRIPT_ID])
-    judged = measured(joined.select(*rows.columns, has_parents.alias("_kept")))
-    return judged.where("_kept").drop("_kept"), judged.where("NOT _kept").drop("_kept")
-
-
 def _violations(parsed: DataFrame, inserts: Sequence[_Inserts], branches: DataFrame) -> DataFrame:
     """Every reason why a statement failed, by line."""
     malformed = {"value": F.col("line"), "problem": F.lit(MALFORMED_ROW)}
-    found = [unreadable_rows(parsed, *_PLACE).withColumns(malformed)]
+    found = [unreadable_rows(parsed, *PLACE).withColumns(malformed)]
     for table, rows, flaws in inserts:
         found.append(flaws)
         for link in table.foreign_keys:
             failed = branches.where(F.col(table.name) == 0).select(SCRIPT_ID, link.parent)
-            checks = RowChecks(lookup_join(rows, failed, [SCRIPT_ID]), table)
+            checks = RowChecks(lookup_join(rows, failed, [SCRIPT_ID], keys_from=parsed), table)
             checks.forbid(F.col(link.column) > F.col(link.parent), MISSING_PARENT, [link.column])
-            found.append(checks.violations(*_PLACE).withColumn("table_name", F.lit(table.name)))
-    return union_all(found).select("table_name", *_PLACE, "column_name", "value", "problem")
+            found.append(checks.violations(*PLACE).withColumn("table_name", F.lit(table.name)))
+    return union_all(found).select("table_name", *PLACE, "column_name", "value", "problem")
 
 
-def _stored_rows(rows: DataFrame, table: Table, branches: DataFrame) -> DataFrame:
+def stored_rows(rows: DataFrame, table: Table, branches: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``rows`` of the statements that succeeded. ``lines`` shows which scripts are large."""
     succeeded = branches.where(F.col(table.name) > 0).select(SCRIPT_ID)
-    stored = as_stored(lookup_join(rows, succeeded, [SCRIPT_ID], "left_semi"), table)
+    stored = as_stored(lookup_join(rows, succeeded, [SCRIPT_ID], "left_semi", lines), table)
     if table.serial:
         stored = number_within(stored, SCRIPT_LINES, table.serial)
     return stored.select(SCRIPT_ID, *table.columns)

@@ -13,15 +13,18 @@ from tablewarden.sources.dataset import Dataset
 
 
 @scratch_scope()
-def delete_keys(dataset: Dataset, schema: Schema, targets: Mapping[str, DataFrame]) -> Dataset:
+def delete_keys(
+    dataset: Dataset, schema: Schema, targets: Mapping[str, DataFrame], defer: bool = False
+) -> Dataset:
     """Delete the rows with the keys in ``targets``, by table, as the foreign keys prescribe.
 
     All tables change in one commit. Id counters are fixed beforehand, so that the id of a
-    deleted row is never issued again.
+    deleted row is never issued again. Frequent small deletes should ``defer`` the rewriting of
+    the tables; see ``Change.delete``.
     """
     change = dataset.change()
     for name, effect in delete_effects(schema, dataset, targets).items():
-        change.rewrite(name, effect.apply, [*effect.removed, *effect.detached])
+        change.delete(name, effect, defer)
         if effect.removed and schema[name].serial:
             change.set_last_id(schema[name], dataset.last_id(schema[name]))
     return change.commit()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 from collections.abc import Mapping
 from functools import partial
@@ -15,10 +17,12 @@ from tablewarden.operators.relational import union_labelled
 from tablewarden.runtime.scratch import scratch_scope
 from tablewarden.runtime.threads import concurrently
 from tablewarden.schema import Schema, Table
-from tablewarden.sources.dataset import Dataset
+from tablewarden.sources.dataset import Change, Dataset
 
 LOAD_VIOLATIONS = "load_violations"
 
+_CHECKED_STATE = "checked state"
+
 _log = logging.getLogger(__name__)
 
 
@@ -34,15 +38,21 @@ def quarantine_of(table: Table) -> str:
     return f"{table.name}_quarantine"
 
 
+def merge_log_of(table: Table) -> str:
+    """The name of the table that keeps, per key, the offer merged last and its ``action``."""
+    return f"{table.name}_merged"
+
+
 def load_table(dataset: Dataset, table: Table, rows: DataFrame) -> Dataset:
     """Create ``table`` from raw rows, by column name. Only types are checked, and no keys.
 
     Rows that don't fit go to the quarantine with their violations.
     """
     checks = RowChecks(rows, table).types()
-    fitting = as_stored(checks.flagged().where(is_clean()), table).select(*table.columns)
-    change = dataset.change().replace(table.name, fitting)
-    return change.replace(quarantine_of(table), checks.offenders()).commit()
+    change = dataset.change().drop(table.name).drop(merge_log_of(table))
+    change.replace(quarantine_of(table), checks.offenders())
+    fitting = as_stored(checks.flagged().where(is_clean()), table)
+    return store_with_counter(dataset, change, table, fitting).dataset
 
 
 def load_once(dataset: Dataset, schema: Schema, sources: Mapping[str, DataFrame]) -> Loaded:
@@ -53,18 +63,9 @@ def load_once(dataset: Dataset, schema: Schema, sources: Mapping[str, DataFrame]
     """
     rows_written = dict.fromkeys(schema.names, 0)
     for table in schema:
-        if table.name in dataset:
-            continue
-        written = Observation()
-        highest_id = F.max(table.serial) if table.serial else F.lit(None)
-        rows = sources[table.name].select(*table.columns).to(table.struct)
-        rows = rows.observe(written, F.count("*").alias("rows"), highest_id.alias("highest_id"))
-        change = dataset.change().replace(table.name, rows)
-        change.stage()
-        if table.serial:
-            change.set_last_id(table, written.get["highest_id"] or 0)
-        dataset = change.commit()
-        rows_written[table.name] = written.get["rows"]
+        if table.name not in dataset:
+            loaded = store_with_counter(dataset, dataset.change(), table, sources[table.name])
+            dataset, rows_written = loaded.dataset, rows_written | loaded.rows_written
     return Loaded(dataset, rows_written)
 
 
@@ -74,7 +75,22 @@ def insert_select(dataset: Dataset, table: Table, query: DataFrame) -> Dataset:
     A value that overflows fails the job and appends nothing. Keys aren't checked; rows of
     unknown quality belong in ``append_rows`` or ``append_batches``.
     """
-    return dataset.change().append(table.name, query).commit()
+    return store_with_counter(dataset, dataset.change(), table, query).dataset
+
+
+def store_with_counter(dataset: Dataset, change: Change, table: Table, rows: DataFrame) -> Loaded:
+    """Append rows that bring their own ids to a ``change`` of ``dataset``, and commit it.
+
+    The id counter rises to the highest id written, so that no later insert issues one again.
+    """
+    written = Observation()
+    highest_id = F.max(table.serial) if table.serial else F.lit(None)
+    rows = rows.select(*table.columns).to(table.struct)
+    rows = rows.observe(written, F.count("*").alias("rows"), highest_id.alias("highest_id"))
+    change.append(table.name, rows).stage()
+    if table.serial:
+        change.set_last_id(table, max(dataset.last_id(table), written.get["highest_id"] or 0))
+    return Loaded(change.commit(), {table.name: written.get["rows"]})
 
 
 def stored_violations(dataset: Dataset, schema: Schema) -> DataFrame:
@@ -92,8 +108,16 @@ def stored_violations(dataset: Dataset, schema: Schema) -> DataFrame:
 
 @scratch_scope()
 def record_violations(dataset: Dataset, schema: Schema) -> Dataset:
-    """Check tables that were filled in bulk; store what is wrong, and warn if anything is."""
-    checked = dataset.change().replace(LOAD_VIOLATIONS, stored_violations(dataset, schema)).commit()
+    """Store what is wrong in the tables as they are now, and warn if anything is.
+
+    The findings are committed with a digest of the folders that they are about, so the tables
+    are read again only after a change.
+    """
+    folders = json.dumps({name: dataset.paths(name) for name in schema.names})
+    state, checked = hashlib.sha256(folders.encode()).hexdigest(), dataset
+    if dataset.notes.get(_CHECKED_STATE) != state:
+        change = dataset.with_note(_CHECKED_STATE, state).change()
+        checked = change.replace(LOAD_VIOLATIONS, stored_violations(dataset, schema)).commit()
     if count := checked[LOAD_VIOLATIONS].count():
         _log.warning("%d constraint violations; see %s in %s", count, LOAD_VIOLATIONS, dataset.root)
     return checked

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.constraints import RowChecks, as_stored, is_clean
+from tablewarden.operators.deletes import Effect
 from tablewarden.operators.joins import narrowed
-from tablewarden.plans.loading import quarantine_of
+from tablewarden.plans.loading import merge_log_of, quarantine_of
 from tablewarden.runtime.scratch import materialize, scratch_scope
 from tablewarden.schema import Table
 from tablewarden.sources.dataset import Change, Dataset
@@ -28,11 +29,6 @@ class Merge(NamedTuple):
     changed_rows: DataFrame
 
 
-def merge_log_of(table: Table) -> str:
-    """The name of the table that keeps, per key, the offer merged last and its ``action``."""
-    return f"{table.name}_merged"
-
-
 @scratch_scope()
 def merge_rows(
     dataset: Dataset, table: Table, offered: DataFrame, order_by: Sequence[str] = SENT_ORDER
@@ -40,15 +36,23 @@ def merge_rows(
     """Give each offered key the values of its newest valid row, and quarantine invalid rows.
 
     Rows are compared by ``order_by``, with null as the oldest. An offer that is no newer than
-    one merged in an earlier run changes nothing, so the order of runs doesn't matter.
+    one merged in an earlier run changes nothing, so the order of runs doesn't matter. Nor is a
+    row quarantined twice.
     """
     return prepare_merge(dataset, table, offered, order_by).change.commit()
 
 
 def prepare_merge(
-    dataset: Dataset, table: Table, offered: DataFrame, order_by: Sequence[str] = SENT_ORDER
+    dataset: Dataset,
+    table: Table,
+    offered: DataFrame,
+    order_by: Sequence[str] = SENT_ORDER,
+    defer: bool = False,
 ) -> Merge:
-    """``merge_rows`` up to its commit, for a caller who has more to publish along with it."""
+    """``merge_rows`` up to its commit, for a caller who has more to publish along with it.
+
+    Frequent small merges should ``defer`` the rewriting of the table; see ``Change.delete``.
+    """
     if table.serial or table.unique or not table.primary_key:
         raise ValueError(f"to merge into {table.name}, a supplied primary key must be its only key")
     key, log = list(table.primary_key), merge_log_of(table)
@@ -78,13 +82,13 @@ def prepare_merge(
     applied = materialize(applied)
     changed = applied.where(F.col("action") != UNCHANGED).select(*table.columns)
 
-    change = dataset.change().append(quarantine_of(table), checked.where(~is_clean()))
+    quarantine, invalid = quarantine_of(table), checked.where(~is_clean())
+    if quarantine in dataset and set(invalid.columns) <= set(dataset[quarantine].columns):
+        known = narrowed(dataset[quarantine], invalid, order_by[-1:])
+        invalid = invalid.subtract(known.select(*invalid.columns))
+    change = dataset.change().set_aside(quarantine, invalid)
     for name, rows in ((table.name, changed), (log, applied)):
         if name in dataset:
-            _remove_keys(change, name, rows.select(*key))
+            change.delete(name, Effect(removed=[rows.select(*key)]), defer)
         change.append(name, rows)
     return Merge(change, changed)
-
-
-def _remove_keys(change: Change, name: str, keys: DataFrame) -> None:
-    change.rewrite(name, lambda rows: rows.join(keys, keys.columns, "left_anti"), [keys])

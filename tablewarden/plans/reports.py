@@ -169,7 +169,7 @@ def branch_report(tables: Tables, branches: DataFrame, department_name: str) ->
 def write_report(report: DataFrame, root: str) -> DataFrame:
     """Publish a report under ``root`` in place of the previous one, and return a scan of it."""
     change = Dataset.open(report.sparkSession, root).change()
-    return change.replace(REPORT, report, partition_by=["section"]).commit()[REPORT]
+    return change.replace(REPORT, report, partition_by=["section"]).supersede()[REPORT]
 
 
 def _sections(totals: DataFrame, ranges: DataFrame, members: DataFrame) -> DataFrame:

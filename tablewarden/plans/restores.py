@@ -1,7 +1,12 @@
-"""Restores of typed tables: from a text backup, from one huge dump, or from an archive of dumps."""
+"""Restores of typed tables: from text backups, from one huge dump, or from an archive of dumps.
+
+A restored table forgets which offers were merged into it, so those since the backup can be
+merged again.
+"""
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,19 +15,23 @@ from pyspark.sql import functions as F
 from tablewarden.functions.coercion import INTEGER_NOTATION
 from tablewarden.operators.constraints import as_stored
 from tablewarden.operators.joins import lookup_join
-from tablewarden.operators.ordered import Ordering
+from tablewarden.plans.branches import BRANCHES
 from tablewarden.plans.dump_audits import DUMP, FLAW_COUNTS, decode_archive, judge_dumps
+from tablewarden.plans.loading import merge_log_of
 from tablewarden.runtime.scratch import materialize, scratch_scope
 from tablewarden.schema import Schema, Table
 from tablewarden.sources import dumps
 from tablewarden.sources.backups import Backup, decode_strictly
 from tablewarden.sources.dataset import Dataset
+from tablewarden.sources.lines import FILE_LINES
 from tablewarden.sources.mixed_rows import readable_rows
+from tablewarden.sources.sql_dump import read_branch_backups
 
 RESTORED_SEQUENCES = "restored_sequences"
 PASSED_OVER = "passed_over_dumps"
+UNSOUND_BRANCHES = "unsound_branches"
 
-_FILE_LINES = Ordering(("file",), "line_no")
+_log = logging.getLogger(__name__)
 
 
 class DamagedDump(ValueError):
@@ -33,7 +42,7 @@ def restore_backup(dataset: Dataset, backup: Backup) -> Dataset:
     """Replace the backup's tables and id counters in ``dataset``, all in one commit."""
     change = dataset.change()
     for table in backup.schema:
-        change.replace(table.name, backup.rows(table.name))
+        change.replace(table.name, backup.rows(table.name)).drop(merge_log_of(table))
         if table.serial:
             change.set_last_id(table, backup.files.last_id(table))
     return change.commit()
@@ -54,7 +63,7 @@ def restore_dump(dataset: Dataset, schema: Schema, lines: DataFrame) -> Dataset:
         if block.headers != 1:
             raise DamagedDump(f"{outline.file} has {block.headers} blocks of {table.name}")
         rows = lines.where(F.col("line_no").between(block.header + 1, block.end - 1))
-        change.replace(table.name, decode_strictly(rows, table))
+        change.replace(table.name, decode_strictly(rows, table)).drop(merge_log_of(table))
 
     restored = change.stage()
     for table in schema.serial_tables:
@@ -78,7 +87,7 @@ def restore_branches(dataset: Dataset, schema: Schema, lines: DataFrame) -> Data
 
     change = dataset.change()
     for table in schema:
-        rows = lookup_join(readable_rows(decoded, table, *DUMP), chosen, DUMP, "left_semi")
+        rows = lookup_join(readable_rows(decoded, table, *DUMP), chosen, DUMP, "left_semi", decoded)
         change.replace(table.name, as_stored(rows, table))
 
     counters = verdicts.join(chosen, list(DUMP)).select(*DUMP, F.inline("sequences"))
@@ -89,6 +98,47 @@ def restore_branches(dataset: Dataset, schema: Schema, lines: DataFrame) -> Data
     return change.replace(PASSED_OVER, unused.select(*DUMP, _reason().alias("reason"))).commit()
 
 
+@scratch_scope()
+def restore_branch_backups(dataset: Dataset, schema: Schema, root: str) -> Dataset:
+    """Restore every branch, with its id counters, from the branch routine's backups at ``root``.
+
+    The routine can go on from the result. A backup that is cut off or has an unreadable row fails
+    the job and restores nothing. A branch that only breaks constraints is restored, logged, and
+    listed with its counts in ``unsound_branches``.
+    """
+    lines = read_branch_backups(dataset.spark, root)
+    branch = lines.columns[0]
+    archive = lines.withColumnRenamed(branch, "db_id").withColumn("dump_no", F.lit(1))
+    decoded = decode_archive(archive, schema)
+    verdicts = materialize(judge_dumps(decoded, schema))
+    is_damaged = ~F.col("is_complete") | (F.col("unreadable_rows") > 0)
+    damaged, unsound = verdicts.agg(F.count_if(is_damaged), F.count_if(~F.col("is_sound"))).first()
+    if damaged:
+        raise DamagedDump(f"the backups of {damaged} branches in {root} are damaged")
+    if unsound:
+        _log.warning("%d branches break constraints; see %s", unsound, UNSOUND_BRANCHES)
+
+    counters = verdicts.select("db_id", F.inline("sequences"))
+    counters = counters.withColumn("last_id", F.greatest("last_issued", "max_id", F.lit(0)))
+    tables = {table.name: readable_rows(decoded, table, "db_id") for table in schema}
+    tables[RESTORED_SEQUENCES] = counters
+    tables[UNSOUND_BRANCHES] = verdicts.where("NOT is_sound").select("db_id", *FLAW_COUNTS)
+    tables[BRANCHES] = _branch_list(decoded, counters, schema)
+    change = dataset.change()
+    for name, rows in tables.items():
+        change.replace(name, rows.withColumnRenamed("db_id", branch))
+    return change.commit()
+
+
+def _branch_list(decoded: DataFrame, counters: DataFrame, schema: Schema) -> DataFrame:
+    """Restored branches as a load would list them: each table's last id, or else its rows."""
+    facts = decoded.select("db_id", "table_name", "is_readable")
+    facts = facts.unionByName(counters, allowMissingColumns=True)
+    by_table = facts.groupBy("db_id").pivot("table_name", schema.names)
+    sizes = by_table.agg(F.coalesce(F.max("last_id"), F.count("is_readable")))
+    return sizes.withColumns({f"{name}_offered": F.col(name) for name in schema.names})
+
+
 def _reason() -> Column:
     flaws = reduce(
         lambda reason, count: reason.when(F.col(count) > 0, count),
@@ -111,7 +161,7 @@ def _outline(lines: DataFrame, schema: Schema) -> Row:
             dumps.last_sequence_value(table, id_notation=INTEGER_NOTATION).alias("last_issued"),
         ).alias(table.name)
 
-    structure = dumps.locate_lines(materialize(lines.where(dumps.may_be_structure())), _FILE_LINES)
+    structure = dumps.locate_lines(materialize(lines.where(dumps.may_be_structure())), FILE_LINES)
     is_cut_off = (F.count_if(is_header) > F.count_if(is_end)).alias("is_cut_off")
     outlines = structure.groupBy("file").agg(is_cut_off, *map(block_of, schema)).take(2)
     if len(outlines) != 1:

@@ -1,6 +1,7 @@
-"""The two entry points: load what is missing, write the reports, and take a backup.
+"""The entry points: load what is missing, write the reports, and take a backup.
 
-Both keep everything under one root and are safe to run again::
+Both keep everything under one root and are safe to run again. In between, other jobs may append
+to, merge into or delete from the ``stored_tables`` of that root::
 
     <root>/tables    <root>/report    <root>/backup
 """
@@ -8,13 +9,15 @@ Both keep everything under one root and are safe to run again::
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.company import COMPANY
+from tablewarden.company import COMPANY, SALARIES
 from tablewarden.plans.branches import BRANCHES, SCRIPT_ID, load_scripts
-from tablewarden.plans.loading import LOAD_VIOLATIONS, load_once, record_violations
+from tablewarden.plans.loading import load_once, record_violations
+from tablewarden.plans.repairs import repair_branches
 from tablewarden.plans.reports import branch_report, company_report, write_report
 from tablewarden.runtime.scratch import scratch_scope
 from tablewarden.runtime.threads import concurrently
@@ -39,6 +42,11 @@ class BranchRun(NamedTuple):
     backup_lines: DataFrame
 
 
+def stored_tables(spark: SparkSession, root: str) -> Dataset:
+    """The newest version of the tables under a root."""
+    return Dataset.open(spark, f"{root}/tables")
+
+
 @scratch_scope()
 def load_report_backup(
     spark: SparkSession, sources: Mapping[str, DataFrame], root: str, department_name: str
@@ -48,10 +56,10 @@ def load_report_backup(
     Every row is loaded. What breaks a constraint is logged and listed in ``load_violations``.
     The check, the report and the backup read the same version of the tables, side by side.
     """
-    dataset = load_once(Dataset.open(spark, f"{root}/tables"), COMPANY, sources).dataset
+    dataset = load_once(stored_tables(spark, root), COMPANY, sources).dataset
 
     def check() -> Dataset:
-        return dataset if LOAD_VIOLATIONS in dataset else record_violations(dataset, COMPANY)
+        return record_violations(dataset, COMPANY)
 
     def report() -> DataFrame:
         return write_report(company_report(dataset, department_name), f"{root}/report")
@@ -63,17 +71,27 @@ def load_report_backup(
 
 
 @scratch_scope()
-def branch_load_report_backup(lines: DataFrame, root: str, department_name: str) -> BranchRun:
-    """Load each new branch from its insert script, then report on and back up all branches."""
+def branch_load_report_backup(
+    lines: DataFrame, root: str, department_name: str, repair: bool = False
+) -> BranchRun:
+    """Load each new branch from its insert script, then report on and back up all branches.
+
+    With ``repair``, each branch whose salaries were rejected, now or in an earlier run, gets
+    those of its existing employees.
+    """
     spark = lines.sparkSession
-    dataset = load_scripts(Dataset.open(spark, f"{root}/tables"), COMPANY, lines)
-    branches = dataset[BRANCHES]
+    dataset = load_scripts(stored_tables(spark, root), COMPANY, lines)
+    if repair:
+        dataset = repair_branches(dataset, SALARIES, lines)
 
     def report() -> DataFrame:
-        sections = branch_report(dataset, branches.select(SCRIPT_ID), department_name)
+        sections = branch_report(dataset, dataset[BRANCHES].select(SCRIPT_ID), department_name)
         return write_report(sections, f"{root}/report")
 
-    def back_up() -> DataFrame:
-        return write_branch_backups(dataset, COMPANY, branches, SCRIPT_ID, f"{root}/backup")
-
+    back_up = partial(back_up_branches, dataset, root)
     return BranchRun(dataset, *concurrently(spark, [report, back_up]))
+
+
+def back_up_branches(dataset: Dataset, root: str) -> DataFrame:
+    """The branch routine's last step alone: replace the backups under ``root``, and read them."""
+    return write_branch_backups(dataset, COMPANY, dataset[BRANCHES], SCRIPT_ID, f"{root}/backup")

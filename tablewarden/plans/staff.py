@@ -22,11 +22,14 @@ PERSON = ("first_name", "last_name", "department_id")
 
 
 def apply_delete_requests(
-    dataset: Dataset, requests: DataFrame, tables: Sequence[Table] = (DEPARTMENTS, EMPLOYEES)
+    dataset: Dataset,
+    requests: DataFrame,
+    tables: Sequence[Table] = (DEPARTMENTS, EMPLOYEES),
+    defer: bool = False,
 ) -> Dataset:
     """Delete every row of ``tables`` that a request names by its primary key."""
     targets = {table.name: requests.select(*table.primary_key) for table in tables}
-    return delete_keys(dataset, COMPANY, targets)
+    return delete_keys(dataset, COMPANY, targets, defer)
 
 
 def delete_impact(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tablewarden.company import COMPANY, DEPARTMENTS, EMPLOYEES, MONEY, SALARIES
-from tablewarden.operators import serial
 from tablewarden.operators.constraints import MISSING_PARENT
 from tablewarden.operators.relational import count_rows, union_all, union_labelled
 from tablewarden.plans import appends, loading, merges, routine, staff
@@ -30,6 +29,13 @@ TYPED_OFFERS = Table(
     fields=(Field("row_id", LongType()), Field("employee_id", LongType()), Field("salary", MONEY)),
 )
 
+# Offered employees by their place in the input, each with the id that it was given.
+NUMBERED_OFFERS = Table(
+    name="numbered_offers",
+    fields=tuple(Field(name, LongType()) for name in ("row_id", "batch_id", "employee_id")),
+    serial="employee_id",
+)
+
 
 def load_report_backup(
     spark: SparkSession, data_dir: str, department_name: str = "Field Service"
@@ -114,7 +120,7 @@ WHERE offers.salary IS NULL OR amount IS NOT NULL
 
 def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salaries, after those without one got the midpoint of their department's range."""
-    dataset = working_copy(InputFolder(spark, data_dir), copied=["salaries"], linked=["employees"])
+    dataset = working_copy(InputFolder(spark, data_dir), linked=["employees", "salaries"])
     return loading.insert_select(dataset, SALARIES, staff.starting_salaries(dataset))["salaries"]
 
 
@@ -134,9 +140,9 @@ JOIN (
 def assign_serial(spark: SparkSession, data_dir: str, last_id: int = 53) -> DataFrame:
     """Number all offered employees after ``last_id``, by batch and row, and save the counter."""
     offered = InputFolder(spark, data_dir)["employee_inserts"].select("row_id", "batch_id")
-    numbered = serial.assign_serial(offered, "employee_id", ["batch_id", "row_id"], last_id)
-    empty_dataset(spark).change().set_last_id(EMPLOYEES, numbered.last_id).commit()
-    return numbered.rows
+    dataset = empty_dataset(spark).change().set_last_id(NUMBERED_OFFERS, last_id).commit()
+    numbered = appends.append_numbered(dataset, NUMBERED_OFFERS, offered, ["batch_id", "row_id"])
+    return numbered[NUMBERED_OFFERS.name]
 
 
 NUMBERED_OFFERS_SQL = """
@@ -148,7 +154,7 @@ FROM employee_inserts
 def append_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees, after each offered batch was stored whole under new ids or rejected."""
     inputs = InputFolder(spark, data_dir)
-    dataset = working_copy(inputs, copied=["employees"], linked=["departments"])
+    dataset = working_copy(inputs, linked=["departments", "employees"])
     return appends.append_batches(dataset, EMPLOYEES, inputs["employee_inserts"])["employees"]
 
 
@@ -165,14 +171,14 @@ WHERE batch_id NOT IN (SELECT batch_id FROM employee_inserts WHERE NOT {VALID_EM
 def append_department_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departments, after a backlog of batches was replayed under the unique name rule."""
     inputs = InputFolder(spark, data_dir)
-    dataset = working_copy(inputs, copied=["departments"])
+    dataset = working_copy(inputs, linked=["departments"])
     return appends.append_batches(dataset, DEPARTMENTS, inputs["department_inserts"])["departments"]
 
 
 def append_salary_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a backlog of salary batches in order, and give each one's size and outcome."""
     inputs = InputFolder(spark, data_dir)
-    dataset = working_copy(inputs, copied=["salaries"], linked=["employees"])
+    dataset = working_copy(inputs, linked=["employees", "salaries"])
     dataset = appends.append_batches(dataset, SALARIES, inputs["salary_inserts"])
     return dataset[appends.batch_log_of(SALARIES)].replace(MISSING_PARENT, "no_employee", "outcome")
 
@@ -180,7 +186,7 @@ def append_salary_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salaries, after each unpaid employee's first usable offer was inserted."""
     inputs = InputFolder(spark, data_dir)
-    dataset = working_copy(inputs, copied=["salaries"], linked=["employees"])
+    dataset = working_copy(inputs, linked=["employees", "salaries"])
     return appends.append_rows(dataset, SALARIES, inputs["salary_inserts"])["salaries"]
 
 

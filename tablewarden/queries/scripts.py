@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.company import COMPANY, EMPLOYEES, SALARIES
 from tablewarden.plans import branches, routine
+from tablewarden.plans.repairs import repair_branches
 from tablewarden.plans.reports import salary_ranges
 from tablewarden.plans.scans import scan_scripts
 from tablewarden.queries.sql_parts import NUMBER_SQL_PATTERN, amount_sql, fits_sql
@@ -78,7 +79,8 @@ loaded_departments AS (
 offered_employees AS (
     SELECT r.script_id,
            row_number() OVER (PARTITION BY r.script_id ORDER BY line_no) AS employee_id,
-           left(v[1], 100) AS first_name, left(v[2], 100) AS last_name, department_name,
+           left(v[1], 100) AS first_name, left(v[2], 100) AS last_name,
+           department_id, department_name,
            {fits_sql("v[1]", 100)} AND {fits_sql("v[2]", 100)}
                AND (v[3] IS NULL OR department_id IS NOT NULL) AS ok
     FROM script_rows r
@@ -89,7 +91,7 @@ loaded_employees AS (
     FROM offered_employees QUALIFY bool_and(ok IS TRUE) OVER (PARTITION BY script_id)
 ),
 offered_salaries AS (
-    SELECT r.script_id, department_name, {amount_sql("v[2]")} AS salary,
+    SELECT r.script_id, employee_id, department_name, {amount_sql("v[2]")} AS salary,
            well_formed AND employee_id IS NULL AS is_surplus,
            salary IS NOT NULL
                AND count(employee_id) OVER (PARTITION BY r.script_id, employee_id) = 1 AS ok
@@ -131,8 +133,8 @@ def script_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def script_repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's salary ranges, after a load that drops the salaries of unknown employees."""
     lines = InputFolder(spark, data_dir)["script_lines"]
-    dataset = branches.load_scripts(empty_dataset(spark), COMPANY, lines, repair=SALARIES)
-    return salary_ranges(dataset, [branches.SCRIPT_ID])
+    dataset = branches.load_scripts(empty_dataset(spark), COMPANY, lines)
+    return salary_ranges(repair_branches(dataset, SALARIES, lines), [branches.SCRIPT_ID])
 
 
 REPAIRED_BRANCH_RANGES_SQL = f"""{LOADED_BRANCHES_SQL}

@@ -35,11 +35,9 @@ def evaluate_stream(
 
 def evaluate_stream_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one response for each request, however often and however late it is delivered."""
-    root = new_folder(spark)
-    stream = InputFolder(spark, data_dir).stream("calc_requests")
-    query = requests.answer_requests_once(stream, f"{root}/responses", f"{root}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/responses").drop("response")
+    dataset, stream = empty_dataset(spark), _request_stream(InputFolder(spark, data_dir))
+    requests.answer_requests_once(dataset, stream).awaitTermination()
+    return dataset.newest()[requests.RESPONSES].drop("response")
 
 
 def request_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +92,7 @@ GROUP BY ALL
 def employee_append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid offered employees as stored, each with the ``row_id`` that it arrived under."""
     inputs = InputFolder(spark, data_dir)
-    dataset = working_copy(inputs, copied=["employees"], linked=["departments"])
+    dataset = working_copy(inputs, linked=["departments", "employees"])
     changes.append_offers(dataset, EMPLOYEES, inputs.stream("employee_inserts")).awaitTermination()
     dataset = dataset.newest()
     stored = dataset[issued_ids_of(EMPLOYEES)].join(dataset["employees"], "employee_id")

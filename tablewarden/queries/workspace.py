@@ -16,17 +16,13 @@ def empty_dataset(spark: SparkSession) -> Dataset:
     return Dataset.open(spark, new_folder(spark))
 
 
-def working_copy(
-    inputs: InputFolder, copied: Iterable[str] = (), linked: Iterable[str] = ()
-) -> Dataset:
+def working_copy(inputs: InputFolder, linked: Iterable[str]) -> Dataset:
     """A new dataset that starts with some of the ``inputs``.
 
-    A ``linked`` table is read from the input's own files until a job rewrites it, which spares
-    a copy of tables that are only consulted or are about to be written anew.
+    They are read from the input's own files, and whatever a job adds or rewrites goes to new
+    folders, so nothing needs to be copied.
     """
     change = empty_dataset(inputs.spark).change()
-    for name in copied:
-        change.replace(name, inputs[name])
     for name in linked:
         change.link(name, inputs.path(name), inputs[name].schema)
     return change.commit()

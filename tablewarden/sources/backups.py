@@ -34,13 +34,16 @@ class Backup:
     @classmethod
     def write(cls, dataset: Dataset, schema: Schema, root: str) -> Backup:
         """Back up one version of ``dataset``. It replaces the previous backup once complete."""
-        change = Dataset.open(dataset.spark, root).with_note("schema", schema.to_json()).change()
+        previous = Dataset.open(dataset.spark, root)
+        change = previous.with_note("schema", schema.to_json()).change()
+        for table in Schema.from_json(previous.notes.get("schema", [])):
+            change.drop(table.name)
         for table in schema:
             lines = dataset[table.name].select(copy_text.encode_row(table.fields).alias("line"))
             change.replace(table.name, lines, format="text")
         for name, last_id in last_ids(dataset, schema).items():
             change.set_last_id(schema[name], last_id)
-        return cls(change.commit())
+        return cls(change.supersede())
 
     def lines(self) -> dict[str, DataFrame]:
         """Each table's rows as they were written, in the column ``line``."""

@@ -6,31 +6,37 @@ A dataset is ordinary folders of files plus a small JSON manifest::
     <root>/employees/<random name>/part-*.parquet
 
 Every write goes to a new folder, and the manifest comes last. A job that dies therefore leaves
-the previous version intact, and a reader keeps the version it opened. Nothing is overwritten
-or deleted. A dataset takes one writer at a time.
+the previous version intact, and a reader keeps the version it opened. Nothing is overwritten,
+and nothing that an earlier application wrote is deleted. A dataset takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import copy
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewarden.operators.joins import lookup_join
+from tablewarden.operators.deletes import Effect
 from tablewarden.operators.relational import union_all
 from tablewarden.runtime import files
 from tablewarden.runtime.sizing import is_small
 from tablewarden.runtime.threads import concurrently
 from tablewarden.schema import Table
 
+_log = logging.getLogger(__name__)
+
+# By root, the folders that this application wrote with ``Change.supersede`` and hasn't removed.
+_own_outputs: dict[str, set[str]] = {}
+
 
 class Dataset(Mapping[str, DataFrame]):
     """One version of the tables under ``root``, as a mapping from their names to scans."""
@@ -55,7 +61,12 @@ class Dataset(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         """A scan of one table, whose files are listed only the first time."""
         if name not in self._scans:
-            self._scans[name] = _scan(self.spark, self.manifest["tables"][name])
+            entry = self.manifest["tables"][name]
+            rows = _scan(self.spark, entry)
+            if "waiting" in entry:
+                kept = _waiting_effect(self.spark, entry).apply(rows)
+                rows = union_all([kept, *_added_rows(self.spark, entry)])
+            self._scans[name] = rows
         return self._scans[name]
 
     def __contains__(self, name: object) -> bool:
@@ -77,8 +88,11 @@ class Dataset(Mapping[str, DataFrame]):
         return self.manifest["notes"]
 
     def paths(self, name: str) -> list[str]:
-        """The folders and files that hold a table in this version."""
-        return list(self.manifest["tables"][name]["paths"])
+        """The folders that a table is read from. They differ whenever its rows may differ."""
+        entry = self.manifest["tables"][name]
+        waiting = entry.get("waiting", {})
+        parts = [entry, *(part for kind in waiting.values() for part in kind)]
+        return [path for part in parts for path in part["paths"]]
 
     def obsolete_folders(self) -> list[str]:
         """The folders of this version's tables that only older versions or failed jobs used.
@@ -88,7 +102,7 @@ class Dataset(Mapping[str, DataFrame]):
         obsolete = []
         for name in self:
             home = f"{self.root}/{name}"
-            used = {part for path in self.paths(name) for part in path.split("/")[-2:]}
+            used = {path.rpartition("/")[2] for path in self.paths(name)}
             unused = set(files.list_names(self.spark, home)) - used
             obsolete += [f"{home}/{folder}" for folder in sorted(unused)]
         return obsolete
@@ -97,6 +111,8 @@ class Dataset(Mapping[str, DataFrame]):
         """The last id issued for ``table``: its counter, or else its highest id, or else 0."""
         if table.name in self.manifest["last_ids"]:
             return self.manifest["last_ids"][table.name]
+        if table.name not in self:
+            return 0
         return self[table.name].agg(F.max(table.serial)).first()[0] or 0
 
     def newest(self) -> Dataset:
@@ -121,13 +137,13 @@ class Change:
         self._manifest = {**copy.deepcopy(base.manifest), "version": base.version + 1}
         self._tables = self._manifest["tables"]
         self._pending: list[Callable[[], None]] = []
+        self._written: list[str] = []
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
     ) -> Change:
         """Make ``rows`` the whole content of a table."""
-        self._tables[name] = _entry(rows.schema, [], format, partition_by)
-        self._pending.append(lambda: self._write(name, rows))
+        self._tables[name] = self._add(name, _entry(rows.schema, [], format, partition_by), rows)
         return self
 
     def append(self, name: str, rows: DataFrame) -> Change:
@@ -135,29 +151,53 @@ class Change:
         if name not in self._tables:
             return self.replace(name, rows)
         self._require_unpartitioned(name)
-        self._pending.append(lambda: self._write(name, rows))
+        entry = self._tables[name]
+        self._add(name, entry["waiting"]["added"][0] if "waiting" in entry else entry, rows)
         return self
 
-    def rewrite(
-        self, name: str, edit: Callable[[DataFrame], DataFrame], touching: Sequence[DataFrame]
-    ) -> Change:
-        """Put a table's rows through ``edit``, which changes only rows matching ``touching``.
+    def set_aside(self, name: str, rows: DataFrame) -> Change:
+        """``append`` for a table that several jobs fill, each with columns of its own.
 
-        Those are sets of keys, named like the table's columns. While they are small,
-        only the files that hold such a key are written again.
+        The table gains the columns that it lacks, and a row is null in those that it lacks.
+        """
+        if name in self._tables:
+            entry = self._tables[name]
+            absent = [f for f in StructType.fromJson(entry["schema"]) if f.name not in rows.columns]
+            rows = rows.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in absent))
+            known = {field["name"] for field in entry["schema"]["fields"]}
+            gained = [field for field in rows.schema.toNullable() if field.name not in known]
+            entry["schema"]["fields"] += [field.jsonValue() for field in gained]
+        return self.append(name, rows)
+
+    def delete(self, name: str, effect: Effect, defer: bool = False) -> Change:
+        """Rewrite a table without the rows and references of ``effect``, ahead of other changes.
+
+        With ``defer``, the keys are stored beside the table instead, and readers apply them by a
+        join. Rows added later are kept apart from those keys. The one rewrite comes when all
+        that waits has grown too large to broadcast.
         """
         self._require_unpartitioned(name)
-        stored = self._base.manifest["tables"][name]
-        paths = self._tables[name]["paths"]
-        paths[:] = sorted(set(paths) - set(stored["paths"]))
-
-        def rewrite_files() -> None:
-            touched, untouched = _split_files(self._base[name], stored["paths"], touching)
-            paths.extend(untouched)
-            if touched:
-                self._write(name, edit(_scan(self._base.spark, {**stored, "paths": touched})))
+        spark, entry = self._base.spark, self._tables[name]
+        waiting, added = _waiting_effect(spark, entry).then(effect), _added_rows(spark, entry)
+        small_parts = [*waiting.removed, *waiting.detached, *added]
+        if not (defer and waiting.is_order_free and all(map(is_small, small_parts))):
+            return self.replace(name, effect.apply(self._base[name]))
+
+        def beside(key_sets: Sequence[DataFrame]) -> list[dict[str, Any]]:
+            return [self._add(name, _entry(keys.schema, []), keys) for keys in key_sets]
+
+        entry["waiting"] = {
+            "removed": beside(waiting.removed),
+            "detached": beside(waiting.detached),
+            "added": [_entry(StructType.fromJson(entry["schema"]), [])],
+        }
+        for rows in added:
+            self.append(name, effect.apply(rows).coalesce(1))
+        return self
 
-        self._pending.append(rewrite_files)
+    def drop(self, name: str) -> Change:
+        """Leave a table, if there is one, out of the next version. Its files stay."""
+        self._tables.pop(name, None)
         return self
 
     def link(self, name: str, path: str, schema: StructType) -> Change:
@@ -182,13 +222,31 @@ class Change:
         files.create_text(staged.spark, path, json.dumps(staged.manifest, indent=1))
         return staged
 
-    def _write(self, name: str, rows: DataFrame) -> None:
-        entry = self._tables[name]
-        schema = StructType.fromJson(entry["schema"])
+    def supersede(self) -> Dataset:
+        """Commit an output that keeps no history, and remove the folders which it replaces.
+
+        Only folders that this application wrote in the same way are removed. Those of earlier
+        applications are logged, for a retention job to take.
+        """
+        committed = self.commit()
+        current = {path for name in committed for path in committed.paths(name)}
+        own = _own_outputs.get(committed.root, set()).union(self._written)
+        _own_outputs[committed.root] = own & current
+        for folder in own - current:
+            file_system, location = files.locate(committed.spark, folder)
+            file_system.delete(location, True)
+        replaced = {path for name in self._base for path in self._base.paths(name)} - current
+        if left := sorted(replaced - own):
+            _log.warning("replaced, and free to be removed: %s", ", ".join(left))
+        return committed
+
+    def _add(self, name: str, entry: dict[str, Any], rows: DataFrame) -> dict[str, Any]:
+        """Plan to write ``rows`` into a new folder of ``entry``."""
         folder = f"{self._base.root}/{name}/{uuid.uuid4().hex}"
-        typed = rows.select(*schema.names).to(schema)
-        typed.write.save(folder, entry["format"], partitionBy=entry["partition_by"])
         entry["paths"].append(folder)
+        self._written.append(folder)
+        self._pending.append(partial(_write, rows, entry, folder))
+        return entry
 
     def _require_unpartitioned(self, name: str) -> None:
         if self._tables[name]["partition_by"]:
@@ -216,29 +274,19 @@ def _scan(spark: SparkSession, entry: Mapping[str, Any]) -> DataFrame:
     return rows.select(*schema.names) if entry["partition_by"] else rows
 
 
-def _split_files(
-    rows: DataFrame, paths: list[str], key_sets: Sequence[DataFrame]
-) -> tuple[list[str], list[str]]:
-    """The paths that may hold a row with one of the keys, and the files that hold none.
-
-    A large set of keys reaches nearly every file, so no scan is spent on finding that out. Nor
-    is a table with subfolders split, since their names may hold the values of its columns.
-    """
-    every_file, listed = set(map(_as_path, rows.inputFiles())), set(paths)
-    is_flat = all(file in listed or file.rpartition("/")[0] in listed for file in every_file)
-    if len(every_file) <= 1 or not is_flat or not all(map(is_small, key_sets)):
-        return paths, []
-    located = rows.withColumn("_file", F.col("_metadata.file_path"))
-    hits = union_all(
-        lookup_join(located, keys, keys.columns, "left_semi").select("_file") for keys in key_sets
-    )
-    # At most one row per file, and Spark has listed those already.
-    touched = {_as_path(uri) for (uri,) in hits.distinct().collect()}
-    if not touched <= every_file:
-        return paths, []
-    return sorted(touched), sorted(every_file - touched)
-
-
-def _as_path(uri: str) -> str:
-    """Spark percent-encodes file names, and writes both ``file:/a`` and ``file:///a``."""
-    return unquote(uri).replace(":///", ":/", 1)
+def _write(rows: DataFrame, entry: Mapping[str, Any], folder: str) -> None:
+    schema = StructType.fromJson(entry["schema"])
+    typed = rows.select(*schema.names).to(schema)
+    typed.write.save(folder, entry["format"], partitionBy=entry["partition_by"])
+
+
+def _waiting_effect(spark: SparkSession, entry: Mapping[str, Any]) -> Effect:
+    return Effect(_waiting(spark, entry, "removed"), _waiting(spark, entry, "detached"))
+
+
+def _added_rows(spark: SparkSession, entry: Mapping[str, Any]) -> list[DataFrame]:
+    return _waiting(spark, entry, "added")
+
+
+def _waiting(spark: SparkSession, entry: Mapping[str, Any], kind: str) -> list[DataFrame]:
+    return [_scan(spark, part) for part in entry.get("waiting", {}).get(kind, ()) if part["paths"]]

@@ -37,12 +37,17 @@ def may_be_structure() -> Column:
     return is_end | line.startswith(_HEADER_START) | line.startswith(_SEQUENCE_START)
 
 
-def locate_lines(lines: DataFrame, ordering: Ordering = DUMP_LINES) -> DataFrame:
-    """Add each line's ``role``, and the ``table_name`` and ``header_line_no`` of its block."""
+def locate_lines(
+    lines: DataFrame, ordering: Ordering = DUMP_LINES, label: Column | None = None
+) -> DataFrame:
+    """Add each line's ``role``, and the ``table_name`` and ``header_line_no`` of its block.
+
+    A ``label`` is computed on the block's header line and takes the place of the table's name.
+    """
     line, start = F.col("line"), F.col("section_start")
     is_end = line == copy_text.END_MARK
     is_mark = is_end | (line.startswith(_HEADER_START) & line.rlike(_HEADER))
-    table_name = F.when(~is_end, F.regexp_extract(line, _HEADER, 1))
+    table_name = F.when(~is_end, F.regexp_extract(line, _HEADER, 1) if label is None else label)
     marks = _alternating(stretch_marks(lines, ordering, is_mark, table_name))
     later_marks = marks.withColumn("marks", F.slice("marks", 2, F.size("marks")))
     first_blocks = _first_blocks(lines, ordering, marks)

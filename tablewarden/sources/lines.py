@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewarden.operators.joins import lookup_join
+from tablewarden.operators.ordered import Ordering
 from tablewarden.runtime.scratch import materialize
 
+FILE_LINES = Ordering(("file",), "line_no")
+
 _SPLIT = ["_path", "_split_start"]
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions import sql_values
@@ -35,14 +35,10 @@ def script_rows(
     """What the scripts offer for ``tables``, as mixed rows; the well-formed ones are readable."""
     line, fields = F.col("line"), {table.name: table.offered_fields for table in tables}
     is_statement = line.startswith(_STATEMENT_START) & line.rlike(_STATEMENT)
-    marks = stretch_marks(lines, ordering, is_statement, F.regexp_extract(line, _STATEMENT, 1))
-    summaries = summarize(
-        lines, ordering, marks, stop=F.array_min("marks.position"), last=F.array_max("marks")
-    )
-    entries = summaries.withColumn("mark", F.max("last").over(ordering.earlier_stretches()))
-
+    candidates = spread(lines.where(line.startswith("(")))
+    table_name = F.regexp_extract(line, _STATEMENT, 1)
     rows = (
-        join_sections(spread(lines.where(line.startswith("("))), ordering, marks, entries)
+        under_statements(candidates, lines, ordering, is_statement, table_name)
         .select(*lines.columns, F.col("section_label").alias("table_name"))
         .where(F.col("table_name").isin(*fields))
     )
@@ -53,3 +49,17 @@ def script_rows(
         values={name: sql_values.row_values(F.col("_parts"), own) for name, own in fields.items()},
     )
     return without_parsed_lines(parsed)
+
+
+def under_statements(
+    rows: DataFrame, lines: DataFrame, ordering: Ordering, is_statement: Column, label: Column
+) -> DataFrame:
+    """Give ``rows``, which are among ``lines``, the ``section_label`` of the statement above."""
+    marks = stretch_marks(lines, ordering, is_statement, label)
+    summaries = summarize(
+        lines, ordering, marks, stop=F.array_min("marks.position"), last=F.array_max("marks")
+    )
+    entries = summaries.withColumn("mark", F.max("last").over(ordering.earlier_stretches()))
+    # A statement's first line also ends the section before it, but belongs to its own.
+    is_own = ~is_statement | (F.col(ordering.position) == F.col("section_start"))
+    return join_sections(rows, ordering, marks, entries).where(is_own)

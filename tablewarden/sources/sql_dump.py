@@ -52,7 +52,7 @@ def write_sql_backup(dataset: Dataset, schema: Schema, root: str) -> str:
         for section in _sections(schema, counters)
     ]
     change = Dataset.open(spark, root).change().replace(SCRIPT, union_all(sections), format="text")
-    (folder,) = change.commit().paths(SCRIPT)
+    (folder,) = change.supersede().paths(SCRIPT)
     return folder
 
 
@@ -80,7 +80,7 @@ def write_branch_backups(
 
     key = branches.schema[branch_id]
     backups = Dataset.open(branches.sparkSession, root).with_note("branch_id", key.jsonValue())
-    backups.change().replace(BRANCH_SCRIPTS, union_all(parts), format="text").commit()
+    backups.change().replace(BRANCH_SCRIPTS, union_all(parts), format="text").supersede()
     return read_branch_backups(branches.sparkSession, root)
 
 

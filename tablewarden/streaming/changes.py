@@ -1,11 +1,14 @@
 """Changes to the stored tables, applied as they arrive.
 
 Each micro-batch goes through the same job as a batch would, against the newest version of the
-dataset, and is committed in one piece.
+dataset, and is committed in one piece. Small deletes and merges are kept beside the tables until
+enough have gathered, so a micro-batch doesn't rewrite a table.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,7 +46,7 @@ def check_offers(
         checked = materialize(RowChecks(batch, table).values().parents(dataset).flagged())
         passed = as_stored(checked.where(is_clean()).drop(VIOLATIONS), table)
         change = dataset.change().append(checked_offers_of(table), passed)
-        return change.append(quarantine_of(table), checked.where(~is_clean())).commit()
+        return change.set_aside(quarantine_of(table), checked.where(~is_clean())).commit()
 
     return commit_each_batch(dataset, f"{table.name}_checks", offers, sort_out, interval)
 
@@ -66,7 +69,8 @@ def apply_deletes(
     dataset: Dataset, requests: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Delete the requested departments and employees. No version has a dangling reference."""
-    return commit_each_batch(dataset, "deletes", requests, apply_delete_requests, interval)
+    delete = partial(apply_delete_requests, defer=True)
+    return commit_each_batch(dataset, "deletes", requests, delete, interval)
 
 
 def maintain_salary_ranges(
@@ -75,7 +79,7 @@ def maintain_salary_ranges(
     """Merge salary changes, and keep the ``salary_ranges`` table in step with them."""
 
     def merge(dataset: Dataset, batch: DataFrame) -> Dataset:
-        change, changed_salaries = prepare_merge(dataset, SALARIES, batch)
+        change, changed_salaries = prepare_merge(dataset, SALARIES, batch, defer=True)
         ranges = _refreshed_ranges(change.stage(), changed_salaries)
         return change.replace(SALARY_RANGES, ranges).commit()
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewarden.operators.calculator import evaluate_requests, validate_requests
+from tablewarden.operators.calculator import (
+    ANSWER,
+    evaluate_requests,
+    validate_requests,
+    with_response,
+)
 from tablewarden.sources.dataset import Dataset
 from tablewarden.streaming.control import commit_each_batch, start, stream_settings
 
+RESPONSES = "responses"
 HOURLY_OUTCOMES = "hourly_outcomes"
 
 # State on local disk rather than on the heap, with only its changes sent to the checkpoint.
@@ -40,18 +42,35 @@ def answer_requests(
 
 
 def answer_requests_once(
-    requests: DataFrame, output: str, checkpoint: str, interval: str | None = None
+    dataset: Dataset, requests: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Like ``answer_requests``, but a request that is delivered again gets no second response.
+    """Append one row to ``responses`` for each request, however often it is delivered.
 
     A redelivery may come at any time, so every id stays in the state and there is no watermark.
     """
+
+    def append(dataset: Dataset, responses: DataFrame) -> Dataset:
+        return dataset.change().append(RESPONSES, responses).commit()
+
     spark = requests.sparkSession
-    deliveries = _without_nearby_copies(requests.select("request_id", "body"))
     settings = {name: spark.conf.get(name, None) or value for name, value in _LARGE_STATE.items()}
     with stream_settings(spark, settings):
-        first_deliveries = deliveries.dropDuplicates(["request_id"])
-        return answer_requests(first_deliveries, output, checkpoint, interval)
+        responses = first_responses(requests)
+        return commit_each_batch(dataset, RESPONSES, responses, append, interval, "update")
+
+
+def first_responses(requests: DataFrame) -> DataFrame:
+    """In update mode, the responses to the requests that no earlier micro-batch has seen.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a request that is
+    sent over and over swells no task. It reports a request again whenever a copy comes. Each
+    micro-batch has one time, which a restart keeps, so a new request is one with a single time.
+    """
+    answers = evaluate_requests(requests.select("request_id", "body"))
+    by_request = answers.withColumn("seen_at", F.current_timestamp()).groupBy("request_id")
+    is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
+    merged = by_request.agg(is_new, *(F.first(name).alias(name) for name in ANSWER))
+    return with_response(merged.where("is_new").drop("is_new"))
 
 
 def count_outcomes(
@@ -75,18 +94,3 @@ def count_outcomes(
     )
     with stream_settings(requests.sparkSession, _SMALL_STATE):
         return commit_each_batch(dataset, HOURLY_OUTCOMES, counts, publish, interval, "complete")
-
-
-def _without_nearby_copies(requests: DataFrame) -> DataFrame:
-    """Drop the copies within each chunk of rows, before they are shuffled.
-
-    Streaming deduplication has no map-side step of its own, so a request that is sent again
-    and again would otherwise arrive in a single task with all its copies.
-    """
-
-    def distinct_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            _, first_places = np.unique(chunk["request_id"].to_numpy(), return_index=True)
-            yield chunk.take(first_places)
-
-    return requests.mapInArrow(distinct_chunks, requests.schema)

@@ -7,15 +7,18 @@ from urllib.parse import urlparse
 import pytest
 
 from tablewarden import COMPANY, Dataset, Field, Schema, Table
-from tablewarden.company import DEPARTMENTS, EMPLOYEES
+from tablewarden.company import DEPARTMENTS, EMPLOYEES, SALARIES
 from tablewarden.plans import restores, routine, scans
+from tablewarden.plans.loading import quarantine_of
+from tablewarden.plans.merges import merge_rows
+from tablewarden.plans.reports import REPORT, write_report
 from tablewarden.queries.backups import dump_script_export
 from tablewarden.queries.workspace import working_copy
 from tablewarden.sources.backups import Backup
 from tablewarden.sources.folder import InputFolder
 from tablewarden.sources.lines import read_lines, read_parts
-from tablewarden.sources.sql_dump import write_sql_backup
-from tests.support import bag, frame, numbered, read_input, rows_of
+from tablewarden.sources.sql_dump import write_branch_backups, write_sql_backup
+from tests.support import bag, company, data_files, frame, numbered, read_input, rows_of
 
 SOUND_DUMP = [
     "COPY public.salaries (employee_id, salary) FROM stdin;",
@@ -129,14 +132,54 @@ def test_the_newest_sound_dump_is_restored_and_the_others_are_explained(spark, d
     assert bag(counters) == bag([("departments", None, 3), ("employees", 8, 8)])
 
 
-def test_branch_backups_restore_to_the_loaded_branches(spark, awkward_dir, dataset, tmp_path):
-    scripts = InputFolder(spark, awkward_dir)["script_lines"]
-    run = routine.branch_load_report_backup(scripts, str(tmp_path / "run"), "Dispatch")
-    archive = run.backup_lines.selectExpr("script_id AS db_id", "1L AS dump_no", "line_no", "line")
-    restored = restores.restore_branches(dataset, COMPANY, archive)
-    assert rows_of(restored[restores.PASSED_OVER]) == []
-    for name in COMPANY.names:
-        assert bag(restored[name].drop("dump_no")) == bag(run.dataset[name])
+def test_restored_branches_are_checked_and_can_be_backed_up_again(spark, dataset, tmp_path):
+    tables = company(dataset, [(1, "A")], [(2, "Ann", "Lee", 1)], [(2, 5), (7, 5)])
+    tables = {name: tables[name].selectExpr("'north' AS script_id", "*") for name in COMPANY.names}
+    counters = [("north", 1, 9), ("empty", 0, 0)]
+    counters = frame(spark, "script_id string, departments int, employees int", counters)
+    lines = write_branch_backups(tables, COMPANY, counters, "script_id", f"{tmp_path}/first")
+
+    target = Dataset.open(spark, f"{tmp_path}/restored")
+    restored = restores.restore_branch_backups(target, COMPANY, f"{tmp_path}/first")
+    assert contents(restored) == contents(tables)
+    unsound = restored[restores.UNSOUND_BRANCHES].select("script_id", "orphan_rows")
+    assert rows_of(unsound) == [("north", 1)]
+    assert bag(routine.back_up_branches(restored, f"{tmp_path}/second")) == bag(lines)
+
+
+def test_a_second_run_leaves_no_file_of_the_first_unless_it_fails(spark, tmp_path):
+    root = str(tmp_path)
+    tables = company(routine.stored_tables(spark, root), [(1, "A")], [(2, "Ann", "Lee", 1)])
+    stored_files = data_files(tables.root)
+
+    def outputs_after_a_run(department_name):
+        write_sql_backup(tables, COMPANY, f"{root}/sql")
+        routine.load_report_backup(spark, {}, root, department_name)
+        return data_files(root) - data_files(tables.root)
+
+    first = outputs_after_a_run("A")
+    with pytest.raises(Exception, match="made-up failure"):
+        failing = spark.range(1).selectExpr("id", "string(raise_error('made-up failure')) section")
+        write_report(failing, f"{root}/report")
+    assert Dataset.open(spark, f"{root}/report")[REPORT].count() == 2
+
+    assert first.isdisjoint(outputs_after_a_run("B")) and stored_files <= data_files(root)
+    assert spark.read.parquet(f"{root}/report/report", recursiveFileLookup=True).count() == 1
+
+
+@pytest.mark.parametrize("as_sql", [False, True])
+def test_offers_can_be_merged_again_after_a_restore(spark, dataset, tmp_path, as_sql):
+    offers = frame(spark, "salary_inserts", [(1, 0, None, 2, "9"), (2, 0, None, 2, "x")])
+    dataset, root = company(dataset, [], [(2, "Ann", "Lee", None)], [(2, 5)]), f"{tmp_path}/backup"
+    merged = merge_rows(dataset, SALARIES, offers)
+    if as_sql:
+        lines = read_parts(spark, write_sql_backup(dataset, COMPANY, root))
+        restored = restores.restore_dump(merged, COMPANY, lines)
+    else:
+        restored = restores.restore_backup(merged, Backup.write(dataset, COMPANY, root))
+    again = merge_rows(restored, SALARIES, offers)
+    assert [rows_of(state["salaries"]) for state in (restored, again)] == [[(2, 5)], [(2, 9)]]
+    assert again[quarantine_of(SALARIES)].count() == 1
 
 
 def test_scans_quarantine_the_rows_they_cannot_read(spark, dataset):

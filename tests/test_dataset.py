@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType
 
 from tablewarden import COMPANY, Dataset, Field, Schema, Table
 from tablewarden.company import EMPLOYEES, SALARIES
+from tablewarden.operators.deletes import Effect
 from tablewarden.runtime.scratch import new_folder, scratch_scope, shared_folder
 from tablewarden.runtime.threads import concurrently
 from tests.support import bag, rows_of
@@ -36,38 +37,61 @@ def test_a_writer_with_an_outdated_version_is_refused(dataset):
     assert dataset.newest().notes == {"winner": "first"}
 
 
-def test_a_rewrite_leaves_untouched_files_in_place(spark, tmp_path):
+def without(dataset, keys, defer=False):
+    return dataset.change().delete("numbers", Effect(removed=[keys]), defer)
+
+
+def test_deferred_deletes_leave_the_files_in_place_and_spare_later_rows(spark, tmp_path):
     dataset = Dataset.open(spark, str(tmp_path / "a root with 100% é+"))
     before = dataset.change().replace("numbers", spark.range(0, 40, 1, 4)).commit()
-    change = before.change().append("numbers", spark.range(40, 41, 1, 1))
-    change.rewrite("numbers", lambda rows: rows.where("id <> 15"), [spark.range(15, 16)])
-    after = change.commit()
-    assert bag(after["numbers"]) == bag((number,) for number in range(41) if number != 15)
-    assert len(set(before["numbers"].inputFiles()) & set(after["numbers"].inputFiles())) == 3
+    change = without(before, spark.range(0, 40, 5), defer=True)
+    after = change.append("numbers", spark.range(5, 6)).commit()
+    after = after.change().append("numbers", spark.range(35, 45, 5)).commit()
+    after = without(after, spark.range(39, 41), True).commit()
+    assert bag(after["numbers"]) == bag((n,) for n in range(39) if n % 5 or n in (5, 35))
+    assert set(before["numbers"].inputFiles()) < set(after["numbers"].inputFiles())
+
 
+def test_deferred_deletes_are_folded_in_once_they_are_many(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    change = Dataset.open(session, str(tmp_path)).change()
+    first = change.replace("numbers", session.range(10_000)).commit()
+    waiting = without(first, session.range(2000), True).commit()
+    assert waiting.obsolete_folders() == []
+    folded = without(waiting, session.range(2000, 4000), True).commit()
+    assert len(folded.paths("numbers")) == 1 and folded["numbers"].count() == 6000
+    assert set(folded.obsolete_folders()) == set(waiting.paths("numbers"))
 
-def test_folders_are_obsolete_once_none_of_their_files_is_in_use(spark, dataset):
-    first = dataset.change().replace("numbers", spark.range(0, 4, 1, 2)).commit()
-    partly = first.change().rewrite("numbers", lambda rows: rows, [spark.range(1)]).commit()
-    assert partly.obsolete_folders() == []
-    obsolete = partly.change().replace("numbers", spark.range(1)).commit().obsolete_folders()
-    assert len(obsolete) == 2 and set(first.paths("numbers")) < set(obsolete)
 
+def test_a_nulled_reference_is_safe_from_a_later_deferred_delete(spark, dataset):
+    change = dataset.change().replace("numbers", spark.range(2)).commit().change()
+    detached = change.delete("numbers", Effect(detached=[spark.range(1)]), defer=True).commit()
+    assert bag(without(detached, spark.range(1), True).commit()["numbers"]) == bag([(None,), (1,)])
 
-def test_a_linked_table_is_never_modified(spark, dataset, tmp_path):
+
+def test_a_linked_table_is_never_modified_or_removed(spark, dataset, tmp_path):
     source, rows = str(tmp_path / "source"), spark.range(0, 4, 1, 1)
     rows.write.parquet(source)
-    dataset = dataset.change().link("numbers", source, rows.schema).commit()
-    dataset = dataset.change().rewrite("numbers", lambda rows: rows.limit(0), [rows]).commit()
-    assert rows_of(dataset["numbers"]) == [] and spark.read.parquet(source).count() == 4
+    dataset = without(dataset.change().link("numbers", source, rows.schema).commit(), rows)
+    assert rows_of(dataset.supersede()["numbers"]) == [] and spark.read.parquet(source).count() == 4
 
 
-def test_a_rewrite_keeps_the_partition_values_of_a_linked_table(spark, dataset, tmp_path):
+@pytest.mark.parametrize("defer", [False, True])
+def test_a_delete_keeps_the_partition_values_of_a_linked_table(spark, dataset, tmp_path, defer):
     source, rows = str(tmp_path / "source"), spark.range(4).selectExpr("id", "id % 2 AS side")
     rows.write.parquet(source, partitionBy="side")
-    change = dataset.change().link("numbers", source, rows.schema).commit().change()
-    change.rewrite("numbers", lambda rows: rows.where("id > 0"), [spark.range(1)])
-    assert bag(change.commit()["numbers"]) == bag([(1, 1), (2, 0), (3, 1)])
+    linked = dataset.change().link("numbers", source, rows.schema).commit()
+    remaining = without(linked, spark.range(1), defer).commit()["numbers"]
+    assert bag(remaining) == bag([(1, 1), (2, 0), (3, 1)])
+
+
+def test_an_output_that_something_else_wrote_is_only_reported(spark, dataset, caplog):
+    earlier = dataset.change().replace("numbers", spark.range(3)).commit()
+    replaced = earlier.change().replace("numbers", spark.range(1)).supersede()
+    assert earlier["numbers"].count() == 3
+    assert replaced.obsolete_folders() == earlier.paths("numbers")
+    assert earlier.paths("numbers")[0] in caplog.text
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):

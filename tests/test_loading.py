@@ -102,9 +102,10 @@ def test_small_changes_to_tables_that_are_too_large_to_broadcast(spark, tmp_path
 
     appended = appends.append_rows(before, SALARIES, offered)
     assert reasons(appended, SALARIES) == {0: ["missing_parent"], 2: ["stored_key"]}
-    merged = merges.merge_rows(appended, SALARIES, offered)["salaries"]
+    merge = merges.prepare_merge(appended, SALARIES, offered, defer=True)
+    merged = merge.change.commit()["salaries"]
     assert bag(merged.where("salary <> 1")) == bag([(0, 8), (1, 9)]) and merged.count() == 100_000
-    assert len(set(before["salaries"].inputFiles()) & set(merged.inputFiles())) == 3
+    assert set(before["salaries"].inputFiles()) < set(merged.inputFiles())
 
 
 def test_an_overflowing_query_result_appends_nothing(spark, dataset):
@@ -124,10 +125,11 @@ def test_the_routine_finishes_an_interrupted_load_and_then_reads_no_source(spark
         routine.load_report_backup(spark, sources, str(tmp_path), "A")
     remaining = {"salaries": frame(spark, "salaries", [(4, Decimal(10))])}
     first = routine.load_report_backup(spark, remaining, str(tmp_path), "A")
+    assert first.report.count() == 3
     again = routine.load_report_backup(spark, {}, str(tmp_path), "unknown")
 
     assert again.dataset.version == first.dataset.version
-    assert first.report.count() == 3 and again.report.count() == 2
+    assert again.report.count() == 2
     assert bag(again.backup.rows("employees")) == bag(sources["employees"])
     assert again.backup.schema == COMPANY and again.backup.files.last_id(EMPLOYEES) == 9
     assert bag(again.dataset[loading.LOAD_VIOLATIONS].select("table_name", "problem")) == {
@@ -168,3 +170,61 @@ def test_failures_are_explained_for_exactly_the_statements_that_failed(spark, aw
     lines = {row[:2]: row[2] for row in read_input(awkward_dir, "script_lines")}
     for script_id, *_, line_no, value in failures:
         assert (value if value is not None else "NULL") in lines[script_id, line_no]
+
+
+def test_a_failure_has_its_count_and_its_first_line(spark, dataset):
+    rows = ["('a', 'b', NULL),", "('c', NULL, 9),", "(oops),", "('d', NULL, 3),", "('e', 'f', 4);"]
+    lines = numbered(["INSERT INTO employees x", *rows], 1)[::-1]
+    dataset = branches.load_scripts(dataset, COMPANY, frame(spark, "script_lines", lines))
+    assert bag(branches.failure_summary(dataset).drop("script_id", "table_name")) == bag(
+        [
+            ("last_name", "null_value", 2, 3, None),
+            ("department_id", "missing_parent", 3, 3, "9"),
+            (None, "malformed_row", 1, 4, "(oops),"),
+        ]
+    )
+
+
+def test_a_typed_load_quarantines_what_does_not_fit(spark, dataset):
+    offers = [(1, 0, None, 1, "5.555"), (2, 0, None, 2, "five"), (3, 0, None, 3, "1e8")]
+    dataset = loading.load_table(dataset, SALARIES, frame(spark, "salary_inserts", offers))
+    assert rows_of(dataset["salaries"]) == [(1, Decimal("5.56"))]
+    assert bag(dataset[quarantine_of(SALARIES)].drop("violations")) == bag(offers[1:])
+    assert reasons(dataset, SALARIES) == {2: ["not_a_number"], 3: ["out_of_range"]}
+
+
+def test_rejected_department_batches_are_logged_with_their_violations(spark, dataset):
+    offers = [(1, 1, "B"), (2, 1, None), (3, 2, "A"), (4, 3, "B"), (5, 4, "C"), (6, 4, "B")]
+    offered = frame(spark, "department_inserts", offers)
+    dataset = appends.append_batches(company(dataset, [(1, "A")]), DEPARTMENTS, offered)
+    assert bag(dataset[appends.batch_log_of(DEPARTMENTS)]) == bag(
+        [(1, 2, "bad_value"), (2, 1, "repeated_key"), (3, 1, "accepted"), (4, 2, "taken")]
+    )
+    violations = dataset[appends.violation_log_of(DEPARTMENTS)].select("row_id", "problem")
+    assert bag(violations) == bag([(2, "null_value"), (3, "stored_key")])
+
+
+def test_numbered_rows_and_their_counter_are_one_commit(spark, dataset):
+    table, rows = loads.NUMBERED_OFFERS, frame(spark, "row_id bigint, batch_id bigint", [(7, 1)])
+    for _ in range(2):
+        appends.append_numbered(dataset.newest(), table, rows, ["row_id"])
+    final = dataset.newest()
+    assert (final.version, final.last_id(table)) == (2, 2)
+    assert bag(final[table.name]) == bag([(7, 1, 1), (7, 1, 2)])
+
+
+@pytest.mark.parametrize("store", [loading.insert_select, loading.load_table])
+def test_an_append_continues_after_ids_that_were_stored_directly(spark, dataset, store):
+    dataset = company(dataset, [], STAFF).change().set_last_id(EMPLOYEES, 3).commit()
+    dataset = store(dataset, EMPLOYEES, frame(spark, "employees", [(4, "Own", "Id", None)]))
+    hire = frame(spark, "employee_inserts", [(1, 1, "New", "Hire", None)])
+    hired = appends.append_rows(dataset, EMPLOYEES, hire)["employees"].where("first_name = 'New'")
+    assert rows_of(hired) == [(5, "New", "Hire", None)]
+
+
+def test_the_routine_checks_again_after_a_change(spark, tmp_path):
+    company(routine.stored_tables(spark, str(tmp_path)), [], STAFF)
+    first = routine.load_report_backup(spark, {}, str(tmp_path), "A").dataset
+    loading.insert_select(first, EMPLOYEES, frame(spark, "employees", STAFF[:1]))
+    second = routine.load_report_backup(spark, {}, str(tmp_path), "A").dataset
+    assert [run[loading.LOAD_VIOLATIONS].count() for run in (first, second)] == [0, 2]

@@ -18,7 +18,7 @@ from tablewarden.queries.workspace import working_copy
 from tablewarden.sources.folder import InputFolder
 from tablewarden.streaming import changes, control, requests
 from tests import models
-from tests.support import bag, read_input, rows_of, run_sql
+from tests.support import bag, physical_plan, read_input, rows_of, run_sql
 
 
 @pytest.fixture
@@ -61,6 +61,10 @@ def hourly_outcomes(deliveries):
     return bag((*key, count) for key, count in counts.items())
 
 
+def assert_no_table_was_rewritten(before, after):
+    assert all(set(before.paths(name)) <= set(after.paths(name)) for name in COMPANY.names)
+
+
 def assert_valid_rows_got_the_next_ids(folder, stored_rows):
     departments = {None, *(row[0] for row in read_input(folder, "departments"))}
     valid = [
@@ -84,17 +88,27 @@ def test_streaming_queries_match_their_models(spark, request, fixture):
     assert_valid_rows_got_the_next_ids(folder, stored_rows)
 
 
-@pytest.mark.parametrize(
-    ("answer", "answered"), [(requests.answer_requests, list), (requests.answer_requests_once, set)]
-)
-def test_no_response_is_lost_or_repeated(spark, deliver, awkward_dir, tmp_path, answer, answered):
+def test_every_delivery_is_answered_across_a_restart(spark, deliver, awkward_dir, tmp_path):
     output, checkpoint = str(tmp_path / "responses"), str(tmp_path / "checkpoint")
-    deliver("calc_requests", lambda stream: answer(stream, output, checkpoint), checkpoint)
-    expected = responses(answered(read_input(awkward_dir, "calc_requests")))
+    deliver("calc_requests", lambda s: requests.answer_requests(s, output, checkpoint), checkpoint)
+    expected = responses(read_input(awkward_dir, "calc_requests"))
     assert bag(spark.read.parquet(output).drop("response")) == expected
+
+
+def test_no_request_is_answered_twice_across_a_restart(spark, deliver, dataset, awkward_dir):
+    deliver("calc_requests", lambda s: requests.answer_requests_once(dataset, s), dataset.root)
+    expected = responses(set(read_input(awkward_dir, "calc_requests")))
+    assert bag(dataset.newest()[requests.RESPONSES].drop("response")) == expected
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_redeliveries_merge_before_the_shuffle_without_python_or_bodies(spark, sample_dir):
+    plan = physical_plan(requests.first_responses(InputFolder(spark, sample_dir)["calc_requests"]))
+    after_the_merge, merge, _ = plan.partition("partial_first")
+    assert merge and "Exchange" in after_the_merge and "body" not in after_the_merge
+    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+
+
 def test_late_rows_count_in_their_own_hour_in_any_time_zone(spark, deliver, dataset, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
@@ -130,6 +144,7 @@ def test_merged_salaries_do_not_depend_on_the_order_of_arrival(deliver, stored,
     _, ranges = run_sql(awkward_dir, streams.RANGES_AFTER_MERGE_SQL)
     assert bag(final["salaries"]) == bag(row[:2] for row in salaries)
     assert bag(final[changes.SALARY_RANGES].drop("department_id")) == bag(ranges)
+    assert_no_table_was_rewritten(stored, final)
 
 
 def test_deletes_do_not_depend_on_the_order_of_arrival(deliver, stored, awkward_dir):
@@ -137,6 +152,7 @@ def test_deletes_do_not_depend_on_the_order_of_arrival(deliver, stored, awkward_
     final = stored.newest()
     _, expected = run_sql(awkward_dir, streams.STAFF_AFTER_DELETES_SQL)
     assert bag(final["employees"].join(final["salaries"], "employee_id", "left")) == bag(expected)
+    assert_no_table_was_rewritten(stored, final)
 
 
 def test_a_stop_request_lets_the_current_batch_finish(spark, dataset, awkward_dir):
