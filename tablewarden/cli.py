@@ -11,14 +11,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.company import COMPANY
-from tablewarden.plans import restores, routine
+from tablewarden.company import COMPANY, SALARIES
+from tablewarden.plans import hosts, restores, routine
+from tablewarden.plans.appends import append_batches
+from tablewarden.plans.imports import import_table
 from tablewarden.plans.loading import record_violations
+from tablewarden.plans.merges import merge_rows
+from tablewarden.plans.staff import apply_delete_requests
 from tablewarden.runtime.session import build_session
 from tablewarden.sources.backups import Backup
 from tablewarden.sources.dataset import Dataset
 from tablewarden.sources.folder import InputFolder
-from tablewarden.sources.lines import read_parts
+from tablewarden.sources.lines import read_lines, read_parts
 from tablewarden.sources.scripts import read_scripts
 from tablewarden.sources.sql_dump import write_sql_backup
 from tablewarden.streaming import control, requests
@@ -27,13 +31,20 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _QUERY_MODULES = (
     *("reports", "checks", "loads", "deletes", "scripts"),
-    *("dumps", "backups", "calculator", "hosts", "streams"),
+    *("dumps", "backups", "calculator", "hosts", "streams", "upkeep"),
 )
 
 _HELP = {
     "--source": "folder of input tables, each called <name>.parquet",
     "--root": "folder under which the job keeps its tables and other output",
     "--department": "name of the department whose members the report lists",
+    "--table": f"one of {', '.join(COMPANY.names)}",
+    "--rows": "Parquet file or folder with the offered rows or requests",
+    "--files": "file, folder or pattern of insert scripts and dumps",
+    "--backup": "folder of a text backup",
+    "--run-id": "name of this run; repeating it edits only the files that it hasn't seen",
+    "--address": "address of the name server",
+    "--name": "host name to map to that address",
 }
 
 
@@ -55,26 +66,72 @@ def _branches(spark: SparkSession, options: argparse.Namespace) -> None:
         lines = read_scripts(spark, options.scripts)
     else:
         lines = InputFolder(spark, options.source)["script_lines"]
-    run = routine.branch_load_report_backup(lines, options.root, options.department)
+    run = routine.branch_load_report_backup(lines, options.root, options.department, options.repair)
     run.report.groupBy("section").count().show()
 
 
+def _append(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append batches to a stored table, each whole or not at all, and log the rejected ones."""
+    dataset, table = routine.stored_tables(spark, options.root), COMPANY[options.table]
+    _print_sizes(append_batches(dataset, table, spark.read.parquet(options.rows)))
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give each employee their newest offered salary, and set unusable offers aside."""
+    dataset = routine.stored_tables(spark, options.root)
+    _print_sizes(merge_rows(dataset, SALARIES, spark.read.parquet(options.rows)))
+
+
+def _delete(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Delete the requested departments and employees, keeping every reference valid."""
+    dataset = routine.stored_tables(spark, options.root)
+    _print_sizes(apply_delete_requests(dataset, spark.read.parquet(options.rows)))
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append one table's rows from SQL files, unchecked, matching columns by each header."""
+    dataset, table = routine.stored_tables(spark, options.root), COMPANY[options.table]
+    _print_sizes(import_table(dataset, table, read_lines(spark, options.files)))
+
+
+def _set_up_hosts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Map a name, set the name server, move a port and reword pages, once per file and run id."""
+    dataset = routine.stored_tables(spark, options.root)
+    if options.source:
+        dataset = hosts.add_files(dataset, InputFolder(spark, options.source)[hosts.HOST_FILES])
+    rewrites = [hosts.port_move(*ports) for ports in options.move_port]
+    rewrites += [hosts.page_rewording(*texts) for texts in options.reword]
+    dataset = hosts.set_up_hosts(dataset, options.run_id, options.address, options.name, rewrites)
+    hosts.edited_files(dataset, options.run_id).groupBy("changed").count().show()
+
+
+def _list_obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders under a root that no current table, report or backup uses."""
+    for part in ("tables", "report", "backup", "sql"):
+        for folder in Dataset.open(spark, f"{options.root}/{part}").obsolete_folders():
+            print(folder)
+
+
 def _export_sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the loaded company tables as one SQL script, and print the folder of its parts."""
-    dataset = Dataset.open(spark, f"{options.root}/tables")
+    dataset = routine.stored_tables(spark, options.root)
     print(write_sql_backup(dataset, COMPANY, f"{options.root}/sql"))
 
 
 def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Restore the company tables from a text backup or from an SQL dump, and check them."""
-    dataset = Dataset.open(spark, f"{options.root}/tables")
+    dataset = routine.stored_tables(spark, options.root)
     if options.backup:
         dataset = restores.restore_backup(dataset, Backup.open(spark, options.backup))
     else:
         dataset = restores.restore_dump(dataset, COMPANY, read_parts(spark, options.dump))
-    dataset = record_violations(dataset, COMPANY)
-    for name in dataset:
-        print(f"{name}: {dataset[name].count()} rows")
+    _print_sizes(record_violations(dataset, COMPANY))
+
+
+def _restore_branches(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Restore and check every branch from the backups that the branches command wrote."""
+    dataset = routine.stored_tables(spark, options.root)
+    _print_sizes(restores.restore_branch_backups(dataset, COMPANY, options.backup))
 
 
 def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -83,9 +140,8 @@ def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
     for number in (signal.SIGTERM, signal.SIGINT):
         signal.signal(number, lambda *_: stop.set())
     stream = InputFolder(spark, options.source).stream("calc_requests")
-    output, checkpoint = f"{options.root}/responses", f"{options.root}/checkpoint"
-    query = requests.answer_requests_once(stream, output, checkpoint, options.interval)
-    control.run_until(query, stop)
+    dataset = routine.stored_tables(spark, options.root)
+    control.run_until(requests.answer_requests_once(dataset, stream, options.interval), stop)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,6 +153,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _print_sizes(dataset: Dataset) -> None:
+    for name in dataset:
+        print(f"{name}: {dataset[name].count()} rows")
+
+
 def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     modules = [importlib.import_module(f"tablewarden.queries.{name}") for name in _QUERY_MODULES]
     return {
@@ -125,11 +186,24 @@ def _parser() -> argparse.ArgumentParser:
     origin = branches.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help=_HELP["--source"])
     origin.add_argument("--scripts", help="folder or pattern of script files, one per branch")
+    branches.add_argument("--repair", action="store_true", help="mend rejected salaries")
 
+    add("append", _append, "--root", "--table", "--rows")
+    add("merge", _merge, "--root", "--rows")
+    add("delete", _delete, "--root", "--rows")
+    add("import", _import, "--root", "--table", "--files")
     add("export-sql", _export_sql, "--root")
+    add("restore-branches", _restore_branches, "--root", "--backup")
+    add("list-obsolete", _list_obsolete, "--root")
+
+    set_up = add("set-up-hosts", _set_up_hosts, "--root", "--run-id", "--address", "--name")
+    set_up.add_argument("--source", help="folder whose new host_files are stored first")
+    pairs = {"nargs": 2, "action": "append", "default": [], "metavar": ("OLD", "NEW")}
+    set_up.add_argument("--move-port", type=int, help="move the sites to another port", **pairs)
+    set_up.add_argument("--reword", help="replace a phrase in the pages", **pairs)
 
     origin = add("restore", _restore, "--root").add_mutually_exclusive_group(required=True)
-    origin.add_argument("--backup", help="folder of a text backup")
+    origin.add_argument("--backup", help=_HELP["--backup"])
     origin.add_argument("--dump", help="an SQL dump: one file, or a folder of its parts")
 
     answer = add("answer", _answer, "--source", "--root")

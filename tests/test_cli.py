@@ -1,8 +1,10 @@
 from tablewarden import COMPANY, Dataset
 from tablewarden.cli import main
 from tablewarden.plans.reports import REPORT
+from tablewarden.plans.routine import stored_tables
+from tablewarden.queries.hosts import FILES_AFTER_SETUP_SQL
 from tablewarden.sources.sql_dump import read_branch_backups
-from tests.support import bag, read_input, rows_of
+from tests.support import bag, company, frame, read_input, rows_of, run_sql
 
 SCRIPT = """\
 INSERT INTO departments (department_name) VALUES
@@ -37,6 +39,40 @@ def test_branches_load_from_script_files(spark, tmp_path):
     ]
     assert {row[0] for row in rows_of(read_branch_backups(spark, f"{root}/backup"))} == {*branches}
 
+    main(["restore-branches", "--backup", f"{root}/backup", "--root", f"{tmp_path}/copy"])
+    restored, loaded = (stored_tables(spark, at)["employees"] for at in (f"{tmp_path}/copy", root))
+    assert bag(restored) == bag(loaded)
+
+
+def test_separate_commands_keep_one_root(spark, tmp_path, capsys):
+    root = str(tmp_path / "root")
+    company(stored_tables(spark, root), [(1, "Sales")])
+    (tmp_path / "own.sql").write_text("INSERT INTO employees VALUES (7, 'Ann', 'Lee', 1);")
+    main(["import", "--root", root, "--table", "employees", "--files", f"{tmp_path}/own.sql"])
+    changes = [
+        (["append", "--table", "employees"], "employee_inserts", (1, 1, "Bo", "Kim", 1)),
+        (["merge"], "salary_inserts", (1, 1, None, 8, "12")),
+        (["delete"], "delete_requests", (1, None, 1, 7)),
+    ]
+    for command, name, row in changes:
+        frame(spark, name, [row]).write.parquet(f"{tmp_path}/{name}")
+        main([*command, "--root", root, "--rows", f"{tmp_path}/{name}"])
+    final = stored_tables(spark, root)
+    assert [rows_of(final[n]) for n in COMPANY.names] == [[], [(8, "Bo", "Kim", None)], [(8, 12)]]
+
+    capsys.readouterr()
+    main(["list-obsolete", "--root", root])
+    assert capsys.readouterr().out.split() == final.obsolete_folders() != []
+
+
+def test_hosts_are_set_up_once_per_run_id(spark, sample_dir, tmp_path):
+    command = ["set-up-hosts", "--source", sample_dir, "--root", str(tmp_path), "--run-id", "one"]
+    command += ["--address", "8.8.8.8", "--name", "edge-dns", "--move-port", "80", "8080"]
+    for _ in range(2):
+        main([*command, "--reword", "Welcome to the server!", "This site is ready"])
+    _, expected = run_sql(sample_dir, FILES_AFTER_SETUP_SQL)
+    assert bag(stored_tables(spark, str(tmp_path))["host_files"]) == bag(r[:4] for r in expected)
+
 
 def test_a_query_can_be_run_by_name(spark, sample_dir, tmp_path):
     output = str(tmp_path / "count")

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden import COMPANY, Dataset
+from tablewarden.cli import main
 from tablewarden.company import DEPARTMENTS, EMPLOYEES, SALARIES
 from tablewarden.operators.joins import join_existing
 from tablewarden.plans import appends, reports, staff
 from tablewarden.plans.deletes import delete_where
 from tablewarden.plans.loading import insert_select, stored_violations
+from tablewarden.plans.repairs import dropped_from
+from tablewarden.plans.routine import stored_tables
 from tests.support import bag, company, frame, rows_of
 
 # Department, head count, lowest salary and highest salary.
@@ -114,3 +117,24 @@ def test_deleting_employees_takes_their_salaries_along(repaired, tmp_path):
     after = delete_where(branch_of(repaired, tmp_path), COMPANY, "employees", true_or_null)
     assert sizes(after) == [8, 48, 48]
     assert bag(reports.salary_ranges(after)) == bag(RANGES[1:])
+
+
+@pytest.mark.parametrize("runs", [[["--repair"]], [[], ["--repair"], ["--repair"]]])
+def test_the_branch_command_repairs_a_script_with_surplus_salaries(spark, tmp_path, runs):
+    salaries = [salary for _, salary in STAFF] + [150000] * 23
+    statements = {
+        "departments": [f"('{name}')" for name, *_ in SHAPE],
+        "employees": [f"('Given', 'Family', {department})" for department, _ in STAFF],
+        "salaries": [f"({key}, {salary})" for key, salary in enumerate(salaries, 1)],
+    }
+    script, root = tmp_path / "seed.sql", str(tmp_path / "root")
+    texts = [f"INSERT INTO {name} VALUES\n" + ",\n".join(rows) for name, rows in statements.items()]
+    script.write_text(";\n".join([*texts, ""]))
+    for flags in runs:
+        main(["branches", "--scripts", str(script), "--root", root, "--department", "IT", *flags])
+
+    dataset = stored_tables(spark, root)
+    assert sizes(dataset) == [8, 53, 53] and dataset.version == 2
+    assert bag(reports.salary_ranges(dataset)) == bag(RANGES)
+    dropped = dataset[dropped_from(SALARIES)].select("employee_id", "salary")
+    assert bag(dropped) == bag((key, "150000") for key in range(54, 77))
