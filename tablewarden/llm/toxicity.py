@@ -1,6 +1,6 @@
 """A toxicity classifier that is trained not to hold the mention of a group against a text.
 
-It is a sparse logistic regression on which words and word stems a text has, so one insult weighs
+It is a sparse logistic regression on the words and word stems of a text, where an insult weighs
 the same in a line and in a book. Each labelled sentence that names a group is paired with a copy
 that names another, and the squared difference of their logits is added to the loss:
 counterfactual logit pairing (Garg et al., 2019).
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,7 +28,6 @@ from tablewarden.llm.batches import (
     flat_values,
     list_array,
     map_batches,
-    run_starts,
 )
 from tablewarden.llm.corpus import stored, utf8
 from tablewarden.llm.words import Words
@@ -47,8 +47,11 @@ IDENTITY_TERMS = tuple(
 
 THRESHOLD = 0.5
 
-# A word's features are itself and its first four and five letters.
-_STEM_LETTERS = (None, 4, 5)
+# A word's features are itself and its beginnings of these lengths.
+_STEM_LETTERS = (3, 4, 5, 6, 7)
+
+# A feature counts up to so many times in one text.
+_SATURATION = 3
 
 # The G statistic that chance exceeds once in a thousand features.
 _SIGNIFICANT = 10.83
@@ -68,10 +71,10 @@ class Training:
 
     max_examples: int = 30_000
     max_features: int = 2_048
-    sparsity: float = 0.3
+    sparsity: float = 0.1
     counterfactual_weight: float = 1.0
     identity_terms: Sequence[str] = IDENTITY_TERMS
-    steps: int = 400
+    steps: int = 1_000
 
 
 @dataclass(frozen=True)
@@ -110,11 +113,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     present = chunked_udf(docs.sparkSession, partial(_present, features=features), "array<int>")
     rows = examples.groupBy(present("text").alias("present"), "toxic").count()
     swap = partial(_swap_identities, features=features, terms=tuple(training.identity_terms))
-    swaps = map_batches(examples.select("text"), swap, "before array<int>, after array<int>")
-    changes = swaps.groupBy(
-        F.array_except("before", "after").alias("lost"),
-        F.array_except("after", "before").alias("gained"),
-    ).count()
+    swaps = map_batches(examples.select("text"), swap, "lost array<int>, gained array<int>")
+    changes = swaps.groupBy("lost", "gained").count()
     weights, bias = _solve(rows.toArrow(), changes.toArrow(), len(features), training)
     return ToxicityModel(features[weights != 0], weights[weights != 0], bias)
 
@@ -128,7 +128,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features whose presence depends most on the label, by the G-test, as sorted hashes."""
+    """The features that point most to a toxic label, by the G-test, as sorted hashes."""
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     counts = map_batches(examples, _count_features, "feature long, texts long, toxic long")
     counts = counts.groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("texts", "toxic")))
@@ -142,18 +142,25 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         + log_likelihood(toxic - F.col("toxic"), total - F.col("texts"))
         - log_likelihood(F.lit(toxic), F.lit(total))
     )
-    telling = counts.where((F.col("texts") > 1) & (statistic >= _SIGNIFICANT))
+    leans_toxic = F.col("toxic") * total > F.col("texts") * toxic
+    telling = counts.where((F.col("texts") > 1) & leans_toxic & (statistic >= _SIGNIFICANT))
     best = telling.orderBy(statistic.desc(), "feature").limit(limit).select("feature")
     return np.sort(best.toArrow()["feature"].to_numpy())
 
 
+def _features_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, the numbers of the words that have one, and its hashes."""
+    yield np.arange(len(words.starts)), words.hashes()
+    yield from map(words.stems, _STEM_LETTERS)
+
+
 def _count_features(batches: Batches) -> Batches:
     for batch in chunks(batches, 2**21):
         words = Words(batch["text"])
-        hashes = np.concatenate([words.hashes(letters) for letters in _STEM_LETTERS])
+        places, hashes = map(np.concatenate, zip(*_features_of(words)))
         features, numbers = np.unique(hashes, return_inverse=True)
-        texts = np.tile(words.text_of(np.arange(len(words.starts))), len(_STEM_LETTERS))
-        numbers, texts = np.divmod(_distinct(numbers * len(batch) + texts), len(batch))
+        texts = words.text_of(places)
+        numbers, texts = np.divmod(_at_most(1, numbers * len(batch) + texts), len(batch))
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)[texts]
         yield pa.record_batch(
             {
@@ -165,18 +172,17 @@ def _count_features(batches: Batches) -> Batches:
 
 
 def _present(texts: pa.Array, features: np.ndarray) -> pa.Array:
-    """For each text, the ascending positions in ``features`` of those that it has."""
+    """For each text, the positions in ``features`` of those that it has, as often as they count."""
     words, width = Words(texts), len(features) + 1
     screen = np.zeros(_SCREEN_SIZE, bool)
     screen[features & _SCREEN_SIZE - 1] = True
     cells = []
-    for letters in _STEM_LETTERS:
-        hashes = words.hashes(letters)
+    for places, hashes in _features_of(words):
         maybe = np.flatnonzero(screen[hashes & _SCREEN_SIZE - 1])
         numbers = np.minimum(np.searchsorted(features, hashes[maybe]), len(features) - 1)
         found = features[numbers] == hashes[maybe]
-        cells.append(words.text_of(maybe[found]) * width + numbers[found])
-    rows, numbers = np.divmod(_distinct(np.concatenate(cells)), width)
+        cells.append(words.text_of(places[maybe[found]]) * width + numbers[found])
+    rows, numbers = np.divmod(_at_most(_SATURATION, np.concatenate(cells)), width)
     return list_array(np.searchsorted(rows, np.arange(len(texts) + 1)), numbers.astype(np.int32))
 
 
@@ -195,12 +201,19 @@ def _swap_identities(batches: Batches, features: np.ndarray, terms: Sequence[str
         texts = pa.array([text.decode(errors="replace") for text in batch["text"].to_pylist()])
         texts = texts.filter(pc.match_substring_regex(texts, any_term, ignore_case=True))
         if pairs := [pair for text in texts.to_pylist() for pair in counterfactuals(text, terms)]:
-            sides = [_present(pa.array(side, pa.binary()), features) for side in zip(*pairs)]
-            yield pa.record_batch(sides, names=["before", "after"])
+            sides = (_present(pa.array(side, pa.binary()), features) for side in zip(*pairs))
+            before, after = (list(map(Counter, side.to_pylist())) for side in sides)
+            lost, gained = _excess(before, after), _excess(after, before)
+            yield pa.record_batch({"lost": lost, "gained": gained})
+
+
+def _excess(bags: Sequence[Counter], others: Sequence[Counter]) -> pa.Array:
+    excess = [list((bag - other).elements()) for bag, other in zip(bags, others)]
+    return pa.array(excess, pa.list_(pa.int32()))
 
 
 class _Incidence:
-    """A sparse matrix of ones, from a list of column numbers for each row."""
+    """A sparse matrix of counts, from a list of column numbers for each row."""
 
     def __init__(self, lists: pa.Array | pa.ChunkedArray, width: int) -> None:
         self.lengths = pc.list_value_length(lists).to_numpy()
@@ -235,7 +248,8 @@ def _solve(
         slopes += lost.transposed_times(gaps) - gained.transposed_times(gaps)
         return np.append(slopes, errors.sum() + _sigmoid(point[-1]))
 
-    bends, pair_bends = repeats * (present.lengths + 1) / 4, pairing * (lost.lengths + gained.lengths)
+    bends = repeats * (present.lengths + 1) / 4
+    pair_bends = pairing * (lost.lengths + gained.lengths)
     curvature = present.transposed_times(bends) + lost.transposed_times(pair_bends)
     curvature = 1 + np.append(curvature + gained.transposed_times(pair_bends), bends.sum())
     floor = np.append(np.zeros(width), -np.inf)
@@ -250,6 +264,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
+def _at_most(times: int, values: np.ndarray) -> np.ndarray:
+    """The values in order, none of them more than so many ``times``."""
     values = np.sort(values)
-    return values[run_starts(values)]
+    return np.concatenate((values[:times], values[times:][values[times:] != values[:-times]]))

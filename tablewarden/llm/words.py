@@ -45,10 +45,14 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.text_starts)
         self._letters = RollingHash(folded)
 
-    def hashes(self, letters: int | None = None) -> np.ndarray:
-        """A hash of each word, or of at most its first ``letters``."""
-        ends = self.ends if letters is None else np.minimum(self.ends, self.starts + letters)
-        return self._letters.of(self.starts, ends)
+    def hashes(self) -> np.ndarray:
+        return self._letters.of(self.starts, self.ends)
+
+    def stems(self, letters: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words with more than so many ``letters``, by number, and the hashes of those."""
+        longer = np.flatnonzero(self.ends - self.starts > letters)
+        starts = self.starts[longer]
+        return longer, self._letters.of(starts, starts + letters)
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The text that each of these words, given by number, stands in."""
