@@ -31,12 +31,17 @@ CUES = ("licen", "copyright", "rights", "permi", "distribut", "redistribut", "wa
 
 _WORD = re.compile(r"[^\W_]+")
 
-# A template wins if it saves this share of what it would save on a copy of itself.
-_WINNING_REDUCTION = 0.4
+# A template wins if it saves this share of what it would save on a copy of itself, give or take
+# the few bytes by which entropy coding varies.
+_WINNING_REDUCTION = 0.25
+_NOISE_BYTES = 10
 
 # Blocks reach this many words beyond what an unchanged template would need.
 _SLACK_WORDS = 8
 
+# Zstandard looks for no match in the last eight bytes of a dictionary or an input.
+_PADDING = bytes(range(8))
+
 _FINDING_TYPES = {
     "license": ("string", pa.string()),
     "form": ("string", pa.string()),
@@ -93,7 +98,7 @@ class Scanner:
     """Finds licenses in one text at a time."""
 
     def __init__(self, templates: Sequence[Template], min_similarity: float) -> None:
-        self._plain = _compressor(None)
+        self._plain = _compressor(_PADDING)
         self._templates = [_Prepared(template, self._plain) for template in templates]
         self._min_similarity = min_similarity
         self._longest = round(max(len(each.words) for each in self._templates) / min_similarity)
@@ -134,14 +139,14 @@ class Scanner:
         """The best confirmed of the templates that compress ``block`` well."""
         if not _cue_places(block):
             return None
-        data = _spelled(block)
+        data = _spelled(block) + _PADDING
         plain = len(self._plain.compress(data))
         ranked = [(each.reduction(data, plain), each) for each in self._templates]
         ranked.sort(key=lambda entry: -entry[0])
         findings = (
             template.compare(block, rank, reduction)
             for rank, (reduction, template) in enumerate(ranked, 1)
-            if reduction >= _WINNING_REDUCTION and template.essentials_in(data)
+            if reduction >= template.winning_reduction and template.essentials_in(data)
         )
         confirmed = [f for f in findings if f and f.similarity >= self._min_similarity]
         return max(confirmed, key=lambda finding: finding.evidence, default=None)
@@ -153,9 +158,10 @@ class _Prepared:
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor) -> None:
         self.template, self.words = template, _words(template.text)
         self._essentials = [_spelled(_words(phrase)) for phrase in template.essential]
-        data = _spelled(self.words)
+        data = _spelled(self.words) + _PADDING
         self._compressor = _compressor(data)
         self._full_saving = max(len(plain.compress(data)) - len(self._compressor.compress(data)), 1)
+        self.winning_reduction = _WINNING_REDUCTION - _NOISE_BYTES / self._full_saving
         cues = _cue_places(self.words)
         half_gaps = [(later - earlier) // 2 for earlier, later in zip(cues, cues[1:])]
         self.reach = max(cues[0], len(self.words) - 1 - cues[-1], *half_gaps)
@@ -198,9 +204,19 @@ def _densest(matches: Sequence[tuple[int, int, int]]) -> Sequence[tuple[int, int
     return matches[best]
 
 
-def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
-    raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=6, dict_data=raw)
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    """Fixed settings, since those of a level vary with the dictionary and would blur the saving."""
+    settings = zstandard.ZstdCompressionParameters(
+        window_log=17,
+        hash_log=12,
+        chain_log=12,
+        search_log=5,
+        min_match=6,
+        strategy=zstandard.STRATEGY_BTLAZY2,
+    )
+    raw = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+    raw.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
 
 def _words(text: str) -> tuple[str, ...]:
