@@ -34,7 +34,9 @@ MIN_REVISIT_BYTES = 1000
 _SUFFIX = ".warc.zst"
 _PAGE_ID = "X-Page-ID"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 2**22
 
 _RECORD_TYPES = {

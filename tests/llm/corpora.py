@@ -15,7 +15,8 @@ CLASHING = """
 
 def prose(seed, words):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    lengths = (chance.randint(1, 4) for _ in range(words))
+    return " ".join("".join(chance.choices(_SYLLABLES, k=length)) for length in lengths)
 
 
 def odd_rows():

@@ -1,5 +1,6 @@
 """Plain, slow versions of the operators, for several test modules to compare with."""
 
+import math
 from itertools import groupby
 
 import numpy as np
@@ -22,7 +23,7 @@ def plain_simhash(text):
 
 def plain_repeats(rows, length):
     """Each row's id, size, removed ranges and kept bytes, from a table of all windows."""
-    rows = [(doc, float("inf") if doc is None else doc, (text or "").encode()) for doc, text in rows]
+    rows = [(doc, math.inf if doc is None else doc, (text or "").encode()) for doc, text in rows]
     first = {}
     for doc_id, order, data in sorted(rows, key=lambda row: row[1]):
         removed = bytearray(len(data))

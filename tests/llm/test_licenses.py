@@ -48,7 +48,8 @@ def test_a_notice_needs_its_essential_words(text, expected):
 
 
 def test_every_license_of_a_long_file_is_found_once():
-    parts = [("BSD-3-Clause", "text"), ("MIT", "text"), ("BSD-2-Clause", "text"), ("ISC", "tag")] * 6
+    parts = [("BSD-3-Clause", "text"), ("MIT", "text"), ("BSD-2-Clause", "text"), ("ISC", "tag")]
+    parts *= 6
     assert licenses_in("\n\n".join(TEXTS[part] for part in parts)) == [name for name, _ in parts]
 
 

@@ -42,7 +42,8 @@ def texts(sample_dir):
 def empty_corpus_dir(sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
     for name in ("documents", "labels", "benchmark", "pages"):
-        pq.write_table(pq.read_table(f"{sample_dir}/{name}.parquet")[:0], folder / f"{name}.parquet")
+        no_rows = pq.read_table(f"{sample_dir}/{name}.parquet")[:0]
+        pq.write_table(no_rows, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -25,8 +25,8 @@ def test_shards_are_even_though_one_row_repeats_a_third_of_the_time(spark):
     shards = sharded(spark, rows, 7)
     sizes = [sum(len(text.encode()) + 16 for text in texts) for texts in shards]
     assert sizes == pytest.approx([sum(sizes) / 7] * 7, rel=0.04)
-    parted = {text for text, places in bag((t,) for s in shards for t in set(s)).items() if places > 1}
-    assert parted <= {(prose("hot", 30),), ("",)}
+    places = Counter(text for texts in shards for text in set(texts))
+    assert {text for text in places if places[text] > 1} <= {prose("hot", 30), ""}
 
 
 def test_a_huge_document_leaves_no_shard_between_empty(spark):
