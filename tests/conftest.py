@@ -1,16 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from tablewarden import Dataset, build_session
 from tests import awkward
-
-
-def sample_tables(scale):
-    if not os.environ.get("TEST_DATA_DIR"):
-        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+from tests.support import sample_tables
 
 
 @pytest.fixture(scope="session")

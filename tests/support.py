@@ -1,5 +1,6 @@
 """Small helpers that the tests share."""
 
+import os
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
@@ -7,12 +8,19 @@ from urllib.parse import urlparse
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from tablewarden import COMPANY
 from tablewarden.operators.relational import inline_values
 from tablewarden.sources.folder import INPUT_SCHEMAS
 
 
+def sample_tables(scale):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 def frame(spark, schema, rows):
     """A DataFrame of ``rows``, with the schema of the named input table or the given DDL."""
     schema = INPUT_SCHEMAS.get(schema, schema)
