@@ -1,6 +1,6 @@
 """A toxicity classifier that is trained not to hold the mention of a group against a text.
 
-It is a sparse logistic regression on the words and word stems of a text, where an insult weighs
+It is a logistic regression on the words and word stems of a text, where an insult weighs
 the same in a line and in a book. Each labelled sentence that names a group is paired with a copy
 that names another, and the squared difference of their logits is added to the loss:
 counterfactual logit pairing (Garg et al., 2019).
@@ -53,8 +53,8 @@ _STEM_LETTERS = (3, 4, 5, 6, 7)
 # A feature counts up to so many times in one text.
 _SATURATION = 3
 
-# The G statistic that chance exceeds once in a thousand features.
-_SIGNIFICANT = 10.83
+# The G statistic that chance exceeds once in a hundred features.
+_SIGNIFICANT = 6.63
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _SCREEN_SIZE = 2**18
@@ -66,15 +66,16 @@ class Training:
 
     At most ``max_examples`` labelled documents are learned from, chosen by a hash of their ids.
     Spark reads them whole and picks the ``max_features`` that say most about the label; only
-    the numbers of those features reach the solver.
+    the numbers of those features reach the solver. A squared weight costs ``shrinkage`` over its
+    feature's G statistic, so features that may be there by chance stay small.
     """
 
     max_examples: int = 30_000
     max_features: int = 2_048
-    sparsity: float = 0.1
+    shrinkage: float = 3.0
     counterfactual_weight: float = 1.0
     identity_terms: Sequence[str] = IDENTITY_TERMS
-    steps: int = 1_000
+    steps: int = 600
 
 
 @dataclass(frozen=True)
@@ -109,13 +110,13 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     several texts is learned from the first in byte order. Without labels nothing scores as toxic.
     """
     examples = stored(_examples(docs, labels, training.max_examples))
-    features = _telling_features(examples, training.max_features)
+    features, evidence = _telling_features(examples, training.max_features)
     present = chunked_udf(docs.sparkSession, partial(_present, features=features), "array<int>")
     rows = examples.groupBy(present("text").alias("present"), "toxic").count()
     swap = partial(_swap_identities, features=features, terms=tuple(training.identity_terms))
     swaps = map_batches(examples.select("text"), swap, "lost array<int>, gained array<int>")
     changes = swaps.groupBy("lost", "gained").count()
-    weights, bias = _solve(rows.toArrow(), changes.toArrow(), len(features), training)
+    weights, bias = _solve(rows.toArrow(), changes.toArrow(), evidence, training)
     return ToxicityModel(features[weights != 0], weights[weights != 0], bias)
 
 
@@ -127,8 +128,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).drop("doc_id")
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features that point most to a toxic label, by the G-test, as sorted hashes."""
+def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features that point most to a toxic label, and G for each."""
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     counts = map_batches(examples, _count_features, "feature long, texts long, toxic long")
     counts = counts.groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("texts", "toxic")))
@@ -144,8 +145,9 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     )
     leans_toxic = F.col("toxic") * total > F.col("texts") * toxic
     telling = counts.where((F.col("texts") > 1) & leans_toxic & (statistic >= _SIGNIFICANT))
-    best = telling.orderBy(statistic.desc(), "feature").limit(limit).select("feature")
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    best = telling.select("feature", statistic.alias("g")).orderBy(F.desc("g"), "feature")
+    best = best.limit(limit).toArrow().sort_by("feature")
+    return best["feature"].to_numpy(), best["g"].to_numpy()
 
 
 def _features_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -228,14 +230,15 @@ class _Incidence:
 
 
 def _solve(
-    rows: pa.Table, changes: pa.Table, width: int, training: Training
+    rows: pa.Table, changes: pa.Table, evidence: np.ndarray, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Minimize log loss, L1 norm and logit differences by accelerated proximal gradient steps.
+    """Minimize log loss, weights and logit differences by accelerated projected gradient steps.
 
     The bias is the last parameter. Each parameter's step is the inverse of a bound on the
     curvature along it. Weights can't be negative, so padding an insult with harmless words
     never hides it. One imagined empty, clean text keeps the bias defined without labels.
     """
+    width, ridge = len(evidence), training.shrinkage / evidence
     present, repeats = _Incidence(rows["present"], width), rows["count"].to_numpy()
     toxic = rows["toxic"].to_numpy()
     lost, gained = _Incidence(changes["lost"], width), _Incidence(changes["gained"], width)
@@ -244,13 +247,13 @@ def _solve(
     def gradient(point: np.ndarray) -> np.ndarray:
         errors = repeats * (_sigmoid(present.times(point) + point[-1]) - toxic)
         gaps = pairing * (lost.times(point) - gained.times(point))
-        slopes = present.transposed_times(errors) + training.sparsity
+        slopes = present.transposed_times(errors) + ridge * point[:-1]
         slopes += lost.transposed_times(gaps) - gained.transposed_times(gaps)
         return np.append(slopes, errors.sum() + _sigmoid(point[-1]))
 
     bends = repeats * (present.lengths + 1) / 4
     pair_bends = pairing * (lost.lengths + gained.lengths)
-    curvature = present.transposed_times(bends) + lost.transposed_times(pair_bends)
+    curvature = ridge + present.transposed_times(bends) + lost.transposed_times(pair_bends)
     curvature = 1 + np.append(curvature + gained.transposed_times(pair_bends), bends.sum())
     floor = np.append(np.zeros(width), -np.inf)
     point = ahead = np.zeros(width + 1)

@@ -1,6 +1,7 @@
 import hashlib
 import struct
 import zlib
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,8 +9,10 @@ import pytest
 import corpus_pipeline
 from tablewarden.llm import queries
 from tablewarden.llm.corpus import stored
+from tablewarden.llm.toxicity import train
+from tablewarden.sources.folder import InputFolder
 from tests.llm.models import plain_repeats, plain_simhash
-from tests.support import bag, read_input, rows_of, run_sql
+from tests.support import bag, read_input, rows_of, run_sql, sample_tables
 
 QUERIES = [
     queries.simhash_groups,
@@ -74,11 +77,24 @@ def test_language_models_leave_out_one_fold(spark, sample_dir, texts):
     )
 
 
-def test_the_classifier_is_accurate_on_held_out_labels(spark, larger_sample_dir):
-    toxic = dict(row[::2] for row in read_input(larger_sample_dir, "labels"))
-    scores = rows_of(queries.toxicity_scores(spark, larger_sample_dir))
+def test_the_classifier_is_accurate_on_held_out_labels(spark):
+    folder = sample_tables("sf0.1")
+    toxic = dict(row[::2] for row in read_input(folder, "labels"))
+    scores = rows_of(queries.toxicity_scores(spark, folder))
     assert all(held == (fold(doc_id, 5) == 0) for doc_id, held, _, _ in scores)
     outcomes = bag((toxic[doc], guess) for doc, held, _, guess in scores if held and doc in toxic)
+    assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]
+    assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0])
+
+
+def test_the_classifier_learns_from_a_few_hundred_labels(spark, larger_sample_dir):
+    """One fold of this sample has as few as six toxic documents, so all five are pooled."""
+    inputs, outcomes = InputFolder(spark, larger_sample_dir), Counter()
+    labels = inputs["labels"].selectExpr("*", "crc32(binary(string(doc_id))) % 5 AS fold")
+    for number in range(5):
+        model = train(inputs["documents"], labels.where(labels.fold != number))
+        scored = model.score(inputs["documents"]).join(labels.where(f"fold = {number}"), "doc_id")
+        outcomes += bag(scored.selectExpr("toxic", "int(score >= 0.5)"))
     assert outcomes[0, 1] <= 0.03 * outcomes[0, 0] and outcomes[1, 1] >= 3 * outcomes[1, 0]
 
 
