@@ -28,34 +28,36 @@ class Runs(NamedTuple):
     windows: np.ndarray
 
 
-def anchor_places(length: int) -> int:
-    """At how many places of a window its anchor can start."""
-    return (length - _gram_bytes(length) + 1) // 2
+def most_places(length: int) -> int:
+    """The places for an anchor that give the fewest anchors; its grams then have 7 or 8 bytes."""
+    return max((length - 6) // 2, 1)
 
 
-def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
-    """All windows of the texts that lie between ``offsets`` in ``data``, in runs."""
+def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, places: int) -> Runs:
+    """All windows of the texts that lie between ``offsets`` in ``data``, in runs.
+
+    An anchor can start at the first ``places`` of its window. With one, it is the whole window.
+    """
     step, text_ends = _BYTES_PER_PASS - length + 1, np.unique(offsets)
     passes = [Runs(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
     for first in range(0, len(data) - length + 1, step):
         part = data[first : first + _BYTES_PER_PASS]
         low, high = np.searchsorted(text_ends, [first + 1, first + len(part)])
-        runs = _runs_of_pass(part, text_ends[low:high] - first, length)
+        runs = _runs_of_pass(part, text_ends[low:high] - first, length, places)
         passes.append(runs._replace(starts=runs.starts + first))
     return Runs(*map(np.concatenate, zip(*passes)))
 
 
-def _runs_of_pass(data: np.ndarray, text_ends: np.ndarray, length: int) -> Runs:
+def _runs_of_pass(data: np.ndarray, text_ends: np.ndarray, length: int, places: int) -> Runs:
     words = words_at_every_byte(data)
-    anchors = _anchor_positions(words, length)
+    anchors = _anchor_positions(words, length, places)
     crossing = np.maximum(text_ends - length + 1, 0)
     anchors[expand_ranges(crossing, np.minimum(text_ends, len(anchors)) - crossing)] = _NO_ANCHOR
 
     starts = run_starts(anchors)
     inside = anchors[starts] != _NO_ANCHOR
     hashes = np.zeros(len(starts), np.uint64)
-    anchor_bytes = length - anchor_places(length) + 1
-    hashes[inside] = _hash_strings(words, anchors[starts[inside]], anchor_bytes) | 1
+    hashes[inside] = _hash_strings(words, anchors[starts[inside]], length - places + 1) | 1
 
     # Periodic text repeats an anchor at place after place, which becomes a single run here.
     kept = run_starts(hashes)
@@ -63,10 +65,10 @@ def _runs_of_pass(data: np.ndarray, text_ends: np.ndarray, length: int) -> Runs:
     return Runs(*(array[inside[kept]] for array in (hashes[kept], starts[kept], windows)))
 
 
-def _anchor_positions(words: np.ndarray, length: int) -> np.ndarray:
-    """Where the anchor of each window starts."""
-    gram_bytes, places = _gram_bytes(length), anchor_places(length)
-    grams = words[: len(words) - gram_bytes + 1] << np.uint64(64 - 8 * gram_bytes)
+def _anchor_positions(words: np.ndarray, length: int, places: int) -> np.ndarray:
+    """Where the anchor of each window starts. A window has twice as many grams as ``places``."""
+    gram_bytes = length - 2 * places + 1
+    grams = words[: len(words) - gram_bytes + 1] << np.uint64(8 * max(8 - gram_bytes, 0))
     positions = np.arange(len(grams), dtype=np.uint32)
     order = (grams * np.uint64(0x9E3779B97F4A7C15) >> 48).astype(np.uint32)
     smallest, covered = order << 16 | positions, 1
@@ -83,8 +85,3 @@ def _hash_strings(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarra
         unwanted_bits = 8 * max(skip + 8 - size, 0)
         hashes = scrambled(hashes ^ words[starts + skip] << np.uint64(unwanted_bits))
     return hashes
-
-
-def _gram_bytes(length: int) -> int:
-    """The longest gram within a machine word of which a window has an even number."""
-    return min(length - 1, 7 + length % 2)

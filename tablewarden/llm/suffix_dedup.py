@@ -10,12 +10,14 @@ array of the whole corpus would not fit one machine, so the work is cut without
 3. Each shard of pieces is suffix-sorted, and interval expansion on its Burrows-Wheeler transform
    gives the groups of suffixes that share ``min_length`` bytes, and so their first documents.
 4. An anchor with very many copies is salted over several shards. The windows that come first in
-   their own shard then meet in one aggregate.
+   their own shard go through all this again, each as its own anchor, with far fewer copies.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm.anchors import MAX_LENGTH, anchor_places, anchor_runs
+from tablewarden.llm.anchors import MAX_LENGTH, anchor_runs, most_places
 from tablewarden.llm.batches import (
     binary_array,
     expand_ranges,
@@ -39,6 +41,7 @@ from tablewarden.llm.batches import (
 from tablewarden.llm.bwt import common_prefixes, sort_suffixes
 from tablewarden.llm.corpus import parts_needed, stored, utf8
 from tablewarden.operators.joins import lookup_join
+from tablewarden.operators.relational import union_all, with_costly_column
 
 MIN_LENGTH = 50
 BLOCK_BYTES = 16 * 2**20
@@ -53,6 +56,14 @@ _DOCUMENT = ["doc", "text_hash"]
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
+class _Layout(NamedTuple):
+    """The bytes of a window, the places for its anchor, and the number of blocks in one pass."""
+
+    length: int
+    places: int
+    blocks: int
+
+
 def find_repeats(
     docs: DataFrame,
     min_length: int = MIN_LENGTH,
@@ -81,8 +92,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     rows = _with_repeats(docs, min_length, BLOCK_BYTES, COPIES_PER_SHARD)
     untouched = F.col("spans").isNull()
     rest = F.arrow_udf(_cut_text, "string")(F.when(~untouched, utf8("row.text")), "spans")
-    # Marking the call keeps Spark from repeating it for the filter below.
-    rows = rows.select("row", "spans", F.explode(F.array(rest)).alias("rest"))
+    rows = with_costly_column(rows, "rest", rest)
     text = F.when(untouched, F.col("row.text")).otherwise(F.col("rest"))
     rows = rows.where(untouched | (F.col("rest") != ""))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
@@ -97,42 +107,47 @@ def _with_repeats(docs: DataFrame, length: int, block_bytes: int, copies: int) -
     """Each whole ``row`` with the ``spans`` of its repeats, which may overlap; null if none."""
     if not 2 <= length <= MAX_LENGTH:
         raise ValueError(f"the minimum length must be from 2 to {MAX_LENGTH}")
-    prepare_workers(docs.sparkSession)
-    pieces = _candidate_pieces(docs, length, block_bytes, copies)
-    verdicts = pieces.groupBy("shard").applyInArrow(
-        lambda shard: _judge_shard(shard, length),
-        "doc long, text_hash long, start long, end long, undecided binary",
-    )
-    verdicts = stored(verdicts)
-    decided = F.col("undecided").isNull()
-    spans = verdicts.where(decided).drop("undecided")
-    spans = spans.unionByName(_repeats_across_shards(verdicts.where(~decided), length))
-    spans = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spark = docs.sparkSession
+    prepare_workers(spark)
+    texts = docs.select(*_document_key(), utf8().alias("text")).where(F.length("text") >= length)
+    texts = texts.withColumn("start", F.lit(0).cast("long"))
+    found, before, places = [], math.inf, most_places(length)
+    while (size := texts.agg(F.sum(F.length("text"))).first()[0] or 0) or not found:
+        # Copies under one id outlast every pass. Once little else is left, salting has to stop.
+        per_shard = copies if size < before / 2 else math.inf
+        anchor_bytes = size * most_places(length) // places
+        blocks = max(spark.sparkContext.defaultParallelism, parts_needed(anchor_bytes, block_bytes))
+        verdicts = stored(_judge(texts, _Layout(length, places, blocks), per_shard))
+        found.append(verdicts.where(F.isnull("text")))
+        texts = verdicts.where(F.isnotnull("text")).drop("end")
+        before, places = size if places == 1 else math.inf, 1
+
+    spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    repeats = stored(union_all(found).groupBy(*_DOCUMENT).agg(spans))
     rows = docs.select(*_document_key(), F.struct("*").alias("row"))
-    return lookup_join(rows, stored(spans), _DOCUMENT, "left")
+    return lookup_join(rows, repeats, _DOCUMENT, "left")
 
 
-def _candidate_pieces(docs: DataFrame, length: int, block_bytes: int, copies: int) -> DataFrame:
-    """The stretches of text whose windows may be repeats, each with the shard that decides."""
-    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    blocks = max(cores, parts_needed(total_bytes, block_bytes))
-    texts = docs.select(*_document_key(), utf8().alias("text")).where(F.length("text") >= length)
-    by_block = texts.withColumn("block", F.pmod(F.xxhash64(*_DOCUMENT), F.lit(blocks)))
-    by_block = by_block.groupBy("block")
-
-    reports = by_block.applyInArrow(
-        lambda block: _report_anchors(_Block(block, length, blocks)),
+def _judge(texts: DataFrame, layout: _Layout, copies_per_shard: float) -> DataFrame:
+    """One pass: the spans of ``texts`` that are repeats, and with their ``text`` the undecided."""
+    block = F.pmod(F.xxhash64(*_DOCUMENT, "start"), F.lit(layout.blocks))
+    blocks = texts.withColumn("block", block).groupBy("block")
+    reports = blocks.applyInArrow(
+        lambda rows: _report_anchors(_Block(rows, layout)),
         "bucket long, block long, keys array<int>, owners array<int>, copies array<int>",
     )
     repeated = reports.groupBy("bucket").applyInArrow(
-        lambda bucket: _find_repeated_anchors(bucket, copies),
+        lambda bucket: _find_repeated_anchors(bucket, copies_per_shard),
         "block long, anchors array<long>, owners array<int>, salts array<int>",
     )
-    return by_block.cogroup(repeated.groupBy("block")).applyInArrow(
-        lambda block, answers: _cut_pieces(_Block(block, length, blocks), answers),
+    pieces = blocks.cogroup(repeated.groupBy("block")).applyInArrow(
+        lambda rows, answers: _cut_pieces(_Block(rows, layout), answers),
         "shard long, doc long, text_hash long, start long, salted boolean, text binary",
     )
+    return pieces.groupBy("shard").applyInArrow(
+        lambda shard: _judge_shard(shard, layout.length),
+        "doc long, text_hash long, start long, end long, text binary",
+    )
 
 
 class _Block:
@@ -142,13 +157,14 @@ class _Block:
     windows only become candidates in vain.
     """
 
-    def __init__(self, rows: pa.Table, length: int, buckets: int) -> None:
+    def __init__(self, rows: pa.Table, layout: _Layout) -> None:
+        length, self.places, buckets = layout
         self.rows, self.length, self.shards = rows, length, buckets * _SHARDS_PER_BLOCK
         self.data, offsets = flat_bytes(rows["text"].combine_chunks())
-        hashes, self.starts, self.windows = anchor_runs(self.data, offsets, length)
+        hashes, self.starts, self.windows = anchor_runs(self.data, offsets, length, self.places)
         self.anchors = ((hashes >> 33) % buckets << 32 | hashes >> 1 & 0xFFFFFFFF).view(np.int64)
         self.row = np.repeat(np.arange(len(rows)), np.diff(np.searchsorted(self.starts, offsets)))
-        self.start_in_text = self.starts - offsets[self.row]
+        self.start_in_text = self.starts + (rows["start"].to_numpy() - offsets[:-1])[self.row]
         seeds = scrambled(rows["doc"].to_numpy()).view(np.int64) ^ rows["text_hash"].to_numpy()
         stretches = seeds[self.row] + self.start_in_text // _STRETCH_BYTES
         self.stretches = scrambled(stretches).astype(np.int32)
@@ -159,7 +175,7 @@ def _report_anchors(block: _Block) -> pa.Table:
     order = np.argsort(block.anchors)
     firsts = run_starts(block.anchors[order])
     anchors = block.anchors[order[firsts]]
-    copies = -(-block.windows[order] // anchor_places(block.length))
+    copies = -(-block.windows[order] // block.places)
     bucket_starts = run_starts(anchors >> 32)
     by_bucket = partial(list_array, np.append(bucket_starts, len(anchors)))
     return pa.table(
@@ -245,8 +261,8 @@ def _judge_shard(pieces: pa.Table, length: int) -> pa.Table:
         table = pieces.select(_DOCUMENT).take(rows)
         table = table.append_column("start", [starts + shift]).append_column("end", [ends + shift])
         if undecided:
-            return table.append_column("undecided", _slices(text.astype(np.uint8), starts, ends))
-        return table.append_column("undecided", pa.nulls(len(rows), pa.binary()))
+            return table.append_column("text", _slices(text.astype(np.uint8), starts, ends))
+        return table.append_column("text", pa.nulls(len(rows), pa.binary()))
 
     def spans_of_windows(rows: np.ndarray, windows: np.ndarray, undecided: bool) -> pa.Table:
         starts, ends = true_runs(windows)
@@ -276,20 +292,6 @@ def _first_documents(text: np.ndarray, docs: np.ndarray, length: int) -> np.ndar
     return first
 
 
-def _repeats_across_shards(undecided: DataFrame, length: int) -> DataFrame:
-    """Among the windows that came first in a salted shard, those that another had earlier."""
-    skip = F.explode(F.sequence(F.lit(0), F.length("undecided") - length)).alias("skip")
-    windows = undecided.select("*", skip).select(
-        *_DOCUMENT,
-        (F.col("start") + F.col("skip")).alias("start"),
-        F.substring("undecided", F.col("skip") + 1, length).alias("window"),
-    )
-    extremes = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    shared = stored(extremes.where(F.col("first") < F.col("last")).drop("last"))
-    repeats = windows.join(shared, "window").where(F.col("first") < F.col("doc"))
-    return repeats.select(*_DOCUMENT, "start", (F.col("start") + length).alias("end"))
-
-
 def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     view = memoryview(data)
     joined = b"".join([view[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
