@@ -2,18 +2,20 @@
 
 A window over a whole script or dump would put all its lines in one task. Here each group is
 cut into *stretches* of neighbouring positions. Every stretch is reduced to a single summary
-row, and a window over those tells each stretch the state in which it starts. From there on,
+row, and ``carry_forward`` tells each stretch the state in which it starts. From there on,
 stretches are independent of each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tablewarden.runtime.scratch import materialize
 from tablewarden.runtime.sizing import is_small, measured
 
 _STRETCH = "_stretch"
@@ -29,6 +31,7 @@ class Ordering:
     group: Sequence[str]
     position: str
     stretch_bits: int = 12
+    summaries_per_task: int = 1_000_000
 
     @property
     def stretch_key(self) -> list[str]:
@@ -42,21 +45,51 @@ class Ordering:
         """The summaries of a group, in order."""
         return Window.partitionBy(*self.group).orderBy(_STRETCH)
 
-    def earlier_stretches(self) -> WindowSpec:
-        """The summaries of a group that come before the current one."""
-        return self.stretches().rowsBetween(Window.unboundedPreceding, -1)
+
+def carry_forward(
+    summaries: DataFrame,
+    ordering: Ordering,
+    name: str,
+    value: Column,
+    aggregate: Callable[[Column], Column] = F.max,
+) -> DataFrame:
+    """Add ``name``: the maximum or the sum of ``value`` over the group's earlier stretches.
+
+    Widely spaced positions make a stretch of every row. So where the summaries are too many for
+    one task, they are sorted into ranges by count, and each range starts with one more row that
+    stands for all the ranges before it.
+    """
+
+    def over_earlier(column: Column, within: Sequence[str], order: str) -> Column:
+        window = Window.partitionBy(*within).orderBy(order)
+        return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    ranges = 1
+    if not is_small(summaries):
+        summaries = materialize(summaries)
+        ranges = math.ceil(summaries.count() / ordering.summaries_per_task)
+    if ranges <= 1:
+        return summaries.withColumn(name, over_earlier(value, ordering.group, _STRETCH))
+
+    in_range, carried = [*ordering.group, "_range"], F.col("_carried")
+    ranged = summaries.repartitionByRange(ranges, *ordering.stretch_key)
+    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_carried": value}))
+    totals = ranged.groupBy(*in_range).agg(aggregate(carried).alias("_carried"))
+    openers = totals.withColumn("_carried", over_earlier(carried, ordering.group, "_range"))
+    return (
+        ranged.unionByName(openers, allowMissingColumns=True)
+        .withColumn(name, over_earlier(carried, in_range, _STRETCH))
+        .where(F.isnotnull(_STRETCH))
+        .drop("_range", "_carried")
+    )
 
 
 def number_within(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
     """Add ``name``: 1, 2, ... through each group, in order."""
     rows = ordering.cut(rows)
-    rows_before = F.sum("count").over(ordering.earlier_stretches())
-    offsets = (
-        rows.groupBy(*ordering.stretch_key)
-        .count()
-        .select(*ordering.stretch_key, rows_before.alias("_offset"))
-        .where(F.isnotnull("_offset"))
-    )
+    sizes = rows.groupBy(*ordering.stretch_key).count()
+    offsets = carry_forward(sizes, ordering, "_offset", F.col("count"), F.sum)
+    offsets = offsets.drop("count").where(F.isnotnull("_offset"))
     stretch = Window.partitionBy(*ordering.stretch_key).orderBy(ordering.position)
     return (
         rows.withColumn(name, F.row_number().over(stretch))

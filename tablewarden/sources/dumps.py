@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions import copy_text
 from tablewarden.functions.coercion import ID_NOTATION
-from tablewarden.operators.ordered import Ordering, join_sections, stretch_marks, summarize
+from tablewarden.operators.ordered import (
+    Ordering,
+    carry_forward,
+    join_sections,
+    stretch_marks,
+    summarize,
+)
 from tablewarden.runtime.sizing import spread
 from tablewarden.schema import Table
 from tablewarden.sources.mixed_rows import with_values, without_parsed_lines
@@ -130,13 +136,14 @@ def _first_blocks(lines: DataFrame, ordering: Ordering, marks: DataFrame) -> Dat
     Only this one depends on earlier stretches. If the last mark above is a header, the stretch
     begins inside the block that was opened last. Otherwise its own first mark may open one.
     """
-    first, last, earlier = F.get("marks", 0), F.col("last"), ordering.earlier_stretches()
+    first, last = F.get("marks", 0), F.col("last")
     first_end = F.when(_is_header(first), F.get("marks", 1)).otherwise(first)
     summaries = summarize(
         lines, ordering, marks, first=first, stop=first_end["position"], last=F.array_max("marks")
     )
-    begins_inside = F.col("begins_inside")
+    begins_inside = _is_header(F.col("mark_above"))
     leaves_open = F.when(_is_header(last) & (F.isnotnull("stop") | ~begins_inside), last)
-    header = F.when(begins_inside, F.max(leaves_open).over(earlier)).otherwise(F.col("first"))
-    summaries = summaries.withColumn("begins_inside", _is_header(F.max(last).over(earlier)))
+    summaries = carry_forward(summaries, ordering, "mark_above", last)
+    summaries = carry_forward(summaries, ordering, "opened_last", leaves_open)
+    header = F.when(begins_inside, F.col("opened_last")).otherwise(F.col("first"))
     return summaries.withColumn("mark", header)

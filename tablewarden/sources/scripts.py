@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions import sql_values
-from tablewarden.operators.ordered import Ordering, join_sections, stretch_marks, summarize
+from tablewarden.operators.ordered import (
+    Ordering,
+    carry_forward,
+    join_sections,
+    stretch_marks,
+    summarize,
+)
 from tablewarden.runtime.sizing import spread
 from tablewarden.schema import Table
 from tablewarden.sources.lines import read_lines
@@ -59,7 +65,7 @@ def under_statements(
     summaries = summarize(
         lines, ordering, marks, stop=F.array_min("marks.position"), last=F.array_max("marks")
     )
-    entries = summaries.withColumn("mark", F.max("last").over(ordering.earlier_stretches()))
+    entries = carry_forward(summaries, ordering, "mark", F.col("last"))
     # A statement's first line also ends the section before it, but belongs to its own.
     is_own = ~is_statement | (F.col(ordering.position) == F.col("section_start"))
     return join_sections(rows, ordering, marks, entries).where(is_own)

@@ -13,7 +13,7 @@ from tablewarden.operators.serial import assign_serial
 from tablewarden.sources.dumps import locate_lines
 from tablewarden.sources.scripts import script_rows
 from tests import models
-from tests.support import bag, frame, rows_of
+from tests.support import bag, frame, physical_plan, rows_of
 
 TINY_STRETCHES = Ordering(("text_id",), "line_no", stretch_bits=2)
 
@@ -38,6 +38,20 @@ def test_blocks_are_found_across_stretches(spark):
     assert bag(locate_lines(as_frame(spark, texts), TINY_STRETCHES).drop("line")) == bag(expected)
 
 
+def test_a_text_with_widely_spaced_line_numbers_is_followed_through_ranges(large_scale_spark):
+    choices = ["COPY public.a (x) FROM stdin;", "COPY public.b (x) FROM stdin;", "\\.", "data"]
+    lines = random.Random(6).choices(choices, [1, 1, 1, 60], k=900)
+    texts = {1: [(number * 10**9, line) for number, line in enumerate(lines)], 2: [(5, "data")]}
+    rows = as_frame(large_scale_spark, texts)
+    ordering = Ordering(("text_id",), "line_no", summaries_per_task=70)
+    expected = [(text, *line) for text, lines in texts.items() for line in models.locate(lines)]
+    assert bag(locate_lines(rows, ordering).drop("line")) == bag(expected)
+
+    numbered = number_within(rows, ordering, "number")
+    assert "_range" in physical_plan(numbered)
+    assert numbered.where("number = line_no div 1000000000 + 1").count() == 901
+
+
 def test_statements_are_found_across_stretches(spark):
     texts = random_texts([*(f"INSERT INTO {name} x" for name in COMPANY.names), *["(1),"] * 20])
     expected = []
