@@ -16,6 +16,7 @@ array of the whole corpus would not fit one machine, so the work is cut without
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -107,27 +108,39 @@ def _with_repeats(docs: DataFrame, length: int, block_bytes: int, copies: int) -
     """Each whole ``row`` with the ``spans`` of its repeats, which may overlap; null if none."""
     if not 2 <= length <= MAX_LENGTH:
         raise ValueError(f"the minimum length must be from 2 to {MAX_LENGTH}")
-    spark = docs.sparkSession
-    prepare_workers(spark)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(*_document_key(), utf8().alias("text")).where(F.length("text") >= length)
     texts = texts.withColumn("start", F.lit(0).cast("long"))
-    found, before, places = [], math.inf, most_places(length)
-    while (size := texts.agg(F.sum(F.length("text"))).first()[0] or 0) or not found:
-        # Copies under one id outlast every pass. Once little else is left, salting has to stop.
-        per_shard = copies if size < before / 2 else math.inf
-        anchor_bytes = size * most_places(length) // places
-        blocks = max(spark.sparkContext.defaultParallelism, parts_needed(anchor_bytes, block_bytes))
-        verdicts = stored(_judge(texts, _Layout(length, places, blocks), per_shard))
-        found.append(verdicts.where(F.isnull("text")))
-        texts = verdicts.where(F.isnotnull("text")).drop("end")
-        before, places = size if places == 1 else math.inf, 1
-
+    verdicts = union_all(_passes(texts, length, block_bytes, copies)).where(F.isnull("text"))
     spans = F.collect_set(F.struct("start", "end")).alias("spans")
-    repeats = stored(union_all(found).groupBy(*_DOCUMENT).agg(spans))
+    repeats = stored(verdicts.groupBy(*_DOCUMENT).agg(spans))
     rows = docs.select(*_document_key(), F.struct("*").alias("row"))
     return lookup_join(rows, repeats, _DOCUMENT, "left")
 
 
+def _passes(texts: DataFrame, length: int, block_bytes: int, copies: int) -> Iterator[DataFrame]:
+    """The verdicts on all texts, then on whatever each pass leaves undecided."""
+
+    def size_of(rows: DataFrame) -> int:
+        return rows.agg(F.sum(F.length("text"))).first()[0] or 0
+
+    def layout(size: int, places: int) -> _Layout:
+        """Fewer places mean more anchors for the same text, and so more blocks."""
+        blocks = parts_needed(size * most_places(length) // places, block_bytes)
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        return _Layout(length, places, max(blocks, cores))
+
+    verdicts = stored(_judge(texts, layout(size_of(texts), most_places(length)), copies))
+    yield verdicts
+    size_before = math.inf
+    while size := size_of(verdicts):
+        # Copies under one id outlast every pass. Once little else is left, salting has to stop.
+        per_shard = copies if size < size_before / 2 else math.inf
+        undecided = verdicts.where(F.isnotnull("text")).drop("end")
+        verdicts, size_before = stored(_judge(undecided, layout(size, 1), per_shard)), size
+        yield verdicts
+
+
 def _judge(texts: DataFrame, layout: _Layout, copies_per_shard: float) -> DataFrame:
     """One pass: the spans of ``texts`` that are repeats, and with their ``text`` the undecided."""
     block = F.pmod(F.xxhash64(*_DOCUMENT, "start"), F.lit(layout.blocks))
