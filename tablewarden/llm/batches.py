@@ -42,12 +42,16 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 
 def chunked_udf(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    returns: str,
+    chunk_bytes: int = _CHUNK_BYTES,
 ) -> Callable[[Column], Column]:
     """A column function that applies ``function`` to one chunk of binary texts at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in _chunk_rows(texts)])
+        results = [function(texts[rows]) for rows in _chunk_rows(texts, chunk_bytes)]
+        return pa.concat_arrays(results)
 
     prepare_workers(spark)
     return F.arrow_udf(apply, returns)
@@ -60,7 +64,7 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = _CHUNK_BYTES) -> Batc
             yield batch[rows]
 
 
-def _chunk_rows(texts: pa.Array, limit: int = _CHUNK_BYTES) -> Iterator[slice]:
+def _chunk_rows(texts: pa.Array, limit: int) -> Iterator[slice]:
     ends = offsets_of(pc.binary_length(texts).to_numpy())
     first = 0
     while first < len(texts):

@@ -1,17 +1,13 @@
 """Byte-level BPE: token ids for whole texts, and the bytes that ids stand for.
 
 A text is split by a pattern, and each pre-token is merged on its own, lowest rank first and
-leftmost among equals. Pending merges wait in a ``RankQueue``, so a pre-token of n bytes takes
-about n steps rather than the n * n of rescanning it after every merge.
+leftmost among equals. The distinct pre-tokens of a batch of texts go through one rank queue.
 """
 
 from __future__ import annotations
 
 import base64
-import struct
-from collections.abc import Iterator
-from functools import cached_property
-from heapq import heappop, heappush
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +25,7 @@ from tablewarden.llm.batches import (
     prepare_workers,
 )
 from tablewarden.llm.corpus import utf8
+from tablewarden.llm.rank_queue import NONE, MergeTable, merge
 from tablewarden.runtime.sizing import spread
 
 # Contractions, then runs of letters, digits or punctuation with a leading space, then white space.
@@ -36,49 +33,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
-# A worker remembers the ids of so many pre-tokens, of up to so many characters.
-_REMEMBERED_PIECES = 2**19
-_REMEMBERED_LENGTH = 32
+# Every rank costs a step however few pairs have it, so chunks are larger than elsewhere.
+_CHUNK_BYTES = 2**24
 
-
-class RankQueue:
-    """Positions in buckets by merge rank, under three levels of bitmap that mark the full ones."""
-
-    def __init__(self, ranks: int) -> None:
-        self._buckets: list[list[int]] = [[] for _ in range(ranks)]
-        self._leaves = [0] * ((ranks >> 6) + 1)
-        self._branches = [0] * ((ranks >> 12) + 1)
-        self._root = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets[rank]
-        if not bucket:
-            self._leaves[rank >> 6] |= 1 << (rank & 63)
-            self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
-            self._root |= 1 << (rank >> 12)
-        heappush(bucket, position)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out the lowest rank and its leftmost position until none is left.
-
-        Entries may be pushed meanwhile. ``(word & -word).bit_length() - 1`` is find-first-set,
-        and ``word & word - 1`` clears that bit.
-        """
-        buckets, leaves, branches = self._buckets, self._leaves, self._branches
-        while root := self._root:
-            branch_at = (root & -root).bit_length() - 1
-            branch = branches[branch_at]
-            leaf_at = (branch_at << 6) + (branch & -branch).bit_length() - 1
-            leaf = leaves[leaf_at]
-            rank = (leaf_at << 6) + (leaf & -leaf).bit_length() - 1
-            position = heappop(buckets[rank])
-            if not buckets[rank]:
-                leaves[leaf_at] = leaf = leaf & leaf - 1
-                if not leaf:
-                    branches[branch_at] = branch = branch & branch - 1
-                    if not branch:
-                        self._root = root & root - 1
-            yield rank, position
+_PIECES = pa.list_(pa.string())
 
 
 class Vocabulary:
@@ -98,11 +56,12 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each binary text. Bytes that aren't UTF-8 count as U+FFFD."""
-        split, ids_of = regex.compile(self.pattern).findall, self._piece_ids.__getitem__
+        split = partial(regex.compile(self.pattern).findall, concurrent=False)
         decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        packed = [b"".join(map(ids_of, split(text))) for text in decoded]
-        offsets = offsets_of(np.array([len(ids) // 4 for ids in packed]))
-        return list_array(offsets, np.frombuffer(b"".join(packed), "<i4"))
+        pieces = pa.concat_arrays([pa.array([split(text)], _PIECES) for text in decoded])
+        distinct = pieces.flatten().dictionary_encode()
+        by_piece = self._piece_ids(distinct.dictionary.cast(pa.binary())).take(distinct.indices)
+        return list_array(by_piece.offsets.take(pieces.offsets), by_piece.values)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids, with none for a null list. Unknown ids are an error."""
@@ -113,49 +72,22 @@ class Vocabulary:
         lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
         return binary_array(token_offsets[offsets_of(lengths)], data)
 
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of one pre-token.
-
-        Its tokens form a linked list over their first bytes' positions. ``pending`` holds the
-        rank at which each token now merges with the next; a queue entry that differs is stale.
-        """
-        rank_of, queue, size = self.ranks.get, self._queue, len(piece)
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        following, preceding = list(range(1, size + 2)), list(range(-1, size))
-        pending = [rank_of(piece[at : at + 2]) for at in range(size - 1)] + [None]
-        for at, rank in enumerate(pending):
-            if rank is not None:
-                queue.push(rank, at)
-        for rank, at in queue.drain():
-            if pending[at] != rank:
-                continue
-            absorbed = following[at]
-            end = following[at] = following[absorbed]
-            preceding[end], pending[absorbed] = at, None
-            rank = pending[at] = rank_of(piece[at : following[end]]) if end < size else None
-            if rank is not None:
-                queue.push(rank, at)
-            if (before := preceding[at]) >= 0:
-                rank = pending[before] = rank_of(piece[before:end])
-                if rank is not None:
-                    queue.push(rank, before)
-        ids, at = [], 0
-        while at < size:
-            ids.append(rank_of(piece[at : following[at]]))
-            at = following[at]
-        return ids
+    def _piece_ids(self, pieces: pa.Array) -> pa.ListArray:
+        """A pre-token that is in the vocabulary is one token, even if no merges lead to it."""
+        data, offsets = flat_bytes(pieces)
+        ids = merge(self._merges, data, offsets)
+        whole = pc.index_in(pieces, self._tokens).fill_null(NONE).to_numpy()
+        ids[np.repeat(whole != NONE, np.diff(offsets))] = NONE
+        ids[offsets[:-1][whole != NONE]] = whole[whole != NONE]
+        starts = np.flatnonzero(ids != NONE)
+        return list_array(starts.searchsorted(offsets), ids[starts])
 
     def __reduce__(self) -> tuple:
         return Vocabulary, (self.ranks, self.pattern)
 
     @cached_property
-    def _queue(self) -> RankQueue:
-        return RankQueue(max(self.ranks.values()) + 1)
-
-    @cached_property
-    def _piece_ids(self) -> _PieceIds:
-        return _PieceIds(self)
+    def _merges(self) -> MergeTable:
+        return MergeTable(self.ranks)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -163,22 +95,6 @@ class Vocabulary:
         return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
 
-class _PieceIds(dict):
-    """The packed ids of pre-tokens, merged at first sight and remembered within a fixed bound."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._merge = vocabulary.merge
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._merge(piece.encode())
-        packed = struct.pack(f"<{len(ids)}i", *ids)
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            self[piece] = packed
-        return packed
-
-
 class Tokenizer:
     """A vocabulary of at most ``MAX_VOCABULARY_BYTES``, broadcast to encode and decode columns."""
 
@@ -186,18 +102,20 @@ class Tokenizer:
         if sum(len(token) + 8 for token in vocabulary.ranks) > MAX_VOCABULARY_BYTES:
             raise ValueError("the vocabulary is too large to broadcast")
         prepare_workers(spark)
-        self._shared = spark.sparkContext.broadcast(vocabulary)
+        self.vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Each document's ``doc_id`` and token ``ids``. There are no special tokens.
 
         A null or empty text has an empty list.
         """
-        shared = self._shared
-        ids = chunked_udf(docs.sparkSession, lambda texts: shared.value.encode(texts), "array<int>")
+        shared = self.vocabulary
+        ids = chunked_udf(
+            docs.sparkSession, lambda texts: shared.value.encode(texts), "array<int>", _CHUNK_BYTES
+        )
         return spread(docs.select("doc_id", "text")).select("doc_id", ids(utf8()).alias("ids"))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that a list of ids stands for; a whole text's ids give its UTF-8 back."""
-        shared = self._shared
+        shared = self.vocabulary
         return F.arrow_udf(lambda id_lists: shared.value.decode(id_lists), "binary")(ids)

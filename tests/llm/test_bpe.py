@@ -1,12 +1,14 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablewarden.llm.bpe import RankQueue, Tokenizer, Vocabulary
+from tablewarden.llm.bpe import Tokenizer, Vocabulary
+from tablewarden.llm.rank_queue import NONE, RankQueue
 from tests.llm.corpora import binary, documents, odd_rows, prose
 from tests.llm.models import library_encoder
 from tests.support import bag
@@ -15,11 +17,11 @@ SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 
 def test_the_queue_gives_the_lowest_rank_and_leftmost_position():
-    chance, queue = random.Random(1), RankQueue(300_000)
-    entries = [(chance.randrange(300_000) // 7 * 7, chance.randrange(9)) for _ in range(5000)]
-    for entry in entries:
-        queue.push(*entry)
-    assert list(queue.drain()) == sorted(entries)
+    chance, queue = random.Random(1), RankQueue()
+    entries = [(chance.randrange(300_000) // 70 * 70, chance.randrange(9)) for _ in range(5000)]
+    for some in (entries[:100], [(NONE, 0)], entries[100:]):
+        queue.push(*np.transpose(some))
+    assert [(rank, at) for rank, bucket in queue.drain() for at in bucket] == sorted(entries)
     assert not list(queue.drain())
 
 
