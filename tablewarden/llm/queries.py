@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.llm import stages, toxicity, warc
+from tablewarden.llm.bpe import Vocabulary
 from tablewarden.llm.context_tree import context_tree_scores
 from tablewarden.llm.corpus import held_out, stored, utf8
 from tablewarden.llm.decontamination import find_contamination
@@ -36,17 +38,26 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, and SHA-256 of its ids and of what they decode to."""
     tokenizer = stages.multilingual_tokenizer(spark)
-    return tokenizer.encode(InputFolder(spark, data_dir)["documents"]).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    vocabulary = tokenizer.vocabulary
+    # One function takes all digests, as Spark would repeat the encoding for each further one.
+    digests = F.arrow_udf(
+        lambda id_lists: _token_digests(id_lists, vocabulary.value),
+        "n_tokens long, ids_sha256 string, decoded_sha256 string",
     )
+    encoded = tokenizer.encode(InputFolder(spark, data_dir)["documents"])
+    return encoded.withColumn("digests", digests("ids")).select("doc_id", "digests.*")
+
 
+def _token_digests(id_lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    def sha256(values: Iterable) -> pa.Array:
+        return pa.array([hashlib.sha256(value).hexdigest() for value in values], pa.string())
 
-def _id_digests(id_lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+    digests = {
+        "n_tokens": id_lists.value_lengths().cast(pa.int64()),
+        "ids_sha256": sha256(ids.values.to_numpy().astype("<u4") for ids in id_lists),
+        "decoded_sha256": sha256(vocabulary.decode(id_lists).to_pylist()),
+    }
+    return pa.record_batch(digests).to_struct_array()
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

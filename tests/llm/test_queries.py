@@ -12,7 +12,7 @@ from tablewarden.llm.corpus import stored
 from tablewarden.llm.toxicity import train
 from tablewarden.sources.folder import InputFolder
 from tests.llm.models import plain_repeats, plain_simhash
-from tests.support import bag, read_input, rows_of, run_sql, sample_tables
+from tests.support import bag, physical_plan, read_input, rows_of, run_sql, sample_tables
 
 QUERIES = [
     queries.simhash_groups,
@@ -62,7 +62,10 @@ def test_fingerprints_are_unsigned_hex(spark, sample_dir, texts):
 
 def test_token_digests(spark, sample_dir, texts, expected_ids):
     encoded = [(doc_id, text, expected_ids(text)) for doc_id, text in texts.items()]
-    assert bag(queries.token_round_trip(spark, sample_dir)) == bag(
+    found = queries.token_round_trip(spark, sample_dir)
+    (python_step,) = (line for line in physical_plan(found).splitlines() if "EvalPython" in line)
+    assert python_step.count("text#") == 1
+    assert bag(found) == bag(
         (doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text.encode()))
         for doc_id, text, ids in encoded
     )
