@@ -21,6 +21,9 @@ _WORD = r"\S+|\A(?=\s*\z)"
 # many times its mean with a probability of 1e-13.
 _HOPELESS = 30.0
 
+# A sample is its number, followed by so many bits that name what it drew.
+_NAME_BITS = 48
+
 
 def fingerprints(
     docs: DataFrame, carry: Sequence[str] = ("doc_id",), samples: int = SAMPLES
@@ -29,8 +32,7 @@ def fingerprints(
 
     Null, empty and blank texts share one fingerprint. A text's words are counted and reduced in
     the task that reads it, and nothing is shuffled if ``docs`` is partitioned by ``carry`` columns.
-    Those are grouped by, so they should be short. Beyond some 90 samples Spark stops generating
-    code for the aggregate, which is slower.
+    Those are grouped by, so they should be short.
     """
     carried = [f"carried_{number}" for number in range(len(carry))]
     text = F.coalesce("text", F.lit(""))
@@ -38,13 +40,15 @@ def fingerprints(
     bags = docs.select(*carry, F.xxhash64(text), F.sort_array(F.transform(words, _hash)))
     terms = _weighted_terms(bags.toDF(*carried, "text_hash", "words"))
 
-    winners = [F.min(_log_draw(sample)).alias(f"draw_{sample}") for sample in range(samples)]
-    repeats = F.count_if(F.col("place") == 0).cast("int").alias("repeats")
-    drawn = terms.groupBy(*carried, "text_hash").agg(repeats, *winners)
+    repeats = F.count_if("is_first").cast("int").alias("repeats")
+    by_sample = _draws(terms, samples).groupBy(*carried, "text_hash", "sample")
+    winners = by_sample.agg(F.min("draw").alias("draw"), repeats)
     # A draw depends on the term and its quantized weight only, so its value names that pair.
-    fingerprint = F.array(*(F.xxhash64(f"draw_{sample}") for sample in range(samples)))
-    rows = drawn.select(*carried, F.explode(F.array_repeat(fingerprint, "repeats")))
-    return rows.toDF(*carry, "fingerprint")
+    name = F.shiftrightunsigned(F.xxhash64("draw"), 64 - _NAME_BITS)
+    numbered = F.shiftleft(F.col("sample").cast("long"), _NAME_BITS) + name
+    fingerprint = F.array_repeat(F.sort_array(F.collect_list(numbered)), F.max("repeats"))
+    prints = winners.groupBy(*carried, "text_hash").agg(fingerprint.alias("copies"))
+    return prints.select(*carried, F.explode("copies")).toDF(*carry, "fingerprint")
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -79,32 +83,37 @@ def _weighted_terms(bags: DataFrame) -> DataFrame:
     # The total is taken before the rows multiply, so that they don't carry the arrays along.
     bags = bags.select(*others, total.alias("total"), runs.alias("runs"))
     terms = bags.select(*others, "total", F.posexplode_outer("runs").alias("place", "run"))
-    weight = F.col("run.weight")
-    return terms.select(
-        *others,
-        "place",
-        "run.term",
-        F.log(weight).alias("log_weight"),
-        (_HOPELESS * weight / F.col("total")).alias("hopeless"),
-    )
+    is_first, hopeless = F.col("place") == 0, _HOPELESS / F.col("total")
+    return terms.select(*others, "run.*", is_first.alias("is_first"), hopeless.alias("hopeless"))
 
 
-def _log_draw(sample: int) -> Column:
-    """The logarithm of a term's draw for one sample; the lowest draw of a text wins.
+def _draws(terms: DataFrame, samples: int) -> DataFrame:
+    """Each term's ``draw`` for each ``sample`` that it may win; a text's first term draws in all.
 
     With r and c from Gamma(2, 1) and a uniform b, all seeded by the term and the sample, the
     weight is quantized to t = floor(log(weight) / r + b), and the draw is c / exp(r (t - b + 1)).
-    A gamma variate is minus the logarithm of a product of two uniform ones. Those products bound
-    the draw from below, which spares the logarithms where it is hopeless: it is then null.
+
+    A Gamma(2, 1) variate is a sum of two exponential ones, whose shares are uniform and independent
+    of the sum. So three uniform numbers u, v and w give all of that: c = -log(u) - log(v); minus
+    the logarithm of u's share in c is r (1 - b); and -log(w) is r b. The draw is then -log(u) for
+    a weight of 1, and never below (1 - u) w / weight, which spares most logarithms.
     """
-    first = F.xxhash64("term", F.lit(sample))
-    second = F.xxhash64(first)
-    for_r = _uniform(first, 0, 32) * _uniform(first, 32, 32)
-    for_c = _uniform(second, 0, 21) * _uniform(second, 21, 21)
-    r = F.when(for_r * (1.0 - for_c) < F.col("hopeless"), -F.log(for_r))
-    c, b = -F.log(for_c), _uniform(second, 42, 22)
-    t = F.floor(F.col("log_weight") / r + b)
-    return r * (b - t - 1.0) + F.log(c)
+    numbers = F.lit(list(range(samples)))
+    seeded = terms.withColumn("sample", F.explode(numbers))
+    bits, weight = F.xxhash64(F.col("term").bitwiseXOR(F.col("sample"))), F.col("weight")
+    below_one, w = _uniform(bits, 0, 40), _uniform(bits, 40, 24)
+    least_draw = below_one * F.when(weight == 1, 1.0).otherwise(w / weight)
+    hopeful = seeded.where((least_draw < F.col("hopeless")) | F.col("is_first"))
+
+    u, v = 1.0 - below_one, _uniform(F.xxhash64(bits), 0, 40)
+    unit_draw, r = F.col("unit_draw"), F.col("r")
+    c = unit_draw - F.log(v)
+    t = F.floor(F.log(weight / w) / r)
+    return (
+        hopeful.withColumn("unit_draw", -F.log(u))
+        .withColumn("r", F.when(weight > 1, F.log(c / (unit_draw * w))))
+        .withColumn("draw", unit_draw * F.when(weight > 1, F.exp(-r * t)).otherwise(1.0))
+    )
 
 
 def _uniform(bits: Column, skip: int, width: int) -> Column:
