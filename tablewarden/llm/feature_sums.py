@@ -12,6 +12,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -27,8 +28,7 @@ from tablewarden.runtime.sizing import spread
 FREQUENT_KEYS = 2**19
 _FREQUENT_KEY_BYTES = 32
 
-_CHUNK_BYTES = 2**22
-_COUNTS_PER_FLUSH = 2**20
+_COUNTS_PER_MERGE = 2**19
 
 
 class Features(NamedTuple):
@@ -85,37 +85,41 @@ def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
 
 
 def _count(batches: Batches, extract: Callable[[pa.Array], pa.ListArray]) -> Batches:
-    def merged(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+    def merged(parts: list[pa.Table]) -> pa.Table:
         by_key = pa.concat_tables(parts).group_by("key", use_threads=False)
         sums = by_key.aggregate([("occurrences", "sum"), ("training", "sum")])
-        return sums.rename_columns(parts[0].column_names).to_batches(2**16)
+        return sums.rename_columns(parts[0].column_names)
 
     pending: list[pa.Table] = []
-    for batch in chunks(batches, _CHUNK_BYTES):
+    for batch in chunks(batches):
         for training in (False, True):
             texts = batch["text"].filter(pc.equal(batch["training"], training))
             keys, counts = pc.value_counts(extract(texts).flatten()).flatten()
             learned = pc.multiply(counts, int(training))
             pending.append(pa.table({"key": keys, "occurrences": counts, "training": learned}))
-        if sum(map(len, pending)) >= _COUNTS_PER_FLUSH:
-            yield from merged(pending)
-            pending = []
+        if sum(map(len, pending)) >= _COUNTS_PER_MERGE:
+            pending = [merged(pending)]
+            if 2 * len(pending[0]) >= _COUNTS_PER_MERGE:
+                yield from pending.pop().to_batches()
     if pending:
-        yield from merged(pending)
+        yield from merged(pending).to_batches()
 
 
 def _sum_frequent(
     batches: Batches, extract: Callable[[pa.Array], pa.ListArray], frequent: Broadcast
 ) -> Batches:
-    keys, values = frequent.value["key"].combine_chunks(), frequent.value.drop_columns("key")
-    for batch in chunks(batches, _CHUNK_BYTES):
+    table = frequent.value
+    keys = pd.Index(table["key"].to_numpy())
+    # A key that isn't among them is found at -1, where it adds nothing.
+    values = {name: np.append(table[name], 0.0) for name in table.column_names[1:]}
+    for batch in chunks(batches):
         lists = extract(batch["text"])
         offsets, encoded = lists.offsets.to_numpy(), lists.flatten().dictionary_encode()
-        entries, numbers = pc.index_in(encoded.dictionary, keys), encoded.indices.to_numpy()
+        entries = keys.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
+        numbers = encoded.indices.to_numpy()
         sums = {"identity": batch["identity"], "features": np.diff(offsets).astype(np.int64)}
-        for name in values.column_names:
-            by_number = values[name].take(entries).fill_null(0.0).to_numpy()
-            sums[name] = np.add.reduceat(by_number[numbers], offsets[:-1])
-        rare = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False)[numbers])
+        for name, by_entry in values.items():
+            sums[name] = np.add.reduceat(by_entry[entries][numbers], offsets[:-1])
+        rare = np.flatnonzero((entries < 0)[numbers])
         rare_keys = encoded.dictionary.take(numbers[rare])
         yield pa.record_batch({**sums, "rare": list_array(rare.searchsorted(offsets), rare_keys)})
