@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewarden.runtime.scratch import materialize
-from tablewarden.runtime.sizing import is_small, measured
+from tablewarden.runtime.sizing import is_small, measured, stored_count
 
 _STRETCH = "_stretch"
 
@@ -67,7 +67,7 @@ def carry_forward(
     ranges = 1
     if not is_small(summaries):
         summaries = materialize(summaries)
-        ranges = math.ceil(summaries.count() / ordering.summaries_per_task)
+        ranges = math.ceil(stored_count(summaries) / ordering.summaries_per_task)
     if ranges <= 1:
         return summaries.withColumn(name, over_earlier(value, ordering.group, _STRETCH))
 

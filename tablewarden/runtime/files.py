@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -35,22 +33,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def parquet_rows(spark: SparkSession, uri: str) -> int:
-    """The number of rows that a Parquet file's footer states; 0 for any other kind of file."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
-    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    try:
-        reader = readers.open(spark._jsc.hadoopConfiguration(), location)
-    except Py4JJavaError as error:
-        if "is not a Parquet file" in (error.java_exception.getMessage() or ""):
-            return 0
-        raise
-    try:
-        return reader.getRecordCount()
-    finally:
-        reader.close()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = locate(spark, path)
     stream = file_system.open(location)

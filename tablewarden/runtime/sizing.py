@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, DataType, DatetimeType, NumericType, StructType
 
-from tablewarden.runtime import files
+from tablewarden.runtime import footers
 from tablewarden.runtime.scratch import materialize
 
 # A task with less input than this is over sooner than it takes to start it.
@@ -17,22 +19,32 @@ _LEAST_TASK_BYTES = 256 * 1024
 _DECODED_FACTOR = 10
 _ROW_OVERHEAD = 8
 
+_FileMeasure = Callable[[SparkSession, str], int]
+
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is safe to broadcast, by two bounds that need no Spark job.
+    """Whether ``rows`` is safe to broadcast, by bounds that need no Spark job.
 
     Spark's estimate, or all that ``rows`` reads, must be within
     ``spark.sql.autoBroadcastJoinThreshold``. Those are compressed bytes, of which a hundred
     million copies of a row take hardly any. So the rows that the Parquet footers count, times
-    the width of a row, are bounded too. The joins here find at most one partner for a row, so
-    they never make more rows than they read.
+    the width of a row, are bounded too, and for texts and arrays their decoded bytes. The joins
+    here find at most one partner for a row, so they never make more rows than they read.
     """
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     limit, read = _settings(rows).autoBroadcastJoinThreshold(), _input_bytes(rows)
     if min(estimate, read) > limit:
         return False
-    count = _parquet_rows(rows.sparkSession, frozenset(rows.inputFiles()), read)
-    return count * (_ROW_OVERHEAD + rows._jdf.schema().defaultSize()) <= _DECODED_FACTOR * limit
+    budget, width = _DECODED_FACTOR * limit, _ROW_OVERHEAD + rows._jdf.schema().defaultSize()
+    source = rows.sparkSession, frozenset(rows.inputFiles()), read
+    if _sum_over_files(footers.row_count, *source) * width > budget:
+        return False
+    return _is_fixed_width(rows.schema) or _sum_over_files(footers.decoded_bytes, *source) <= budget
+
+
+def stored_count(table: DataFrame) -> int:
+    """The number of rows in a result of ``materialize``, without a Spark job."""
+    return sum(footers.row_count(table.sparkSession, uri) for uri in table.inputFiles())
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -66,9 +78,17 @@ def _input_bytes(rows: DataFrame) -> int:
 
 
 @lru_cache(maxsize=256)
-def _parquet_rows(spark: SparkSession, uris: frozenset[str], total_bytes: int) -> int:
-    """The rows in these files. Their size only tells a rewritten file from the one remembered."""
-    return sum(files.parquet_rows(spark, uri) for uri in uris)
+def _sum_over_files(
+    measure: _FileMeasure, spark: SparkSession, uris: frozenset[str], total_bytes: int
+) -> int:
+    """The size of the files only tells a rewritten one from the one remembered."""
+    return sum(measure(spark, uri) for uri in uris)
+
+
+def _is_fixed_width(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_fixed_width(field.dataType) for field in kind)
+    return isinstance(kind, (BooleanType, DatetimeType, NumericType))
 
 
 def _settings(rows: DataFrame) -> JavaObject:

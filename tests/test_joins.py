@@ -48,6 +48,7 @@ def test_a_hot_key_is_shared_among_tasks(large_scale_spark, hot_key):
 def test_only_heavy_keys_count_as_hot(spark):
     assert len(hot_key_pieces(skewed(spark, 7), ["key"])) == 1
     assert hot_key_pieces(spark.range(ROWS), ["id"]) == {}
+    assert hot_key_pieces(spark.range(0), ["id"]) == {}
 
 
 def test_a_small_lookup_moves_no_rows(spark):
@@ -72,6 +73,14 @@ def test_copies_that_compress_to_nothing_are_merged_before_they_are_broadcast(sp
     assert lookup_join(labels(spark), key_set(copies), ["key"], "left_anti").count() == 3999
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 100000)", "array_repeat(7L, 10000)"])
+def test_a_few_long_values_that_compress_to_nothing_are_not_small(spark, tmp_path, value):
+    spark.range(2000).selectExpr("id", f"{value} AS value").write.parquet(f"{tmp_path}/t")
+    wide = spark.read.parquet(f"{tmp_path}/t")
+    assert sum(file.stat().st_size for file in data_files(tmp_path)) < 2**20
+    assert not is_small(wide) and is_small(wide.select("id"))
+
+
 def test_even_a_small_key_set_is_aggregated_below_its_broadcast(spark):
     keys = key_set(frame(spark, "key bigint", [(1,), (1,), (None,)]))
     plan = physical_plan(lookup_join(labels(spark), keys, ["key"], "left_anti"))
