@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from weakref import WeakKeyDictionary
 
@@ -94,10 +95,11 @@ def hot_key_pieces(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """
     slots = int(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _PIECE_SHARE)
     hashes = rows.select(F.xxhash64(*on).alias("key_hash"))
-    counts = hashes.sample(fraction=_PROFILE_FRACTION, seed=0).groupBy("key_hash").count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    pieces = counts.select("key_hash", F.ceil(share * slots).alias("pieces"))
-    return dict(pieces.where(F.col("pieces") > 1).collect())
+    counts = hashes.sample(fraction=_PROFILE_FRACTION, seed=0).rollup("key_hash").count()
+    # No hash is null, so the rollup's null is the size of the whole sample.
+    heaviest = dict(counts.orderBy(F.desc("count"), "key_hash").take(slots + 1))
+    total = heaviest.pop(None, 0)
+    return {key: math.ceil(n * slots / total) for key, n in heaviest.items() if n * slots > total}
 
 
 def _salted_join(
