@@ -1,7 +1,8 @@
 """Writing web pages to ``.warc.zst`` archives and reading such archives, a file per task.
 
 Tasks stream the files through Arrow's file systems, so an archive may be of any size, and may lie
-on a shared disk, on HDFS or in an object store.
+on a shared disk, on HDFS or in an object store. From any other store that Spark reaches, archives
+can still be read, though each has to fit in a task's memory.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -38,6 +40,7 @@ _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _BATCH_BYTES = 2**22
+_ARROW_SCHEMES = ("file:", "hdfs:", "s3:", "s3a:", "s3n:", "gs:", "abfs:", "abfss:")
 
 _RECORD_TYPES = {
     "path": ("string", pa.string()),
@@ -90,9 +93,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     place and an ``error``, and never fails the job.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    paths = listing.load(folder, pathGlobFilter=f"*{_SUFFIX}").select("_metadata.file_path")
+    archives = listing.load(folder, pathGlobFilter=f"*{_SUFFIX}")
+    is_streamed = files.qualified(spark, folder).startswith(_ARROW_SCHEMES)
+    content = F.lit(None).cast("binary") if is_streamed else F.col("content")
+    archives = archives.select("_metadata.file_path", content.alias("content"))
     schema = ", ".join(f"{name} {sql}" for name, (sql, _) in _RECORD_TYPES.items())
-    return map_batches(paths, _read_files, schema)
+    return map_batches(archives, _read_files, schema)
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -170,15 +176,21 @@ def _write_partition(batches: Batches, folder: str, date: str) -> Batches:
 def _read_files(batches: Batches) -> Batches:
     row_type = pa.struct([(name, arrow) for name, (_, arrow) in _RECORD_TYPES.items()])
     for batch in batches:
-        for uri in batch["file_path"].to_pylist():
-            for rows in _read_file(uri):
+        for uri, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+            for rows in _read_file(uri, content):
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
 
-def _read_file(uri: str) -> Iterator[list[tuple]]:
+def _open_archive(uri: str, content: pa.BinaryScalar) -> BinaryIO:
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
     store, path = _open_store(uri)
+    return io.BufferedReader(store.open_input_stream(path, compression=None), 2**20)
+
+
+def _read_file(uri: str, content: pa.BinaryScalar) -> Iterator[list[tuple]]:
     rows, size = [], 0
-    with io.BufferedReader(store.open_input_stream(path, compression=None), 2**20) as source:
+    with _open_archive(uri, content) as source:
         for record in read_archive(source):
             rows.append((uri, *record))
             size += len(record.payload or b"") + 1024

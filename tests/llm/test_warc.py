@@ -113,3 +113,12 @@ def test_an_index_of_a_damaged_archive_fails(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes(archive([RECORD])[:-3])
     with pytest.raises(Exception, match="ends within a frame"):
         page_index(read_archives(spark, str(tmp_path)))
+
+
+def test_archives_are_read_from_a_store_that_only_spark_reaches(spark, tmp_path):
+    rows = [(number, None, prose(number, 50)) for number in range(20)]
+    crawl = table(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())
+    write_archives(crawl, str(tmp_path))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawl.link./warc", tmp_path.as_uri())
+    payloads = read_archives(spark, "viewfs://crawl/warc").select("payload", "error")
+    assert bag(payloads) == bag((html.encode(), None) for _, _, html in rows)
