@@ -3,7 +3,8 @@
 A seed is the hash of ``min_match`` consecutive words. One scan keeps, of each document, only the
 words under seeds that a fixed-size Bloom filter of the benchmark lets through; no other word can
 be part of a tile. Those seeds are joined to the benchmark's, which may be of any size, and pairs
-that share enough of them are tiled.
+that share enough of them are tiled. A stock phrase of many items, such as the wording of a
+question, stays out of that join wherever it is too short to give an item away by itself.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.llm.batches import Batches, chunks, list_array, map_batches
@@ -80,9 +81,8 @@ def _contaminated_pairs(
         f"{item_column}, item_words array<long>, item_seeds array<long>",
     )
     items = stored(items.withColumn("item", F.monotonically_increasing_id()))
-    item_seeds = items.select(
-        "item", F.size("item_words").alias("length"), F.explode("item_seeds").alias("seed")
-    )
+    length = F.size("item_words").alias("length")
+    item_seeds = items.select("item", length, F.posexplode("item_seeds").alias("place", "seed"))
     excerpts = map_batches(
         texts,
         partial(_read_excerpts, min_match=min_match, seed_filter=_seed_filter(item_seeds)),
@@ -92,9 +92,12 @@ def _contaminated_pairs(
     excerpts = stored(excerpts.distinct())
 
     seeds = excerpts.select("identity", F.explode(F.array_distinct("seeds")).alias("seed"))
-    shared = seeds.join(item_seeds, "seed").groupBy("identity", "item", "length").count()
-    within_reach = F.col("count") * min_match / F.col("length") >= min_coverage
-    pairs = shared.where(within_reach).join(items, "item").join(excerpts, "identity")
+    shared = seeds.join(telling_seeds(item_seeds, min_match, min_coverage), "seed")
+    shared = shared.groupBy("identity", "item", "length", "stock_words").count()
+    reach = (F.col("stock_words") + F.col("count") * min_match) / F.col("length")
+    candidates = stored(shared.where(reach >= min_coverage).select("identity", "item"))
+    pairs = lookup_join(candidates, items.drop("item_seeds"), ["item"])
+    pairs = lookup_join(pairs, excerpts.drop("seeds"), ["identity"], keys_from=candidates)
     tiled = map_batches(
         pairs.select("identity", "item_id", "item_words", "words", "starts", "ends"),
         partial(_tile_pairs, min_match=min_match),
@@ -104,6 +107,32 @@ def _contaminated_pairs(
     return tiled.where(F.col("coverage") >= min_coverage)
 
 
+def telling_seeds(item_seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """For each ``item``, some seeds of which a document needs one to reach ``min_coverage``.
+
+    ``item_seeds`` has the ``seed`` at every ``place`` of each item of ``length`` words. Those that
+    are most frequent in the benchmark are left out, as long as the ``stock_words`` under them fall
+    short of that coverage. So no pair is lost, and none is formed for a stock phrase alone.
+    """
+    repeated = stored(item_seeds.groupBy("seed").count().where(F.col("count") > 1))
+    counted = lookup_join(item_seeds, repeated, ["seed"], "left").fillna({"count": 1})
+    in_order = F.sort_array(F.collect_list(F.struct("place", "seed", "count")))
+    items = counted.groupBy("item", "length").agg(in_order.alias("seeds"))
+
+    def highest_count_over(word: Column) -> Column:
+        first, width = F.greatest(word - min_match + 1, F.lit(1)), F.least(word, F.lit(min_match))
+        return F.array_max(F.slice("seeds", first, width)["count"])
+
+    by_word = F.transform(F.sequence(F.lit(1), "length"), highest_count_over)
+    needed = F.greatest(F.floor(F.col("length") * min_coverage).cast("int"), F.lit(1))
+    items = items.withColumn("by_word", F.sort_array(by_word, asc=False))
+    items = items.withColumn("cutoff", F.element_at("by_word", needed))
+    stock_words = F.size(F.filter("by_word", lambda count: count > F.col("cutoff")))
+    telling = F.filter("seeds", lambda seed: seed["count"] <= F.col("cutoff"))["seed"]
+    items = items.select("item", "length", stock_words.alias("stock_words"), telling.alias("seed"))
+    return items.withColumn("seed", F.explode("seed"))
+
+
 def _seed_filter(seeds: DataFrame) -> Broadcast:
     halves = [F.shiftright("seed", shift).bitwiseAND(_FILTER_BITS - 1) for shift in _FILTER_SHIFTS]
     bits = seeds.select(F.explode(F.array(*halves)).alias("bit"))

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablewarden.llm.decontamination import drop_contaminated, find_contamination
+from tablewarden.llm.decontamination import drop_contaminated, find_contamination, telling_seeds
 from tablewarden.llm.tiling import greedy_tiles
 from tablewarden.llm.words import Words
 from tests.llm.corpora import CLASHING, binary, documents, odd_rows, prose, table
@@ -72,6 +72,38 @@ def test_whole_reordered_and_partial_items_are_found(large_scale_spark):
     assert [LEAKING[1][1][start:end] for start, end in tiles] == PARTS[::-1]
 
 
+@pytest.mark.parametrize("min_coverage", [0.3, 0.5, 1.0])
+def test_items_made_of_stock_phrases_match_a_tiling_of_all_pairs(spark, min_coverage):
+    chance = random.Random(7)
+    phrases = [[f"p{phrase}w{word}" for word in range(2 + phrase % 4)] for phrase in range(9)]
+
+    def texts(count):
+        drawn = (chance.choices(phrases, range(9, 0, -1), k=1 + n % 4) for n in range(count))
+        return list(enumerate(" ".join(sum(some, [])) for some in drawn))
+
+    def coverage(item, text):
+        return sum(tile[2] for tile in plain_tiles(item, text, 3)) / len(item)
+
+    items, rows = texts(20), texts(40)
+    pairs = [(d, i, coverage(item.split(), text.split())) for d, text in rows for i, item in items]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), 3, min_coverage)
+    expected = bag(pair for pair in pairs if pair[2] >= min_coverage)
+    assert expected and bag(found.drop("tiles")) == expected
+
+
+@pytest.mark.parametrize("stock_seeds, stock_words", [(2, 6), (5, 9), (6, 0)])
+def test_a_stock_phrase_is_joined_only_if_it_covers_enough(spark, stock_seeds, stock_words):
+    seeds = spark.range(50 * 16).selectExpr(
+        "id div 16 AS item",
+        "20 AS length",
+        "id % 16 AS place",
+        f"if(id % 16 < {stock_seeds}, -1 - id % 16, id) AS seed",
+    )
+    telling = telling_seeds(seeds, 5, 0.5)
+    expected = seeds.where("seed >= 0") if stock_words else seeds
+    assert bag(telling) == bag(expected.selectExpr("item", "length", str(stock_words), "seed"))
+
+
 def test_only_leaking_rows_are_dropped(spark):
     kept = drop_contaminated(documents(spark, [*LEAKING, *CLEAN]), benchmark(spark))
     assert bag(kept) == bag((*row, *CLASHING) for row in CLEAN)
