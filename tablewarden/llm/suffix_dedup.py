@@ -110,7 +110,6 @@ def _with_repeats(docs: DataFrame, length: int, block_bytes: int, copies: int) -
         raise ValueError(f"the minimum length must be from 2 to {MAX_LENGTH}")
     prepare_workers(docs.sparkSession)
     texts = docs.select(*_document_key(), utf8().alias("text")).where(F.length("text") >= length)
-    texts = texts.withColumn("start", F.lit(0).cast("long"))
     verdicts = union_all(_passes(texts, length, block_bytes, copies)).where(F.isnull("text"))
     spans = F.collect_set(F.struct("start", "end")).alias("spans")
     repeats = stored(verdicts.groupBy(*_DOCUMENT).agg(spans))
@@ -121,19 +120,18 @@ def _with_repeats(docs: DataFrame, length: int, block_bytes: int, copies: int) -
 def _passes(texts: DataFrame, length: int, block_bytes: int, copies: int) -> Iterator[DataFrame]:
     """The verdicts on all texts, then on whatever each pass leaves undecided."""
 
-    def size_of(rows: DataFrame) -> int:
-        return rows.agg(F.sum(F.length("text"))).first()[0] or 0
-
     def layout(size: int, places: int) -> _Layout:
         """Fewer places mean more anchors for the same text, and so more blocks."""
         blocks = parts_needed(size * most_places(length) // places, block_bytes)
         cores = texts.sparkSession.sparkContext.defaultParallelism
         return _Layout(length, places, max(blocks, cores))
 
-    verdicts = stored(_judge(texts, layout(size_of(texts), most_places(length)), copies))
+    texts, size = _each_once(texts)
+    texts = texts.withColumn("start", F.lit(0).cast("long"))
+    verdicts = stored(_judge(texts, layout(size, most_places(length)), copies))
     yield verdicts
     size_before = math.inf
-    while size := size_of(verdicts):
+    while size := verdicts.agg(F.sum(F.length("text"))).first()[0]:
         # Copies under one id outlast every pass. Once little else is left, salting has to stop.
         per_shard = copies if size < size_before / 2 else math.inf
         undecided = verdicts.where(F.isnotnull("text")).drop("end")
@@ -141,6 +139,21 @@ def _passes(texts: DataFrame, length: int, block_bytes: int, copies: int) -> Ite
         yield verdicts
 
 
+def _each_once(texts: DataFrame) -> tuple[DataFrame, int]:
+    """``texts`` without repeated rows, which would all fill one block, and their total bytes.
+
+    Repeats are found by their keys alone. Only their texts are merged, first on the map side.
+    """
+    sizes = texts.groupBy(*_DOCUMENT, F.length("text").alias("size")).count()
+    is_repeated = F.col("count") > 1
+    size, any_repeated = sizes.agg(F.sum("size"), F.bool_or(is_repeated)).first()
+    if any_repeated:
+        repeated = stored(sizes.where(is_repeated).select(*_DOCUMENT))
+        merged = lookup_join(texts, repeated, _DOCUMENT, "left_semi").distinct()
+        texts = lookup_join(texts, repeated, _DOCUMENT, "left_anti").unionByName(merged)
+    return texts, size or 0
+
+
 def _judge(texts: DataFrame, layout: _Layout, copies_per_shard: float) -> DataFrame:
     """One pass: the spans of ``texts`` that are repeats, and with their ``text`` the undecided."""
     block = F.pmod(F.xxhash64(*_DOCUMENT, "start"), F.lit(layout.blocks))

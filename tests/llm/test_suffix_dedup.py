@@ -1,9 +1,11 @@
 import os
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from tablewarden.llm import suffix_dedup
 from tablewarden.llm.anchors import anchor_runs
 from tablewarden.llm.batches import expand_ranges, flat_bytes
 from tablewarden.llm.bwt import common_prefixes, sort_suffixes
@@ -68,6 +70,13 @@ def test_many_blocks_and_salted_anchors_change_nothing(large_scale_spark, length
     assert found == bag(plain_repeats(rows, length))
 
 
+def test_a_row_that_repeats_is_searched_once_and_answered_every_time(spark):
+    rows = [(1, prose(1, 40)), (3, prose(3, 40)), *[(2, f"{prose(1, 30)} {prose(3, 30)}")] * 500]
+    with patch.object(suffix_dedup, "_judge", wraps=suffix_dedup._judge) as judge:
+        assert found_repeats(documents(spark, rows)) == bag(plain_repeats(rows, 50))
+    assert judge.call_args_list[0].args[0].count() == 3
+
+
 def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
     passage = "0123456789" * 6
     rows = [(1, f"{passage}é"), (2, f"<{passage}è>"), (3, passage), (4, None), (5, ""), (5, "")]
