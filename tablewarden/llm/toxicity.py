@@ -1,9 +1,10 @@
 """A toxicity classifier that is trained not to hold the mention of a group against a text.
 
-It is a logistic regression on the words and word stems of a text, where an insult weighs
-the same in a line and in a book. Each labelled sentence that names a group is paired with a copy
-that names another, and the squared difference of their logits is added to the loss:
-counterfactual logit pairing (Garg et al., 2019).
+It is a logistic regression on words and word stems. A text scores as its worst passage does, so
+an insult weighs the same in a line and in a book, while the small weights of ordinary words don't
+add up with length. Each labelled sentence that names a group is paired with a copy that names
+another, and the squared difference of their logits is added to the loss: counterfactual logit
+pairing (Garg et al., 2019).
 """
 
 from __future__ import annotations
@@ -50,9 +51,15 @@ THRESHOLD = 0.5
 # A word's features are itself and its beginnings of these lengths.
 _STEM_LETTERS = (3, 4, 5, 6, 7)
 
-# A feature counts up to so many times in one text.
+# A feature counts up to so many times in one labelled text or scored passage.
 _SATURATION = 3
 
+# Every run of so many words, about a page, is a passage. So is a shorter text.
+_PASSAGE_WORDS = 250
+
+# Multiples of this add up exactly, so a score doesn't depend on the other texts of its batch.
+_WEIGHT_UNIT = 2.0**-32
+
 # The G statistic that chance exceeds once in a hundred features.
 _SIGNIFICANT = 6.63
 
@@ -87,7 +94,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Each document's ``doc_id`` and ``score`` from 0 to 1. An empty text scores the bias."""
+        """Each document's ``doc_id`` and the ``score`` of its worst passage, from 0 to 1.
+
+        An empty text scores the bias.
+        """
         texts = spread(docs.select("doc_id", "text"))
         return texts.select("doc_id", self._score(docs.sparkSession).alias("score"))
 
@@ -99,8 +109,26 @@ class ToxicityModel:
         return chunked_udf(spark, self._probabilities, "double")(utf8())
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        present = _Incidence(_present(texts, self.features), len(self.features))
-        return pa.array(_sigmoid(present.times(self.weights) + self.bias))
+        """Sum the weights in the passage that ends at each word, and take each text's highest.
+
+        A match counts from its word on, until the passage has moved past it, its text ends, or
+        later matches saturate its feature.
+        """
+        words = Words(texts)
+        places, numbers = _matches(words, self.features)
+        order = np.lexsort((places, numbers))
+        places, numbers = places[order], numbers[order]
+        rows = words.text_of(places)
+        ends = np.minimum(places + _PASSAGE_WORDS, words.offsets[rows + 1])
+        relieved = np.flatnonzero(numbers[:-_SATURATION] == numbers[_SATURATION:])
+        ends[relieved] = np.minimum(ends[relieved], places[relieved + _SATURATION])
+
+        weights = np.round(self.weights[numbers] / _WEIGHT_UNIT) * _WEIGHT_UNIT
+        size = len(words.starts) + 1
+        sums = np.cumsum(np.bincount(places, weights, size) - np.bincount(ends, weights, size))
+        worst = np.zeros(len(texts))
+        np.maximum.at(worst, rows, sums[places])
+        return pa.array(_sigmoid(worst + self.bias))
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -173,18 +201,24 @@ def _count_features(batches: Batches) -> Batches:
         )
 
 
-def _present(texts: pa.Array, features: np.ndarray) -> pa.Array:
-    """For each text, the positions in ``features`` of those that it has, as often as they count."""
-    words, width = Words(texts), len(features) + 1
+def _matches(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Wherever a word has one of ``features``, the word's number and the feature's position."""
     screen = np.zeros(_SCREEN_SIZE, bool)
     screen[features & _SCREEN_SIZE - 1] = True
-    cells = []
+    matches = []
     for places, hashes in _features_of(words):
         maybe = np.flatnonzero(screen[hashes & _SCREEN_SIZE - 1])
         numbers = np.minimum(np.searchsorted(features, hashes[maybe]), len(features) - 1)
         found = features[numbers] == hashes[maybe]
-        cells.append(words.text_of(places[maybe[found]]) * width + numbers[found])
-    rows, numbers = np.divmod(_at_most(_SATURATION, np.concatenate(cells)), width)
+        matches.append((places[maybe[found]], numbers[found]))
+    return tuple(map(np.concatenate, zip(*matches)))
+
+
+def _present(texts: pa.Array, features: np.ndarray) -> pa.Array:
+    """For each text, the positions in ``features`` of those that it has, as often as they count."""
+    words, width = Words(texts), len(features) + 1
+    places, numbers = _matches(words, features)
+    rows, numbers = np.divmod(_at_most(_SATURATION, words.text_of(places) * width + numbers), width)
     return list_array(np.searchsorted(rows, np.arange(len(texts) + 1)), numbers.astype(np.int32))
 
 

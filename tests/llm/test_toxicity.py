@@ -1,9 +1,15 @@
+import random
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablewarden.llm.toxicity import Training, counterfactuals, train
-from tests.llm.corpora import CLASHING, documents, odd_rows, prose, table
-from tests.support import bag, rows_of
+from tablewarden.llm.stages import trained_classifier
+from tablewarden.llm.toxicity import ToxicityModel, Training, counterfactuals, train
+from tablewarden.llm.words import Words
+from tablewarden.sources.folder import InputFolder
+from tests.llm.corpora import CLASHING, binary, documents, odd_rows, prose, table
+from tests.support import bag, rows_of, sample_tables
 
 
 def labels(spark, rows):
@@ -52,6 +58,37 @@ def test_an_insult_counts_in_a_text_of_any_length(spark, model):
     assert bag(kept) == bag((*row, *CLASHING) for row in odd_rows())
 
 
+def test_a_book_of_clean_documents_stays_unless_it_holds_an_insult(spark):
+    folder = sample_tables("sf0.1")
+    inputs, model = InputFolder(spark, folder), trained_classifier(spark, folder)
+    clean = inputs["documents"].join(inputs["labels"].where("toxic = 0"), "doc_id")
+    clean = clean.join(model.score(clean).where("score < 0.05"), "doc_id")
+    pieces, books = sorted(rows_of(clean.select("doc_id", "lang", "text"))), []
+    for language in sorted({lang for _, lang, _ in pieces}):
+        words = " ".join(text for _, lang, text in pieces if lang == language).split()
+        books.append((words * 2)[:100_000])
+    assert [len(book) for book in books] == [100_000] * 4
+    # The insult is made up for the test.
+    insulting = [[*book[:50_000], "You stupid idiot.", *book[50_000:]] for book in books]
+    kept = model.drop_toxic(documents(spark, enumerate(map(" ".join, books + insulting))))
+    assert bag(kept.select("doc_id")) == bag((number,) for number in range(4))
+
+
+def test_a_text_scores_as_the_worst_of_all_its_passages(spark):
+    chance, letters = random.Random(3), list("abcde")
+    hashes, weights = Words(binary(*letters)).hashes(), np.array([0.1, 0.2, 0.3, 0.7, 1.1])
+    model = ToxicityModel(np.sort(hashes), weights[np.argsort(hashes)], -4.0)
+    lengths = [0, 1, 249, 250, 251, 900, 3000] * 3
+    texts = [chance.choices([*letters, "z"], [40, 8, 4, 2, 1, 800], k=k) for k in lengths]
+
+    def plain(words):
+        passages = [words[at : at + 250] for at in range(len(words) + 1)]
+        worst = max(weights @ [min(each.count(x), 3) for x in letters] for each in passages)
+        return 1 / (1 + np.exp(4 - worst))
+
+    assert scores(spark, model, *map(" ".join, texts)) == pytest.approx(list(map(plain, texts)))
+
+
 def test_empty_texts_score_the_bias(spark, model):
     null, empty, harmless = scores(spark, model, None, "", "flowers")
     assert 0 < null == empty == harmless < 0.5
