@@ -116,16 +116,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Adding a shard would move rows between the others, so there is no ``grown_shard``.
     """
-    digests = InputFolder(spark, data_dir)["documents"].select(
+    placed = assign_shards(InputFolder(spark, data_dir)["documents"], SHARDS, record_size(), utf8())
+    return placed.select("row.doc_id", "row.text", "shard", "slot").select(
         "doc_id",
         record_size().alias("size"),
         F.crc32(utf8()).alias("text_crc32"),
-        F.xxhash64(utf8()).alias("text_hash"),
-    )
-    return assign_shards(digests, SHARDS, F.col("size"), F.col("text_hash")).select(
-        "row.doc_id",
-        "row.size",
-        "row.text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

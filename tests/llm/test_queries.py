@@ -5,10 +5,12 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tablewarden.llm import queries
 from tablewarden.llm.corpus import stored
+from tablewarden.llm.sharding import assign_shards
 from tablewarden.llm.toxicity import train
 from tablewarden.sources.folder import InputFolder
 from tests.llm.models import plain_repeats, plain_simhash
@@ -115,6 +117,18 @@ def test_shard_digests(spark, sample_dir, texts):
     assert {row[4] for row in found} == set(range(queries.SHARDS))
 
 
+def test_shard_digests_describe_the_texts_that_arrive(spark, sample_dir, texts, monkeypatch):
+    def damaging(*arguments):
+        # The damage is made up for the test.
+        damaged = F.col("row").withField("text", F.concat("row.text", F.lit("!")))
+        return assign_shards(*arguments).withColumn("row", damaged)
+
+    monkeypatch.setattr(queries, "assign_shards", damaging)
+    arrived = [(doc_id, f"{text}!".encode()) for doc_id, text in texts.items()]
+    found = queries.balanced_shards(spark, sample_dir).select("doc_id", "size", "text_crc32")
+    assert bag(found) == bag((d, len(data) + 16, zlib.crc32(data)) for d, data in arrived)
+
+
 def test_archived_pages_match_sql(spark, sample_dir):
     columns, expected = run_sql(sample_dir, queries.ARCHIVED_PAGES_SQL)
     found = queries.archive_round_trip(spark, sample_dir)
