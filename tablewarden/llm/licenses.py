@@ -1,9 +1,10 @@
 """License scans by conditional compression.
 
 A block of text that holds a license compresses better when the license is the compressor's
-dictionary. Blocks around legal vocabulary are compressed with every template as a raw Zstandard
-dictionary, and the templates are ranked by the bytes that they save. Licenses that differ in one
-clause or digit save nearly the same, so the winners are then compared with the block word by word.
+dictionary. Blocks around legal vocabulary and the templates' essential phrases are compressed with
+every template as a raw Zstandard dictionary, and the templates are ranked by the bytes that they
+save. Licenses that differ in one clause or digit save nearly the same, so the winners are then
+compared with the block word by word.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tablewarden.runtime.sizing import spread
 
 MIN_SIMILARITY = 0.75
 
-# Word beginnings of which no license goes without one for long.
+# Word beginnings that are common in licenses. Like an essential phrase, each opens a block.
 CUES = ("licen", "copyright", "rights", "permi", "distribut", "redistribut", "warrant", "liab")
 
 _WORD = re.compile(r"[^\W_]+")
@@ -86,8 +87,8 @@ def scan_licenses(
     Documents without a license, null and empty ones among them, have no row. Nothing is shuffled.
     """
     for template in templates:
-        if not any(word.startswith(CUES) for word in _words(template.text)):
-            raise ValueError(f"no scan would find {template.license}: it has none of the cues")
+        if not (_cue_places(_words(template.text)) or _uncued_phrases(template)):
+            raise ValueError(f"no scan would find {template.license}: no cues or essential phrases")
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     scan = partial(_scan, templates=tuple(templates), min_similarity=min_similarity)
     columns = ", ".join(f"{name} {sql}" for name, (sql, _) in _FINDING_TYPES.items())
@@ -103,6 +104,11 @@ class Scanner:
         self._min_similarity = min_similarity
         self._longest = round(max(len(each.words) for each in self._templates) / min_similarity)
         self._reach = _SLACK_WORDS + max(each.reach for each in self._templates)
+        self._phrases: dict[str, set[tuple[tuple[str, ...], int]]] = {}
+        for each in self._templates:
+            reach = _SLACK_WORDS + round(len(each.words) / min_similarity)
+            for phrase in _uncued_phrases(each.template):
+                self._phrases.setdefault(phrase[0], set()).add((phrase, reach))
         self._best = lru_cache(maxsize=1024)(self._best)
 
     def scan(self, text: str) -> list[Finding]:
@@ -124,22 +130,32 @@ class Scanner:
                 kept.append(each._replace(start=places[each.start][0], end=places[each.end - 1][1]))
         return sorted(kept, key=lambda finding: finding.start)
 
-    def _blocks(self, words: Sequence[str]) -> Iterator[tuple[int, int]]:
-        """The words near cues. A long region comes in blocks that overlap by a whole template."""
-        regions: list[list[int]] = []
+    def _openings(self, words: tuple[str, ...]) -> Iterator[tuple[int, int]]:
+        """The stretch around each cue and essential phrase. It may reach beyond the text."""
         for at in _cue_places(words):
-            if not regions or at - self._reach > regions[-1][1]:
-                regions.append([max(at - self._reach, 0), 0])
-            regions[-1][1] = min(at + self._reach + 1, len(words))
+            yield at - self._reach, at + self._reach + 1
+        for at, word in enumerate(words):
+            for phrase, reach in self._phrases.get(word, ()):
+                if words[at : at + len(phrase)] == phrase:
+                    yield at - reach, at + reach + 1
+
+    def _blocks(self, words: tuple[str, ...]) -> Iterator[tuple[int, int]]:
+        """The merged openings. A long region comes in blocks that overlap by a whole template."""
+        regions: list[list[int]] = []
+        for start, end in sorted(self._openings(words)):
+            if not regions or start > regions[-1][1]:
+                regions.append([max(start, 0), 0])
+            regions[-1][1] = max(regions[-1][1], min(end, len(words)))
         for start, end in regions:
             for first in range(start, max(end - self._longest, start + 1), self._longest):
                 yield first, min(first + 2 * self._longest, end)
 
     def _best(self, block: tuple[str, ...]) -> Finding | None:
         """The best confirmed of the templates that compress ``block`` well."""
-        if not _cue_places(block):
+        data, vocabulary = _spelled(block) + _PADDING, set(block)
+        named = (each for each in self._templates if each.essentials_in(data))
+        if not any(each.share_in(vocabulary) >= self._min_similarity for each in named):
             return None
-        data = _spelled(block) + _PADDING
         plain = len(self._plain.compress(data))
         ranked = [(each.reduction(data, plain), each) for each in self._templates]
         ranked.sort(key=lambda entry: -entry[0])
@@ -164,7 +180,7 @@ class _Prepared:
         self.winning_reduction = _WINNING_REDUCTION - _NOISE_BYTES / self._full_saving
         cues = _cue_places(self.words)
         half_gaps = [(later - earlier) // 2 for earlier, later in zip(cues, cues[1:])]
-        self.reach = max(cues[0], len(self.words) - 1 - cues[-1], *half_gaps)
+        self.reach = max(cues[0], len(self.words) - 1 - cues[-1], *half_gaps) if cues else 0
 
     def reduction(self, data: bytes, plain_size: int) -> float:
         return (plain_size - len(self._compressor.compress(data))) / self._full_saving
@@ -172,6 +188,10 @@ class _Prepared:
     def essentials_in(self, data: bytes) -> bool:
         return all(phrase in data for phrase in self._essentials)
 
+    def share_in(self, vocabulary: set[str]) -> float:
+        """An upper bound on the similarity to any block that is made of these words."""
+        return sum(word in vocabulary for word in self.words) / len(self.words)
+
     def compare(self, block: Sequence[str], rank: int, reduction: float) -> Finding | None:
         """The exact differences from the stretch of ``block`` that agrees best, in words."""
         matches = _densest(SequenceMatcher(None, self.words, block, False).get_matching_blocks())
@@ -231,11 +251,22 @@ def _cue_places(words: Sequence[str]) -> list[int]:
     return [at for at, word in enumerate(words) if word.startswith(CUES)]
 
 
+def _uncued_phrases(template: Template) -> list[tuple[str, ...]]:
+    """The words of those essential phrases that no cue of their own leads to."""
+    return [words for words in map(_words, template.essential) if words and not _cue_places(words)]
+
+
+def _opening_pattern(templates: Sequence[Template]) -> str:
+    """A regular expression that matches every text with a cue or an essential phrase."""
+    phrases = {r"[\W_]+".join(words) for each in templates for words in _uncued_phrases(each)}
+    return "|".join([*CUES, *(rf"(?:^|[\W_]){phrase}(?:[\W_]|$)" for phrase in sorted(phrases))])
+
+
 def _scan(batches: Batches, templates: Sequence[Template], min_similarity: float) -> Batches:
-    scanner = Scanner(templates, min_similarity)
+    scanner, pattern = Scanner(templates, min_similarity), _opening_pattern(templates)
     fields = [("doc_id", pa.int64()), *((name, t) for name, (_, t) in _FINDING_TYPES.items())]
     for batch in chunks(batches):
-        cued = pc.match_substring_regex(batch["text"], "|".join(CUES), ignore_case=True)
+        cued = pc.match_substring_regex(batch["text"], pattern, ignore_case=True)
         docs = batch.filter(cued).to_pylist()
         rows = [(doc["doc_id"], *found) for doc in docs for found in scanner.scan(doc["text"])]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))

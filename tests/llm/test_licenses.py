@@ -61,6 +61,20 @@ def test_only_documents_with_a_license_have_rows(spark):
     assert bag(found.select("doc_id", "license", "end")) == bag(expected)
 
 
+def test_a_notice_without_legal_vocabulary_is_found(spark):
+    # The notices are made up for the test.
+    notices = [
+        ("Released under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("Available under the Creative Commons Attribution-ShareAlike 4.0", "CC-BY-SA-4.0"),
+        ("Shared under the\n * cc0_1.0", "CC0-1.0"),
+        (TEXTS["Unlicense", "text"].replace("distribute", "share"), "Unlicense"),
+    ]
+    notices += [(f"{prose(1, 400)} {text} {prose(2, 400)}", name) for text, name in notices]
+    texts = [*(text for text, _ in notices), "Send me a cc by noon, mit Dank.", "CC BY 4.0"]
+    found = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "license")
+    assert bag(found) == bag(enumerate(name for _, name in notices))
+
+
 def test_a_template_that_no_scan_would_reach_is_refused(spark):
     with pytest.raises(ValueError, match="cues"):
         scan_licenses(documents(spark, []), [Template("Own", "text", "Do as you please")])
