@@ -5,10 +5,14 @@ words under seeds that a fixed-size Bloom filter of the benchmark lets through;
 be part of a tile. Those seeds are joined to the benchmark's, which may be of any size, and pairs
 that share enough of them are tiled. A stock phrase of many items, such as the wording of a
 question, stays out of that join wherever it is too short to give an item away by itself.
+
+An item of fewer than ``min_match`` words has one seed, the hash of them all. In a script without
+spaces, each character counts as a word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -48,7 +52,8 @@ def find_contamination(
     That is where tiles of at least ``min_match`` words cover ``min_coverage`` of the item's
     words, whatever their case and punctuation. Returns ``doc_id``, ``item_id``, ``coverage``
     and the ``tiles`` as ranges of the document's code points, longest first. A pair appears once
-    however often its rows repeat. Null items, and those shorter than a tile, match nothing.
+    however often its rows repeat. An item shorter than ``min_match`` is found wherever it stands
+    whole, even if it is one common word. Items without words, null ones among them, match nothing.
     """
     pairs = _contaminated_pairs(docs, benchmark, min_match, min_coverage)
     return pairs.select("identity.doc_id", "item_id", "coverage", "tiles")
@@ -83,9 +88,11 @@ def _contaminated_pairs(
     items = stored(items.withColumn("item", F.monotonically_increasing_id()))
     length = F.size("item_words").alias("length")
     item_seeds = items.select("item", length, F.posexplode("item_seeds").alias("place", "seed"))
+    seed_widths = items.select(F.least(F.size("item_words"), F.lit(min_match))).distinct()
+    widths = sorted(width for (width,) in seed_widths.collect() if width) or [min_match]
     excerpts = map_batches(
         texts,
-        partial(_read_excerpts, min_match=min_match, seed_filter=_seed_filter(item_seeds)),
+        partial(_read_excerpts, widths=widths, seed_filter=_seed_filter(item_seeds)),
         f"{identity_column}, seeds array<long>, words array<long>,"
         " starts array<long>, ends array<long>",
     )
@@ -143,50 +150,57 @@ def _seed_filter(seeds: DataFrame) -> Broadcast:
     return seeds.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def _seeds(hashes: np.ndarray, min_match: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of every run of ``min_match`` words, across text ends too."""
-    firsts = np.arange(max(len(hashes) - min_match + 1, 0))
-    return firsts, RollingHash(hashes).of(firsts, firsts + min_match)
-
-
-def _within_one_text(words: Words, firsts: np.ndarray, min_match: int) -> np.ndarray:
-    return firsts[words.text_of(firsts) == words.text_of(firsts + min_match - 1)]
+def _passing_seeds(
+    words: Words, runs: RollingHash, width: int, bitmap: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of each run of ``width`` words that the filter lets through."""
+    firsts = np.arange(max(len(words.starts) - width + 1, 0))
+    seeds = runs.of(firsts, firsts + width)
+    for shift in _FILTER_SHIFTS:
+        bit = seeds[firsts] >> shift & _FILTER_BITS - 1
+        firsts = firsts[bitmap[bit >> 6] >> (bit & 63) & 1 == 1]
+    firsts = firsts[words.text_of(firsts) == words.text_of(firsts + width - 1)]
+    return firsts, seeds[firsts]
 
 
 def _read_items(batches: Batches, min_match: int) -> Batches:
     for batch in chunks(batches):
-        words = Words(batch["text"])
-        hashes = words.hashes()
-        firsts, seeds = _seeds(hashes, min_match)
-        firsts = _within_one_text(words, firsts, min_match)
+        words = Words(batch["text"], split_unspaced=True)
+        hashes, lengths = words.hashes(), np.diff(words.offsets)
+        ends = np.arange(len(hashes)) + np.repeat(np.minimum(lengths, min_match), lengths)
+        firsts = np.flatnonzero(ends <= np.repeat(words.offsets[1:], lengths))
+        seeds = RollingHash(hashes).of(firsts, ends[firsts])
         yield pa.record_batch(
             {
                 "item_id": batch["item_id"],
                 "item_words": list_array(words.offsets, hashes),
-                "item_seeds": list_array(np.searchsorted(firsts, words.offsets), seeds[firsts]),
+                "item_seeds": list_array(np.searchsorted(firsts, words.offsets), seeds),
             }
         )
 
 
-def _read_excerpts(batches: Batches, min_match: int, seed_filter: Broadcast) -> Batches:
+def _read_excerpts(batches: Batches, widths: Sequence[int], seed_filter: Broadcast) -> Batches:
     for batch in chunks(batches):
-        words = Words(batch["text"])
+        words = Words(batch["text"], split_unspaced=True)
         hashes = words.hashes()
-        firsts, seeds = _seeds(hashes, min_match)
-        for shift in _FILTER_SHIFTS:
-            bit = seeds[firsts] >> shift & _FILTER_BITS - 1
-            firsts = firsts[seed_filter.value[bit >> 6] >> (bit & 63) & 1 == 1]
-        firsts = _within_one_text(words, firsts, min_match)
-
-        covered = np.zeros(len(hashes), bool)
-        covered[firsts[:, None] + np.arange(min_match)] = True
-        kept = np.flatnonzero(covered | np.roll(covered, 1))
+        runs, covered, passing = RollingHash(hashes), np.zeros(len(hashes), bool), []
+        for width in widths:
+            firsts, seeds = _passing_seeds(words, runs, width, seed_filter.value)
+            covered[firsts[:, None] + np.arange(width)] = True
+            passing.append((firsts, seeds))
+        firsts, seeds = map(np.concatenate, zip(*passing))
+        order = np.argsort(firsts, kind="stable")
+
+        # No gap opens a text, so that repeated rows give equal excerpts whatever precedes them.
+        follows = np.append(False, covered)
+        follows[words.offsets] = False
+        kept = np.flatnonzero(covered | follows[:-1])
         kept_offsets = np.searchsorted(kept, words.offsets)
-        seed_offsets = np.searchsorted(firsts, words.offsets)
+        seed_offsets = np.searchsorted(firsts[order], words.offsets)
         text_starts = words.text_starts[words.text_of(kept)]
         excerpts = {
             "identity": batch["identity"],
-            "seeds": list_array(seed_offsets, seeds[firsts]),
+            "seeds": list_array(seed_offsets, seeds[order]),
             "words": list_array(kept_offsets, np.where(covered[kept], hashes[kept], _GAP)),
             "starts": list_array(kept_offsets, words.starts[kept] - text_starts),
             "ends": list_array(kept_offsets, words.ends[kept] - text_starts),
@@ -199,7 +213,7 @@ def _tile_pairs(batches: Batches, min_match: int) -> Batches:
         coverages, spans = [], []
         for pair in zip(batch["item_words"], batch["words"], batch["starts"], batch["ends"]):
             item, excerpt, starts, ends = (column.values.to_numpy() for column in pair)
-            tiles = greedy_tiles(item, excerpt, min_match)
+            tiles = greedy_tiles(item, excerpt, min(min_match, len(item)))
             coverages.append(sum(tile.length for tile in tiles) / len(item))
             spans.append([(starts[at], ends[at + length - 1]) for _, at, length in tiles])
         tiled = batch.select(["identity", "item_id"])

@@ -8,12 +8,18 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 from tablewarden.llm.batches import offsets_of, scrambled, true_runs
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
+# Scripts without spaces: Chinese, Japanese, Yi, and those of Southeast Asia such as Thai.
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{lb=CJ}\p{lb=SA}]")
+_MARK = regex.compile(r"\p{M}")
+_FIRST_MARK = 0x300
+
 
 class RollingHash:
     """Karp-Rabin hashes of any stretches of a sequence of integers, from running sums."""
@@ -34,13 +40,17 @@ class Words:
     """The words of some binary texts: runs of letters, marks and digits, in lower case.
 
     ``starts`` and ``ends`` count code points through all the texts, of which text i begins at
-    ``text_starts[i]``. Its words are those from ``offsets[i]`` to ``offsets[i + 1]``.
+    ``text_starts[i]``. Its words are those from ``offsets[i]`` to ``offsets[i + 1]``. With
+    ``split_unspaced``, each character of a script without spaces is a word, along with its marks.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, split_unspaced: bool = False) -> None:
         decoded = [text.decode(errors="replace") + " " for text in texts.to_pylist()]
         folded = _folding()[np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4")]
         self.starts, self.ends = true_runs(folded != 0)
+        if split_unspaced and len(cuts := _unspaced_cuts(folded)):
+            self.starts = np.sort(np.concatenate((self.starts, cuts)))
+            self.ends = np.sort(np.concatenate((self.ends, cuts)))
         self.text_starts = offsets_of(np.array([len(text) for text in decoded], np.int64))
         self.offsets = np.searchsorted(self.starts, self.text_starts)
         self._letters = RollingHash(folded)
@@ -59,6 +69,18 @@ class Words:
         return np.searchsorted(self.offsets, words, "right") - 1
 
 
+def _unspaced_cuts(folded: np.ndarray) -> np.ndarray:
+    """The places within runs of letters before and after a character of a script without spaces."""
+    points = np.unique(folded[folded >= _FIRST_MARK]).tolist()
+    unspaced, marks = ([p for p in points if kind.match(chr(p))] for kind in (_UNSPACED, _MARK))
+    if not unspaced:
+        return np.empty(0, np.intp)
+    characters = np.flatnonzero(~np.isin(folded, marks))
+    alone = np.isin(folded[characters], unspaced)
+    cuts = characters[1:][alone[1:] | alone[:-1]]
+    return cuts[(folded[cuts] != 0) & (folded[cuts - 1] != 0)]
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 

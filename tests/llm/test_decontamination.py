@@ -18,12 +18,13 @@ LEAKING = [
     (102, f" {prose(3, 9)} ".join(reversed(PARTS))),
     (103, ITEMS[0][1].upper().replace(" ", ",\n“")),
     (None, f"{PARTS[3]} {prose(4, 9)} {PARTS[0]}"),
+    (106, "too short"),
 ]
 CLEAN = [
     *odd_rows(),
     (104, " and ".join([PARTS[3]] * 9)),
     (105, " ".join(reversed(ITEMS[0][1].split()))),
-    (106, "too short"),
+    (107, "short too"),
     (101, "another text under the id of a leaking one"),
 ]
 
@@ -66,12 +67,39 @@ def test_words_ignore_case_and_punctuation():
 def test_whole_reordered_and_partial_items_are_found(large_scale_spark):
     docs = documents(large_scale_spark, [*LEAKING, *LEAKING, *CLEAN])
     found = find_contamination(docs, benchmark(large_scale_spark)).collect()
-    expected = [(101, 1, 1.0), (102, 1, 1.0), (103, 1, 1.0), (None, 1, 0.5)]
+    expected = [(101, 1, 1.0), (102, 1, 1.0), (103, 1, 1.0), (None, 1, 0.5), (106, 3, 1.0)]
     assert bag(row[:3] for row in found) == bag(expected)
     tiles = next(row.tiles for row in found if row.doc_id == 102)
     assert [LEAKING[1][1][start:end] for start, end in tiles] == PARTS[::-1]
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # The items and the texts are made up for the test.
+    chinese, japanese = "一列火车每小时行驶六十公里三小时行驶多远", "日本で一番高い山は何ですか"
+    items = [(1, "Who wrote Winter Orchard?"), (2, "Zorblat"), (3, chinese), (4, japanese)]
+    texts = [
+        "So WHO wrote winter-orchard, zorblat?",
+        f"题目是{chinese}请回答",
+        f"quiz{japanese}と聞いた",
+        f"{chinese[13:]}如果{chinese[:13]}",
+        "zorblats 一列火车 who wrote winter",
+        "orchard",
+    ]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert bag(
+        (doc, item, coverage, *(texts[doc][start:end] for start, end in tiles))
+        for doc, item, coverage, tiles in found.collect()
+    ) == bag(
+        [
+            (0, 1, 1.0, "WHO wrote winter-orchard"),
+            (0, 2, 1.0, "zorblat"),
+            (1, 3, 1.0, chinese),
+            (2, 4, 1.0, japanese),
+            (3, 3, 1.0, chinese[:13], chinese[13:]),
+        ]
+    )
+
+
 @pytest.mark.parametrize("min_coverage", [0.3, 0.5, 1.0])
 def test_items_made_of_stock_phrases_match_a_tiling_of_all_pairs(spark, min_coverage):
     chance = random.Random(7)
@@ -82,7 +110,7 @@ def test_items_made_of_stock_phrases_match_a_tiling_of_all_pairs(spark, min_cove
         return list(enumerate(" ".join(sum(some, [])) for some in drawn))
 
     def coverage(item, text):
-        return sum(tile[2] for tile in plain_tiles(item, text, 3)) / len(item)
+        return sum(tile[2] for tile in plain_tiles(item, text, min(3, len(item)))) / len(item)
 
     items, rows = texts(20), texts(40)
     pairs = [(d, i, coverage(item.split(), text.split())) for d, text in rows for i, item in items]
@@ -110,4 +138,4 @@ def test_only_leaking_rows_are_dropped(spark):
 
 
 def test_an_empty_benchmark_drops_nothing(spark):
-    assert drop_contaminated(documents(spark, LEAKING), benchmark(spark, [])).count() == 4
+    assert drop_contaminated(documents(spark, LEAKING), benchmark(spark, [])).count() == 5
