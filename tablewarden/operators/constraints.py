@@ -15,14 +15,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.coercion import stored_value, type_checks
 from tablewarden.operators.joins import lookup_join, narrowed
-from tablewarden.runtime.sizing import is_small, measured
-from tablewarden.schema import Field, Table
+from tablewarden.runtime.scratch import materialize
+from tablewarden.runtime.sizing import is_small, measured, stored_count
+from tablewarden.schema import Field, ForeignKey, Schema, Table
 
 VIOLATIONS = "violations"
 
@@ -32,6 +34,9 @@ REPEATED_KEY = "repeated_key"
 STORED_KEY = "stored_key"
 NULL_KEY = "null_key"
 
+# For some of a table's keys and foreign keys, the distinct values that break each; None if none do.
+OffendingKeys = Mapping[tuple[str, ...] | ForeignKey, DataFrame | None]
+
 
 def as_stored(rows: DataFrame, table: Table) -> DataFrame:
     """Bring those columns of ``table`` that ``rows`` has into their stored form."""
@@ -41,12 +46,22 @@ def as_stored(rows: DataFrame, table: Table) -> DataFrame:
 
 
 class RowChecks:
-    """Collects checks of offered ``rows`` against the declaration of ``table``."""
+    """Collects checks of offered ``rows`` against the declaration of ``table``.
+
+    A check whose ``offending`` keys are given marks their rows without searching for them again.
+    """
 
-    def __init__(self, rows: DataFrame, table: Table, scope: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        table: Table,
+        scope: Sequence[str] = (),
+        offending: OffendingKeys | None = None,
+    ) -> None:
         self._rows = rows
         self._table = table
         self._scope = list(scope)
+        self._offending = offending or {}
         self._joined = rows
         self._findings: list[Column] = []
         self._offends = F.lit(False)
@@ -73,13 +88,20 @@ class RowChecks:
     def parents(self, tables: Mapping[str, DataFrame]) -> RowChecks:
         """Every non-null foreign key occurs in its parent among ``tables``."""
         for foreign_key in self._table.foreign_keys:
+            key = [foreign_key.column]
+            if foreign_key in self._offending:
+                self._forbid_given(self._offending[foreign_key], MISSING_PARENT, key)
+                continue
             present = tables[foreign_key.parent].select(*self._scope, foreign_key.parent_column)
-            self._compare_keys([foreign_key.column], present, MISSING_PARENT, must_match=True)
+            self._compare_keys(key, present, MISSING_PARENT, must_match=True)
         return self
 
     def repeats(self, within: Sequence[str] = ()) -> RowChecks:
         """No two rows that agree in ``within`` share a key. Nulls never conflict."""
         for key in self._keys_present():
+            if key in self._offending and not within:
+                self._forbid_given(self._offending[key], REPEATED_KEY, key)
+                continue
             offered = self._offered_keys(key, [*self._scope, *within])
             repeated = offered.groupBy(*offered.columns).count().where(F.col("count") > 1)
             self._forbid_keys(repeated.drop("count"), REPEATED_KEY, key)
@@ -151,6 +173,11 @@ class RowChecks:
         offends = ~_any_null(values) & ~matches.exists() if must_match else matches.exists()
         self.forbid(offends, problem, key)
 
+    def _forbid_given(self, offending: DataFrame | None, problem: str, key: Sequence[str]) -> None:
+        """Without offenders there is no join, so that the other checks can filter at the scan."""
+        if offending is not None:
+            self._forbid_keys(offending.toDF(*self._scope, *self._key_values(key)), problem, key)
+
     def _forbid_keys(self, offending: DataFrame, problem: str, key: Sequence[str]) -> None:
         values = self._key_values(key)
         mark = f"_offends_{len(self._findings)}"
@@ -174,6 +201,34 @@ def has_problem(*problems: str) -> Column:
     return F.arrays_overlap(f"{VIOLATIONS}.problem", F.lit(list(problems)))
 
 
+def offending_ids(tables: Mapping[str, DataFrame], schema: Schema) -> dict[str, OffendingKeys]:
+    """By table, the ids that break a constraint at either end of a link to a large parent.
+
+    One count of a serial id in the parent and in its child shows where it repeats and where it
+    is missing, so each column is read and shuffled once for up to three constraints. A small
+    parent is left to ``RowChecks``, which needs no pass over the child for it.
+    """
+    found = {name: {} for name in schema.names}
+    for child in schema:
+        for link in child.foreign_keys:
+            stored = tables[link.parent].select(link.parent_column).toDF("id")
+            if link.parent_column != schema[link.parent].serial or is_small(stored):
+                continue
+            referred = as_stored(tables[child.name], child).select(link.column).toDF("id")
+            breaches = {
+                (link.parent, (link.parent_column,)): F.col("stored_rows") > 1,
+                (child.name, link): F.col("stored_rows") == 0,
+            }
+            if (link.column,) in child.keys:
+                breaches[child.name, (link.column,)] = F.col("offered_rows") > 1
+            counts = _count_sides(referred.dropna(), ["id"], stored.dropna())
+            odd = materialize(counts.where(reduce(or_, breaches.values())))
+            is_sound = stored_count(odd) == 0
+            for (name, constraint), is_breach in breaches.items():
+                found[name][constraint] = None if is_sound else odd.where(is_breach).select("id")
+    return found
+
+
 def check_primary_key(
     offered: DataFrame, key: Sequence[str], stored: DataFrame | None = None
 ) -> DataFrame:
@@ -197,15 +252,18 @@ def check_unique(
 
 
 def _key_counts(offered: DataFrame, key: Sequence[str], stored: DataFrame | None) -> DataFrame:
+    return _count_sides(offered, key, stored).where(F.col("offered_rows") > 0)
+
+
+def _count_sides(offered: DataFrame, key: Sequence[str], stored: DataFrame | None) -> DataFrame:
     """Count both sides in one aggregate, whose map-side combine also absorbs hot keys."""
     keys = offered.select(*key, F.lit(True).alias("_offered"))
     if stored is not None:
         keys = keys.unionByName(stored.select(*key, F.lit(False).alias("_offered")))
-    counts = keys.groupBy(*key).agg(
+    return keys.groupBy(*key).agg(
         F.count_if("_offered").alias("offered_rows"),
         F.count_if(~F.col("_offered")).alias("stored_rows"),
     )
-    return counts.where(F.col("offered_rows") > 0)
 
 
 def _is_repeated() -> Column:

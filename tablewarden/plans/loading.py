@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablewarden.operators.constraints import RowChecks, as_stored, is_clean
+from tablewarden.operators.constraints import RowChecks, as_stored, is_clean, offending_ids
 from tablewarden.operators.relational import union_labelled
 from tablewarden.runtime.scratch import scratch_scope
 from tablewarden.runtime.threads import concurrently
@@ -95,10 +95,11 @@ def store_with_counter(dataset: Dataset, change: Change, table: Table, rows: Dat
 
 def stored_violations(dataset: Dataset, schema: Schema) -> DataFrame:
     """Every breach of a constraint in the stored tables, by ``table_name`` and ``row`` as JSON."""
+    offending = offending_ids(dataset, schema)
 
     def violations_of(table: Table) -> DataFrame:
-        checks = RowChecks(dataset[table.name], table).values().repeats().parents(dataset)
-        found = checks.violations(*table.columns)
+        checks = RowChecks(dataset[table.name], table, offending=offending[table.name])
+        found = checks.values().repeats().parents(dataset).violations(*table.columns)
         row = F.to_json(F.struct(*table.columns)).alias("row")
         return found.select(row, "column_name", "value", "problem")
 

@@ -89,6 +89,6 @@ def prepare_merge(
     change = dataset.change().set_aside(quarantine, invalid)
     for name, rows in ((table.name, changed), (log, applied)):
         if name in dataset:
-            change.delete(name, Effect(removed=[rows.select(*key)]), defer)
+            change.delete(name, Effect(removed=[rows.select(*key)], primary_key=key), defer)
         change.append(name, rows)
     return Merge(change, changed)

@@ -39,11 +39,13 @@ def dataset_maintenance(
     append_batches(routine.stored_tables(spark, root), EMPLOYEES, inputs["employee_inserts"])
     merge_rows(routine.stored_tables(spark, root), SALARIES, inputs["salary_inserts"])
     apply_delete_requests(routine.stored_tables(spark, root), inputs["delete_requests"])
-    _, report, backup = routine.load_report_backup(spark, {}, root, department_name)
+    dataset, report, backup = routine.load_report_backup(spark, {}, root, department_name)
 
     ranges = _ranges_in(report).select("department_name", "min_salary", "max_salary")
     ranges = backup.rows("departments").join(ranges, "department_name")
-    staff = lookup_join(backup.rows("employees"), ranges, ["department_id"], "left")
+    staff = lookup_join(
+        backup.rows("employees"), ranges, ["department_id"], "left", keys_from=dataset["employees"]
+    )
     paid = staff.join(backup.rows("salaries"), "employee_id", "left")
     return paid.select(*EMPLOYEES.columns, "salary", "min_salary", "max_salary")
 

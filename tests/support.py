@@ -2,13 +2,16 @@
 
 import os
 from collections import Counter
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tablewarden import COMPANY
 from tablewarden.operators.relational import inline_values
@@ -71,5 +74,21 @@ def data_files(folder):
     return set(Path(urlparse(str(folder)).path).rglob("part-*"))
 
 
+@contextmanager
+def planned_scans():
+    """Gives a list that gains the path of each file scan in whatever is written in this block."""
+    paths, begin = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                paths.append(leaf.relation().location().rootPaths().mkString(","))
+        begin(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield paths
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
