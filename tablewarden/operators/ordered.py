@@ -58,6 +58,8 @@ def carry_forward(
     Widely spaced positions make a stretch of every row. So where the summaries are too many for
     one task, they are sorted into ranges by count, and each range starts with one more row that
     stands for all the ranges before it.
+
+    ``summaries`` should come row for row from a ``measured`` table, whose files give their number.
     """
 
     def over_earlier(column: Column, within: Sequence[str], order: str) -> Column:
@@ -66,7 +68,6 @@ def carry_forward(
 
     ranges = 1
     if not is_small(summaries):
-        summaries = materialize(summaries)
         ranges = math.ceil(stored_count(summaries) / ordering.summaries_per_task)
     if ranges <= 1:
         return summaries.withColumn(name, over_earlier(value, ordering.group, _STRETCH))
@@ -87,7 +88,7 @@ def carry_forward(
 def number_within(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
     """Add ``name``: 1, 2, ... through each group, in order."""
     rows = ordering.cut(rows)
-    sizes = rows.groupBy(*ordering.stretch_key).count()
+    sizes = measured(rows.groupBy(*ordering.stretch_key).count())
     offsets = carry_forward(sizes, ordering, "_offset", F.col("count"), F.sum)
     offsets = offsets.drop("count").where(F.isnotnull("_offset"))
     stretch = Window.partitionBy(*ordering.stretch_key).orderBy(ordering.position)
@@ -119,23 +120,25 @@ def neighbours(rows: DataFrame, ordering: Ordering) -> DataFrame:
 
 
 def stretch_marks(rows: DataFrame, ordering: Ordering, is_mark: Column, label: Column) -> DataFrame:
-    """For each stretch that has any, the ``position`` and ``label`` of its ``marks`` in order.
+    """For every stretch, the ``position`` and ``label`` of its ``marks`` in order, if it has any.
 
-    Marks are the rows that give a text its structure, such as the headers of its sections.
+    Marks are the rows that give a text its structure, such as the headers of its sections. This
+    outline takes one pass over the text, and is all that is needed to find the sections.
     """
-    mark = F.struct(F.col(ordering.position).alias("position"), label.alias("label"))
-    marked = ordering.cut(rows.where(is_mark))
-    # Spark infers these filters for joins only. Stating them lets all uses share one scan.
-    for name in ordering.stretch_key:
-        marked = marked.where(F.isnotnull(name))
-    in_order = F.sort_array(F.collect_list(mark))
-    return marked.groupBy(*ordering.stretch_key).agg(in_order.alias("marks"))
-
-
-def summarize(rows: DataFrame, ordering: Ordering, marks: DataFrame, **facts: Column) -> DataFrame:
-    """One row for every stretch, with single-valued ``facts`` about its marks, or else nulls."""
-    stretches = ordering.cut(rows).select(*ordering.stretch_key).distinct()
-    return stretches.join(marks.withColumns(facts).drop("marks"), ordering.stretch_key, "left")
+    key, position = ordering.stretch_key, F.col("_position")
+    marked = ordering.cut(rows).withColumn("_position", F.when(is_mark, F.col(ordering.position)))
+    marked = marked.withColumn("_label", F.when(F.isnotnull(position), label))
+    # Counting folds a stretch's other rows into one. Collecting at once would sort them all.
+    counted = marked.groupBy(*key, position, "_label").agg(F.count(position).alias("_copies"))
+    mark = F.struct(position.alias("position"), F.col("_label").alias("label"))
+    copies = F.array_repeat(mark, F.col("_copies").cast("int"))
+    in_order = F.sort_array(F.flatten(F.collect_list(copies)))
+    return measured(counted.groupBy(*key).agg(in_order.alias("marks")))
+
+
+def summarize(marks: DataFrame, **facts: Column) -> DataFrame:
+    """Each stretch of ``stretch_marks``, with single-valued ``facts`` in place of its marks."""
+    return marks.withColumns(facts).drop("marks")
 
 
 def join_sections(

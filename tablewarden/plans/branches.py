@@ -21,8 +21,8 @@ from tablewarden.runtime.scratch import materialize, scratch_scope
 from tablewarden.runtime.sizing import measured
 from tablewarden.schema import Schema, Table
 from tablewarden.sources.dataset import Dataset
-from tablewarden.sources.mixed_rows import readable_rows, unreadable_rows
-from tablewarden.sources.scripts import SCRIPT_LINES, script_rows
+from tablewarden.sources.mixed_rows import column_of, readable_rows, unreadable_rows
+from tablewarden.sources.scripts import SCRIPT_LINES, script_outline, script_rows
 
 SCRIPT_ID = "script_id"
 
@@ -53,14 +53,19 @@ def load_scripts(dataset: Dataset, schema: Schema, lines: DataFrame) -> Dataset:
     links = [link for table in schema for link in table.foreign_keys]
     if any(link.parent_column != schema[link.parent].serial for link in links):
         raise ValueError("a script can refer to a parent only by its serial id")
-    script_ids = lines.select(SCRIPT_ID).distinct()
     if BRANCHES in dataset:
+        script_ids = lines.select(SCRIPT_ID).distinct()
         script_ids = measured(script_ids.join(dataset[BRANCHES], SCRIPT_ID, "left_anti"))
         if script_ids.isEmpty():
             return dataset
         lines = lookup_join(lines, script_ids, [SCRIPT_ID], "left_semi")
+        outline = script_outline(lines)
+    else:
+        outline = script_outline(lines)
+        script_ids = outline.select(SCRIPT_ID)
 
-    parsed = materialize(script_rows(lines, schema), partition_by=["table_name"])
+    parsed = script_rows(lines, schema, outline=outline)
+    parsed = materialize(parsed, partition_by=["table_name", "is_readable"])
     change, inserts = dataset.change(), []
     for table in schema:
         rows = readable_rows(parsed, table, *PLACE)
@@ -110,17 +115,15 @@ def _judge(script_ids: DataFrame, parsed: DataFrame, inserts: Sequence[_Inserts]
     A parent's ids run from 1 to its stored count, so a statement's references are all valid if
     its highest is. One aggregate thus decides every statement, with no join between the tables.
     """
-    facts = [script_ids, parsed.select(SCRIPT_ID, "table_name", "is_readable")]
+    links = [(table, link) for table, *_ in inserts for link in table.foreign_keys]
+    references = [column_of(table.name, link.column) for table, link in links]
+    facts = [script_ids, parsed.select(SCRIPT_ID, "table_name", "is_readable", *references)]
+    facts += [flaws.select(SCRIPT_ID, "table_name", "problem") for *_, flaws in inserts]
     totals = {
         "offered": F.count("is_readable"),
-        "rows": F.count("line_no"),
         "flaws": F.count("problem") + F.count_if(~F.col("is_readable")),
+        **{f"max_{column}": F.max(column) for column in references},
     }
-    for table, rows, flaws in inserts:
-        references = [link.column for link in table.foreign_keys]
-        facts.append(rows.select(*PLACE, *references, F.lit(table.name).alias("table_name")))
-        facts.append(flaws.select(SCRIPT_ID, "table_name", "problem"))
-        totals.update({f"max_{column}": F.max(column) for column in references})
 
     names = [table.name for table, *_ in inserts]
     by_branch = union_all(facts).groupBy(SCRIPT_ID).pivot("table_name", names)
@@ -128,8 +131,9 @@ def _judge(script_ids: DataFrame, parsed: DataFrame, inserts: Sequence[_Inserts]
     for table, *_ in inserts:
         succeeds = F.col(f"{table.name}_flaws") == 0
         for link in table.foreign_keys:
-            succeeds &= F.col(f"{table.name}_max_{link.column}") <= F.col(link.parent)
-        stored = F.when(succeeds, F.col(f"{table.name}_rows")).otherwise(0)
+            highest = F.col(f"{table.name}_max_{column_of(table.name, link.column)}")
+            succeeds &= highest <= F.col(link.parent)
+        stored = F.when(succeeds, F.col(f"{table.name}_offered")).otherwise(0)
         judged = judged.withColumn(table.name, stored)
     return materialize(judged.select(SCRIPT_ID, *names, *(f"{name}_offered" for name in names)))
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 
 from tablewarden.functions import copy_text, sql_values
 from tablewarden.functions.coercion import convert
+from tablewarden.operators.ordered import stretch_marks
 from tablewarden.operators.relational import with_costly_column
 from tablewarden.plans.loading import quarantine_of, store_with_counter
 from tablewarden.runtime.scratch import materialize, scratch_scope
@@ -61,8 +62,9 @@ def _written_rows(lines: DataFrame) -> DataFrame:
 
     outside = located.where(role == dumps.OUTSIDE).drop("header")
     has_rows = outside.where(line.rlike(rf"{_INSERT}|\A[\s,]*+(?:VALUES\s*+)?\("))
-    statement = F.regexp_extract(line, _HEADER, 0)
-    inserted = under_statements(has_rows, outside, FILE_LINES, line.rlike(_INSERT), statement)
+    is_statement, statement = line.rlike(_INSERT), F.regexp_extract(line, _HEADER, 0)
+    marks = stretch_marks(outside, FILE_LINES, is_statement, statement)
+    inserted = under_statements(has_rows, marks, FILE_LINES, is_statement)
     rows = sql_values.rows_on(F.regexp_replace(line, rf"{_UP_TO_VALUES}|\A\s*+VALUES", ""))
     inserted = inserted.withColumn("header", F.col("section_label"))
     inserted = inserted.withColumn("row", F.explode(rows))

@@ -12,7 +12,7 @@ from tablewarden.runtime.scratch import materialize, scratch_scope
 from tablewarden.runtime.sizing import measured
 from tablewarden.schema import Table
 from tablewarden.sources.dataset import Dataset
-from tablewarden.sources.mixed_rows import readable_rows
+from tablewarden.sources.mixed_rows import column_of, readable_rows
 from tablewarden.sources.scripts import script_rows
 
 NOT_NEEDED, REPAIRED, FAILED = "not_needed", "repaired", "failed"
@@ -45,16 +45,16 @@ def repair_branches(dataset: Dataset, table: Table, lines: DataFrame) -> Dataset
     parsed = lookup_join(script_rows(lines, [table]), rejected, [SCRIPT_ID], keys_from=lines)
     parsed = materialize(parsed)
 
-    parents = [link.parent for link in table.foreign_keys]
     has_parents = F.lit(True)
     for link in table.foreign_keys:
-        has_parents &= F.col(link.column).between(1, F.col(link.parent)).eqNullSafe(True)
-    rows = readable_rows(parsed, table, *PLACE, *parents)
-    kept, dropped = (rows.where(test).drop(*parents) for test in (has_parents, ~has_parents))
+        reference = F.col(column_of(table.name, link.column))
+        has_parents &= reference.between(1, F.col(link.parent)).eqNullSafe(True)
+    kept = readable_rows(parsed.where(has_parents), table, *PLACE)
+    dropped = readable_rows(parsed.where(~has_parents), table, *PLACE)
 
+    is_kept = F.when(F.col("is_readable"), has_parents).alias("is_kept")
     facts = [
-        parsed.select(SCRIPT_ID, "is_readable"),
-        rows.select(SCRIPT_ID, has_parents.alias("is_kept")),
+        parsed.select(SCRIPT_ID, "is_readable", is_kept),
         own_flaws(kept, table).select(SCRIPT_ID, "problem"),
     ]
     succeeds = F.bool_and("is_readable") & (F.count("problem") == 0)

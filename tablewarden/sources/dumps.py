@@ -56,7 +56,7 @@ def locate_lines(
     table_name = F.when(~is_end, F.regexp_extract(line, _HEADER, 1) if label is None else label)
     marks = _alternating(stretch_marks(lines, ordering, is_mark, table_name))
     later_marks = marks.withColumn("marks", F.slice("marks", 2, F.size("marks")))
-    first_blocks = _first_blocks(lines, ordering, marks)
+    first_blocks = _first_blocks(marks, ordering)
     role = (
         F.when(F.isnull(start), OUTSIDE)
         .when(F.col(ordering.position) == start, HEADER)
@@ -130,7 +130,7 @@ def _alternating(marks: DataFrame) -> DataFrame:
     return marks.withColumn("marks", F.filter("marks", differs))
 
 
-def _first_blocks(lines: DataFrame, ordering: Ordering, marks: DataFrame) -> DataFrame:
+def _first_blocks(marks: DataFrame, ordering: Ordering) -> DataFrame:
     """The block, if any, that runs up to each stretch's first end mark.
 
     Only this one depends on earlier stretches. If the last mark above is a header, the stretch
@@ -138,9 +138,7 @@ def _first_blocks(lines: DataFrame, ordering: Ordering, marks: DataFrame) -> Dat
     """
     first, last = F.get("marks", 0), F.col("last")
     first_end = F.when(_is_header(first), F.get("marks", 1)).otherwise(first)
-    summaries = summarize(
-        lines, ordering, marks, first=first, stop=first_end["position"], last=F.array_max("marks")
-    )
+    summaries = summarize(marks, first=first, stop=first_end["position"], last=F.array_max("marks"))
     begins_inside = _is_header(F.col("mark_above"))
     leaves_open = F.when(_is_header(last) & (F.isnotnull("stop") | ~begins_inside), last)
     summaries = carry_forward(summaries, ordering, "mark_above", last)

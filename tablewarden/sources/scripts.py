@@ -35,16 +35,26 @@ def read_scripts(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).withColumnRenamed("file", "script_id")
 
 
+def script_outline(lines: DataFrame, ordering: Ordering = SCRIPT_LINES) -> DataFrame:
+    """Every stretch of every script, with a mark for each statement that names its table."""
+    return stretch_marks(lines, ordering, _is_statement(), F.regexp_extract("line", _STATEMENT, 1))
+
+
 def script_rows(
-    lines: DataFrame, tables: Iterable[Table], ordering: Ordering = SCRIPT_LINES
+    lines: DataFrame,
+    tables: Iterable[Table],
+    ordering: Ordering = SCRIPT_LINES,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
-    """What the scripts offer for ``tables``, as mixed rows; the well-formed ones are readable."""
+    """What the scripts offer for ``tables``, as mixed rows; the well-formed ones are readable.
+
+    A caller who has the ``script_outline`` of these lines saves a scan by passing it.
+    """
     line, fields = F.col("line"), {table.name: table.offered_fields for table in tables}
-    is_statement = line.startswith(_STATEMENT_START) & line.rlike(_STATEMENT)
+    outline = script_outline(lines, ordering) if outline is None else outline
     candidates = spread(lines.where(line.startswith("(")))
-    table_name = F.regexp_extract(line, _STATEMENT, 1)
     rows = (
-        under_statements(candidates, lines, ordering, is_statement, table_name)
+        under_statements(candidates, outline, ordering, _is_statement())
         .select(*lines.columns, F.col("section_label").alias("table_name"))
         .where(F.col("table_name").isin(*fields))
     )
@@ -58,14 +68,16 @@ def script_rows(
 
 
 def under_statements(
-    rows: DataFrame, lines: DataFrame, ordering: Ordering, is_statement: Column, label: Column
+    rows: DataFrame, marks: DataFrame, ordering: Ordering, is_statement: Column
 ) -> DataFrame:
-    """Give ``rows``, which are among ``lines``, the ``section_label`` of the statement above."""
-    marks = stretch_marks(lines, ordering, is_statement, label)
-    summaries = summarize(
-        lines, ordering, marks, stop=F.array_min("marks.position"), last=F.array_max("marks")
-    )
+    """Give ``rows`` the ``section_label`` of the statement above, by their text's ``marks``."""
+    summaries = summarize(marks, stop=F.array_min("marks.position"), last=F.array_max("marks"))
     entries = carry_forward(summaries, ordering, "mark", F.col("last"))
     # A statement's first line also ends the section before it, but belongs to its own.
     is_own = ~is_statement | (F.col(ordering.position) == F.col("section_start"))
     return join_sections(rows, ordering, marks, entries).where(is_own)
+
+
+def _is_statement() -> Column:
+    line = F.col("line")
+    return line.startswith(_STATEMENT_START) & line.rlike(_STATEMENT)
