@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.company import COMPANY, DEPARTMENTS, EMPLOYEES
+from tablewarden.operators.constraints import check_unique
 from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.relational import range_by_group, union_labelled
 from tablewarden.plans.deletes import delete_keys
 from tablewarden.plans.reports import salaried_employees
 from tablewarden.runtime.scratch import materialize, scratch_scope
-from tablewarden.runtime.sizing import measured
+from tablewarden.runtime.sizing import is_small, measured
 from tablewarden.schema import Table
 from tablewarden.sources.dataset import Dataset
 
 # Employees who agree in these columns are taken for the same person.
 PERSON = ("first_name", "last_name", "department_id")
 
+# Sifting shuffles every name once and the repeated ones twice more, instead of all of them twice.
+# That pays while at most half the rows are repeated, which this share of different people ensures.
+_LEAST_DISTINCT_SHARE = 0.75
+
 
 def apply_delete_requests(
     dataset: Dataset,
@@ -65,16 +70,44 @@ def delete_impact(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataF
 
 def repeated_employees(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The people who are stored under several ids, as after an import that ran twice."""
-    staff = tables["employees"].join(tables["salaries"], "employee_id", "left")
+    employees = tables["employees"]
+    paid = tables["salaries"].select("employee_id", F.isnotnull("salary").alias("is_paid"))
+    if not is_small(paid):
+        # Ids compress so well that adaptive execution would pack too many into one task's memory.
+        parts = int(paid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        paid = paid.repartition(parts, "employee_id")
+        employees = _possible_copies(employees, paid, parts)
+    staff = employees.join(paid, "employee_id", "left")
     people = staff.groupBy(*PERSON).agg(
         F.count("*").alias("copies"),
-        F.count("salary").alias("salaried_copies"),
+        F.count_if("is_paid").alias("salaried_copies"),
         F.min("employee_id").alias("first_id"),
         F.max("employee_id").alias("last_id"),
     )
     return people.where(F.col("copies") > 1)
 
 
+def _possible_copies(employees: DataFrame, paid: DataFrame, parts: int) -> DataFrame:
+    """Sift out people who are stored once, so that their names needn't go through the join.
+
+    People are hashed into ``parts``. A part that is crowded with copies, of one person or of
+    many, passes unsifted, so no large group meets in one task. The estimate that tells those
+    parts steers only the plan, never the result.
+    """
+    person = F.xxhash64(*PERSON)
+    part = F.pmod(person, F.lit(parts))
+    shares = employees.groupBy(part).agg(F.approx_count_distinct(person) / F.count("*")).collect()
+    crowded = [number for number, share in shares if share < _LEAST_DISTINCT_SHARE]
+    # Someone with two salaries counts twice, even if stored once.
+    if len(crowded) == len(shares) or not check_unique(paid, ["employee_id"]).isEmpty():
+        return employees
+    # With the department first, the sort compares numbers before names.
+    copies = F.count("*").over(Window.partitionBy(*reversed(PERSON)))
+    counted = employees.where(~part.isin(crowded)).withColumn("_copies", copies)
+    repeated = counted.where(F.col("_copies") > 1).drop("_copies")
+    return repeated.union(employees.where(part.isin(crowded)))
+
+
 @scratch_scope()
 def undo_repeated_load(dataset: Dataset) -> Dataset:
     """Delete each later copy of a person, unless that copy has a salary."""
